@@ -13,6 +13,7 @@ stream share these steps.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from uptake.features import TRANSACTION_FEATURES
 from uptake.functions.dates import days_between, month_boundaries
 from uptake.functions.numbers import cents, mean_money
 from uptake.operators.skew import join_lookup
@@ -26,6 +27,8 @@ DEBIT_TYPES = ("VYDAJ", "VYBER")
 # of the days 91 to 180 before it.
 TREND_DAYS = 90
 
+_RECENCY = "days_since_last_transaction"
+
 # How each total of some postings follows from the totals of their parts. `balance_scatter`, the sum
 # of squared deviations from the mean balance, has to go through `_scatter_gained` first.
 _POOLING = {
@@ -191,14 +194,23 @@ def behaviour_features(
     )
 
 
-def current_features(summary: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The features of every account from a stored summary of the whole ledger.
+def lasting_features(summary: DataFrame, accounts: DataFrame, *keep: str) -> DataFrame:
+    """The features in the form that upserted tables store: with `last_date` in place of recency.
+
+    Such a row changes only with the account's own postings, not with every new day in the ledger.
+    """
+    keys = ("account_id", "last_date", *keep)
+    return behaviour_features(summary, accounts, F.col("last_date"), keys).drop(_RECENCY)
+
+
+def current_features(lasting: DataFrame) -> DataFrame:
+    """The twelve features of every account, from the `lasting_features` of the whole ledger.
 
-    Recency is derived on reading, so a new ledger day doesn't rewrite the rows of silent accounts.
     The row of the postings without an account counts for the latest date and is then left out.
     """
-    latest_date = summary.agg(F.max("last_date")).scalar()
-    return behaviour_features(summary.dropna(subset="account_id"), accounts, latest_date)
+    recency = days_between(F.col("last_date"), lasting.agg(F.max("last_date")).scalar())
+    known = lasting.dropna(subset="account_id")
+    return known.withColumn(_RECENCY, recency).select("account_id", *TRANSACTION_FEATURES)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.dates import parse_yymmdd
-from uptake.operators.reshape import repeat_rows
+from uptake.operators.reshape import last_per_key, repeat_rows
 from uptake.operators.skew import hot_keys, join_lookup
 from uptake.operators.staging import stage_transactions
 from uptake.workspace import checkpointed
 
-_POSTING_COLUMNS = (
+POSTING_COLUMNS = (
     "trans_id",
     "account_id",
     "trans_date",
@@ -23,7 +23,7 @@ _POSTING_COLUMNS = (
 def account_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every staged posting with its account's opening date, which is null for an unknown one."""
     openings = accounts.select("account_id", "opened_date")
-    postings = transactions.select(*_POSTING_COLUMNS)
+    postings = transactions.select(*POSTING_COLUMNS)
     return join_lookup(postings, openings, "account_id", spread_by="trans_id")
 
 
@@ -35,6 +35,25 @@ def distinct_postings(raw_ledger: DataFrame) -> DataFrame:
     return raw_ledger.groupBy(*raw_ledger.columns).agg(F.count("*").alias("copies"))
 
 
+def newest_deliveries(delivered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The newest delivered version of each posting, unless `stored` has that or a newer one.
+
+    A higher `file_id` is newer, and within a file a higher `line_no`. Stored postings that never
+    came in a file have neither and lose to any delivery.
+    """
+    recency = ["file_id", "line_no"]
+    newest = last_per_key(delivered, ["trans_id"], recency)
+    if stored is None:
+        return newest
+    newest = checkpointed(newest)
+    # This bound reaches the scan, which then skips all files written before these deliveries.
+    oldest_file = newest.agg(F.min("file_id")).first()[0]
+    rivals = stored.where(F.col("file_id") >= F.lit(oldest_file))
+    rivals = rivals.select("trans_id", F.struct(*recency).alias("rival"))
+    is_newer = F.col("rival").isNull() | (F.struct(*recency) > F.col("rival"))
+    return newest.join(rivals, "trans_id", "left").where(is_newer).select(newest.columns)
+
+
 def quarantine(raw_ledger: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part the raw ledger into staged clean rows and raw rows with the `reason` they are unfit.
 

@@ -4,20 +4,28 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _COPIES_PER_CHUNK = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the given frames, which have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of the given frames, by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def labelled(rows: DataFrame, **labels: Any) -> DataFrame:
+    """The rows led by constant columns, which tell their origin in a union."""
+    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
 def side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row with the columns of two one-row frames."""
-    both = left.unionByName(right, allowMissingColumns=True)
+    both = union_all([left, right])
     return both.agg(*[F.max(name).alias(name) for name in both.columns])
 
 
@@ -30,6 +38,13 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings or fitted parameters as a frame, made without a Python worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by `order`; nulls sort first.
 
@@ -41,6 +56,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(rows.columns)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns. Null agrees with null."""
+    return _match_keys(rows, keys, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `rows_with_keys` leaves out."""
+    return _match_keys(rows, keys, "left_anti")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says, without that column.
 
@@ -54,3 +79,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
         .drop(times, "_start", "_copy")
     )
+
+
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    renamed = keys.toDF(*[f"_key_{name}" for name in keys.columns])
+    agree = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(renamed, agree, how)

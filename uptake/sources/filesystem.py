@@ -9,12 +9,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside `folder`; none if it doesn't exist."""
-    filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
+    """The names of the folders in `parent` that hold a file called `marker`."""
+    filesystem, pattern = _locate(spark, f"{parent}/*/{marker}")
+    matches = filesystem.globStatus(pattern) or []
+    return [status.getPath().getParent().getName() for status in matches]
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
