@@ -5,15 +5,19 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from uptake.operators.reshape import constant_rows
+from uptake.sources import filesystem
 from uptake.sources.tables import SCHEMAS, table_path
 
 
@@ -69,6 +73,26 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert found == wanted or _is_close(found, wanted), f"{found} is not {wanted}"
 
 
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every file below the folder with its content, to see later whether any was touched."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopped_before(path_part: str):
+    """Stop the job in the block just before it writes a marker file whose path has this part."""
+    write_text = filesystem.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str = "") -> None:
+        if path_part in path:
+            raise RuntimeError("stopped for the test")
+        write_text(spark, path, text)
+
+    with patch.object(filesystem, "write_text", write_or_stop):
+        with pytest.raises((RuntimeError, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

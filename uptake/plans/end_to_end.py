@@ -43,7 +43,7 @@ def raw_files_to_targets(
     """
     if only not in (None, *STAGES):
         raise ValueError(f"unknown stage {only!r}; choose from {STAGES}")
-    stages = _Stages(spark, source, output_folder(spark, dest), settings)
+    stages = Stages(spark, source, output_folder(spark, dest), settings)
     for name in [only] if only else stages.unfinished():
         stages.run(name)
     last = only or STAGES[-1]
@@ -52,7 +52,7 @@ def raw_files_to_targets(
     return stages.result(last)
 
 
-class _Stages:
+class Stages:
     """One method per stage. Each reads only what earlier ones stored, and returns its result."""
 
     def __init__(self, spark: SparkSession, source: str, dest: str, settings: BoostingSettings):

@@ -12,7 +12,9 @@ from uptake.operators.skew import join_lookup
 from uptake.workspace import checkpointed
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_BROADCAST_HEADER_BYTES = 256 * 1024**2
+
+# Headers up to this total size, those of about a million files, are broadcast to the lines.
+BROADCAST_BYTES = 100 * 1024**2
 
 
 def file_headers(files: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The non-empty lines of a file, or of all files in a folder, without their header lines.
 
     Files of any size are read in parallel splits, so `line_no` is unknown, and a first pass fetches
@@ -59,7 +61,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("header", header_names(F.col("header_line")))
     )
     header_bytes = headers.agg(F.zeroifnull(F.sum(F.octet_length("header_line")))).first()[0]
-    if header_bytes <= _BROADCAST_HEADER_BYTES:
+    if header_bytes <= broadcast_bytes:
         joined = lines.join(F.broadcast(headers), "file_id")
     else:
         joined = join_lookup(lines, headers, "file_id", spread_by="line")
