@@ -107,20 +107,20 @@ ORDERS = [
     (5, 66, "AB", 1, 6.0),
 ]
 
-_SETTLEMENTS = ("1",) * 5
+_TOWNS = ("1",) * 5
 DISTRICTS = [
-    (1, "Hill", "north", " 1500 ", *_SETTLEMENTS, "46.7", "8507", "1", "1.85", "132.5", "1", "-2.5"),
-    (2, "Dale", "south", "3000000000", *_SETTLEMENTS, "4,7", "", "1", "?", "n/a", "1", "NaN"),
-    (3, None, None, "1e3", *_SETTLEMENTS, ".5", "Infinity", "1", "7d"),
+    (1, "Hill", "north", " 1500 ", *_TOWNS, "46.7", "8507", "1", "1.85", "132.5", "1", "-2.5"),
+    (2, "Dale", "south", "3000000000", *_TOWNS, "4,7", "", "1", "?", "n/a", "1", "NaN"),
+    (3, None, None, "1e3", *_TOWNS, ".5", "Infinity", "1", "7d"),
 ]
 
 _HEADER = "trans_id;account_id;date;type;operation;amount;balance;k_symbol;bank;account"
 FILES = [
-    (1, "trans.csv", f"{_HEADER}\n30;1;940105;PRIJEM;;10.5;1410.5;;;\n14;2;930210;VYDAJ;;1;2;old;;"),
+    (1, "trans.csv", f"{_HEADER}\n30;1;940105;PRIJEM;;10.5;1410.5;;;\n14;2;930210;VYDAJ;;1;2;;;"),
     (
         5,
         "trans.csv",
-        '﻿\r\n"AMOUNT";Trans_Id;branch;k_symbol;account_id;date\r\n'
+        '\ufeff\r\n"AMOUNT";Trans_Id;branch;k_symbol;account_id;date\r\n'
         '7.25;14;x;"say ""hi""; bye\\";2;930211\r\n\r\n'
         '8.00;14;x; padded ;2;930212\r\n"";31;;"";;\r\n',
     ),

@@ -67,7 +67,7 @@ def _tree_worth(tree: dict[int, TreeNode], account: Mapping, known: set, number:
         return node.leaf_value
     left, right = 2 * number, 2 * number + 1
     if node.feature not in known:
-        sides = [tree[side].cover * _tree_worth(tree, account, known, side) for side in (left, right)]
+        sides = [tree[n].cover * _tree_worth(tree, account, known, n) for n in (left, right)]
         return sum(sides) / node.cover
     value = account[node.feature]
     if node.feature in FLAG_FEATURES:

@@ -12,7 +12,7 @@ from uptake.functions import birth_numbers, dates, delimited, numbers, scores
 
 @pytest.fixture
 def check(spark):
-    """Assert that a function of columns of the given types maps each key of `cases` to its value."""
+    """Assert that a function of columns of these types maps each key of `cases` to its value."""
 
     def run(function, types, cases):
         names = [f"arg{number}" for number in range(len(types.split()))]
@@ -27,7 +27,7 @@ def check(spark):
 def test_exactly_the_real_days_of_a_century_decode(spark):
     first = date(1969, 1, 1)
     days = [first + timedelta(offset) for offset in range((date(2069, 1, 1) - first).days)]
-    decoded = spark.range(-20_000, 1_020_000).select("id", dates.parse_yymmdd(F.col("id")).alias("day"))
+    decoded = spark.range(-20_000, 1_020_000).withColumn("day", dates.parse_yymmdd(F.col("id")))
     assert dict(decoded.dropna().collect()) == {int(f"{day:%y%m%d}"): day for day in days}
 
 
@@ -85,8 +85,9 @@ def test_display_text(check):
 
 
 def test_segments_include_their_upper_cut(check):
-    cases = {0.0: "Low", 0.4: "Low", 0.40001: "Medium", 0.7: "Medium", 0.70001: "High", 1.001: "High"}
-    check(scores.segment, "double", cases | dict.fromkeys([-0.001, 1.0011, nan, inf, None]))
+    cases = {0.0: "Low", 0.4: "Low", 0.40001: "Medium", 0.7: "Medium", 0.70001: "High"}
+    cases |= {1.001: "High"} | dict.fromkeys([-0.001, 1.0011, nan, inf, None])
+    check(scores.segment, "double", cases)
 
 
 def test_fields(check):
@@ -96,7 +97,7 @@ def test_fields(check):
         '"""";" "': ['"', " "],
     }
     broken = dict.fromkeys(['"open;1', '"a"b;1', 'a"b;1', ' "a";1'])
-    check(lambda line: F.transform(delimited.split_fields(line), delimited.unquote), "string", cases)
+    check(lambda raw: F.transform(delimited.split_fields(raw), delimited.unquote), "string", cases)
     check(delimited.split_fields, "string", broken)
 
 

@@ -57,7 +57,7 @@ def test_each_line_is_split_only_once(spark, awkward):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1024])
 def test_files_on_disk_are_read_in_splits_under_their_own_header(spark, tmp_path, broadcast_bytes):
-    long_file = "﻿\r\nID;name\r\n" + "".join(f'{n};"n;{n}"\r\n' for n in range(3000))
+    long_file = "\ufeff\r\nID;name\r\n" + "".join(f'{n};"n;{n}"\r\n' for n in range(3000))
     (tmp_path / "long.csv").write_bytes(long_file.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"name;id\nx;-1\nname;id\ny;?"))
     (tmp_path / "empty.csv").write_text("")

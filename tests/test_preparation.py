@@ -59,8 +59,8 @@ def test_split_follows_the_seed_but_not_partitioning_or_id_order(spark):
 def test_z_scores_use_the_train_rows_statistics(spark, sample):
     columns = [*NUMERIC_FEATURES, *FLAG_FEATURES]
     result = jobs.standardize_features(spark, sample).toPandas().set_index(KEY).sort_index()
-    matrix = run_sql(sample, definition_sql("feature_matrix")).to_pandas().set_index(KEY).sort_index()
-    values = matrix[columns].astype(float).fillna(0.0)
+    matrix = run_sql(sample, definition_sql("feature_matrix")).to_pandas()
+    values = matrix.set_index(KEY).sort_index()[columns].astype(float).fillna(0.0)
     train = values[result.split == "train"]
     expected = (values - train.mean()) / train.std(ddof=0)
     np.testing.assert_allclose(result[columns], expected, atol=1e-9)
@@ -68,14 +68,15 @@ def test_z_scores_use_the_train_rows_statistics(spark, sample):
 
 def test_constant_columns_are_centred_and_empty_ones_stay_null(spark):
     schema = "constant double, absent double"
-    scales = preparation.fit_scales(frame(spark, schema, *[(0.1, None)] * 7), ["constant", "absent"])
+    train = frame(spark, schema, *[(0.1, None)] * 7)
+    scales = preparation.fit_scales(train, train.columns)
     scaled = preparation.standardize(frame(spark, schema, (0.1, None), (2.1, None)), scales)
     assert scaled.collect() == [(0.0, None), (2.0, None)]
 
 
 @pytest.mark.parametrize("inline_values", [2, 100], ids=["joined", "inline"])
 def test_codes_and_indicators_follow_code_points(spark, inline_values):
-    values = ["B", "a", "a ", "￮", "\U0001f4b3", None]
+    values = ["B", "a", "a ", "\uffee", "\U0001f4b3", None]
     schema = "account_id bigint, kind string, plain string"
     train = frame(spark, schema, *[(n, value, "x") for n, value in enumerate(values)])
     rows = train.union(frame(spark, schema, (6, "unseen", None)))

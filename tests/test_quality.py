@@ -14,7 +14,7 @@ CLEAN_BANK = {
     "bank_account": [(1, 1, "monthly", 930101), (2, 1, "monthly", 930101)],
     "bank_client": [(1, 755301, 1)],
     "bank_disp": [(1, 1, 1, "OWNER")],
-    "bank_trans": [(1, 1, 930102, "PRIJEM", None, 5.0, 5.0), (2, 2, 930102, "VYBER", None, 1.0, 1.0)],
+    "bank_trans": [(n, n, 930102, "PRIJEM", None, 5.0, 5.0) for n in (1, 2)],
     "bank_loan": [(1, 2, 930601, 100.0, 10, 10.0, "B")],
     "bank_district": [(1, "Hill", "north")],
 }
@@ -31,14 +31,17 @@ def test_clean_data_passes_and_a_spoilt_stored_mart_fails(spark, tmp_path):
     with pytest.raises(ChecksFailed) as failure:
         quality.quality_report(spark, source, dest=built, built=built, strict=True)
     assert "propensity_mart.account_id.no_bad_loans" in failure.value.names
+    stored = read_table(spark, built, "quality_report")
     assert_same_rows(
-        read_table(spark, built, "quality_report").where("not passed").select("check_name", "failures"),
+        stored.where("not passed").select("check_name", "failures"),
         [("unique", 1), ("not_null", 1), ("label_is_binary", 2), ("no_bad_loans", 2)],
     )
 
 
 def test_nulls_break_only_the_not_null_check(spark):
-    rows = frame(spark, "id int, code string", (1, "A"), (1, "X"), (1, "X"), (None, None), (None, "a"))
+    rows = frame(
+        spark, "id int, code string", (1, "A"), (1, "X"), (1, "X"), (None, None), (None, "a")
+    )
     nulls = checks.not_null(rows, ["id", "code"]).select("column_name")
     assert_same_rows(nulls, [("id",), ("id",), ("code",)])
     assert_same_rows(checks.unique(rows, "id"), [(1, 3)])
@@ -50,9 +53,8 @@ def test_label_audit_counts_every_pair_of_row_and_bad_loan(spark):
     mart = frame(
         spark, "account_id bigint, adopted_credit_product int", (1, 1), (1, None), (2, 2), (3, 0)
     )
-    loans = frame(
-        spark, "account_id bigint, loan_status string", (1, "B"), (1, "B"), (1, "D"), (3, "b"), (4, "B")
-    )
+    statuses = [(1, "B"), (1, "B"), (1, "D"), (3, "b"), (4, "B")]
+    loans = frame(spark, "account_id bigint, loan_status string", *statuses)
     assert_same_rows(
         checks.label_audit(mart, loans),
         [("label_is_binary", 1, 1), ("label_is_binary", 2, 1), ("no_bad_loans", 1, 6)],

@@ -36,7 +36,8 @@ def largest_partition(rows):
 )
 def test_lookup_join_spreads_half_the_rows_on_one_key(spark, crowded_key, crowded_id):
     rows = spark.range(ROWS, numPartitions=32).selectExpr(
-        f"if(id % 2 = 0, {crowded_id}, id) AS id", f"if(id % 2 = 0, {crowded_key}, id % 3001) AS key"
+        f"if(id % 2 = 0, {crowded_id}, id) AS id",
+        f"if(id % 2 = 0, {crowded_key}, id % 3001) AS key",
     )
     lookup = spark.range(2000).selectExpr("id AS key", "id * 2 AS found")
     joined = join_lookup(rows, lookup, "key", spread_by="id")

@@ -27,7 +27,7 @@ def source(spark, tmp_path):
 
 
 def deliver(source, part):
-    """One of three deliveries. Dates come in no order, and copies of a posting in different ones."""
+    """One of three deliveries. Dates come in no order, and the copies of a posting apart."""
     order = sorted(awkward_bank.POSTINGS, key=lambda posting: random.Random(posting[0]).random())
     write_part(source, "bank_trans", order[part::3], part)
     write_part(source, "bank_file", awkward_bank.FILES[2 - part :: 3], part)

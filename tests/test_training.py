@@ -59,7 +59,7 @@ def test_baseline_is_the_penalised_minimiser_on_the_train_rows(spark, request, d
     is_train = (result.split == "train").to_numpy()
     labels = result[LABEL].to_numpy()[is_train]
     weights = len(labels) / (2 * np.bincount(labels)[labels])
-    *coefficients, intercept = brute_force.logistic_fit(inputs[is_train], labels, weights, ridge=1.0)
+    *coefficients, intercept = brute_force.logistic_fit(inputs[is_train], labels, weights, ridge=1)
     expected = 1 / (1 + np.exp(-inputs @ coefficients - intercept))
     np.testing.assert_allclose(result.score, expected, atol=0.002)
 
@@ -86,7 +86,8 @@ def test_exported_trees_score_like_the_fitted_model(run, monkeypatch):
     expected = sorted(row.probability[1] for row in model.transform(examples).collect())
     assert sorted(row.raw_score for row in trees.score(train).collect()) == pytest.approx(expected)
     assert any(node.feature == "card_type" for node in trees.nodes)
-    assert [node.cover for node in trees.nodes if node.node_no == 1] == [len(expected)] * QUICK.trees
+    root_covers = [node.cover for node in trees.nodes if node.node_no == 1]
+    assert root_covers == [len(expected)] * QUICK.trees
 
 
 def test_calibration_is_fitted_on_the_cal_rows(run, scored):
@@ -117,9 +118,11 @@ def test_publishing_and_a_failed_gate_afterwards(spark, sample, built, tmp_path,
 
     assert_same_rows(exports.SCORES.read(spark, str(out)), result)
     [metrics] = (out / "metrics.json").glob("part-*")
-    assert [*json.loads(metrics.read_text())] == ["lr_auc_roc", "lr_pr_auc", "gbt_auc_roc", "gbt_pr_auc"]
+    keys = list(json.loads(metrics.read_text()))
+    assert keys == ["lr_auc_roc", "lr_pr_auc", "gbt_auc_roc", "gbt_pr_auc"]
     names, importance = zip(*exports.IMPORTANCE.read(spark, str(out)).collect())
-    assert sorted(names) == sorted(FEATURES) and list(importance) == sorted(importance, reverse=True)
+    assert sorted(names) == sorted(FEATURES)
+    assert list(importance) == sorted(importance, reverse=True)
     assert_same_rows(rescoring.rescore_accounts(spark, sample, model=str(out / "model")), result)
 
     published = file_contents(out)
@@ -139,7 +142,8 @@ def test_too_little_data_fails_the_gates_instead_of_the_job(spark, request, tmp_
 
 
 @pytest.mark.parametrize(
-    "job", [training.fit_boosted_trees, training.fit_calibrated_model, training.explain_trained_model]
+    "job",
+    [training.fit_boosted_trees, training.fit_calibrated_model, training.explain_trained_model],
 )
 def test_every_odd_account_gets_a_score(spark, awkward, job):
     rows = job(spark, awkward, replace(QUICK, trees=2, min_leaf_rows=1)).collect()

@@ -59,8 +59,9 @@ def published_row(explained):
     """What is to be published about an explained account, at slope 6 and intercept -3."""
     score = 1 / (1 + math.exp(3 - 6 / (1 + math.exp(-explained.log_odds))))
     segment = "Low" if score <= 0.4 else "Medium" if score <= 0.7 else "High"
-    order = sorted(range(24), key=lambda at: (abs(explained.attributions[at]), at), reverse=True)
-    drivers = [cell for at in order[:3] for cell in (FEATURES[at], round(explained.attributions[at], 4))]
+    pushes = explained.attributions
+    order = sorted(range(24), key=lambda at: (abs(pushes[at]), at), reverse=True)
+    drivers = [cell for at in order[:3] for cell in (FEATURES[at], round(pushes[at], 4))]
     return (explained.account_id, round(score, 4), segment, *drivers)
 
 

@@ -75,8 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     job = jobs()[options.job]
+    values = {parameter.name: _value(parameter, options) for parameter in _options_of(job)}
     try:
-        result = job(spark, options.source, **{p.name: _value(p, options) for p in _options_of(job)})
+        result = job(spark, options.source, **values)
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -112,7 +113,8 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
-    flag, common = f"--{name.replace('_', '-')}", {"default": default, "help": f"default: {default}"}
+    flag = "--" + name.replace("_", "-")
+    common = {"default": default, "help": f"default: {default}"}
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if dataclasses.is_dataclass(kind):
@@ -129,5 +131,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
 def _value(parameter: inspect.Parameter, options: argparse.Namespace) -> object:
     kind = parameter.annotation
     if dataclasses.is_dataclass(kind):
-        return kind(**{field.name: getattr(options, field.name) for field in dataclasses.fields(kind)})
+        return kind(*[getattr(options, field.name) for field in dataclasses.fields(kind)])
     return getattr(options, parameter.name)

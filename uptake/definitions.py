@@ -2,16 +2,17 @@
 
 The statements lie in `sql/` beside the jobs. They favour the obvious over the fast, which makes
 them the place to look up an exact rule, and the tests hold every job against its statement. A
-statement may read another as if it were a table, and then lists it in a first line `-- uses: ...`.
+statement may read another as if it were a table, and then lists it in a line `-- uses: ...`.
 `$name` stands for the text of another statement, which so can read the tables defined around it.
 """
 
+import re
 from functools import cache
 from importlib import resources
 from string import Template
 
 _PACKAGES = ("uptake.plans", "uptake.streaming")
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
 def defined_names() -> list[str]:
@@ -26,8 +27,8 @@ def definition_sql(name: str) -> str:
 
 
 def _steps(name: str) -> list[str]:
-    first_line = _statements()[name].splitlines()[0]
-    used = first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []
+    """The statement's name after those of all that it uses, each after its own."""
+    used = " ".join(_USES.findall(_statements()[name])).split()
     return list(dict.fromkeys([*[step for other in used for step in _steps(other)], name]))
 
 

@@ -35,14 +35,16 @@ ACCEPTED_VALUES = {
     ("stg_loans", "loan_status"): LOAN_STATUSES,
     ("stg_dispositions", "disp_type"): ROLES,
 }
-MART_CHECKS = {"label_is_binary": LABEL, "no_bad_loans": KEY}
 
-# Every check as model, column and kind.
+# Checks as model, column and kind.
+LABEL_IS_BINARY = ("propensity_mart", LABEL, "label_is_binary")
+NO_BAD_LOANS = ("propensity_mart", KEY, "no_bad_loans")
 CHECKS = (
     *[(model, column, "not_null") for model, columns in NOT_NULL.items() for column in columns],
     *[(model, column, "unique") for model, column in UNIQUE.items()],
     *[(model, column, "accepted_values") for model, column in ACCEPTED_VALUES],
-    *[("propensity_mart", column, check) for check, column in MART_CHECKS.items()],
+    LABEL_IS_BINARY,
+    NO_BAD_LOANS,
 )
 
 # Child table and column, then parent table and column.
@@ -104,20 +106,14 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 def quality_report(models: Warehouse) -> DataFrame:
     """The number of `failures` of every check, and whether it `passed`, from a single query."""
     mart, check = models.propensity_mart, ["model_name", "column_name", "check_name"]
-    on_mart = {
-        "label_is_binary": quality.label_is_binary(mart),
-        "no_bad_loans": quality.no_bad_loans(mart, models.stg_loans),
-    }
-    declared = constant_rows(mart.sparkSession, CHECKS, ", ".join(f"{name} string" for name in check))
+    schema = ", ".join(f"{name} string" for name in check)
     findings = [
-        labelled(declared, failures=0),
+        labelled(constant_rows(mart.sparkSession, CHECKS, schema), failures=0),
         labelled(null_violations(models), check_name="not_null", failures=1),
         labelled(duplicate_keys(models), check_name="unique", failures=1),
         labelled(unaccepted_values(models), check_name="accepted_values", failures=1),
-        *[
-            labelled(on_mart[name], model_name="propensity_mart", column_name=column, check_name=name)
-            for name, column in MART_CHECKS.items()
-        ],
+        labelled(quality.label_is_binary(mart), **dict(zip(check, LABEL_IS_BINARY))),
+        labelled(quality.no_bad_loans(mart, models.stg_loans), **dict(zip(check, NO_BAD_LOANS))),
     ]
     return (
         union_all(found.select(*check, "failures") for found in findings)

@@ -48,7 +48,8 @@ class Vocabulary:
 
 def position_in(values: Sequence[str], text: Column) -> Column:
     """The position of the text among the values, from 1; 0 if it is null or not among them."""
-    return F.zeroifnull(F.array_position(F.lit(list(values)).cast("array<string>"), text)).cast("int")
+    listed = F.lit(list(values)).cast("array<string>")
+    return F.zeroifnull(F.array_position(listed, text)).cast("int")
 
 
 def commonest_values(

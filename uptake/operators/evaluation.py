@@ -15,7 +15,7 @@ from uptake.features import KEY
 from uptake.functions.numbers import published
 from uptake.functions.scores import is_probability, score_problem
 from uptake.operators.ordering import with_running_totals
-from uptake.operators.reshape import as_rows, side_by_side
+from uptake.operators.reshape import as_rows, constant_rows, side_by_side, union_all
 
 # The logistic baseline and the boosted trees. Their scores are in columns named `<model>_score`.
 MODELS = ("lr", "gbt")
@@ -79,6 +79,7 @@ def estimate_model_metrics(rows: DataFrame, label: str, bins: int = 2_000) -> Da
     """
     known = with_known_outcome(rows, label)
     scores = [f"{model}_score" for model in MODELS]
+    # Passed as text, because a list would go to the JVM in thousands of calls.
     shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(bins + 1))})")
     quantiles = known.where(F.col(label) == 1).agg(
         *[F.percentile_approx(score, shares, 10 * bins).alias(score) for score in scores]
@@ -175,8 +176,8 @@ def _thresholds(predictions: DataFrame, by: str) -> DataFrame:
 
 def _measure(thresholds: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:
     if groups:
-        placeholders = thresholds.sparkSession.range(1).select(F.explode(F.lit([*groups])).alias(by))
-        thresholds = thresholds.unionByName(placeholders, allowMissingColumns=True)
+        names = constant_rows(thresholds.sparkSession, [[name] for name in groups], f"{by} string")
+        thresholds = union_all([thresholds, names])
     positives, negatives = F.col("positives"), F.col("negatives")
     true, false = F.col("running_positives"), F.col("running_negatives")
     sums = thresholds.groupBy(by).agg(

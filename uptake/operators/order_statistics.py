@@ -96,7 +96,8 @@ def _counted_pivots(
     for interval, values in proposed.items():
         column = F.col(interval.column)
         for value in sorted(set(values)):
-            counts[interval, value] = F.array(F.count_if(column < value), F.count_if(column <= value))
+            below, upto = F.count_if(column < value), F.count_if(column <= value)
+            counts[interval, value] = F.array(below, upto)
     pivots = defaultdict(list)
     for (interval, value), (below, upto) in _aggregate(rows, counts).items():
         pivots[interval].append(_Pivot(value, below, upto))
@@ -105,12 +106,10 @@ def _counted_pivots(
 
 def _propose(interval: _Interval, ranks: set[int]) -> Column:
     """Values just below and above each rank, and the minimum, which guarantees progress."""
-    margin = 2 / _SKETCH_ACCURACY
-    shares = [
-        min(1.0, max(0.0, (rank - interval.below) / interval.size + shift))
-        for rank in ranks
-        for shift in (-margin, margin)
-    ]
+    steps = {round((rank - interval.below) / interval.size * _SKETCH_ACCURACY) for rank in ranks}
+    # Two steps cover that rounding and the sketch's error of one step.
+    around = [(step + margin) / _SKETCH_ACCURACY for step in steps for margin in (-2, 2)]
+    shares = [min(1.0, max(0.0, share)) for share in around]
     near_ranks = F.percentile_approx(interval.values, shares, _SKETCH_ACCURACY)
     return F.array_append(near_ranks, F.min(interval.values))
 

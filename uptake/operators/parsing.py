@@ -23,16 +23,16 @@ def parse_lines(
 ) -> ParsedLines:
     """Bind the fields of each line to `columns`, a mapping of names to types, by its file's header.
 
-    Unknown fields are dropped; missing and empty ones are null. A line is rejected, with a `reason`,
-    if its quoting is broken, it has more or fewer fields than the header, a numeric field holds no
-    plain number, or the `required` column is null.
+    Unknown fields are dropped; missing and empty ones are null. A line is rejected, with a
+    `reason`, if its quoting is broken, it has more or fewer fields than the header, a numeric field
+    holds no plain number, or the `required` column is null.
     """
-    split = lines.withColumn("fields", split_fields(F.col("line")))
-    texts = split.withColumns({f"_text_{name}": _field_text(name) for name in columns})
+    texts = {name: F.get("texts", position) for position, name in enumerate(columns)}
     numeric = [name for name, kind in columns.items() if kind in PLAIN_NUMBERS]
-    values = {name: F.col(f"_text_{name}") for name in columns}
-    typed = texts.withColumns(
-        values | {name: plain_number(values[name], columns[name]) for name in numeric}
+    typed = (
+        lines.withColumn("fields", split_fields(F.col("line")))
+        .withColumn("texts", _texts_in_order(list(columns)))
+        .withColumns(texts | {name: plain_number(texts[name], columns[name]) for name in numeric})
     )
 
     reason = (
@@ -41,7 +41,7 @@ def parse_lines(
         .when(F.size("fields") != F.size("header"), "field_count")
     )
     for name in numeric:
-        reason = reason.when(values[name].isNotNull() & F.col(name).isNull(), f"bad_{name}")
+        reason = reason.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad_{name}")
     if required:
         reason = reason.when(F.col(required).isNull(), f"missing_{required}")
     # A filter can't move below a generator. Below the projections it would split the line again for
@@ -90,6 +90,13 @@ def infer_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_text(name: str) -> Column:
-    field = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
-    return F.when(~field.isin("", '""'), unquote(field))
+def _texts_in_order(names: list[str]) -> Column:
+    """The text of each named field of a line.
+
+    Spelling this out per column would generate a method too long for the JVM to compile, which runs
+    several times slower.
+    """
+    fields = F.transform(
+        F.lit(names), lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1)
+    )
+    return F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquote(field)))

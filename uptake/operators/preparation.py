@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from uptake.features import CATEGORY_FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from uptake.operators.order_statistics import values_at_ranks
-from uptake.operators.reshape import as_rows
+from uptake.operators.reshape import as_rows, labelled, union_all
 
 # The sketch's rank error is one over this, a tenth of what an estimated median may be off.
 _MEDIAN_ACCURACY = 10_000
@@ -20,7 +20,7 @@ class Scale(NamedTuple):
     """What to subtract from a feature and what to divide it by."""
 
     center: float | None
-    spread: float | None
+    spread: float
 
 
 def select_features(mart: DataFrame) -> DataFrame:
@@ -43,12 +43,14 @@ def exact_medians(
 ) -> dict[str, float | None]:
     """Each column's median: the mean of the two middle values, or None if it has no values."""
     middles = values_at_ranks(rows, columns, lambda size: ((size + 1) // 2, size // 2 + 1))
-    return {name: None if low is None else (low + high) / 2 for name, (low, high) in middles.items()}
+    return {
+        name: None if low is None else (low + high) / 2 for name, (low, high) in middles.items()
+    }
 
 
 def fill_gaps(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Replace the nulls of each named column with its value, if it has one."""
-    return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
+    return rows.withColumns({name: F.coalesce(name, F.lit(values[name])) for name in values})
 
 
 def impute_median(
@@ -135,8 +137,8 @@ def adoption_by_category(
     values = {"all": "all"} | {name: F.col(name).cast("string") for name in features}
     cells = as_rows({"feature": name, "feature_value": value} for name, value in values.items())
     # This row counts for nothing, but keeps `all` in the result when the mart is empty.
-    nobody = mart.sparkSession.range(1).select(as_rows([{"feature": "all", "feature_value": "all"}]))
-    rows = mart.select(cells, KEY, LABEL).unionByName(nobody, allowMissingColumns=True)
+    nobody = labelled(mart.sparkSession.range(1), feature="all", feature_value="all")
+    rows = union_all([mart.select(cells, KEY, LABEL), nobody])
     return class_balance(rows, by=["feature", "feature_value"])
 
 
@@ -174,14 +176,14 @@ def class_weights(rows: DataFrame) -> DataFrame:
 
 def fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Each column's mean and population deviation; a constant column is only centred."""
-    summaries = [
-        F.array(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)).alias(name)
-        for name in columns
-    ]
+    values = train.unpivot([], list(columns), "feature", "value")
+    summaries = values.groupBy("feature").agg(
+        F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value")
+    )
     # The range tells a constant column, whose computed deviation may be just above zero.
-    return {
+    return dict.fromkeys(columns, Scale(None, 1.0)) | {
         name: Scale(low, 1.0) if low == high else Scale(mean, deviation)
-        for name, (mean, deviation, low, high) in train.agg(*summaries).first().asDict().items()
+        for name, mean, deviation, low, high in summaries.collect()
     }
 
 

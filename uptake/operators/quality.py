@@ -35,7 +35,7 @@ def accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -> Data
 
 
 def relationships(child: DataFrame, foreign_key: str, parent: DataFrame, key: str) -> DataFrame:
-    """Each non-null `missing_id` that the child points to but the parent lacks, with `row_count`."""
+    """Each `missing_id` that the child points to but the parent lacks, with its `row_count`."""
     known = parent.select(F.col(key).alias("missing_id"))
     return _value_counts(child, foreign_key, "missing_id").join(known, "missing_id", "left_anti")
 

@@ -66,7 +66,7 @@ def segment_profile(scored: DataFrame, mart: DataFrame) -> DataFrame:
 
 
 def driver_mix_by_segment(scored: DataFrame) -> DataFrame:
-    """How often each feature is among an account's drivers, and which way it pushes, per segment."""
+    """How often each feature is among the top drivers, and which way it pushes, per segment."""
     drivers = as_rows(
         {"rank": rank, "feature": F.col(f"shap_{rank}_name"), "impact": F.col(f"shap_{rank}_value")}
         for rank in DRIVER_RANKS

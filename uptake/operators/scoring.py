@@ -27,9 +27,8 @@ def top_drivers(
     strongest = strongest_positions(F.col("attributions"), len(features), count)
     picked = rows.select(KEY, "attributions", F.posexplode(strongest).alias("place", "position"))
     name, impact = _name_and_impact(F.col("position"), features)
-    return picked.select(
-        KEY, (F.col("place") + 1).alias("driver_rank"), name.alias("feature"), impact.alias("impact")
-    )
+    rank = (F.col("place") + 1).alias("driver_rank")
+    return picked.select(KEY, rank, name.alias("feature"), impact.alias("impact"))
 
 
 def scored_accounts(rows: DataFrame, score: str, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -43,7 +42,10 @@ def scored_accounts(rows: DataFrame, score: str, features: Sequence[str] = FEATU
         name, impact = _name_and_impact(F.get("strongest", rank - 1), features)
         drivers += [name.alias(f"shap_{rank}_name"), impact.alias(f"shap_{rank}_value")]
     return rows.withColumn("strongest", strongest).select(
-        KEY, published(F.col(score)).alias("score"), segment(F.col(score)).alias("segment"), *drivers
+        KEY,
+        published(F.col(score)).alias("score"),
+        segment(F.col(score)).alias("segment"),
+        *drivers,
     )
 
 

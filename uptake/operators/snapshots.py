@@ -34,7 +34,7 @@ def feature_snapshots(
     from one posting day to the next, and is copied only to the quarter ends in between.
     """
     last_snapshot = F.lit(max(calendar, default=None)).cast("date")
-    seen = transactions.where(F.col("account_id").isNotNull() & (F.col("trans_date") <= last_snapshot))
+    seen = transactions.dropna(subset="account_id").where(F.col("trans_date") <= last_snapshot)
     first = quarter_number(F.col("last_date"))
     last = F.coalesce(quarter_number(F.col("next_date")) - 1, quarter_number(last_snapshot))
     summaries = (
@@ -44,7 +44,8 @@ def feature_snapshots(
         .where(F.col("snapshot_date").isin(list(calendar)))
     )
     latest_dates = F.map_from_arrays(
-        F.lit(list(calendar)).cast("array<date>"), F.lit(list(calendar.values())).cast("array<date>")
+        F.lit(list(calendar.keys())).cast("array<date>"),
+        F.lit(list(calendar.values())).cast("array<date>"),
     )
     as_of = latest_dates[F.col("snapshot_date")]
     return behaviour_features(summaries, accounts, as_of, keys=("snapshot_date", "account_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from uptake.features import KEY
 from uptake.functions.scores import SCORE_STEPS, SEGMENTS, score_step
 from uptake.operators.ordering import with_rank
-from uptake.operators.reshape import as_rows
+from uptake.operators.reshape import as_rows, union_all
 from uptake.operators.scoring import DRIVER_RANKS
 
 # A published score from this value up counts as a high propensity.
@@ -88,13 +88,14 @@ def audience_sizes(scored: DataFrame) -> DataFrame:
     # A few hundred cells, whatever the number of accounts. The empty one keeps every position of
     # the slider in the result when there are no accounts.
     empty_cell = scored.sparkSession.range(1).select(F.lit(0).alias("count"))
-    cells = scored.groupBy("segment", percent).count().unionByName(empty_cell, True)
+    cells = union_all([scored.groupBy("segment", percent).count(), empty_cell])
 
     def reached(name: str) -> Column:
         is_in = (F.col("segment") == name) & (F.col("percent") >= F.col("min_percent"))
         return F.sum(F.when(is_in, F.col("count")).otherwise(0)).alias(name)
 
-    choices = [choice for size in range(len(SEGMENTS)) for choice in combinations(SEGMENTS, size + 1)]
+    sizes = range(1, len(SEGMENTS) + 1)
+    choices = [choice for size in sizes for choice in combinations(SEGMENTS, size)]
     audiences = as_rows(
         {"segments": "+".join(choice), "audience": sum(map(F.col, choice))} for choice in choices
     )

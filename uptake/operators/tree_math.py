@@ -51,6 +51,11 @@ def log_odds(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     return total
 
 
+def expected_value(tree: Tree) -> float:
+    """The mean leaf value over the tree's training rows."""
+    return sum(node.value * node.cover for node in tree.values()) / tree[1].cover
+
+
 def shapley_values(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), shaped like `inputs`.
 

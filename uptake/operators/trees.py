@@ -4,8 +4,9 @@ Both are narrow steps without a shuffle. The JVM packs each account's features i
 only that array crosses to Python, in Arrow batches.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,8 @@ class TreeNode(NamedTuple):
     """One node of an ensemble, as it is stored. Node n has the children 2n and 2n + 1.
 
     A `numeric` node sends values up to and including `threshold` left, and a `category` node those
-    in `categories`. Everything else goes right, null included. `cover` counts the training rows that
-    reached the node, and `leaf_value` is in log-odds.
+    in `categories`. Everything else goes right, null included. `cover` counts the training rows
+    that reached the node, and `leaf_value` is in log-odds.
     """
 
     tree_no: int
@@ -36,7 +37,7 @@ class TreeNode(NamedTuple):
     kind: str
     feature: str = ""
     threshold: float = 0.0
-    categories: tuple[str, ...] = ()
+    categories: Sequence[str] = ()
     cover: int = 1
     leaf_value: float = 0.0
 
@@ -58,10 +59,7 @@ class TreeEnsemble:
     @property
     def base_value(self) -> float:
         """The expected log-odds when no feature is known."""
-        return sum(
-            (node.value * node.cover / tree[1].cover for tree in self._trees for node in tree.values()),
-            start=0.0,
-        )
+        return math.fsum(map(tree_math.expected_value, self._trees))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `log_odds`, and `raw_score`, the uncalibrated probability."""
@@ -75,7 +73,7 @@ class TreeEnsemble:
         return scored.withColumn("raw_score", sigmoid(F.col("log_odds")))
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add `base_value` and one of the `attributions` per feature; they add up to the log-odds."""
+        """Add `base_value` and the features' `attributions`, which together make the log-odds."""
         trees, width = self._trees, len(FEATURES)
 
         @F.arrow_udf("array<double>")

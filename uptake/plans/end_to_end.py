@@ -79,7 +79,8 @@ class Stages:
         return export_stored_funnel(self._spark, self._warehouse, self._published)
 
     def train(self) -> DataFrame:
-        run = TrainingRun(read_table(self._spark, self._warehouse, "propensity_mart"), self._settings)
+        mart = read_table(self._spark, self._warehouse, "propensity_mart")
+        run = TrainingRun(mart, self._settings)
         if training.gates_passed(write_table(run.gates, self._results, "gates"), strict=False):
             training.publish(run, self._published)
         return run.scored_accounts
@@ -87,7 +88,7 @@ class Stages:
     def targets(self) -> DataFrame:
         if not training.gates_passed(self.result("gates"), strict=False):
             return targeting_list(self.result("train"))
-        return export_published_targets(self._spark, self._published, self._published, min_score=0.0)
+        return export_published_targets(self._spark, self._published, self._published, min_score=0)
 
     def unfinished(self) -> tuple[str, ...]:
         """The first stage that has not finished on the present inputs, and all after it."""

@@ -99,4 +99,5 @@ def _predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _platt_fit(campaign: DataFrame) -> PlattFit:
-    return fit_platt(evaluation.with_known_outcome(campaign, OUTCOME, ["gbt"]), "gbt_score", OUTCOME)
+    known = evaluation.with_known_outcome(campaign, OUTCOME, models=["gbt"])
+    return fit_platt(known, "gbt_score", OUTCOME)

@@ -24,9 +24,8 @@ def load_raw_tables(spark: SparkSession, source: str, dest: str | None = None) -
     """
     files = read_table(spark, source, "bank_file")
     belongs = {feed: F.col("file_name") == feed.file_name for feed in FEEDS}
-    file_counts = files.agg(
-        as_rows({"table_name": feed.name, "file_count": F.count_if(belongs[feed])} for feed in FEEDS)
-    )
+    counts = [{"table_name": feed.name, "file_count": F.count_if(belongs[feed])} for feed in FEEDS]
+    file_counts = files.agg(as_rows(counts))
     lines = deliveries.file_lines(files)
     return _load(spark, {feed: lines.where(belongs[feed]) for feed in FEEDS}, file_counts, dest)
 
@@ -45,8 +44,9 @@ def load_raw_files(spark: SparkSession, source: str, dest: str | None = None) ->
 
 def read_ledger_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Return the typed rows of all delivered ledger files, and store their unreadable lines."""
-    files = read_table(spark, source, "bank_file").where(F.col("file_name") == LEDGER_FEED.file_name)
-    parsed = parsing.parse_lines(deliveries.file_lines(files), LEDGER_FEED.columns)
+    files = read_table(spark, source, "bank_file")
+    lines = deliveries.file_lines(files.where(F.col("file_name") == LEDGER_FEED.file_name))
+    parsed = parsing.parse_lines(lines, LEDGER_FEED.columns)
     write_table(parsed.rejected, output_folder(spark, dest), REJECTED_LINES)
     return parsed.accepted.drop("line_no")
 

@@ -81,7 +81,7 @@ def loan_labels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def features_before_loan(spark: SparkSession, source: str) -> DataFrame:
-    """The behavioural features up to each account's first loan, so repayments can't leak the label."""
+    """The behavioural features up to each account's first loan, before repayments give it away."""
     models = Warehouse(spark, source)
     return activity.features_before_loan(
         models.stg_transactions, models.stg_accounts, models.stg_loans

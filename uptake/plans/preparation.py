@@ -15,7 +15,7 @@ def feature_matrix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def feature_medians(spark: SparkSession, source: str) -> DataFrame:
-    """For each numeric feature, how many values are missing and the exact median that fills them."""
+    """For each numeric feature, the number of gaps and the exact median that fills them."""
     return preparation.describe_gaps(_features(spark, source, *NUMERIC_FEATURES))
 
 
@@ -38,12 +38,12 @@ def stratified_split(spark: SparkSession, source: str, seed: int = 42) -> DataFr
 
 
 def class_weights(spark: SparkSession, source: str) -> DataFrame:
-    """The size and class balance of each split, and the class weights that the models train with."""
+    """The size and class balance of each split, and the class weights of both models."""
     return preparation.class_weights(stratified_split(spark, source))
 
 
 def adoption_by_category(spark: SparkSession, source: str) -> DataFrame:
-    """The adoption rate of the whole mart and of each value of the categorical and flag features."""
+    """The adoption rate overall and for each value of the categorical and flag features."""
     return preparation.adoption_by_category(Warehouse(spark, source).propensity_mart)
 
 
@@ -59,7 +59,8 @@ def one_hot_features(spark: SparkSession, source: str) -> DataFrame:
     """The categorical features as indicators of the values that the train rows have."""
     rows = preparation.stratified_split(_features(spark, source, KEY, LABEL, *CATEGORY_FEATURES))
     encoded = categories.one_hot(rows, categories.fit_vocabularies(in_split(rows, "train")))
-    return encoded.select(KEY, "split", LABEL, *[f"{name}_indicators" for name in CATEGORY_FEATURES])
+    indicators = [f"{name}_indicators" for name in CATEGORY_FEATURES]
+    return encoded.select(KEY, "split", LABEL, *indicators)
 
 
 def _features(spark: SparkSession, source: str, *columns: str) -> DataFrame:

@@ -2,8 +2,8 @@
 -- ROC-AUC as the Mann-Whitney statistic, and average precision as the mean over the positives.
 SELECT model, count(accepted) AS accounts, count(*) FILTER (accepted = 1) AS positives,
        count(*) FILTER (accepted = 0) AS negatives,
-       (sum(mid_rank * accepted) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)
-           AS auc_roc,
+       (sum(mid_rank * accepted) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS auc_roc,
        CASE WHEN negatives > 0 THEN avg(hit_rate) FILTER (accepted = 1) END AS pr_auc,
        avg(score) AS mean_score, avg(accepted) AS positive_rate,
        abs(mean_score - positive_rate) AS calibration_gap

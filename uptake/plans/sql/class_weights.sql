@@ -1,6 +1,7 @@
 -- uses: propensity_mart
 WITH classes AS (
-    SELECT adopted_credit_product, count(*) AS n, (2 * n + 5) // 10 AS test, (n - test + 2) // 4 AS cal
+    SELECT adopted_credit_product, count(*) AS n,
+           (2 * n + 5) // 10 AS test, (n - test + 2) // 4 AS cal
     FROM propensity_mart GROUP BY adopted_credit_product
 ),
 sizes AS (

@@ -1,7 +1,8 @@
 -- The non-empty lines of every file, the header being line 1, with their fields unless the quoting
 -- is broken. The quoting is sound if the fields that were found add up to the whole line again.
 WITH numbered AS (
-    SELECT file_id, file_name, unnest(lines) || ';' AS line, generate_subscripts(lines, 1) AS line_no
+    SELECT file_id, file_name, unnest(lines) || ';' AS line,
+           generate_subscripts(lines, 1) AS line_no
     FROM (SELECT *, [line FOR line IN regexp_split_to_array(
                          regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') IF line <> ''] AS lines
           FROM bank_file)

@@ -7,7 +7,8 @@ WITH postings AS (
     WHERE cutoff_date IS NULL OR trans_date < cutoff_date
 )
 SELECT * EXCLUDE (scope, days_to_cutoff)
-         REPLACE (ifnull(days_to_cutoff, days_since_last_transaction) AS days_since_last_transaction)
+         REPLACE (ifnull(days_to_cutoff, days_since_last_transaction)
+                      AS days_since_last_transaction)
 FROM (SELECT account_id, cutoff_date, cutoff_date - max(trans_date) AS days_to_cutoff
       FROM postings GROUP BY account_id, cutoff_date)
 JOIN ($behaviour) USING (account_id)

@@ -1,7 +1,7 @@
 -- uses: export_funnel
 SELECT stage_no,
-       ['Accounts opened', 'Active accounts', 'Eligible accounts', 'Adopted credit product'][stage_no]
-           AS stage,
+       ['Accounts opened', 'Active accounts', 'Eligible accounts',
+        'Adopted credit product'][stage_no] AS stage,
        accounts, accounts / previous AS conversion, 1 - accounts / previous AS drop_off,
        if(stage_no = 1, '—',
           printf('%.1f%% of %s', round_even(1000 * accounts / previous, 0) / 10,

@@ -1,4 +1,5 @@
--- uses: kpi_summary score_histogram targeting_display funnel_conversion top_features model_comparison
+-- uses: kpi_summary score_histogram targeting_display
+-- uses: funnel_conversion top_features model_comparison
 SELECT panel, row_count, ifnull(total, 0) AS total
 FROM (SELECT 'kpi_summary', count(*), sum(accounts_scored)::DOUBLE FROM kpi_summary
       UNION ALL SELECT 'score_histogram', count(*), sum(accounts) FROM score_histogram

@@ -10,12 +10,14 @@ WITH RECURSIVE inputs AS (
     UNPIVOT INCLUDE NULLS (category FOR feature IN (COLUMNS(* EXCLUDE (account_id))))
 ),
 visits AS (
-    SELECT account_id, unnest((SELECT list(DISTINCT tree_no) FROM tree_node)) AS tree_no, 1 AS node_no
+    SELECT account_id, unnest((SELECT list(DISTINCT tree_no) FROM tree_node)) AS tree_no,
+           1 AS node_no
     FROM feature_matrix
     UNION ALL
     SELECT account_id, tree_no,
-           2 * node_no
-               + if(if(kind = 'numeric', number <= threshold, list_contains(categories, category)), 0, 1)
+           CASE WHEN kind = 'numeric' AND number <= threshold THEN 2 * node_no
+                WHEN kind = 'category' AND list_contains(categories, category) THEN 2 * node_no
+                ELSE 2 * node_no + 1 END
     FROM visits JOIN tree_node USING (tree_no, node_no) JOIN inputs USING (account_id, feature)
     WHERE kind <> 'leaf'
 )

@@ -71,7 +71,7 @@ def fit_boosted_trees(
 def fit_calibrated_model(
     spark: SparkSession, source: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """Every account's probability under the trees, before and after calibration on held-out rows."""
+    """Every account's probability under the trees, before and after calibration."""
     run = TrainingRun(Warehouse(spark, source).propensity_mart, settings)
     scored = run.model.score(run.rows)
     return scored.select(KEY, "split", LABEL, "raw_score", F.col("gbt_score").alias("score"))
@@ -80,7 +80,7 @@ def fit_calibrated_model(
 def compare_trained_models(
     spark: SparkSession, source: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """Train the baseline and the calibrated trees on one split, and measure both on its test rows."""
+    """Train the baseline and the calibrated trees on one split, and test both on it."""
     return TrainingRun(Warehouse(spark, source).propensity_mart, settings).metrics.select(
         "model",
         F.col("accounts").alias("test_rows"),

@@ -1,6 +1,6 @@
 """Jobs that bring stored tables up to date instead of building them anew.
 
-Run them with the same `dest` each time. They do only what is still missing there.
+Run them with the same `dest` each time. They write only what is still missing there.
 """
 
 import datetime

@@ -19,21 +19,27 @@ BROADCAST_BYTES = 100 * 1024**2
 
 def file_headers(files: DataFrame) -> DataFrame:
     """Each file of the table with its `lines`, its `header` names and the header's line number."""
-    text = F.regexp_replace("body", rf"\A{_BYTE_ORDER_MARK}", "")
-    header_line = F.get(F.array_remove("lines", ""), 0)
-    return files.select("file_id", "file_name", F.split(text, r"\r?\n").alias("lines")).withColumns(
-        {"header": header_names(header_line), "header_no": F.array_position("lines", header_line)}
+    body = F.col("body")
+    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    header_line = F.col("header_line")
+    return (
+        files.select("file_id", "file_name", lines.alias("lines"))
+        .withColumn("header_line", F.get(F.array_remove("lines", ""), 0))
+        .withColumn("header", header_names(header_line))
+        .withColumn("header_no", F.array_position("lines", header_line))
     )
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after the header of each file in the table."""
-    numbered = file_headers(files).select(
-        "file_id", "file_name", "header", "header_no", F.posexplode_outer("lines").alias("at", "line")
-    )
-    line_no = F.col("at") + 1
-    return numbered.where((line_no > F.col("header_no")) & (F.col("line") != "")).select(
-        "file_id", "file_name", line_no.alias("line_no"), "header", "line"
+    first_no = F.col("header_no").cast("int") + 1
+    after_header = F.posexplode(F.slice("lines", first_no, F.size("lines"))).alias("at", "line")
+    return (
+        file_headers(files)
+        .select("file_id", "file_name", "header", "header_no", after_header)
+        .where(F.col("line") != "")
+        .select("file_id", "file_name", (first_no + F.col("at")).alias("line_no"), "header", "line")
     )
 
 
@@ -45,12 +51,14 @@ def read_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_
     `file_name` is the file's path, and `file_id` a hash of it.
     """
     text = spark.read.text(path, lineSep="\n")
-    file_path = F.col("_metadata.file_path")
+    file_path, value = F.col("_metadata.file_path"), F.col("value")
     lines = text.select(
         F.xxhash64(file_path).alias("file_id"),
         file_path.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.left("value", F.length("value") - F.col("value").endswith("\r").cast("int")).alias("line"),
+        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
+        .otherwise(value)
+        .alias("line"),
     ).where(F.col("line") != "")
 
     headers = checkpointed(
@@ -76,7 +84,10 @@ def count_files(spark: SparkSession, path: str) -> int:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, separator: str = SEPARATOR, columns: dict[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    separator: str = SEPARATOR,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read headed files of one layout with Spark's CSV reader, for a quick look at trusted data.
 

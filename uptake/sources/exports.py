@@ -4,44 +4,41 @@ Each is written the way Spark writes, as a folder of part files. A plain file of
 read just as well.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake.sources.tables import column_types
 
-class Export(NamedTuple):
-    """A headed comma CSV, or a single JSON object, under a fixed name in an output folder."""
+_HEADED_CSV = {"format": "csv", "header": True, "escape": '"', "enforceSchema": False}
+_JSON_OBJECT = {"format": "json", "multiLine": True, "ignoreNullFields": False}
+
+
+@dataclass(frozen=True)
+class Export:
+    """A result under a fixed name in an output folder. The name's ending is its format."""
 
     name: str
     schema: str
 
-    def path(self, folder: str) -> str:
-        """Where the export lies in `folder`."""
-        return f"{folder}/{self.name}"
-
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the export with its columns of `rows`, and return what was written.
 
         Sorted rows stay sorted when the part files are taken in the order of their names.
         """
-        names = [column.split()[0] for column in self.schema.split(", ")]
-        writer = rows.select(names).write.mode("overwrite")
-        if self._is_json:
-            writer.json(self.path(folder), ignoreNullFields=False)
-        else:
-            writer.csv(self.path(folder), header=True, escape='"')
+        writer = rows.select(*column_types(self.schema)).write.mode("overwrite")
+        writer.save(f"{folder}/{self.name}", **self._options)
         return self.read(rows.sparkSession, folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the export. Other headings or malformed values are errors, not nulls."""
         reader = spark.read.schema(self.schema).option("mode", "FAILFAST")
-        if self._is_json:
-            return reader.json(self.path(folder), multiLine=True)
-        return reader.csv(self.path(folder), header=True, escape='"', enforceSchema=False)
+        return reader.load(f"{folder}/{self.name}", **self._options)
 
     @property
-    def _is_json(self) -> bool:
-        return self.name.endswith(".json")
+    def _options(self) -> dict:
+        return _JSON_OBJECT if self.name.endswith(".json") else _HEADED_CSV
 
 
 SCORES = Export(
@@ -72,4 +69,5 @@ class Outputs(NamedTuple):
 
 def read_outputs(spark: SparkSession, folder: str) -> Outputs:
     """Read the four published results."""
-    return Outputs(*[export.read(spark, folder) for export in (SCORES, FUNNEL, IMPORTANCE, METRICS)])
+    published = (SCORES, FUNNEL, IMPORTANCE, METRICS)
+    return Outputs(*[export.read(spark, folder) for export in published])

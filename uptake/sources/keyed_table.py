@@ -20,12 +20,14 @@ _COMMITTED = "_COMMITTED"
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    A version counts only once its marker file exists, so a writer that stops midway changes nothing,
-    and the next attempt overwrites what it left. After `compact_after` upserts a new snapshot is
-    written, to keep reading cheap. Earlier versions stay until a retention job removes them.
+    A version counts only once its marker file exists. A writer that stops midway so changes
+    nothing, and the next attempt overwrites what it left. After `compact_after` upserts a new
+    snapshot is written, to keep reading cheap. Earlier versions are never removed here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50
+    ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)

@@ -23,7 +23,7 @@ def read_trees(spark: SparkSession, folder: str) -> TreeEnsemble:
     nodes = table.take(MAX_NODES + 1)
     if len(nodes) > MAX_NODES:
         raise ValueError(f"the ensemble in {folder} has more than {MAX_NODES:,} nodes")
-    return TreeEnsemble(TreeNode(*node)._replace(categories=tuple(node.categories)) for node in nodes)
+    return TreeEnsemble(TreeNode(*node) for node in nodes)
 
 
 def write_model(spark: SparkSession, model: ScoringModel, folder: str) -> None:

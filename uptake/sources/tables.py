@@ -47,7 +47,7 @@ class Feed(NamedTuple):
     @property
     def columns(self) -> dict[str, str]:
         """The table's column names and types, in order."""
-        return dict(column.split() for column in SCHEMAS[self.table].split(", "))
+        return column_types(SCHEMAS[self.table])
 
 
 LEDGER_FEED = Feed("trans", "trans.csv", "bank_trans")
@@ -63,6 +63,11 @@ FEEDS = (
 )
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The names and types in a schema such as `id bigint, name string`, in order."""
+    return dict(column.split() for column in schema.split(", "))
+
+
 def table_path(folder: str, name: str) -> str:
     """Where table `name` lies in `folder`. It may be one file or a folder of part files."""
     return f"{folder}/{name}.parquet"

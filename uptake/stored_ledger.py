@@ -33,7 +33,8 @@ class StoredLedger:
     def seed(self, raw_ledger: DataFrame) -> None:
         """Start from a raw ledger without its resent rows, unless there is a stored one already."""
         undelivered = {"file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("int")}
-        self.postings.upsert(distinct_postings(raw_ledger).drop("copies").withColumns(undelivered), 0)
+        postings = distinct_postings(raw_ledger).drop("copies").withColumns(undelivered)
+        self.postings.upsert(postings, version=0)
 
     def merge(self, files: DataFrame) -> None:
         """Upsert the postings in the ledger files among `files`, which may come in any order."""
@@ -43,7 +44,9 @@ class StoredLedger:
         stored = self.postings.read() if self.postings.exists else None
         self.postings.upsert(newest_deliveries(parsed.accepted, stored))
 
-    def refresh_features(self, accounts: DataFrame, broadcast_limit: int = BROADCAST_ACCOUNTS) -> None:
+    def refresh_features(
+        self, accounts: DataFrame, broadcast_limit: int = BROADCAST_ACCOUNTS
+    ) -> None:
         """Recompute the accounts that gained, lost or changed a posting since the last refresh."""
         seen, current = self.features.version, self.postings.version
         if seen == current:

@@ -53,26 +53,31 @@ def stream_active_accounts(
     """Detect from arriving postings which accounts have become active, and on which day.
 
     An account stores its number of early postings and the first three of their dates, so a late
-    posting can still move its activation forward.
+    posting can still make its activation earlier.
     """
     path = f"{output_folder(spark, dest)}/early_activity"
     table = KeyedTable(spark, path, [KEY])
 
     def update(batch: DataFrame, number: int) -> None:
-        early = early_postings(batch, Warehouse(spark, source).stg_accounts)
-        repeats = F.least(F.count("*"), F.lit(ACTIVE_POSTINGS)).cast("int")
-        parts = early.groupBy(KEY, "trans_date").agg(
-            F.count("*").alias("early_count"), F.array_repeat("trans_date", repeats).alias("dates")
-        )
-        parts = parts.drop("trans_date")
+        parts = _early_days(early_postings(batch, Warehouse(spark, source).stg_accounts))
         if table.exists:
             parts = checkpointed(parts)
             parts = parts.unionByName(rows_with_keys(table.read(), parts.select(KEY)))
-        dates = F.slice(F.sort_array(F.flatten(F.collect_list("dates"))), 1, ACTIVE_POSTINGS)
-        totals = parts.groupBy(KEY).agg(F.sum("early_count").alias("early_count"), dates.alias("dates"))
+        all_dates = F.sort_array(F.flatten(F.collect_list("dates")))
+        totals = parts.groupBy(KEY).agg(
+            F.sum("early_count").alias("early_count"),
+            F.slice(all_dates, 1, ACTIVE_POSTINGS).alias("dates"),
+        )
         table.upsert(totals, number)
 
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace))
     run_stream(postings, update, f"{path}_checkpoint", pace)
     active = table.read().where(F.col("early_count") >= ACTIVE_POSTINGS)
     return active.select(KEY, "early_count", F.array_max("dates").alias("activated_date"))
+
+
+def _early_days(early: DataFrame) -> DataFrame:
+    """A row like the stored ones per account and day, which bounds what is gathered per account."""
+    days = early.groupBy(KEY, "trans_date").agg(F.count("*").alias("early_count"))
+    repeats = F.least("early_count", F.lit(ACTIVE_POSTINGS)).cast("int")
+    return days.select(KEY, "early_count", F.array_repeat("trans_date", repeats).alias("dates"))

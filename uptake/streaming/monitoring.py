@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.reshape import rows_without_keys, union_all
 from uptake.operators.staging import stage_transactions
 from uptake.sources.keyed_table import KeyedTable
-from uptake.streaming.runner import Pace, read_stream, run_stream
+from uptake.streaming.copies import run_counting_copies
+from uptake.streaming.runner import Pace, read_stream
 from uptake.warehouse import Warehouse
-from uptake.workspace import checkpointed, output_folder
-
-_COUNTS = ("row_count", "null_accounts", "unknown_accounts", "null_amounts", "repeated_ids")
+from uptake.workspace import output_folder
 
 
 def stream_ledger_checks(
@@ -18,56 +16,42 @@ def stream_ledger_checks(
 ) -> DataFrame:
     """Count each month's postings, missing and unknown accounts, missing amounts and resent ids.
 
-    The stream's state counts the copies of every `trans_id`. The ids found to be resent are stored
-    too, so that a third copy doesn't count again.
+    Each batch adds its counts to the stored report under its own number, and so counts once.
     """
-    dest = output_folder(spark, dest)
-    report = KeyedTable(spark, f"{dest}/ledger_checks", ["trans_month"])
-    resent = KeyedTable(spark, f"{dest}/resent_ids", ["trans_id"])
+    path = f"{output_folder(spark, dest)}/ledger_checks"
+    report = KeyedTable(spark, path, ["trans_month"])
 
     def update(batch: DataFrame, number: int) -> None:
-        batch = checkpointed(batch)
-        new_ids = batch.where("is_resent_id").select("trans_id", "trans_month")
-        earlier = []
-        # Reading as of the batch before gives the same answer when this batch comes again.
-        if number:
-            new_ids = rows_without_keys(new_ids, resent.read(number - 1).select("trans_id"))
-            earlier = [report.read(number - 1)]
-        counts = [
-            _row_counts(batch.where("not is_resent_id"), Warehouse(spark, source).stg_accounts),
-            new_ids.select("trans_month", F.lit(1).alias("repeated_ids")),
-        ]
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
-        resent.upsert(new_ids, number)
-        report.upsert(union_all(counts + earlier).groupBy("trans_month").agg(*totals), number)
+        counts = _batch_counts(batch, Warehouse(spark, source).stg_accounts)
+        if report.exists:
+            counts = counts.unionByName(report.read())
+        totals = [F.sum(name).alias(name) for name in counts.drop("trans_month").columns]
+        report.upsert(counts.groupBy("trans_month").agg(*totals), number)
 
     month = F.coalesce(F.left(F.col("trans_date").cast("string"), F.lit(7)), F.lit("unknown"))
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace)).select(
         "trans_id", month.alias("trans_month"), "account_id", "amount"
     )
-    resent_ids = postings.groupBy("trans_id", "trans_month").count().where(F.col("count") > 1)
-    # One query carries both the postings and the ids that their arrival shows to be resent.
-    stream = union_all(
-        [
-            postings.withColumn("is_resent_id", F.lit(False)),
-            resent_ids.drop("count").withColumn("is_resent_id", F.lit(True)),
-        ]
-    )
-    run_stream(stream, update, f"{dest}/ledger_checks_checkpoint", pace, output_mode="update")
+    run_counting_copies(postings, update, f"{path}_checkpoint", pace)
     return report.read()
 
 
-def _row_counts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def _batch_counts(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Counts per month and account. Counting first keeps a busy account out of the join."""
+    copies, earlier = F.col("copies"), F.col("earlier_copies")
     counts = postings.groupBy("trans_month", "account_id").agg(
-        F.count("*").alias("row_count"), F.count_if(F.isnull("amount")).alias("null_amounts")
+        F.sum(copies).alias("row_count"),
+        F.sum(F.when(F.isnull("amount"), copies).otherwise(0)).alias("null_amounts"),
+        # An id counts in the batch that brings its second copy.
+        F.count_if((earlier < 2) & (earlier + copies >= 2)).alias("repeated_ids"),
     )
     known = accounts.select("account_id", F.lit(True).alias("is_known"))
     rows, is_missing = F.col("row_count"), F.isnull("account_id")
     return counts.join(known, "account_id", "left").select(
         "trans_month",
         "row_count",
-        F.when(is_missing, rows).alias("null_accounts"),
-        F.when(~is_missing & F.isnull("is_known"), rows).alias("unknown_accounts"),
+        F.when(is_missing, rows).otherwise(0).alias("null_accounts"),
+        F.when(~is_missing & F.isnull("is_known"), rows).otherwise(0).alias("unknown_accounts"),
         "null_amounts",
+        "repeated_ids",
     )

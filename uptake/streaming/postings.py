@@ -1,11 +1,13 @@
 """Streams that keep tables of single postings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators.ledger import POSTING_COLUMNS, account_transactions
 from uptake.operators.staging import stage_transactions
 from uptake.sources.tables import LEDGER_FEED
 from uptake.stored_ledger import StoredLedger
+from uptake.streaming.copies import run_counting_copies
 from uptake.streaming.runner import Pace, read_stream, run_stream
 from uptake.warehouse import Warehouse
 from uptake.workspace import checkpointed, output_folder
@@ -35,11 +37,11 @@ def stream_stage_transactions(
     table = f"{output_folder(spark, dest)}/staged_transactions"
 
     def append(batch: DataFrame, number: int) -> None:
-        staged = account_transactions(checkpointed(batch), Warehouse(spark, source).stg_accounts)
+        new = checkpointed(batch.where(F.col("earlier_copies") == 0))
+        staged = account_transactions(new, Warehouse(spark, source).stg_accounts)
         # A batch that comes again overwrites its own partition.
         staged.write.mode("overwrite").parquet(f"{table}/batch={number}")
 
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace))
-    first_seen = postings.select(*POSTING_COLUMNS).dropDuplicates(["trans_id"])
-    run_stream(first_seen, append, f"{table}_checkpoint", pace)
+    run_counting_copies(postings.select(*POSTING_COLUMNS), append, f"{table}_checkpoint", pace)
     return spark.read.parquet(table).drop("batch")

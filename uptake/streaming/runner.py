@@ -19,19 +19,20 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream takes its input. With an `interval`, such as `1 minute`, it never stops."""
+    """How a stream takes its input. With an `interval`, such as `1 minute`, it never stops.
 
-    files_per_batch: int | None = None
+    A backlog is worked off in batches of `files_per_batch`, so a stop loses no more than one.
+    """
+
+    files_per_batch: int = 10_000
     interval: str | None = None
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table as a stream, with the table's declared columns."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path would have to be a folder; as a glob it may be a single file too.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))
 
 
 def run_stream(
