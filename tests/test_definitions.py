@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -27,17 +29,29 @@ SUMMARISING_JOBS = (
     "stream_stage_transactions",
 )
 
+CASES = [
+    *[(name, data) for data in ("awkward", "sample") for name in DEFINED_JOBS],
+    *[(name, "empty") for name in SUMMARISING_JOBS],
+]
+
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_awkward_rows(spark, awkward, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, awkward), awkward, definition_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running side by side: on small tables one job leaves most cores idle."""
 
+    def compare(name, folder):
+        assert_matches_sql(DEFINED_JOBS[name](spark, folder), folder, definition_sql(name))
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_sample_bank(spark, sample, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, sample), sample, definition_sql(name))
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SUMMARISING_JOBS)
-def test_no_rows(spark, empty, name):
-    assert_matches_sql(DEFINED_JOBS[name](spark, empty), empty, definition_sql(name))
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

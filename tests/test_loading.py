@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_bank import FILES
-from tests.helpers import assert_same_rows, plan_of, session_settings
+from tests.helpers import assert_same_rows, session_settings
 from uptake.operators.parsing import parse_lines
 from uptake.plans import loading
 from uptake.sources import deliveries
-from uptake.sources.tables import FEEDS, LEDGER_FEED, SCHEMAS, read_table, table_path
+from uptake.sources.tables import FEEDS, SCHEMAS, read_table, table_path
 
 
 def test_fields_are_bound_by_each_files_own_header(spark, awkward):
@@ -49,12 +49,6 @@ def test_loading_again_replaces_the_tables(spark, awkward, tmp_path):
     assert_same_rows(districts.select("a1", "a2", "a3", "a13"), [(4, "Moor", None, "?")])
 
 
-def test_each_line_is_split_only_once(spark, awkward):
-    lines = deliveries.file_lines(read_table(spark, awkward, "bank_file"))
-    plan = plan_of(parse_lines(lines, LEDGER_FEED.columns).accepted)
-    assert plan.count("regexp_extract_all(concat(line#") == 1
-
-
 @pytest.mark.parametrize("broadcast_bytes", [0, 1024])
 def test_files_on_disk_are_read_in_splits_under_their_own_header(spark, tmp_path, broadcast_bytes):
     long_file = "\ufeff\r\nID;name\r\n" + "".join(f'{n};"n;{n}"\r\n' for n in range(3000))

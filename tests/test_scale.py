@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, plan_of, session_settings
 from uptake.cli import jobs
+from uptake.operators import parsing
 from uptake.operators.reshape import repeat_rows
-from uptake.operators.skew import hot_keys, join_lookup
+from uptake.operators.skew import flag_listed, hot_keys, join_lookup
+from uptake.sources.deliveries import file_lines
+from uptake.sources.tables import LEDGER_FEED, read_table
 from uptake.warehouse import Warehouse
 
 ROWS = 30_000
@@ -46,6 +49,14 @@ def test_lookup_join_spreads_half_the_rows_on_one_key(spark, crowded_key, crowde
     assert largest_partition(joined) < ROWS / 4
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
+def test_listed_ids_are_broadcast_only_up_to_the_limit(spark, limit, is_broadcast):
+    rows = frame(spark, "id int, key bigint", (1, 5), (2, 5), (3, 6), (4, None))
+    flagged = flag_listed(rows, frame(spark, "key bigint", (5,), (7,)), "listed", "id", limit)
+    assert ("BroadcastHashJoin" in plan_of(flagged)) == is_broadcast
+    assert_same_rows(flagged, [(1, 5, True), (2, 5, True), (3, 6, False), (4, None, False)])
+
+
 def test_hot_keys_are_few_and_include_the_crowded_ones(spark):
     rows = spark.range(ROWS).selectExpr("if(id % 50 = 0, -1, if(id % 3 = 0, -2, id)) AS key")
     found = hot_keys(rows, "key")
@@ -69,6 +80,17 @@ def test_features_read_five_columns_and_shuffle_daily_totals_not_postings(spark,
     assert plan.count("+- Window ") == 1
 
 
+def test_lines_are_split_once_in_code_that_the_jvm_compiles(spark, awkward, monkeypatch, capsys):
+    parsed = []
+    monkeypatch.setattr(parsing, "checkpointed", lambda rows: parsed.append(rows) or rows)
+    parsing.parse_lines(file_lines(read_table(spark, awkward, "bank_file")), LEDGER_FEED.columns)
+
+    assert plan_of(parsed[0]).count("regexp_extract_all(concat(line#") == 1
+    parsed[0].explain("codegen")
+    # Methods of more than 8,000 bytes are only ever interpreted.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_district_tops_are_trimmed_before_the_shuffle(spark, awkward):
     plan = plan_of(jobs()["top_targets_per_district"](spark, awkward))
     assert re.search(r"Exchange hashpartitioning\(district_id.*\n.*WindowGroupLimit.*Partial", plan)

@@ -102,7 +102,8 @@ def test_metrics_are_measured_on_the_test_rows(run, scored):
     metrics = {row.model: row for row in run.metrics.collect()}
     for model, row in metrics.items():
         assert (row.accounts, row.positives) == (len(test), test[LABEL].sum())
-        assert row.auc_roc == pytest.approx(brute_force.roc_auc(test[f"{model}_score"], test[LABEL]))
+        expected = brute_force.roc_auc(test[f"{model}_score"], test[LABEL])
+        assert row.auc_roc == pytest.approx(expected)
     assert metrics["gbt"].auc_roc > 0.75 and metrics["gbt"].calibration_gap < 0.05
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import awkward_bank, brute_force
-from tests.helpers import assert_same_rows, run_sql, write_bank
+from tests.helpers import assert_same_rows, plan_of, run_sql, write_bank
 from uptake.definitions import definition_sql
 from uptake.errors import ChecksFailed
 from uptake.features import FEATURES, KEY, NUMERIC_FEATURES
@@ -115,6 +115,14 @@ def test_attributions_of_the_stored_ensemble(spark, sample, explained):
         assert all(row.attributions[FEATURES.index(name)] == 0 for name in untested)
 
 
+def test_importance_is_the_mean_absolute_attribution(spark, sample, explained):
+    means = np.abs([row.attributions for row in explained]).mean(axis=0)
+    ranked = sorted(zip(FEATURES, means), key=lambda entry: (-entry[1], entry[0]))
+    importance = rescoring.stored_model_importance(spark, sample)
+    assert plan_of(importance).count("tree_shap") == 1
+    assert_same_rows(importance, [(*entry, rank) for rank, entry in enumerate(ranked, start=1)])
+
+
 def test_rescoring_publishes_score_segment_and_drivers(spark, sample, explained):
     assert_same_rows(rescoring.rescore_accounts(spark, sample), map(published_row, explained))
 

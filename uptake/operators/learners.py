@@ -33,9 +33,10 @@ from uptake.operators.categories import Vocabulary, commonest_values, fit_vocabu
 from uptake.operators.trees import TreeEnsemble, TreeNode, tree_input
 from uptake.workspace import checkpointed, output_folder
 
-# A fit makes hundreds or thousands of passes. Smaller tasks than this would mostly be overhead, and
-# larger ones would not stay cached.
-_ROWS_PER_TASK = (5_000, 2_000_000)
+# Scheduling a task and merging its statistics costs about as much as one pass over this many rows.
+_TASK_COST_IN_ROWS = 5_000
+# A larger partition would not stay cached.
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,7 @@ def fit_baseline(train: DataFrame, max_iterations: int = 1_000) -> Baseline:
     inputs = _linear_inputs(train, scales, vocabularies)
     # MLlib divides the loss by the sum of the weights, which here is the number of rows.
     learner = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / sum(sizes),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-8,
+        weightCol="weight", regParam=1 / sum(sizes), standardization=False, maxIter=max_iterations
     )
     examples = _examples(inputs, sizes, preparation.baseline_weight)
     return Baseline(scales, vocabularies, learner.fit(examples))
@@ -136,9 +133,7 @@ def _examples(
     A lost executor's rows are then simply read again. MLlib also checkpoints its own state while
     boosting, because this has set the checkpoint folder.
     """
-    fewest, most = _ROWS_PER_TASK
-    cores = inputs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(sum(sizes) / most), min(cores, math.ceil(sum(sizes) / fewest)))
+    tasks = _training_tasks(sum(sizes), inputs.sparkSession.sparkContext.defaultParallelism)
     row_weight = weight(F.lit(float(sizes.negatives)), F.lit(float(sizes.positives)))
     return checkpointed(
         inputs.repartition(tasks, KEY)
@@ -147,6 +142,15 @@ def _examples(
     )
 
 
+def _training_tasks(rows: int, cores: int) -> int:
+    """The number of tasks that makes each of a fit's hundreds of passes quickest.
+
+    Tasks share the rows but add up their overhead, so the best number grows with the square root.
+    """
+    quickest = math.ceil(math.sqrt(rows / _TASK_COST_IN_ROWS))
+    return max(min(quickest, cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
 def _linear_inputs(
     rows: DataFrame, scales: dict[str, preparation.Scale], vocabularies: Sequence[Vocabulary]
 ) -> DataFrame:

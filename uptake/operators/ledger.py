@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.dates import parse_yymmdd
 from uptake.operators.reshape import last_per_key, repeat_rows
-from uptake.operators.skew import hot_keys, join_lookup
+from uptake.operators.skew import flag_listed, join_lookup
 from uptake.operators.staging import stage_transactions
 from uptake.workspace import checkpointed
 
@@ -45,9 +45,8 @@ def newest_deliveries(delivered: DataFrame, stored: DataFrame | None = None) ->
     newest = last_per_key(delivered, ["trans_id"], recency)
     if stored is None:
         return newest
-    newest = checkpointed(newest)
     # This bound reaches the scan, which then skips all files written before these deliveries.
-    oldest_file = newest.agg(F.min("file_id")).first()[0]
+    oldest_file = delivered.agg(F.min("file_id")).first()[0]
     rivals = stored.where(F.col("file_id") >= F.lit(oldest_file))
     rivals = rivals.select("trans_id", F.struct(*recency).alias("rival"))
     is_newer = F.col("rival").isNull() | (F.struct(*recency) > F.col("rival"))
@@ -61,18 +60,14 @@ def quarantine(raw_ledger: DataFrame, accounts: DataFrame) -> tuple[DataFrame, D
     """
     reason = (
         F.when(F.col("account_id").isNull(), "null_account")
-        .when(F.col("is_known").isNull(), "unknown_account")
+        .when(F.col("is_unknown"), "unknown_account")
         .when(parse_yymmdd(F.col("date")).isNull(), "bad_date")
         .when(F.col("amount").isNull(), "null_amount")
     )
-    postings = join_lookup(
-        distinct_postings(raw_ledger),
-        accounts.select("account_id", F.lit(True).alias("is_known")),
-        "account_id",
-        spread_by="trans_id",
-        hot=hot_keys(raw_ledger, "account_id"),
-    )
-    checked = checkpointed(postings.withColumn("reason", reason).drop("is_known"))
+    used = raw_ledger.select("account_id").dropna().distinct()
+    unknown = used.join(accounts, "account_id", "left_anti")
+    postings = flag_listed(distinct_postings(raw_ledger), unknown, "is_unknown", "trans_id")
+    checked = checkpointed(postings.withColumn("reason", reason).drop("is_unknown"))
 
     clean = stage_transactions(checked.where(F.col("reason").isNull()))
     unfit = checked.where(F.col("reason").isNotNull()).drop("copies")

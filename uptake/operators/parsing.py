@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.delimited import PLAIN_NUMBERS, plain_number, split_fields, unquote
+from uptake.workspace import checkpointed
 
+_REJECTED_COLUMNS = ("file_id", "file_name", "line_no", "line", "reason")
 _VALUE_KINDS = ("empty", "integer", "decimal", "text")
 
 
@@ -44,14 +46,17 @@ def parse_lines(
         reason = reason.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad_{name}")
     if required:
         reason = reason.when(F.col(required).isNull(), f"missing_{required}")
-    # A filter can't move below a generator. Below the projections it would split the line again for
-    # each of its terms.
-    judged = typed.withColumn("reason", F.explode(F.array(reason)))
 
+    # Parsing costs many times what storing its result does, and both outputs need it.
     is_accepted = F.col("reason").isNull()
+    judged = checkpointed(
+        typed.withColumn("reason", reason)
+        .withColumn("line", F.when(~is_accepted, F.col("line")))
+        .select(*_REJECTED_COLUMNS, *columns)
+    )
     return ParsedLines(
         judged.where(is_accepted).select("file_id", "line_no", *columns),
-        judged.where(~is_accepted).select("file_id", "file_name", "line_no", "line", "reason"),
+        judged.where(~is_accepted).select(*_REJECTED_COLUMNS),
     )
 
 

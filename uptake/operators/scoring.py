@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from uptake.features import FEATURES, KEY
 from uptake.functions.numbers import published
 from uptake.functions.scores import is_usable, segment, strongest_positions
-from uptake.operators.reshape import as_rows
 
 DRIVER_RANKS = (1, 2, 3)
 
@@ -51,11 +50,14 @@ def scored_accounts(rows: DataFrame, score: str, features: Sequence[str] = FEATU
 
 def mean_attributions(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's mean absolute attribution over the usable lists; no rows if there are none."""
-    means = as_rows(
-        {"feature": name, "mean_abs_shap": F.avg(F.abs(F.get("attributions", position)))}
-        for position, name in enumerate(features)
+    # A filter would make Spark compute attributions that come straight from a model twice.
+    usable = F.when(is_usable(F.col("attributions"), len(features)), F.col("attributions"))
+    return (
+        rows.select(F.posexplode(usable).alias("position", "attribution"))
+        .groupBy("position")
+        .agg(F.avg(F.abs("attribution")).alias("mean_abs_shap"))
+        .select(F.get(F.lit(list(features)), "position").alias("feature"), "mean_abs_shap")
     )
-    return rows.where(is_usable(F.col("attributions"), len(features))).agg(means).dropna()
 
 
 def global_importance(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -4,14 +4,17 @@ A collection account can carry a third of the ledger. Adaptive execution splits
 some plan shapes and not in stateful streams, so joins of ledger rows spread it themselves.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptake.workspace import checkpointed
+
 HOT_SHARE = 0.01
 SALTS = 512
 
+# A table of this many ids takes 100 to 200 MB once it is broadcast.
+BROADCAST_IDS = 2_000_000
+
 
 def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """At most `1 / share` keys, among them every key with more than that share of the rows.
@@ -22,23 +25,43 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "left",
-    hot: Sequence | None = None,
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:
     """A left or inner join on `key` in which no task gets all rows of a hot or null key.
 
     Such rows are salted by `spread_by` and by their input partition, which also parts exact copies.
     Both stay the same when a task is retried. Only the lookup rows of hot keys are copied, once per
-    salt. Pass `hot` if a cheaper frame than `rows` can tell the hot keys; they affect the balance
-    of the join, never its result.
+    salt. Finding the hot keys reads `rows` a first time, so they should be cheap to read.
     """
-    is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot))
+    is_hot = F.col(key).isin(hot_keys(rows, key))
     salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(SALTS))
     salted = rows.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, salt).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     joined = salted.join(lookup.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
     return joined.select(*rows.columns, *[name for name in lookup.columns if name != key])
+
+
+def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Count stored ids, and mark them for broadcast if there are at most `limit`.
+
+    Spark's own threshold is far lower, and by the time it has measured a side, the large table that
+    the ids are to filter is already being shuffled.
+    """
+    return F.broadcast(ids) if ids.count() <= limit else ids
+
+
+def flag_listed(
+    rows: DataFrame, ids: DataFrame, flag: str, spread_by: str, limit: int = BROADCAST_IDS
+) -> DataFrame:
+    """Add `flag`: whether the row's id is among `ids`, a single column of distinct values.
+
+    The ids are counted. Up to `limit` are broadcast, so that the rows aren't shuffled at all; more
+    go through `join_lookup`.
+    """
+    [key] = ids.columns
+    listed = checkpointed(ids).withColumn(flag, F.lit(True))
+    if listed.count() <= limit:
+        joined = rows.join(F.broadcast(listed), key, "left")
+    else:
+        joined = join_lookup(rows, listed, key, spread_by)
+    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

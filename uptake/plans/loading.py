@@ -1,6 +1,6 @@
 """Jobs that turn delivered files into raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def load_raw_tables(spark: SparkSession, source: str, dest: str | None = None) -
     counts = [{"table_name": feed.name, "file_count": F.count_if(belongs[feed])} for feed in FEEDS]
     file_counts = files.agg(as_rows(counts))
     lines = deliveries.file_lines(files)
-    return _load(spark, {feed: lines.where(belongs[feed]) for feed in FEEDS}, file_counts, dest)
+    return _load(spark, lambda feed: lines.where(belongs[feed]), file_counts, dest)
 
 
 def load_raw_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -38,8 +38,7 @@ def load_raw_files(spark: SparkSession, source: str, dest: str | None = None) ->
     paths = {feed: f"{source}/{feed.file_name}" for feed in FEEDS}
     counts = [(feed.name, deliveries.count_files(spark, path)) for feed, path in paths.items()]
     file_counts = constant_rows(spark, counts, "table_name string, file_count bigint")
-    lines = run_concurrently(spark, lambda path: deliveries.read_lines(spark, path), paths.values())
-    return _load(spark, dict(zip(paths, lines)), file_counts, dest)
+    return _load(spark, lambda feed: deliveries.read_lines(spark, paths[feed]), file_counts, dest)
 
 
 def read_ledger_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -59,9 +58,15 @@ def infer_file_schemas(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, lines: Mapping[Feed, DataFrame], file_counts: DataFrame, dest: str | None
+    spark: SparkSession,
+    lines_of: Callable[[Feed], DataFrame],
+    file_counts: DataFrame,
+    dest: str | None,
 ) -> DataFrame:
-    parsed = {feed: parsing.parse_lines(lines[feed], feed.columns) for feed in FEEDS}
+    def parse(feed: Feed) -> parsing.ParsedLines:
+        return parsing.parse_lines(lines_of(feed), feed.columns)
+
+    parsed = run_concurrently(spark, parse, FEEDS)
     tables = {feed.table: parsed[feed].accepted.select(*feed.columns) for feed in FEEDS}
     rejected = union_all(labelled(parsed[feed].rejected, table_name=feed.name) for feed in FEEDS)
     stored = write_tables(spark, {REJECTED_LINES: rejected, **tables}, output_folder(spark, dest))

@@ -38,6 +38,12 @@ def explain_with_stored_trees(spark: SparkSession, source: str) -> DataFrame:
     return explained.select(KEY, "log_odds", "base_value", "attributions")
 
 
+def stored_model_importance(spark: SparkSession, source: str) -> DataFrame:
+    """All features ranked by how much they move the stored trees' scores on today's mart."""
+    explained = read_trees(spark, source).explain(feature_matrix(spark, source))
+    return scoring.global_importance(explained)
+
+
 def rescore_accounts(
     spark: SparkSession,
     source: str,

@@ -33,8 +33,10 @@ def build_session(
 
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones don't leave a cluster idle."""
+) -> dict[Item, Result]:
+    """Each item's result of an action. Run together, small Spark jobs don't idle a cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+        return {item: future.result() for item, future in running.items()}

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.reshape import last_per_key, rows_without_keys
+from uptake.operators.reshape import last_per_key, rows_with_keys, rows_without_keys
+from uptake.operators.skew import broadcast_if_few
 from uptake.sources import filesystem
 
 _SNAPSHOTS, _CHANGES = "snapshots", "changes"
@@ -43,17 +44,24 @@ class KeyedTable:
         """Whether there is anything to read."""
         return bool(self._versions(_SNAPSHOTS))
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows now, or as of an earlier version. Later upserts don't change the result."""
+    def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows now, or as of an earlier version. Later upserts don't change the result.
+
+        `keys`, which should be cheap to count, restricts the rows before the versions are merged.
+        """
+        wanted = None if keys is None else broadcast_if_few(keys.select(self._keys).distinct())
+
+        def restricted(rows: DataFrame) -> DataFrame:
+            return rows if wanted is None else rows_with_keys(rows, wanted)
+
         snapshot, changes = self._parts(as_of)
-        rows = self._spark.read.parquet(self._folder(_SNAPSHOTS, snapshot))
+        rows = restricted(self._spark.read.parquet(self._folder(_SNAPSHOTS, snapshot)))
         if not changes:
             return rows
-        changed = self._read_changes(changes)
-        newest = last_per_key(changed, self._keys, ["version"]) if changes[1:] else changed
-        return rows_without_keys(rows, changed.select(self._keys)).unionByName(
-            newest.where(~F.col("_removed")).select(rows.columns)
-        )
+        changed = restricted(self._read_changes(changes))
+        newest = last_per_key(changed, self._keys, ["version"]) if len(changes) > 1 else changed
+        untouched = rows_without_keys(rows, broadcast_if_few(changed.select(self._keys)))
+        return untouched.unionByName(newest.where(~F.col("_removed")).select(rows.columns))
 
     def changes(self, after: int, upto: int) -> DataFrame:
         """Every row that was upserted, and key that was removed, between two different versions."""

@@ -95,5 +95,4 @@ def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Store independent tables at the same time and return the stored tables."""
-    stored = run_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
-    return dict(zip(tables, stored))
+    return run_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)

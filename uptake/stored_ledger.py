@@ -7,15 +7,13 @@ from uptake.operators.activity import daily_activity, lasting_features, summariz
 from uptake.operators.ledger import distinct_postings, newest_deliveries
 from uptake.operators.parsing import parse_lines
 from uptake.operators.reshape import rows_with_keys, rows_without_keys
+from uptake.operators.skew import BROADCAST_IDS
 from uptake.operators.staging import stage_transactions
 from uptake.sources.deliveries import file_lines
 from uptake.sources.keyed_table import KeyedTable
 from uptake.sources.tables import LEDGER_FEED
 from uptake.workspace import checkpointed
 
-# Up to this many changed accounts are broadcast, to pick their postings out of the ledger's scan.
-BROADCAST_ACCOUNTS = 5_000_000
-
 
 class StoredLedger:
     """Three keyed tables in one folder. Every method can be run again after a stop at any point.
@@ -44,10 +42,12 @@ class StoredLedger:
         stored = self.postings.read() if self.postings.exists else None
         self.postings.upsert(newest_deliveries(parsed.accepted, stored))
 
-    def refresh_features(
-        self, accounts: DataFrame, broadcast_limit: int = BROADCAST_ACCOUNTS
-    ) -> None:
-        """Recompute the accounts that gained, lost or changed a posting since the last refresh."""
+    def refresh_features(self, accounts: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> None:
+        """Recompute the accounts that gained, lost or changed a posting since the last refresh.
+
+        A correction can take away a minimum or a last date, so these accounts' postings are read
+        again. Up to `broadcast_limit` accounts are picked out in the scan, before any shuffle.
+        """
         seen, current = self.features.version, self.postings.version
         if seen == current:
             return
@@ -69,5 +69,5 @@ class StoredLedger:
     def _affected_accounts(self, seen: int, current: int) -> DataFrame:
         """The accounts of the changed postings, both before and after the change."""
         changed = self.postings.changes(seen, current)
-        replaced = rows_with_keys(self.postings.read(seen), changed.select("trans_id"))
+        replaced = self.postings.read(seen, keys=changed)
         return changed.select("account_id").union(replaced.select("account_id")).distinct()

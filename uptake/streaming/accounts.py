@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from uptake.features import KEY
 from uptake.operators import activity
 from uptake.operators.funnel import ACTIVE_POSTINGS, early_postings
-from uptake.operators.reshape import rows_with_keys
 from uptake.operators.staging import stage_transactions
 from uptake.sources.keyed_table import KeyedTable
 from uptake.streaming.runner import Pace, read_stream, run_stream
@@ -34,8 +33,7 @@ def stream_transaction_features(
         days = activity.daily_activity(batch)
         if table.exists:
             days = checkpointed(days)
-            stored = rows_with_keys(table.read(), days.select(KEY))
-            days = days.unionByName(stored.select(KEY, F.inline("days")))
+            days = days.unionByName(table.read(keys=days).select(KEY, F.inline("days")))
         folded = activity.fold_old_days(days)
         packed = folded.withColumn("day", F.struct(*folded.drop(KEY).columns))
         summary = activity.summarize(packed, days=F.collect_list("day"))
@@ -62,7 +60,7 @@ def stream_active_accounts(
         parts = _early_days(early_postings(batch, Warehouse(spark, source).stg_accounts))
         if table.exists:
             parts = checkpointed(parts)
-            parts = parts.unionByName(rows_with_keys(table.read(), parts.select(KEY)))
+            parts = parts.unionByName(table.read(keys=parts))
         all_dates = F.sort_array(F.flatten(F.collect_list("dates")))
         totals = parts.groupBy(KEY).agg(
             F.sum("early_count").alias("early_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators.reshape import union_all
 from uptake.streaming.runner import Pace, run_stream
+from uptake.workspace import checkpointed
 
 
 def run_counting_copies(
@@ -29,7 +30,9 @@ def run_counting_copies(
             F.count_if(total.isNull()).alias("copies"),
             F.zeroifnull(F.max(total) - F.count_if(total.isNull())).alias("earlier_copies"),
         )
-        handle(distinct.select("trans_id", "details.*", "copies", "earlier_copies"), number)
+        # The state moves on only if the batch is computed, even where `handle` would skip it.
+        computed = checkpointed(distinct)
+        handle(computed.select("trans_id", "details.*", "copies", "earlier_copies"), number)
 
     # Besides its postings, a batch so carries the new total of each of its ids that was resent.
     totals = postings.groupBy("trans_id").agg(F.count("*").alias("total_copies"))

@@ -10,7 +10,7 @@ from uptake.stored_ledger import StoredLedger
 from uptake.streaming.copies import run_counting_copies
 from uptake.streaming.runner import Pace, read_stream, run_stream
 from uptake.warehouse import Warehouse
-from uptake.workspace import checkpointed, output_folder
+from uptake.workspace import output_folder
 
 
 def stream_ledger_files(
@@ -37,7 +37,7 @@ def stream_stage_transactions(
     table = f"{output_folder(spark, dest)}/staged_transactions"
 
     def append(batch: DataFrame, number: int) -> None:
-        new = checkpointed(batch.where(F.col("earlier_copies") == 0))
+        new = batch.where(F.col("earlier_copies") == 0)
         staged = account_transactions(new, Warehouse(spark, source).stg_accounts)
         # A batch that comes again overwrites its own partition.
         staged.write.mode("overwrite").parquet(f"{table}/batch={number}")

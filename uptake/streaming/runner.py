@@ -1,5 +1,6 @@
 """Reading a table as a stream, and running a stream against a handler of batches."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from uptake.sources.tables import SCHEMAS, table_path
 
 # State that holds every posting id has to live on disk, and to be checkpointed by its changes.
+# Counting its rows would cost one more lookup per id.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ def run_stream(
     """Pass each batch and its number to `handle`. After a stop, the last one may come again."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -3,12 +3,15 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the shared folder, and make sure that Spark can checkpoint into it.
@@ -16,13 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster has to name the folder. Only a session on a single machine gets a temporary one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder is None and not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = _temporary_folder()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        folder = folder or _temporary_folder()
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
