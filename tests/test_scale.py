@@ -80,13 +80,22 @@ def test_features_read_five_columns_and_shuffle_daily_totals_not_postings(spark,
     assert plan.count("+- Window ") == 1
 
 
+def test_one_long_file_is_parsed_by_several_tasks(spark):
+    body = "\nid\n" + "\n".join(str(number) for number in range(3, ROWS))
+    files = frame(spark, "file_id bigint, file_name string, body string", (1, "ids.csv", body))
+    lines = file_lines(files, chunk_lines=100)
+    assert_same_rows(lines.select("line_no", "line"), [(n, str(n)) for n in range(3, ROWS)])
+    assert largest_partition(lines) < ROWS / 4
+
+
 def test_lines_are_split_once_in_code_that_the_jvm_compiles(spark, awkward, monkeypatch, capsys):
     parsed = []
     monkeypatch.setattr(parsing, "checkpointed", lambda rows: parsed.append(rows) or rows)
     parsing.parse_lines(file_lines(read_table(spark, awkward, "bank_file")), LEDGER_FEED.columns)
 
     assert plan_of(parsed[0]).count("regexp_extract_all(concat(line#") == 1
-    parsed[0].explain("codegen")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsed[0].select("*").explain("codegen")
     # Methods of more than 8,000 bytes are only ever interpreted.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 

@@ -1,7 +1,7 @@
 """Delivered semicolon files, as a table of lines that each know their file's header.
 
 Files arrive either as rows of a table, each with a whole body, or as files in a folder. Both give
-the columns `file_id`, `file_name`, `line_no`, `header` and `line`.
+the columns `file_id`, `file_name`, `header`, `line_no` and `line`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from uptake.workspace import checkpointed
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+CHUNK_LINES = 2_000
+
 # Headers up to this total size, those of about a million files, are broadcast to the lines.
 BROADCAST_BYTES = 100 * 1024**2
 
@@ -31,15 +33,26 @@ def file_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines after the header of each file in the table."""
-    first_no = F.col("header_no").cast("int") + 1
-    after_header = F.posexplode(F.slice("lines", first_no, F.size("lines"))).alias("at", "line")
+def file_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The non-empty lines after the header of each file in the table.
+
+    The lines are dealt out to the tasks in chunks. That costs little beside parsing them, and keeps
+    one long file from holding up the rest.
+    """
+    last_no = F.size("lines")
+    starts = F.sequence(F.col("header_no").cast("int") + 1, last_no, F.lit(chunk_lines))
+    chunks = F.transform(
+        F.when(F.col("header_no") < last_no, starts),
+        lambda start: F.struct(start, F.slice("lines", start, chunk_lines)),
+    )
+    about_file = ["file_id", "file_name", "header"]
     return (
         file_headers(files)
-        .select("file_id", "file_name", "header", "header_no", after_header)
+        .select(*about_file, F.inline(chunks).alias("start", "lines"))
+        .repartition("file_id", "start")
+        .select(*about_file, "start", F.posexplode("lines").alias("at", "line"))
         .where(F.col("line") != "")
-        .select("file_id", "file_name", (first_no + F.col("at")).alias("line_no"), "header", "line")
+        .select(*about_file, (F.col("start") + F.col("at")).alias("line_no"), "line")
     )
 
 
@@ -74,7 +87,7 @@ def read_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_
     else:
         joined = join_lookup(lines, headers, "file_id", spread_by="line")
     return joined.where(F.col("line") != F.col("header_line")).select(
-        "file_id", "file_name", F.lit(None).cast("int").alias("line_no"), "header", "line"
+        "file_id", "file_name", "header", F.lit(None).cast("int").alias("line_no"), "line"
     )
 
 

@@ -1,7 +1,7 @@
 """One training run, from the mart to calibrated, explained and gated scores."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from uptake.operators.calibration import Calibration, fit_platt
 from uptake.operators.learners import BoostingSettings
 from uptake.operators.preparation import in_split
 from uptake.operators.trees import TreeEnsemble
+from uptake.session import run_concurrently
 from uptake.workspace import checkpointed
 
 
@@ -75,7 +76,10 @@ class TrainingRun:
     @cached_property
     def metrics(self) -> DataFrame:
         """How both models do on the test rows."""
-        scored = self.model.score(self.baseline.score(in_split(self.rows, "test"), "lr_score"))
+        test = in_split(self.rows, "test")
+        # Each fit is a long chain of short Spark jobs, so the two fill each other's gaps.
+        run_concurrently(test.sparkSession, partial(getattr, self), ["baseline", "model"])
+        scored = self.model.score(self.baseline.score(test, "lr_score"))
         scores = checkpointed(scored.select("lr_score", "gbt_score", LABEL))
         return checkpointed(evaluation.model_metrics(scores, LABEL))
 
