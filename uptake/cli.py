@@ -102,8 +102,10 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, parameter.name, parameter.annotation, default)
         shared = command.add_argument_group("session and result")
         shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        shared.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
-        shared.add_argument("--show", type=int, default=50, metavar="ROWS")
+        shared.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
+        shared.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
         shared.add_argument("--save", metavar="PATH", help="write the whole result as new Parquet")
     return parser
 

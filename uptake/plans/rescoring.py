@@ -13,10 +13,10 @@ from uptake.features import KEY
 from uptake.functions.scores import is_probability
 from uptake.operators import preparation, scoring, targeting
 from uptake.operators.calibration import Calibration
+from uptake.operators.scoring_model import ScoringModel
 from uptake.plans.preparation import feature_matrix
 from uptake.sources import exports
 from uptake.sources.models import read_model, read_trees
-from uptake.training import ScoringModel
 from uptake.warehouse import Warehouse
 from uptake.workspace import checkpointed, output_folder
 

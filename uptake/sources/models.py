@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 from uptake.operators.calibration import Calibration
 from uptake.operators.reshape import constant_rows
+from uptake.operators.scoring_model import ScoringModel
 from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.sources import filesystem
 from uptake.sources.tables import SCHEMAS, read_table, write_table
-from uptake.training import ScoringModel
 
 # An ensemble is sent to every task. This allows some thirty times the trees that training grows.
 MAX_NODES = 1_000_000
@@ -28,6 +28,8 @@ def read_trees(spark: SparkSession, folder: str) -> TreeEnsemble:
 
 def write_model(spark: SparkSession, model: ScoringModel, folder: str) -> None:
     """Store a model, replacing an earlier one."""
+    # A stop midway must not leave the new trees with the old calibration.
+    filesystem.write_text(spark, f"{folder}/{_PARAMETERS}", "")
     nodes = [(node_id, *node) for node_id, node in enumerate(model.trees.nodes)]
     write_table(constant_rows(spark, nodes, SCHEMAS["tree_node"]), folder, "tree_node")
     parameters = {"medians": model.medians, "calibration": model.calibration._asdict()}
@@ -37,7 +39,7 @@ def write_model(spark: SparkSession, model: ScoringModel, folder: str) -> None:
 def read_model(spark: SparkSession, folder: str) -> ScoringModel:
     """Read a model that `write_model` stored."""
     text = filesystem.read_text(spark, f"{folder}/{_PARAMETERS}")
-    if text is None:
+    if not text:
         raise FileNotFoundError(f"no stored model in {folder}")
     parameters = json.loads(text)
     calibration = Calibration(**parameters["calibration"])

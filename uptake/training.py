@@ -1,39 +1,20 @@
 """One training run, from the mart to calibrated, explained and gated scores."""
 
-from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from uptake.features import KEY, LABEL
 from uptake.operators import evaluation, learners, preparation, scoring
-from uptake.operators.calibration import Calibration, fit_platt
+from uptake.operators.calibration import fit_platt
 from uptake.operators.learners import BoostingSettings
 from uptake.operators.preparation import in_split
+from uptake.operators.scoring_model import ScoringModel
 from uptake.operators.trees import TreeEnsemble
 from uptake.session import run_concurrently
 from uptake.workspace import checkpointed
 
 
-@dataclass(frozen=True)
-class ScoringModel:
-    """All that it takes to score a mart: the values that fill gaps, trees and their calibration."""
-
-    medians: dict[str, float | None]
-    trees: TreeEnsemble
-    calibration: Calibration
-
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add `log_odds`, `raw_score`, the calibrated `gbt_score`, `base_value` and `attributions`.
-
-        Spark computes the attributions, by far the dearest part, only if they are used.
-        """
-        filled = preparation.fill_gaps(features, self.medians)
-        scored = self.trees.explain(self.trees.score(filled))
-        return scored.withColumn("gbt_score", self.calibration.apply(F.col("raw_score")))
-
-
 class TrainingRun:
     """The steps of training on one split of one mart. Each runs once, when it is first needed.
 
