@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from uptake import workspace
-from uptake.cli import jobs, main
+from uptake.cli import CHECKS_FAILED, jobs, main
 
 
 @pytest.mark.parametrize("command", [[], *[[name] for name in jobs()]], ids=" ".join)
@@ -29,7 +29,7 @@ def test_grouped_options_reach_the_job(spark, awkward, capsys):
 
 
 def test_failed_checks_show_in_the_exit_status(spark, awkward, capsys):
-    assert main(["quality_report", awkward]) == 1
+    assert main(["quality_report", awkward]) == CHECKS_FAILED
     assert "stg_transactions.trans_id.unique" in capsys.readouterr().err
 
 

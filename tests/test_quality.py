@@ -75,6 +75,12 @@ def test_every_ledger_row_is_either_clean_or_quarantined(spark, awkward, tmp_pat
     assert_same_rows(ids, [posting[:1] for posting in POSTINGS])
 
 
+def test_an_id_is_clean_only_once_even_if_its_rows_differ(spark, tmp_path):
+    differing = [(1, 1, 930102, "PRIJEM", None, amount) for amount in (5.0, 6.0)]
+    source = write_bank(tmp_path, CLEAN_BANK | {"bank_trans": differing})
+    assert_same_rows(quality.quarantine_ledger(spark, source), [(1, "repeat", 1)])
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 def test_key_estimates_are_close_and_counts_exact(spark, request, data):
     folder = request.getfixturevalue(data)

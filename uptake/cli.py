@@ -34,6 +34,9 @@ from uptake.plans import (
 from uptake.session import build_session
 from uptake.streaming import accounts, monitoring, postings
 
+# The exit status for failed checks or gates, which unlike a crash are not worth a retry.
+CHECKS_FAILED = 3
+
 _MODULES = (
     end_to_end,
     loading,
@@ -69,7 +72,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. The status is 1 if checks or gates failed."""
+    """Run one job, show the start of its result, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -80,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = job(spark, options.source, **values)
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
-        return 1
+        return CHECKS_FAILED
     if options.save:
         result.write.parquet(options.save)
     else:

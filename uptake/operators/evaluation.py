@@ -28,7 +28,7 @@ _COUNTS = ("positives", "negatives")
 
 
 def with_known_outcome(rows: DataFrame, label: str, models: Sequence[str] = MODELS) -> DataFrame:
-    """The rows that the models can be judged on: outcome 0 or 1, and a valid score from each."""
+    """The rows that the models can be measured on: outcome 0 or 1, and a valid score from each."""
     rows = rows.where(F.col(label).isin(0, 1))
     for model in models:
         rows = rows.where(is_probability(F.col(f"{model}_score")))

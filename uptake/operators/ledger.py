@@ -28,11 +28,16 @@ def account_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFr
 
 
 def distinct_postings(raw_ledger: DataFrame) -> DataFrame:
-    """One raw row per posting, with the number of `copies` in which it was sent.
+    """One raw row per `trans_id`, with the number of `copies` in which it was sent.
 
-    Rows of the raw ledger that share a `trans_id` are equal; corrections come as deliveries.
+    Copies should be equal, since corrections come as deliveries. If not, the smallest is kept.
     """
-    return raw_ledger.groupBy(*raw_ledger.columns).agg(F.count("*").alias("copies"))
+    details = F.struct(*raw_ledger.drop("trans_id").columns)
+    return (
+        raw_ledger.groupBy("trans_id")
+        .agg(F.min(details).alias("details"), F.count("*").alias("copies"))
+        .select("trans_id", "details.*", "copies")
+    )
 
 
 def newest_deliveries(delivered: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -49,14 +49,14 @@ def parse_lines(
 
     # Parsing costs many times what storing its result does, and both outputs need it.
     is_accepted = F.col("reason").isNull()
-    judged = checkpointed(
+    parsed = checkpointed(
         typed.withColumn("reason", reason)
         .withColumn("line", F.when(~is_accepted, F.col("line")))
         .select(*_REJECTED_COLUMNS, *columns)
     )
     return ParsedLines(
-        judged.where(is_accepted).select("file_id", "line_no", *columns),
-        judged.where(~is_accepted).select(*_REJECTED_COLUMNS),
+        parsed.where(is_accepted).select("file_id", "line_no", *columns),
+        parsed.where(~is_accepted).select(*_REJECTED_COLUMNS),
     )
 
 

@@ -33,7 +33,7 @@ def top_drivers(
 def scored_accounts(rows: DataFrame, score: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The published table: rounded score, segment, and name and impact of the three top drivers.
 
-    The drivers of an account without usable attributions are null.
+    Names and impacts are null for an account without usable attributions.
     """
     strongest = strongest_positions(F.col("attributions"), len(features), len(DRIVER_RANKS))
     drivers = []

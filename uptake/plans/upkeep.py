@@ -35,7 +35,10 @@ def merge_ledger_deliveries(spark: SparkSession, source: str, dest: str | None =
 def refresh_transaction_features(
     spark: SparkSession, source: str, dest: str | None = None
 ) -> DataFrame:
-    """Merge the deliveries, and recompute the stored features of only the accounts they affect."""
+    """Merge the deliveries, and recompute the stored features of only the accounts they affect.
+
+    Only postings are followed. If opening dates in `bank_account` change, start with a new `dest`.
+    """
     accounts = Warehouse(spark, source).stg_accounts
     ledger = StoredLedger(spark, output_folder(spark, dest))
     ledger.seed(read_table(spark, source, "bank_trans"))

@@ -27,11 +27,11 @@ class DatedTable:
 
     def replace(self, rows: DataFrame, dates: Collection[datetime.date]) -> None:
         """Make `rows`, which must all be of these dates, their whole content; other dates stay."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._column).parquet(self._path)
-        # A partition that still has its marker got no rows, and so has kept its old ones.
+        # Emptying a partition takes its marker too, so after a stop it counts as missing.
         for day in self.dates & set(dates):
             rows.drop(self._column).limit(0).write.mode("overwrite").parquet(self._folder(day))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._column).parquet(self._path)
         for day in dates:
             filesystem.write_text(self._spark, f"{self._folder(day)}/{_COMPLETE}")
 
