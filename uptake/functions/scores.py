@@ -63,9 +63,8 @@ def strongest_positions(attributions: Column, length: int, count: int) -> Column
 
     Ties go to the later position. The result is null for a list that is not usable.
     """
-    entries = [
-        F.struct(F.abs(F.get(attributions, at)).alias("magnitude"), F.lit(at).alias("position"))
-        for at in range(length)
-    ]
+    entries = F.transform(
+        attributions, lambda value, at: F.struct(F.abs(value), at.alias("position"))
+    )
     strongest = F.slice(F.sort_array(F.array(*entries), asc=False), 1, count)
     return F.when(is_usable(attributions, length), strongest["position"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.dates import parse_yymmdd
-from uptake.operators.reshape import last_per_key, repeat_rows
+from uptake.operators.reshape import as_rows, last_per_key, repeat_rows
 from uptake.operators.skew import flag_listed, join_lookup
 from uptake.operators.staging import stage_transactions
 from uptake.workspace import checkpointed
@@ -75,6 +75,8 @@ def quarantine(raw_ledger: DataFrame, accounts: DataFrame) -> tuple[DataFrame, D
     checked = checkpointed(postings.withColumn("reason", reason).drop("is_unknown"))
 
     clean = stage_transactions(checked.where(F.col("reason").isNull()))
-    unfit = checked.where(F.col("reason").isNotNull()).drop("copies")
-    resent = checked.withColumns({"reason": F.lit("repeat"), "copies": F.col("copies") - 1})
-    return clean, unfit.unionByName(repeat_rows(resent, "copies"))
+    verdicts = as_rows(
+        [{"reason": F.col("reason"), "rows": 1}, {"reason": "repeat", "rows": F.col("copies") - 1}]
+    )
+    unfit = checked.select(*raw_ledger.columns, verdicts).where(F.col("reason").isNotNull())
+    return clean, repeat_rows(unfit, "rows")

@@ -1,6 +1,6 @@
 """Jobs that turn delivered files into raw tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from uptake.operators.reshape import as_rows, constant_rows, labelled, union_all
 from uptake.session import run_concurrently
 from uptake.sources import deliveries
 from uptake.sources.tables import FEEDS, LEDGER_FEED, Feed, read_table, write_table, write_tables
-from uptake.workspace import output_folder
+from uptake.workspace import output_folder, partitioned_copy
 
 REJECTED_LINES = "rejected_lines"
 
@@ -22,7 +22,8 @@ def load_raw_tables(spark: SparkSession, source: str, dest: str | None = None) -
     Unreadable lines go to the table `rejected_lines`. Nothing else is cleaned or deduplicated.
     Returns the files, stored rows and rejected lines of each table.
     """
-    files = read_table(spark, source, "bank_file")
+    # The kinds of file arrive mixed, so without this each table would scan all of them.
+    files = partitioned_copy(_delivered(spark, source, FEEDS), "file_name")
     belongs = {feed: F.col("file_name") == feed.file_name for feed in FEEDS}
     counts = [{"table_name": feed.name, "file_count": F.count_if(belongs[feed])} for feed in FEEDS]
     file_counts = files.agg(as_rows(counts))
@@ -43,8 +44,7 @@ def load_raw_files(spark: SparkSession, source: str, dest: str | None = None) ->
 
 def read_ledger_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Return the typed rows of all delivered ledger files, and store their unreadable lines."""
-    files = read_table(spark, source, "bank_file")
-    lines = deliveries.file_lines(files.where(F.col("file_name") == LEDGER_FEED.file_name))
+    lines = deliveries.file_lines(_delivered(spark, source, [LEDGER_FEED]))
     parsed = parsing.parse_lines(lines, LEDGER_FEED.columns)
     write_table(parsed.rejected, output_folder(spark, dest), REJECTED_LINES)
     return parsed.accepted.drop("line_no")
@@ -52,11 +52,15 @@ def read_ledger_files(spark: SparkSession, source: str, dest: str | None = None)
 
 def infer_file_schemas(spark: SparkSession, source: str) -> DataFrame:
     """Infer each delivered column's type from all its values, counting the values of each kind."""
-    names = [feed.file_name for feed in FEEDS]
-    files = read_table(spark, source, "bank_file").where(F.col("file_name").isin(names))
+    files = _delivered(spark, source, FEEDS)
     return parsing.infer_schemas(deliveries.file_headers(files), deliveries.file_lines(files))
 
 
+def _delivered(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> DataFrame:
+    names = [feed.file_name for feed in feeds]
+    return read_table(spark, source, "bank_file").where(F.col("file_name").isin(names))
+
+
 def _load(
     spark: SparkSession,
     lines_of: Callable[[Feed], DataFrame],
