@@ -66,5 +66,5 @@ def strongest_positions(attributions: Column, length: int, count: int) -> Column
     entries = F.transform(
         attributions, lambda value, at: F.struct(F.abs(value), at.alias("position"))
     )
-    strongest = F.slice(F.sort_array(F.array(*entries), asc=False), 1, count)
+    strongest = F.slice(F.sort_array(entries, asc=False), 1, count)
     return F.when(is_usable(attributions, length), strongest["position"])

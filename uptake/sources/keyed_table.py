@@ -21,7 +21,7 @@ _COMMITTED = "_COMMITTED"
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    A version counts only once its marker file exists. A writer that stops midway so changes
+    A version counts only once its marker file exists. A writer that stops midway changes
     nothing, and the next attempt overwrites what it left. After `compact_after` upserts a new
     snapshot is written, to keep reading cheap. Earlier versions are never removed here.
     """
@@ -73,12 +73,15 @@ class KeyedTable:
     ) -> None:
         """Insert or replace `rows`, and drop the keys in `removed`, as one step.
 
-        No key may occur twice. A `version` that the table has already reached is skipped, so a
-        stream can pass its batch number and have every batch count once.
+        No key may occur twice. A repeat of the newest `version` is skipped, so a stream can pass
+        its batch number and have every batch count once. An older one is an error: it comes from a
+        stream that has lost its checkpoint.
         """
         current = self.version
         version = current + 1 if version is None else version
-        if version <= current:
+        if version < current:
+            raise ValueError(f"{self._path} is at version {current}, past version {version}")
+        if version == current:
             return
         if current < 0:
             self._commit(rows, _SNAPSHOTS, version)

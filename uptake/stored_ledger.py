@@ -30,9 +30,10 @@ class StoredLedger:
 
     def seed(self, raw_ledger: DataFrame) -> None:
         """Start from a raw ledger without its resent rows, unless there is a stored one already."""
+        if self.postings.exists:
+            return
         undelivered = {"file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("int")}
-        postings = distinct_postings(raw_ledger).drop("copies").withColumns(undelivered)
-        self.postings.upsert(postings, version=0)
+        self.postings.upsert(distinct_postings(raw_ledger).drop("copies").withColumns(undelivered))
 
     def merge(self, files: DataFrame) -> None:
         """Upsert the postings in the ledger files among `files`, which may come in any order."""
