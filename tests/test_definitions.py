@@ -16,6 +16,7 @@ SUMMARISING_JOBS = (
     "audience_sizes",
     "backfill_feature_snapshots",
     "build_warehouse",
+    "campaign_gains",
     "campaign_metrics",
     "class_weights",
     "feature_medians",

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, frame, run_sql
 from uptake.definitions import definition_sql
 from uptake.features import CATEGORY_FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from uptake.operators import categories, preparation
+from uptake.operators.order_statistics import SORT_LIMIT
 from uptake.plans import preparation as jobs
 
 
@@ -47,6 +48,13 @@ def test_split_sizes_are_exact_in_each_class(spark, size, expected):
     assert tuple(sizes[0, name] for name in ("train", "cal", "test")) == (600, 200, 200)
 
 
+def test_split_stays_exact_when_a_class_is_too_large_to_sort_in_one_task(spark):
+    split = preparation.stratified_split(labelled_accounts(spark, 4 * SORT_LIMIT + 3, 0))
+    fifth = 4 * SORT_LIMIT // 5
+    expected = [("train", 3 * fifth + 1), ("cal", fifth + 1), ("test", fifth + 1)]
+    assert_same_rows(split.groupBy("split").count(), expected)
+
+
 def test_split_follows_the_seed_but_not_partitioning_or_id_order(spark):
     accounts = labelled_accounts(spark, 4000, 1000)
     split = preparation.stratified_split(accounts)

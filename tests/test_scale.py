@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, frame, plan_of, session_settings
 from uptake.cli import jobs
 from uptake.operators import parsing
+from uptake.operators.calibration import Calibration
 from uptake.operators.reshape import repeat_rows
+from uptake.operators.scoring import scored_accounts
+from uptake.operators.scoring_model import ScoringModel
 from uptake.operators.skew import flag_listed, hot_keys, join_lookup
 from uptake.sources.deliveries import file_lines
+from uptake.sources.models import read_trees
 from uptake.sources.tables import LEDGER_FEED, read_table
 from uptake.warehouse import Warehouse
 
@@ -110,9 +114,13 @@ def test_null_checks_reach_the_scan(spark, awkward):
     assert "IsNull(amount)" in plan_of(jobs()["null_violations"](spark, awkward))
 
 
-def test_scoring_alone_computes_no_attributions(spark, awkward):
-    plan = plan_of(jobs()["score_with_stored_trees"](spark, awkward))
-    assert plan.count("tree_log_odds") == 1 and "tree_shap" not in plan and "Exchange" not in plan
+def test_scoring_shuffles_nothing_and_explains_once_and_only_on_demand(spark, awkward):
+    model = ScoringModel({}, read_trees(spark, awkward), Calibration(6.0, -3.0))
+    scored = model.score(jobs()["feature_matrix"](spark, awkward))
+    assert "tree_shap" not in plan_of(scored.select("gbt_score"))
+
+    plan = plan_of(scored_accounts(scored, "gbt_score"))
+    assert plan.count("tree_log_odds") == plan.count("tree_shap") == 1 and "Exchange" not in plan
 
 
 @pytest.mark.parametrize(

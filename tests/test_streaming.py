@@ -1,6 +1,9 @@
 """Streams end with the batch result, whatever the order, the batches and the restarts."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -69,6 +72,29 @@ def test_restart_after_a_stop_within_a_batch(spark, source, tmp_path, job, table
     assert_matches_sql(result, source, definition_sql(job.__name__))
 
 
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, source, tmp_path):
+    job, pace = accounts.stream_active_accounts, Pace(interval="200 milliseconds")
+    deliver(source, 0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, source, str(tmp_path / "stored"), pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Files have to appear whole, so they are written elsewhere and linked in.
+            for part in (1, 2):
+                deliver(tmp_path, part)
+                name = f"bank_trans.parquet/part-{part}.parquet"
+                os.link(tmp_path / name, f"{source}/{name}")
+            # The first wait may end on a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), source, definition_sql(job.__name__))
+
+
 def test_state_is_on_disk_and_the_session_is_left_as_it_was(spark, source, tmp_path):
     deliver(source, 0)
     before = spark.conf.getAll

@@ -1,6 +1,7 @@
 """Scores and Shapley values of tree ensembles, against their definitions."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from uptake.features import FEATURES, KEY, NUMERIC_FEATURES
 from uptake.operators import tree_math
 from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.plans import rescoring
+from uptake.plans.preparation import feature_matrix
 from uptake.sources.models import read_trees
 
 PLAYERS = NUMERIC_FEATURES[:6]
@@ -115,6 +117,17 @@ def test_attributions_of_the_stored_ensemble(spark, sample, explained):
         assert all(row.attributions[FEATURES.index(name)] == 0 for name in untested)
 
 
+def test_stored_trees_of_many_features_match_brute_force(spark, sample):
+    nodes, accounts = read_trees(spark, sample).nodes, feature_rows(sample)
+    tested = Counter(tree for tree, _ in {(n.tree_no, n.feature) for n in nodes if n.feature})
+    # Brute force doubles its work with every further feature in a tree.
+    feasible = TreeEnsemble(node for node in nodes if tested[node.tree_no] <= 11)
+    assert len(feasible.nodes) > 100
+    for row in feasible.explain(feature_matrix(spark, sample)).take(3):
+        expected = brute_force.shapley_values(feasible.nodes, accounts[row.account_id])
+        assert row.attributions == pytest.approx(expected, abs=1e-12)
+
+
 def test_importance_is_the_mean_absolute_attribution(spark, sample, explained):
     means = np.abs([row.attributions for row in explained]).mean(axis=0)
     ranked = sorted(zip(FEATURES, means), key=lambda entry: (-entry[1], entry[0]))

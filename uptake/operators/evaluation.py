@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from uptake.features import KEY
 from uptake.functions.numbers import published
 from uptake.functions.scores import is_probability, score_problem
-from uptake.operators.ordering import with_running_totals
+from uptake.operators.ordering import with_rank, with_running_totals
 from uptake.operators.reshape import as_rows, constant_rows, side_by_side, union_all
 
 # The logistic baseline and the boosted trees. Their scores are in columns named `<model>_score`.
@@ -110,6 +110,35 @@ def calibration_curve(predictions: DataFrame, by: str = "model", buckets: int =
     )
 
 
+def gains_table(rows: DataFrame, score: str, label: str) -> DataFrame:
+    """What an offer to the best-scoring 10, 20, up to 100 percent of accounts would have reached.
+
+    `captured` is the audience's share of all positives, and `lift` its positive rate over that of
+    all accounts. Audiences are rounded up, and ties go by account id as in the targeting list.
+    """
+    ranked = with_rank(rows.select(KEY, score, label), [F.desc(score), KEY], "rank")
+    positives = F.count_if(F.col(label) == 1)
+    all_accounts, all_positives = map(F.lit, ranked.agg(F.count("*"), positives).first())
+    tenth = F.floor(F.try_divide((F.col("rank") - 1) * 10, all_accounts)).cast("int") + 1
+    tenths = ranked.groupBy(tenth.alias("tenth")).agg(
+        F.count("*").alias("accounts"), positives.alias("positives"), F.min(score).alias(score)
+    )
+    # Each tenth belongs to its own audience and to all the larger ones.
+    audiences = F.explode(F.sequence(F.col("tenth") * 10, F.lit(100), F.lit(10)))
+    captured = F.try_divide(F.sum("positives"), all_positives)
+    return (
+        tenths.withColumn("top_percent", audiences)
+        .groupBy("top_percent")
+        .agg(
+            F.sum("accounts").alias("audience"),
+            F.min(score).alias("min_score"),
+            F.sum("positives").alias("takers"),
+            captured.alias("captured"),
+            (captured * all_accounts / F.sum("accounts")).alias("lift"),
+        )
+    )
+
+
 def invalid_scores(rows: DataFrame) -> DataFrame:
     """Each account and model whose score is no probability, with the `problem`."""
     problems = as_rows(

@@ -47,6 +47,12 @@ def calibration_curve(spark: SparkSession, source: str, buckets: int = 10) -> Da
     return evaluation.calibration_curve(_predictions(spark, source), buckets=buckets)
 
 
+def campaign_gains(spark: SparkSession, source: str) -> DataFrame:
+    """The takers and the lift of each tenth more of audience, for fitting an offer to a budget."""
+    known = evaluation.with_known_outcome(_campaign(spark, source), OUTCOME)
+    return evaluation.gains_table(known, "gbt_score", OUTCOME)
+
+
 def score_validity(spark: SparkSession, source: str) -> DataFrame:
     """Every delivered score that is missing, not a number or outside 0 to 1."""
     return evaluation.invalid_scores(_campaign(spark, source))
