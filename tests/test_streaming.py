@@ -72,6 +72,16 @@ def test_restart_after_a_stop_within_a_batch(spark, source, tmp_path, job, table
     assert_matches_sql(result, source, definition_sql(job.__name__))
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, source, tmp_path):
+    job, dest = accounts.stream_active_accounts, str(tmp_path / "stored")
+    deliver(source, 0)
+    job(spark, source, dest)
+    for part in (1, 2):
+        deliver(source, part)
+        os.utime(f"{source}/bank_trans.parquet/part-{part}.parquet", (10**9, 10**9))
+    assert_matches_sql(job(spark, source, dest), source, definition_sql(job.__name__))
+
+
 def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, source, tmp_path):
     job, pace = accounts.stream_active_accounts, Pace(interval="200 milliseconds")
     deliver(source, 0)

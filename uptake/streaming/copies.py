@@ -34,7 +34,7 @@ def run_counting_copies(
         computed = checkpointed(distinct)
         handle(computed.select("trans_id", "details.*", "copies", "earlier_copies"), number)
 
-    # Besides its postings, a batch so carries the new total of each of its ids that was resent.
+    # Besides its postings, a batch then carries the new total of each of its ids that was resent.
     totals = postings.groupBy("trans_id").agg(F.count("*").alias("total_copies"))
     stream = union_all([postings, totals.where(total > 1)])
     run_stream(stream, handle_distinct, checkpoint, pace, output_mode="update")

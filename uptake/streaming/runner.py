@@ -25,7 +25,7 @@ _STARTING = threading.Lock()
 class Pace:
     """How a stream takes its input. With an `interval`, such as `1 minute`, it never stops.
 
-    A backlog is worked off in batches of `files_per_batch`, so a stop loses no more than one.
+    A backlog is worked off in batches of `files_per_batch`, so a stop repeats at most one.
     """
 
     files_per_batch: int = 10_000
@@ -34,7 +34,8 @@ class Pace:
 
 def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> DataFrame:
     """The files of a table as a stream, with the table's declared columns."""
-    reader = spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark would silently skip a file whose timestamp is a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
     # A plain path would have to be a folder; as a glob it may be a single file too.
     return reader.schema(SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))
 
