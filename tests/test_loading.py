@@ -72,6 +72,12 @@ def test_a_missing_file_stops_the_load_before_anything_is_replaced(spark, tmp_pa
     assert not (tmp_path / "raw").exists()
 
 
+def test_a_table_left_by_a_stopped_load_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "bank_trans.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(OSError, match="partly written"):
+        read_table(spark, str(tmp_path), "bank_trans")
+
+
 def test_quick_read_infers_or_casts_types(spark, tmp_path):
     path = tmp_path / "loan.csv"
     path.write_text('status;amount;loan_id\n"A;""x""";1.5;5000000000\n')

@@ -98,3 +98,9 @@ def test_a_file_with_other_headings_is_refused(spark, tmp_path):
     (tmp_path / "funnel.csv").write_text(swapped)
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         exports.FUNNEL.read(spark, str(tmp_path)).collect()
+
+
+def test_scores_left_by_a_stopped_writer_give_an_error_not_an_empty_list(spark, tmp_path):
+    (tmp_path / "scored_accounts.csv" / "_temporary").mkdir(parents=True)
+    with pytest.raises(OSError, match="partly written"):
+        targeting.export_published_targets(spark, str(tmp_path))

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake.sources.filesystem import require_finished
 from uptake.sources.tables import column_types
 
 _HEADED_CSV = {"format": "csv", "header": True, "escape": '"', "enforceSchema": False}
@@ -33,8 +34,9 @@ class Export:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the export. Other headings or malformed values are errors, not nulls."""
-        reader = spark.read.schema(self.schema).option("mode", "FAILFAST")
-        return reader.load(f"{folder}/{self.name}", **self._options)
+        path = f"{folder}/{self.name}"
+        require_finished(spark, path)
+        return spark.read.schema(self.schema).load(path, mode="FAILFAST", **self._options)
 
     @property
     def _options(self) -> dict:

@@ -3,10 +3,15 @@
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Refuse a folder whose write has begun but not ended, which Spark would read as empty."""
     filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
+    if (
+        filesystem.isDirectory(location)
+        and filesystem.exists(location.suffix("/_temporary"))
+        and not filesystem.exists(location.suffix("/_SUCCESS"))
+    ):
+        raise OSError(f"{path} is only partly written; run the job that writes it again")
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:

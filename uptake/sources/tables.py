@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.session import run_concurrently
+from uptake.sources.filesystem import require_finished
 
 SCHEMAS = {
     "bank_account": "account_id bigint, district_id bigint, frequency string, date bigint",
@@ -75,8 +76,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared columns if it has any."""
+    path = table_path(folder, name)
+    require_finished(spark, path)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path)
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
