@@ -23,6 +23,8 @@ from uptake.sources.tables import SCHEMAS, table_path
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets in the folder that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -98,19 +100,6 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
     def key(row: tuple) -> list:
         return [f"{cell + 0.0:.5e}" if isinstance(cell, float) else repr(cell) for cell in row]

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_bank import FILES
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows
 from uptake.operators.parsing import parse_lines
 from uptake.plans import loading
+from uptake.session import session_settings
 from uptake.sources import deliveries
 from uptake.sources.tables import FEEDS, SCHEMAS, read_table, table_path
 

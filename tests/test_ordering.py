@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, session_settings
+from tests.helpers import assert_same_rows, frame
 from uptake.operators.order_statistics import values_at_ranks
 from uptake.operators.ordering import with_rank, with_running_totals
+from uptake.session import session_settings
 
 
 @pytest.fixture(autouse=True)

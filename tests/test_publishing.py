@@ -6,8 +6,9 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows
 from uptake.plans import dashboard, publishing, targeting
+from uptake.session import session_settings
 from uptake.sources import exports
 from uptake.sources.tables import read_table
 

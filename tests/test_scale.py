@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, plan_of, session_settings
+from tests.helpers import assert_same_rows, frame, plan_of
 from uptake.cli import jobs
 from uptake.operators import parsing
 from uptake.operators.calibration import Calibration
@@ -13,6 +13,7 @@ from uptake.operators.reshape import repeat_rows
 from uptake.operators.scoring import scored_accounts
 from uptake.operators.scoring_model import ScoringModel
 from uptake.operators.skew import flag_listed, hot_keys, join_lookup
+from uptake.session import session_settings
 from uptake.sources.deliveries import file_lines
 from uptake.sources.models import read_trees
 from uptake.sources.tables import LEDGER_FEED, read_table
@@ -61,10 +62,12 @@ def test_listed_ids_are_broadcast_only_up_to_the_limit(spark, limit, is_broadcas
     assert_same_rows(flagged, [(1, 5, True), (2, 5, True), (3, 6, False), (4, None, False)])
 
 
-def test_hot_keys_are_few_and_include_the_crowded_ones(spark):
-    rows = spark.range(ROWS).selectExpr("if(id % 50 = 0, -1, if(id % 3 = 0, -2, id)) AS key")
-    found = hot_keys(rows, "key")
-    assert {-1, -2} <= set(found) and len(found) <= 100
+def test_a_key_is_hot_by_its_share_of_a_task_not_of_the_table(spark):
+    rows = spark.range(400_000).selectExpr("if(id % 200 = 0, -1, if(id % 3 = 0, -2, id)) AS key")
+    assert set(hot_keys(rows, "key")) == {-2}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        pieces = hot_keys(rows, "key")
+    assert set(pieces) == {-1, -2} and 1 < pieces[-1] < 300 < pieces[-2]
 
 
 def test_many_copies_of_a_row_are_made_by_several_tasks(spark):

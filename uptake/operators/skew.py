@@ -4,40 +4,75 @@ A collection account can carry a third of the ledger. Adaptive execution splits
 some plan shapes and not in stateful streams, so joins of ledger rows spread it themselves.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.session import shuffle_tasks
 from uptake.workspace import checkpointed
 
-HOT_SHARE = 0.01
-SALTS = 512
+# So many sampled rows per task tell a hot key from an ordinary one beyond doubt.
+SAMPLED_PER_TASK = 1_000
+# A key with fewer rows is not worth splitting, however small the table.
+LEAST_HOT_ROWS = 100
 
 # A table of this many ids takes 100 to 200 MB once it is broadcast.
 BROADCAST_IDS = 2_000_000
+# The same for rows of a few columns of fixed width.
+BROADCAST_ROWS = 500_000
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """At most `1 / share` keys, among them every key with more than that share of the rows.
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys that fill over half of a shuffle task, each with the pieces to split it into.
 
-    This takes one pass over the key column and no shuffle of rows.
+    Null counts as a key. There are at most twice as many such keys as tasks. They are found from a
+    sample of the key column, which decides how rows are spread and never what is computed.
     """
-    return rows.select(key).dropna().freqItems([key], share).first()[0]
+    tasks, total = shuffle_tasks(rows.sparkSession), rows.count()
+    if total <= LEAST_HOT_ROWS:
+        return {}
+    sampled = min(total, SAMPLED_PER_TASK * tasks)
+    most = max(LEAST_HOT_ROWS, sampled / tasks / 2)
+    counts = rows.select(F.col(key).alias("key")).sample(sampled / total, 0).groupBy("key").count()
+    hot = counts.where(F.col("count") > most).collect()
+    return {value: math.ceil(8 * count / most) for value, count in hot}
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """A left or inner join on `key` in which no task gets all rows of a hot or null key.
 
     Such rows are salted by `spread_by` and by their input partition, which also parts exact copies.
     Both stay the same when a task is retried. Only the lookup rows of hot keys are copied, once per
-    salt. Finding the hot keys reads `rows` a first time, so they should be cheap to read.
+    salt. Unless `hot` gives the result of `hot_keys`, the keys of `rows` are read a first time.
     """
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(SALTS))
-    salted = rows.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, salt).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    joined = salted.join(lookup.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
+    pieces = _pieces(F.col(key), hot_keys(rows, key) if hot is None else hot)
+    spread = F.hash(spread_by, F.spark_partition_id())
+    salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    joined = rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how)
+    return joined.select(*rows.columns, *[name for name in lookup.columns if name != key])
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, limit: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Left-join a stored lookup with one row of bounded width per key.
+
+    The lookup is counted. Up to `limit` rows are broadcast, so that `rows` aren't shuffled at all;
+    more go through `join_lookup`.
+    """
+    if lookup.count() > limit:
+        return join_lookup(rows, lookup, key, spread_by)
+    joined = rows.join(F.broadcast(lookup), key, "left")
     return joined.select(*rows.columns, *[name for name in lookup.columns if name != key])
 
 
@@ -53,15 +88,15 @@ def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
 def flag_listed(
     rows: DataFrame, ids: DataFrame, flag: str, spread_by: str, limit: int = BROADCAST_IDS
 ) -> DataFrame:
-    """Add `flag`: whether the row's id is among `ids`, a single column of distinct values.
-
-    The ids are counted. Up to `limit` are broadcast, so that the rows aren't shuffled at all; more
-    go through `join_lookup`.
-    """
+    """Add `flag`: whether the row's id is among `ids`, a single column of distinct values."""
     [key] = ids.columns
     listed = checkpointed(ids).withColumn(flag, F.lit(True))
-    if listed.count() <= limit:
-        joined = rows.join(F.broadcast(listed), key, "left")
-    else:
-        joined = join_lookup(rows, listed, key, spread_by)
-    return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return look_up(rows, listed, key, spread_by, limit).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _pieces(key: Column, hot: Mapping) -> Column:
+    named = {value: pieces for value, pieces in hot.items() if value is not None}
+    if not named:
+        return F.lit(1)
+    by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+    return F.when(key.isin(list(named)), F.element_at(by_key, key)).otherwise(1)

@@ -8,7 +8,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptake.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _CHOOSING_FOLDER = threading.Lock()
 
@@ -40,6 +43,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, so later steps read only the columns that they need.
+
+    With `free_shuffles`, Spark drops the shuffle files behind the copy as soon as it is whole,
+    instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    folder = output_folder(spark, None)
+    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"} if free_shuffles else {}):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def partitioned_copy(rows: DataFrame, column: str) -> DataFrame:
     """Like `checkpointed`, but a filter on `column` then reads only its own part of the copy."""
     folder = output_folder(rows.sparkSession, None)
