@@ -26,9 +26,8 @@ def connected_components(
     """
     both_ways = links.union(links.select("b", "a")).toDF("node", "other")
     choices = both_ways.select("node", F.explode(F.array("node", "other")).alias("other"))
-    hubs = stored(
-        choices.groupBy("node").agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("hub"))
-    )
+    first = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
+    hubs = stored(choices.groupBy("node").agg(first.alias("hub")))
 
     half = look_up(links.toDF("node", "b"), hubs, "node", "b").selectExpr("hub AS a", "b AS node")
     between = look_up(half, hubs, "node", "a").where("a != hub")

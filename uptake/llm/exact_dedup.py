@@ -6,7 +6,7 @@ equal exactly if they end at the same level with the same name. Only built-in fu
 and no row is larger than a block, however long the texts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import KEY, document_key, one_row_each, text_bytes, with_results
@@ -22,8 +22,8 @@ RANK_BITS = 28
 def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add to every row the `identity` of its text, and `keep_id`, `group_size` and `kept`.
 
-    Of the rows with one text, that of the largest id is kept; a null id is kept only if there is no
-    other. Null equals the empty text. Repeated rows each count in `group_size` and are marked alike.
+    Of the rows with one text, that of the largest id is kept; a null id only if there is no other.
+    Null equals the empty text. Repeated rows each count in `group_size` and are marked alike.
     """
     return with_results(docs, _verdicts(docs, block_bytes))
 
@@ -66,7 +66,7 @@ def _named(values: DataFrame) -> DataFrame:
     This is a bucket sort. A hash picks the bucket, and the values in it are sorted and ranked. A
     bucket that holds very many rows is first reduced to its distinct values, with the same ranks.
     """
-    bucketed = values.withColumn("bucket", F.shiftright(F.xxhash64("value"), RANK_BITS))
+    bucketed = values.withColumn("bucket", _bucket())
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
     rank = F.when(rank < 1 << RANK_BITS, rank).otherwise(F.raise_error("out of names in a bucket"))
     name = F.shiftleft("bucket", RANK_BITS) + rank
@@ -83,6 +83,10 @@ def _named(values: DataFrame) -> DataFrame:
     return named.drop("bucket", "value")
 
 
+def _bucket() -> Column:
+    return F.shiftright(F.xxhash64("value"), RANK_BITS)
+
+
 def _pairs(names: DataFrame) -> DataFrame:
     """Pair each even place with the next. An odd one out is paired with null."""
     is_left = F.col("place") % 2 == 0

@@ -5,7 +5,7 @@ a source of weight w is released at slot floor(j / w) and is due before slot cei
 slot takes the released block that is due first. After any number of slots t, every source has then
 had less than one block more or fewer than w * t (Baruah and others 1996).
 
-With weights in whole numbers the order repeats, so one period is laid out and looked up by all rows.
+With weights in whole numbers the order repeats, so all rows look up their slot in one period.
 """
 
 import heapq
@@ -168,8 +168,8 @@ def _queued(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """
 
     def size_before(order: str, *within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(so_far) - F.col("size")
+        ordered = Window.partitionBy(*within).orderBy(order)
+        return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     range_bits = (8 * shuffle_tasks(drawn.sparkSession)).bit_length()
     ranged = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))

@@ -85,8 +85,8 @@ class ProbePlan:
                     for errors in range(self.distance + 1)
                 ]
             probes = [[math.comb(len(part), errors)] for errors in range(self.distance + 1)]
-            costs[number, 1:] = (PROBE_COST * np.array(probes) + self.total * np.array(shares)).cumsum(0)
-        return costs
+            costs[number, 1:] = PROBE_COST * np.array(probes, float) + self.total * np.array(shares)
+        return costs.cumsum(axis=1)
 
     def buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The buckets in which the codes are indexed, one per code and part."""
@@ -129,7 +129,7 @@ def fit_plan(codes: DataFrame, distance: int) -> ProbePlan:
 
 
 def part_count(total: int, distance: int) -> int:
-    """The number of parts that is cheapest for so many codes. More codes want fewer, wider parts."""
+    """The cheapest number of parts for so many codes. More codes want fewer and wider parts."""
 
     def cost(parts: int) -> float:
         width, units = BITS // parts, np.array_split(range(distance + 1), parts)

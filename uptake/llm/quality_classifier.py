@@ -1,9 +1,9 @@
-"""Judging a document by its own text and by the company it keeps, with hierarchical empirical Bayes.
+"""Judging a document by its text and by the company it keeps, with hierarchical empirical Bayes.
 
 A text model gives every document a chance of being good. The chances are summed per path and per
 host. A host's mean is shrunk towards that of the corpus, and a path's towards that of its host, by
 priors whose strengths are fitted to the sums. The path's posterior is the document's prior, to
-which its own evidence is then added. A sparse site so gets the global prior, and a large one its own.
+which its own evidence is then added. A sparse site gets the global prior, and a large one its own.
 """
 
 from typing import NamedTuple
@@ -46,7 +46,7 @@ def classify_documents(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, settings: Settings = Settings()
 ) -> DataFrame:
-    """The rows, with all their columns, of the documents that `classify_documents` never rejects."""
+    """The whole rows of the documents of which `classify_documents` rejects no row."""
     rejected = _classified(docs, labels, host, path, settings).where(~F.col("kept"))
     return without(docs, stored(rejected.select(*KEY)))
 
@@ -54,9 +54,8 @@ def drop_low_quality(
 def _classified(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, settings: Settings
 ) -> DataFrame:
-    texts = docs.select(
-        *document_key(), "doc_id", host.alias("host"), path.alias("path"), text_bytes().alias("data")
-    )
+    site = [host.alias("host"), path.alias("path")]
+    texts = docs.select(*document_key(), "doc_id", *site, text_bytes().alias("data"))
     measured = stored(texts.withColumn("features", text_features(F.col("data"))).drop("data"))
     model = _fit(measured, labels, settings.max_training_rows)
 
@@ -91,7 +90,7 @@ def with_site_posteriors(scored: DataFrame) -> DataFrame:
             F.count("*").alias("size"), F.sum("chance").alias("hits")
         )
     )
-    hosts = stored(paths.groupBy("host_key").agg(F.sum(size).alias("size"), F.sum(hits).alias("hits")))
+    hosts = stored(paths.groupBy("host_key").sum("size", "hits").toDF("host_key", "size", "hits"))
     overall = F.lit(overall_rate(hosts))
     host_strength = prior_strength(hosts, overall)
 

@@ -107,8 +107,9 @@ def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     """Tell every document which of the documents with its very text stays."""
-    docs = read_table(spark, source, "documents").withColumn("text_sha256", F.sha2(text_bytes(), 256))
-    return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = read_table(spark, source, "documents")
+    judged = exact_copies(docs.withColumn("text_sha256", F.sha2(text_bytes(), 256)))
+    return judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_posteriors(spark: SparkSession, source: str) -> DataFrame:

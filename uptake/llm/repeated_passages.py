@@ -64,7 +64,9 @@ def remove_repeated_passages(
     suspects = texts.join(unique, list(KEY), "left").mapInArrow(
         partial(_cut_suspects, length), f"{stretches.SCHEMA}, data binary"
     )
-    distinct = stored(_earliest(suspects, "anchor", "data", "windows", "recurs"), free_shuffles=True)
+    distinct = stored(
+        _earliest(suspects, "anchor", "data", "windows", "recurs"), free_shuffles=True
+    )
     first = stored(
         _by_document(_first_occurrences(distinct, length, bucket_stretches)), free_shuffles=True
     )

@@ -1,0 +1,33 @@
+-- The counts behind the document rules, and whether a text is too short or too repetitive.
+WITH texts AS (
+    SELECT doc_id,
+           coalesce(text, '') AS text,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+                 IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, place,
+           word || ' ' || lead(word, 1) OVER reading || ' ' || lead(word, 2) OVER reading AS three
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW reading AS (PARTITION BY doc_id ORDER BY place)
+),
+repeated AS (
+    SELECT doc_id, count(DISTINCT place) AS n_repeat_words
+    FROM (
+        SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
+        FROM (FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1)
+    )
+    GROUP BY doc_id
+)
+SELECT *, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM (
+    SELECT doc_id,
+           len(words) AS n_words,
+           length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+           len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           coalesce(n_repeat_words, 0) AS n_repeat_words
+    FROM texts LEFT JOIN repeated USING (doc_id)
+)

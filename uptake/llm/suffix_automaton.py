@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: the smallest automaton for all runs of words in some templates."""
+"""A generalised suffix automaton: one automaton for all runs of words in several templates."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -9,7 +9,7 @@ class SuffixAutomaton:
     """Each state stands for runs of words that end at the same places of the templates.
 
     `ends[state]` lists those places as (template, position after the run). The longest of the runs
-    has `longest[state]` words, and `link[state]` is the state of its suffixes that end elsewhere too.
+    has `longest[state]` words, and `link[state]` stands for its suffixes that end elsewhere too.
     """
 
     def __init__(self, templates: Sequence[Sequence[bytes]]):

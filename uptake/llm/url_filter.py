@@ -84,7 +84,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     def if_it_fits(rule: Rule) -> Column:
         domain = rule.host.lower()
         on_host = (F.col("host") == domain) | F.col("host").endswith(f".{domain}")
-        named = F.struct(F.lit(domain + rule.path).alias("text"), F.lit(rule.verdict).alias("verdict"))
+        text, verdict = F.lit(domain + rule.path), F.lit(rule.verdict)
+        named = F.struct(text.alias("text"), verdict.alias("verdict"))
         return F.when(on_host & F.col("path").startswith(rule.path), named)
 
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
