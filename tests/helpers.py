@@ -80,6 +80,11 @@ def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def outputs_in(folder: Path) -> list[str]:
+    """The names in an output folder, without those that hold staged and replaced outputs."""
+    return sorted(path.name for path in folder.glob("[!_]*"))
+
+
 @contextmanager
 def stopped_before(path_part: str):
     """Stop the job in the block just before it writes a marker file whose path has this part."""

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from uptake.sources.filesystem import require_finished
+from uptake.sources.replacing import current_path, replacing
 from uptake.sources.tables import column_types
 
 _HEADED_CSV = {"format": "csv", "header": True, "escape": '"', "enforceSchema": False}
@@ -26,15 +27,17 @@ class Export:
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the export with its columns of `rows`, and return what was written.
 
-        Sorted rows stay sorted when the part files are taken in the order of their names.
+        Sorted rows stay sorted when the part files are taken in the order of their names. If the
+        write fails, the earlier export stays.
         """
-        writer = rows.select(*column_types(self.schema)).write.mode("overwrite")
-        writer.save(f"{folder}/{self.name}", **self._options)
+        with replacing(rows.sparkSession, folder) as staged:
+            writer = rows.select(*column_types(self.schema)).write
+            writer.save(f"{staged}/{self.name}", **self._options)
         return self.read(rows.sparkSession, folder)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the export. Other headings or malformed values are errors, not nulls."""
-        path = f"{folder}/{self.name}"
+        path = current_path(spark, f"{folder}/{self.name}")
         require_finished(spark, path)
         return spark.read.schema(self.schema).load(path, mode="FAILFAST", **self._options)
 
@@ -58,6 +61,20 @@ IMPORTANCE = Export("global_importance.csv", "feature string, mean_abs_shap doub
 METRICS = Export(
     "metrics.json", "lr_auc_roc double, lr_pr_auc double, gbt_auc_roc double, gbt_pr_auc double"
 )
+VALIDATION = Export(
+    "validation.csv",
+    "model string, bucket_no int, accounts bigint, positives bigint, mean_score double, "
+    "observed_rate double, auc_roc double, pr_auc double, trees_win_pr_auc boolean",
+)
+OFFERS = Export(
+    "offer_list.csv",
+    "target_rank bigint, account_id bigint, score double, segment string, main_driver string",
+)
+OFFER_CHANGES = Export(
+    "offer_changes.csv",
+    "account_id bigint, list_change string, old_score double, new_score double, "
+    "target_rank bigint, main_driver string",
+)
 
 
 class Outputs(NamedTuple):

@@ -1,19 +1,31 @@
 """Listings and small marker files, on whichever file system Spark itself would use for a path."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
 
 
 def require_finished(spark: SparkSession, path: str) -> None:
-    """Refuse a folder whose write has begun but not ended, which Spark would read as empty."""
+    """Refuse a folder that a stopped or failed writer has left, which Spark would read as empty."""
     filesystem, location = _locate(spark, path)
-    if (
-        filesystem.isDirectory(location)
-        and filesystem.exists(location.suffix("/_temporary"))
-        and not filesystem.exists(location.suffix("/_SUCCESS"))
-    ):
+    if not filesystem.isDirectory(location) or filesystem.exists(location.suffix("/_SUCCESS")):
+        return
+    is_being_written = filesystem.exists(location.suffix("/_temporary"))
+    if is_being_written or not filesystem.globStatus(location.suffix("/[!_.]*")):
         raise OSError(f"{path} is only partly written; run the job that writes it again")
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, but for those that Spark's readers skip."""
+    filesystem, location = _locate(spark, folder)
+    names = [status.getPath().getName() for status in filesystem.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders in `parent` that hold a file called `marker`."""
     filesystem, pattern = _locate(spark, f"{parent}/*/{marker}")
@@ -21,6 +33,11 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in matches]
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files a frame reads, empty ones included. Their paths are not fetched."""
+    return len(rows._jdf.inputFiles())
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file, creating the folders above it."""
     filesystem, location = _locate(spark, path)
@@ -43,7 +60,31 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken, creating the folders above it."""
+    filesystem, location = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(location, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+class OwnFolder:
+    """A folder that did not exist until this run made it, and which it may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that this run has put into it."""
+        self._filesystem.delete(self._location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file API of its own, so this goes through the JVM's Hadoop client.
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

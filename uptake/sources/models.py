@@ -4,16 +4,21 @@ import json
 
 from pyspark.sql import SparkSession
 
+from uptake.features import NUMERIC_FEATURES
 from uptake.operators.calibration import Calibration
 from uptake.operators.reshape import constant_rows
 from uptake.operators.scoring_model import ScoringModel
 from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.sources import filesystem
+from uptake.sources.replacing import current_path, replacing
 from uptake.sources.tables import SCHEMAS, read_table, write_table
 
 # An ensemble is sent to every task. This allows some thirty times the trees that training grows.
 MAX_NODES = 1_000_000
 
+# Where an output folder holds its model.
+MODEL_FOLDER = "model"
+
 _PARAMETERS = "parameters.json"
 
 
@@ -27,20 +32,33 @@ def read_trees(spark: SparkSession, folder: str) -> TreeEnsemble:
 
 
 def write_model(spark: SparkSession, model: ScoringModel, folder: str) -> None:
-    """Store a model, replacing an earlier one."""
-    # A stop midway must not leave the new trees with the old calibration.
-    filesystem.write_text(spark, f"{folder}/{_PARAMETERS}", "")
+    """Store a model, replacing the trees and parameters of an earlier one together."""
     nodes = [(node_id, *node) for node_id, node in enumerate(model.trees.nodes)]
-    write_table(constant_rows(spark, nodes, SCHEMAS["tree_node"]), folder, "tree_node")
     parameters = {"medians": model.medians, "calibration": model.calibration._asdict()}
-    filesystem.write_text(spark, f"{folder}/{_PARAMETERS}", json.dumps(parameters, indent=2))
+    with replacing(spark, folder) as staged:
+        write_table(constant_rows(spark, nodes, SCHEMAS["tree_node"]), staged, "tree_node")
+        filesystem.write_text(spark, f"{staged}/{_PARAMETERS}", json.dumps(parameters, indent=2))
+
+
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_model` has stored a model in the folder."""
+    return filesystem.exists(spark, _parameters_path(spark, folder))
 
 
 def read_model(spark: SparkSession, folder: str) -> ScoringModel:
-    """Read a model that `write_model` stored."""
-    text = filesystem.read_text(spark, f"{folder}/{_PARAMETERS}")
+    """Read a model that `write_model` stored. One that is missing or incomplete is refused."""
+    text = filesystem.read_text(spark, _parameters_path(spark, folder))
     if not text:
         raise FileNotFoundError(f"no stored model in {folder}")
     parameters = json.loads(text)
-    calibration = Calibration(**parameters["calibration"])
-    return ScoringModel(parameters["medians"], read_trees(spark, folder), calibration)
+    medians, calibration = parameters.get("medians", {}), parameters.get("calibration", {})
+    trees = read_trees(spark, current_path(spark, folder))
+    lacking = [name for name in NUMERIC_FEATURES if name not in medians]
+    lacking += [name for name in Calibration._fields if calibration.get(name) is None]
+    if lacking or not trees.nodes:
+        raise ValueError(f"the model in {folder} lacks {', '.join(lacking) or 'its trees'}")
+    return ScoringModel(medians, trees, Calibration(**calibration))
+
+
+def _parameters_path(spark: SparkSession, folder: str) -> str:
+    return current_path(spark, f"{current_path(spark, folder)}/{_PARAMETERS}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.session import run_concurrently
 from uptake.sources.filesystem import require_finished
+from uptake.sources.replacing import current_path, replacing
 
 SCHEMAS = {
     "bank_account": "account_id bigint, district_id bigint, frequency string, date bigint",
@@ -50,6 +51,11 @@ class Feed(NamedTuple):
         """The table's column names and types, in order."""
         return column_types(SCHEMAS[self.table])
 
+    @property
+    def key(self) -> str:
+        """The table's first column, by which a delivered row replaces stored ones."""
+        return next(iter(self.columns))
+
 
 LEDGER_FEED = Feed("trans", "trans.csv", "bank_trans")
 FEEDS = (
@@ -76,7 +82,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table, with its declared columns if it has any."""
-    path = table_path(folder, name)
+    path = current_path(spark, table_path(folder, name))
     require_finished(spark, path)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(path)
@@ -88,14 +94,17 @@ def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as a table, replacing an earlier one, and return the stored table."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store `rows` as a table, and return it. An earlier one is replaced only on success."""
+    return write_tables(rows.sparkSession, {name: rows}, folder)[name]
 
 
 def write_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Store independent tables at the same time and return the stored tables."""
-    return run_concurrently(spark, lambda name: write_table(tables[name], folder, name), tables)
+    """Store independent tables at the same time, all of them or none, and return them."""
+    with replacing(spark, folder) as new:
+        run_concurrently(spark, lambda n: tables[n].write.parquet(table_path(new, n)), tables)
+    return {
+        name: spark.read.schema(rows.schema).parquet(table_path(folder, name))
+        for name, rows in tables.items()
+    }
