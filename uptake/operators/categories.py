@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake.features import CATEGORY_FEATURES, KEY
 from uptake.operators.ordering import with_rank
+from uptake.operators.reshape import constant_rows
 from uptake.operators.skew import join_lookup
 
 # A feature with up to this many values is coded by an expression, one with more by a join.
@@ -19,7 +20,7 @@ class Vocabulary:
     """A feature's distinct non-null values in code point order, and whether it had nulls too.
 
     `values` is a list if there are few. A code column can fill up with free text, and then it is a
-    table of `_code` and value that is never collected.
+    table of `_code` and value.
     """
 
     feature: str
@@ -27,6 +28,21 @@ class Vocabulary:
     size: int
     has_null: bool
 
+    @classmethod
+    def of(cls, spark: SparkSession, feature: str, values: Sequence[str]) -> "Vocabulary":
+        """The vocabulary of known values in code point order, such as those that trees test."""
+        if len(values) <= INLINE_VALUES:
+            return cls(feature, list(values), len(values), False)
+        table = constant_rows(spark, list(enumerate(values)), f"_code int, {feature} string")
+        return cls(feature, table, len(values), False)
+
+    def by_slot(self) -> list[str | None]:
+        """The value of each slot. This collects a table, so look at `slots` first."""
+        values = self.values
+        if not isinstance(values, list):
+            values = [value for _, value in sorted(values.collect())]
+        return values + [None] * self.has_null
+
     @property
     def slots(self) -> int:
         """The number of indicators: one per value, and a last one for null if it was seen."""

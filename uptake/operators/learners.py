@@ -29,14 +29,15 @@ from uptake.features import (
     NUMERIC_FEATURES,
 )
 from uptake.operators import preparation
-from uptake.operators.categories import Vocabulary, commonest_values, fit_vocabularies
-from uptake.operators.trees import TreeEnsemble, TreeNode, tree_input
+from uptake.operators.categories import Vocabulary, fit_vocabularies
+from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.workspace import checkpointed, output_folder
 
-# Scheduling a task and merging its statistics costs about as much as one pass over this many rows.
-_TASK_COST_IN_ROWS = 5_000
-# A larger partition would not stay cached.
-_MAX_ROWS_PER_TASK = 2_000_000
+# MLlib samples its split candidates per partition. With a fixed number of rows in each, the trees
+# are the same on any cluster.
+ROWS_PER_TASK = 50_000
+# Each value of a category needs a bin, and MLlib then gives every feature as many.
+MAX_CATEGORY_VALUES = 10_000
 
 
 @dataclass(frozen=True)
@@ -93,30 +94,33 @@ def fit_baseline(train: DataFrame, max_iterations: int = 1_000) -> Baseline:
 def fit_boosted(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> TreeEnsemble:
     """Boost class-weighted trees for log-loss on the unscaled features; categories are unordered.
 
-    A feature has at most `settings.bins` bins. Null and unseen categories share one, together with
-    the rarest values if there are more values than bins.
+    Every category of the train rows is told apart, null too, with more than `settings.bins` bins if
+    need be. A feature with over `MAX_CATEGORY_VALUES` of them is an error.
     """
     sizes = _class_sizes(train)
     if not all(sizes):
         return TreeEnsemble([TreeNode(tree_no=0, node_no=1, kind="leaf")])
-    commonest = commonest_values(train, CATEGORY_FEATURES, min(settings.bins, sum(sizes)) - 1)
-    categories = {name: sorted(set(values) - {None}) for name, values in commonest.items()}
-
-    def input_column(name: str) -> Column:
-        metadata = _nominal(max(2, len(categories[name]) + 1)) if name in categories else {}
-        return F.zeroifnull(tree_input(name, categories)).alias(name, metadata=metadata)
-
-    inputs = _assemble(train.select(KEY, LABEL, *map(input_column, FEATURES)), FEATURES)
+    vocabularies = {vocabulary.feature: vocabulary for vocabulary in fit_vocabularies(train)}
+    columns = {name: F.zeroifnull(F.col(name).try_cast("double")).alias(name) for name in FEATURES}
+    for name, vocabulary in vocabularies.items():
+        if vocabulary.slots > MAX_CATEGORY_VALUES:
+            raise ValueError(f"{name} has {vocabulary.slots:,} values, too many for a category")
+        train = vocabulary.with_slot(train, f"{name}_slot")
+        metadata = _nominal(max(2, vocabulary.slots))
+        columns[name] = F.col(f"{name}_slot").alias(name, metadata=metadata)
+
+    inputs = _assemble(train.select(KEY, LABEL, *columns.values()), FEATURES)
     learner = GBTClassifier(
         weightCol="weight",
         maxIter=settings.trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
+        maxBins=max(settings.bins, *[vocabulary.slots for vocabulary in vocabularies.values()]),
         seed=settings.seed,
     )
     model = learner.fit(_examples(inputs, sizes, preparation.tree_weight))
+    categories = {name: vocabulary.by_slot() for name, vocabulary in vocabularies.items()}
     return TreeEnsemble(_tree_nodes(train.sparkSession, model, categories))
 
 
@@ -133,7 +137,7 @@ def _examples(
     A lost executor's rows are then simply read again. MLlib also checkpoints its own state while
     boosting, because this has set the checkpoint folder.
     """
-    tasks = _training_tasks(sum(sizes), inputs.sparkSession.sparkContext.defaultParallelism)
+    tasks = math.ceil(sum(sizes) / ROWS_PER_TASK)
     row_weight = weight(F.lit(float(sizes.negatives)), F.lit(float(sizes.positives)))
     return checkpointed(
         inputs.repartition(tasks, KEY)
@@ -142,15 +146,6 @@ def _examples(
     )
 
 
-def _training_tasks(rows: int, cores: int) -> int:
-    """The number of tasks that makes each of a fit's hundreds of passes quickest.
-
-    Tasks share the rows but add up their overhead, so the best number grows with the square root.
-    """
-    quickest = math.ceil(math.sqrt(rows / _TASK_COST_IN_ROWS))
-    return max(min(quickest, cores), math.ceil(rows / _MAX_ROWS_PER_TASK))
-
-
 def _linear_inputs(
     rows: DataFrame, scales: dict[str, preparation.Scale], vocabularies: Sequence[Vocabulary]
 ) -> DataFrame:
@@ -175,7 +170,7 @@ def _nominal(values: int) -> dict:
 
 
 def _tree_nodes(
-    spark: SparkSession, model: GBTClassificationModel, categories: dict[str, list[str]]
+    spark: SparkSession, model: GBTClassificationModel, categories: dict[str, list[str | None]]
 ) -> Iterator[TreeNode]:
     """The nodes of a fitted model. Python can reach them, with their covers, only by saving it."""
     folder = output_folder(spark, None)
@@ -195,10 +190,12 @@ def _tree_nodes(
             feature, test = FEATURES[node.split.featureIndex], node.split.leftCategoriesOrThreshold
             left, right = nodes[tree_no, node.leftChild], nodes[tree_no, node.rightChild]
             if feature in categories:
-                # Stored trees send unlisted values right, so the side with code 0 has to be that.
-                swap = 0 in test
-                coded = enumerate(categories[feature], start=1)
-                listed = tuple(value for code, value in coded if (code in test) != swap)
+                # Stored trees send null and unseen values right. That has to be the side of the
+                # training rows' nulls or, if there were none, the side of more rows.
+                values, goes_left = categories[feature], set(test)
+                has_null = values[-1] is None
+                swap = len(values) - 1 in goes_left if has_null else left.rawCount > right.rawCount
+                listed = tuple(v for slot, v in enumerate(values) if (slot in goes_left) != swap)
                 left, right = (right, left) if swap else (left, right)
                 yield leaf._replace(kind="category", feature=feature, categories=listed)
             else:

@@ -5,8 +5,9 @@ only that array crosses to Python, in Arrow batches.
 """
 
 import math
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from uptake.features import CATEGORY_FEATURES, FEATURES, FLAG_FEATURES
 from uptake.functions.scores import sigmoid
 from uptake.operators import tree_math
-from uptake.operators.categories import position_in
+from uptake.operators.categories import Vocabulary
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(tree_math)
@@ -69,7 +70,7 @@ class TreeEnsemble:
         def tree_log_odds(batch: pa.Array) -> pa.Array:
             return pa.array(tree_math.log_odds(trees, tree_math.as_inputs(batch, width)))
 
-        scored = rows.withColumn("log_odds", tree_log_odds(self._inputs()))
+        scored = self._apply(rows, "log_odds", tree_log_odds)
         return scored.withColumn("raw_score", sigmoid(F.col("log_odds")))
 
     def explain(self, rows: DataFrame) -> DataFrame:
@@ -81,12 +82,22 @@ class TreeEnsemble:
             values = tree_math.shapley_values(trees, tree_math.as_inputs(batch, width))
             return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, values.T.ravel())
 
-        return rows.withColumns(
-            {"base_value": F.lit(self.base_value), "attributions": tree_shap(self._inputs())}
-        )
+        with_base = rows.withColumn("base_value", F.lit(self.base_value))
+        return self._apply(with_base, "attributions", tree_shap)
 
-    def _inputs(self) -> Column:
-        return F.array(*[tree_input(name, self._categories) for name in FEATURES])
+    def _apply(self, rows: DataFrame, name: str, function: Callable[[Column], Column]) -> DataFrame:
+        """Add a function of the features as the doubles that trees test.
+
+        A flag is 1 or 0. A category is its code among those tested, or else -1, as is null.
+        """
+        inputs = {feature: F.col(feature).cast("double") for feature in FEATURES}
+        inputs |= {flag: F.zeroifnull(inputs[flag]) for flag in FLAG_FEATURES}
+        codes = {feature: f"_{feature}_code" for feature in CATEGORY_FEATURES}
+        for feature, code in codes.items():
+            vocabulary = Vocabulary.of(rows.sparkSession, feature, self._categories[feature])
+            rows = vocabulary.with_code(rows, code)
+            inputs[feature] = F.col(code).cast("double")
+        return rows.withColumn(name, function(F.array(*inputs.values()))).drop(*codes.values())
 
     def _coded(self, node: TreeNode) -> tree_math.Node:
         if node.kind == "leaf":
@@ -97,16 +108,5 @@ class TreeEnsemble:
         position = FEATURES.index(node.feature)
         if kind == "numeric":
             return tree_math.Node(node.cover, feature=position, threshold=node.threshold)
-        codes = tuple(self._categories[node.feature].index(value) + 1 for value in node.categories)
+        codes = tuple(bisect_left(self._categories[node.feature], v) for v in node.categories)
         return tree_math.Node(node.cover, feature=position, codes=codes)
-
-
-def tree_input(feature: str, categories: dict[str, list[str]]) -> Column:
-    """A feature as the double that trees test.
-
-    A flag is 1 or 0. A category is its position in `categories`, or 0 if it is null or not listed.
-    """
-    if feature in CATEGORY_FEATURES:
-        return position_in(categories[feature], F.col(feature)).cast("double")
-    number = F.col(feature).cast("double")
-    return F.zeroifnull(number) if feature in FLAG_FEATURES else number
