@@ -44,7 +44,7 @@ def test_running_totals_span_ranges_and_restart_in_each_group(spark):
     )
     group = Window.partitionBy("kind")
     assert_same_rows(
-        with_running_totals(rows, [F.desc("place")], ["n"], by=["kind"]),
+        with_running_totals(rows, "place", ["n"], by=["kind"]),
         rows.select("*", F.sum("n").over(group.orderBy(F.desc("place"))), F.sum("n").over(group)),
     )
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, file_contents
+from tests.helpers import assert_same_rows, file_contents, stopped_before
 from uptake.errors import ChecksFailed
 from uptake.features import CATEGORY_FEATURES, FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from uptake.operators import learners
@@ -90,6 +90,46 @@ def test_exported_trees_score_like_the_fitted_model(run, monkeypatch):
     assert root_covers == [len(expected)] * QUICK.trees
 
 
+def made_up_rows(spark, count, **given):
+    """Train rows whose numbers are noise, unless an expression of `id` is given for a column."""
+    columns = {name: f"double(hash(id, '{name}'))" for name in NUMERIC_FEATURES}
+    columns |= dict.fromkeys(CATEGORY_FEATURES, "'same'") | dict.fromkeys(FLAG_FEATURES, "true")
+    columns |= {KEY: "id", **given}
+    return spark.range(count).select(*[F.expr(sql).alias(name) for name, sql in columns.items()])
+
+
+@pytest.mark.parametrize("kinds", [400, 600])
+def test_every_one_of_many_card_types_is_told_apart(spark, kinds):
+    label = {LABEL: f"pmod(hash(id % {kinds}), 2)"}
+    train = made_up_rows(spark, 40 * kinds, card_type=f"string(id % {kinds})", **label)
+    scored = learners.fit_boosted(train, BoostingSettings(trees=1)).score(train)
+    assert scored.where(F.abs(F.col("raw_score") - F.col(LABEL)) > 0.2).count() == 0
+
+
+def test_a_category_that_holds_free_text_is_an_error_that_names_it(spark):
+    train = made_up_rows(spark, 10_001, gender="string(id)", **{LABEL: "id % 2"})
+    with pytest.raises(ValueError, match="gender has 10,001 values"):
+        learners.fit_boosted(train)
+
+
+def test_the_trees_do_not_depend_on_the_cluster(spark, monkeypatch):
+    tasks, fit = [], GBTClassifier.fit
+
+    def recording_fit(learner, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(learner, examples)
+
+    def splits(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trees = learners.fit_boosted(train.repartition(cores), BoostingSettings(trees=2, depth=3))
+        return [node._replace(leaf_value=round(node.leaf_value, 9)) for node in trees.nodes]
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    label = "int(hash(id, 'avg_balance') / 2 + hash(id, 'client_age') / 4 > hash(id) / 4)"
+    train = made_up_rows(spark, 110_000, **{LABEL: label})
+    assert splits(2) == splits(4) and tasks == [3, 3]
+
+
 def test_calibration_is_fitted_on_the_cal_rows(run, scored):
     cal = scored[scored.split == "cal"]
     positives, negatives = cal[LABEL].sum(), (1 - cal[LABEL]).sum()
@@ -107,6 +147,51 @@ def test_metrics_are_measured_on_the_test_rows(run, scored):
     assert metrics["gbt"].auc_roc > 0.75 and metrics["gbt"].calibration_gap < 0.05
 
 
+def test_validation_has_all_buckets_of_the_test_rows(run, scored):
+    test, report = scored[scored.split == "test"], run.validation.collect()
+    metrics = {row.model: row for row in run.metrics.collect()}
+    assert [row[:2] for row in report] == [(m, n) for m in ("gbt", "lr") for n in range(1, 11)]
+    for row in report:
+        scores = test[f"{row.model}_score"]
+        inside = np.minimum(np.floor(scores * 10) + 1, 10) == row.bucket_no
+        assert (row.accounts, row.positives) == (inside.sum(), test[LABEL][inside].sum())
+        assert row.mean_score == (pytest.approx(scores[inside].mean()) if row.accounts else None)
+        assert row.pr_auc == metrics[row.model].pr_auc
+        assert row.trees_win_pr_auc == (metrics["gbt"].pr_auc > metrics["lr"].pr_auc)
+
+
+def test_trees_that_do_not_win_on_pr_auc_are_a_warning(spark, awkward, tmp_path, caplog):
+    settings = replace(QUICK, trees=1)
+    report = training.validate_trained_models(spark, awkward, str(tmp_path), settings)
+    assert [row.trees_win_pr_auc for row in report.collect()] == [False] * 20
+    assert "PR-AUC" in caplog.text
+
+
+def test_the_training_jobs_agree_with_one_another(spark, sample, run, scored):
+    def result(job):
+        return job(spark, sample, QUICK).toPandas().set_index(KEY).loc[scored[KEY]]
+
+    raw, calibrated = result(training.fit_boosted_trees), result(training.fit_calibrated_model)
+    for rows in (raw, calibrated):
+        assert list(rows.split) == list(scored.split) and list(rows[LABEL]) == list(scored[LABEL])
+        np.testing.assert_allclose(rows.raw_score, scored.raw_score)
+    slope, intercept = run.model.calibration
+    np.testing.assert_allclose(1 / calibrated.score - 1, np.exp(-slope * raw.raw_score - intercept))
+
+    explained = result(training.explain_trained_model)
+    total = explained.base_value + np.stack(explained.attributions).sum(axis=1)
+    np.testing.assert_allclose(1 / (1 + np.exp(-total)), raw.raw_score)
+    tested = {node.feature for node in run.trees.nodes}
+    assert not np.stack(explained.attributions)[:, [name not in tested for name in FEATURES]].any()
+
+    test = calibrated[calibrated.split == "test"]
+    auc = brute_force.roc_auc(test.score, test[LABEL])
+    compared = training.compare_trained_models(spark, sample, QUICK).where("model = 'gbt'")
+    expected = ("gbt", len(test), test[LABEL].sum(), auc, test.score.mean())
+    assert_same_rows(compared.drop("pr_auc"), [expected])
+    assert auc > 0.65 and abs(test.score.mean() - test[LABEL].mean()) < 0.1
+
+
 def test_attributions_of_trained_trees_add_up(run, scored):
     total = scored.base_value + np.stack(scored.attributions).sum(axis=1)
     np.testing.assert_allclose(total, scored.log_odds, atol=1e-10)
@@ -125,6 +210,7 @@ def test_publishing_and_a_failed_gate_afterwards(spark, sample, built, tmp_path,
     assert sorted(names) == sorted(FEATURES)
     assert list(importance) == sorted(importance, reverse=True)
     assert_same_rows(rescoring.rescore_accounts(spark, sample, model=str(out / "model")), result)
+    assert exports.VALIDATION.read(spark, str(out)).count() == 20
 
     published = file_contents(out)
     nobody_adopts = read_table(spark, built, "propensity_mart").withColumn(LABEL, F.lit(0))
@@ -134,6 +220,14 @@ def test_publishing_and_a_failed_gate_afterwards(spark, sample, built, tmp_path,
     assert "minimum_auc" in caplog.text and file_contents(out) == published
 
 
+def test_a_stop_inside_publishing_leaves_the_earlier_run_whole(run, tmp_path):
+    training.publish(run, str(tmp_path))
+    published = file_contents(tmp_path)
+    with stopped_before("parameters.json"):
+        training.publish(run, str(tmp_path))
+    assert file_contents(tmp_path) == published
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_too_little_data_fails_the_gates_instead_of_the_job(spark, request, tmp_path, data):
     folder, settings = request.getfixturevalue(data), replace(QUICK, trees=2)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from uptake.features import KEY
 from uptake.functions.numbers import published
 from uptake.functions.scores import is_probability, score_problem
-from uptake.operators.ordering import with_rank, with_running_totals
+from uptake.operators.ordering import quantiles, with_rank, with_running_totals
 from uptake.operators.reshape import as_rows, constant_rows, side_by_side, union_all
 
 # The logistic baseline and the boosted trees. Their scores are in columns named `<model>_score`.
@@ -79,14 +79,10 @@ def estimate_model_metrics(rows: DataFrame, label: str, bins: int = 2_000) -> Da
     """
     known = with_known_outcome(rows, label)
     scores = [f"{model}_score" for model in MODELS]
-    # Passed as text, because a list would go to the JVM in thousands of calls.
-    shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(bins + 1))})")
-    quantiles = known.where(F.col(label) == 1).agg(
-        *[F.percentile_approx(score, shares, 10 * bins).alias(score) for score in scores]
-    )
+    cuts = known.where(F.col(label) == 1).agg(*[quantiles(s, bins).alias(s) for s in scores])
     splits = [
         sorted({-math.inf, *edges, *[math.nextafter(edge, math.inf) for edge in edges], math.inf})
-        for edges in (found or [0.0] for found in quantiles.first())
+        for edges in (found or [0.0] for found in cuts.first())
     ]
     numbers = [f"{model}_bin" for model in MODELS]
     binned = Bucketizer(splitsArray=splits, inputCols=scores, outputCols=numbers).transform(known)
@@ -102,11 +98,26 @@ def estimate_model_metrics(rows: DataFrame, label: str, bins: int = 2_000) -> Da
 
 def calibration_curve(predictions: DataFrame, by: str = "model", buckets: int = 10) -> DataFrame:
     """The mean score against the observed rate in equally wide score buckets."""
-    bucket = F.least(F.floor(F.col("score") * buckets) + 1, F.lit(buckets)).cast("int")
-    return predictions.groupBy(by, bucket.alias("bucket_no")).agg(
-        F.count("*").alias("accounts"),
-        F.avg("score").alias("mean_score"),
-        F.avg("outcome").alias("observed_rate"),
+    return _score_buckets(predictions, by, buckets).drop("positives")
+
+
+def validation_report(
+    rows: DataFrame, label: str, metrics: DataFrame, buckets: int = 10
+) -> DataFrame:
+    """Both models' calibration curves, empty buckets included, beside their `model_metrics`.
+
+    `trees_win_pr_auc` is false also where the metric is undefined.
+    """
+    predictions = model_predictions(with_known_outcome(rows, label), label)
+    curve = _score_buckets(predictions, "model", buckets)
+    trees_win = metrics.agg(_of_model("gbt", "pr_auc") > _of_model("lr", "pr_auc")).scalar()
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(buckets))).alias("bucket_no")
+    return (
+        metrics.select("model", "auc_roc", "pr_auc", numbers)
+        .join(curve, ["model", "bucket_no"], "left")
+        .select(*curve.columns, "auc_roc", "pr_auc", trees_win.alias("trees_win_pr_auc"))
+        .fillna({"accounts": 0, "positives": 0, "trees_win_pr_auc": False})
+        .orderBy("model", "bucket_no")
     )
 
 
@@ -192,6 +203,16 @@ def model_gates(
     return figures.select(as_rows(dict(zip(columns, gate)) for gate in gates)).fillna(False)
 
 
+def _score_buckets(predictions: DataFrame, by: str, buckets: int) -> DataFrame:
+    bucket = F.least(F.floor(F.col("score") * buckets) + 1, F.lit(buckets)).cast("int")
+    return predictions.groupBy(by, bucket.alias("bucket_no")).agg(
+        F.count("*").alias("accounts"),
+        F.count_if(F.col("outcome") == 1).alias("positives"),
+        F.avg("score").alias("mean_score"),
+        F.avg("outcome").alias("observed_rate"),
+    )
+
+
 def _score_counts(predictions: DataFrame, by: str) -> DataFrame:
     return predictions.groupBy(by, "score").agg(
         F.count_if(F.col("outcome") == 1).alias("positives"),
@@ -200,7 +221,7 @@ def _score_counts(predictions: DataFrame, by: str) -> DataFrame:
 
 
 def _thresholds(predictions: DataFrame, by: str) -> DataFrame:
-    return with_running_totals(_score_counts(predictions, by), [F.desc("score")], _COUNTS, [by])
+    return with_running_totals(_score_counts(predictions, by), "score", _COUNTS, [by])
 
 
 def _measure(thresholds: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:

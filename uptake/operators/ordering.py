@@ -1,17 +1,24 @@
 """Ranks and running totals over a whole table, without a window that holds the whole table.
 
 The rows are cut into ranges of the sort order. Each range is numbered or summed by itself, and
-then shifted by the totals of the ranges before it. Spark picks the range bounds afresh on every
-evaluation, so the ranged rows are checkpointed before they are read twice.
+then shifted by the totals of the ranges before it. The rows are read more than once, and so are
+checkpointed.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.operators.skew import BROADCAST_ROWS, broadcast_if_few
+from uptake.session import shuffle_tasks
 from uptake.workspace import checkpointed
 
+BUCKETS_PER_TASK = 16
+MAX_BUCKETS = 50_000
+
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1, without gaps, in the given order. The number is the first column."""
@@ -31,21 +38,26 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], counts: Sequence[str], by: Sequence[str]
+    rows: DataFrame, value: str, counts: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """Add `running_<count>`, up to and including each row, and `total_<count>` within each group.
+    """Add `running_<count>`, from the highest `value` down to each row, and `total_<count>`.
 
-    `order` must tell the rows of a group apart. A large group spans many ranges.
+    Both are taken within each group, whose rows `value` must tell apart. The rows are shuffled
+    once, by group and by a bucket between fixed quantiles. There are many buckets per task, so the
+    tasks come out even.
     """
-    ranged = checkpointed(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_slice", F.struct(*by, "_range"))
+    stored = checkpointed(rows)
+    buckets = min(BUCKETS_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_BUCKETS)
+    [cuts] = stored.agg(quantiles(F.col(value).cast("double"), buckets)).first()
+    splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
+    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(stored)
+    sliced = bucketed.withColumn("_slice", F.struct(*by, F.col("_bucket").cast("int").alias("no")))
 
-    group = Window.partitionBy(*[f"_slice.{name}" for name in by]).orderBy("_slice._range")
+    group = Window.partitionBy(*[f"_slice.{name}" for name in by]).orderBy(F.desc("_slice.no"))
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy("_slice")
+    offsets = checkpointed(
+        sliced.groupBy("_slice")
         .agg(*[F.sum(name).alias(name) for name in counts])
         .select(
             "_slice",
@@ -54,10 +66,18 @@ def with_running_totals(
         )
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_slice").orderBy(F.desc(value))
     running = [
         (F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}")
         for name in counts
     ]
     totals = [f"total_{name}" for name in counts]
-    return ranged.join(offsets, "_slice").select(*rows.columns, *running, *totals)
+    shifted = sliced.join(broadcast_if_few(offsets, BROADCAST_ROWS), "_slice")
+    return shifted.select(*rows.columns, *running, *totals)
+
+
+def quantiles(value: Column | str, parts: int) -> Column:
+    """An aggregate: the values that cut a column into about equal parts, both its ends included."""
+    # Passed as text, because a list would go to the JVM in thousands of calls.
+    shares = F.expr(f"array({', '.join(f'{step / parts}D' for step in range(parts + 1))})")
+    return F.percentile_approx(value, shares, 10 * parts)

@@ -11,7 +11,8 @@ from uptake.operators import evaluation, scoring
 from uptake.operators.learners import BoostingSettings
 from uptake.plans.modelling import propensity_mart
 from uptake.sources import exports
-from uptake.sources.models import write_model
+from uptake.sources.models import MODEL_FOLDER, write_model
+from uptake.sources.replacing import replacing
 from uptake.sources.tables import read_table
 from uptake.training import TrainingRun
 from uptake.warehouse import Warehouse
@@ -19,8 +20,6 @@ from uptake.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-MODEL_FOLDER = "model"
-
 
 def train_and_publish(
     spark: SparkSession,
@@ -42,7 +41,7 @@ def train_from_mart(
     settings: BoostingSettings = BoostingSettings(),
     strict: bool = False,
 ) -> DataFrame:
-    """Train on the mart stored in `source`, and publish scores, metrics, importance and the model.
+    """Train on the mart stored in `source`, and publish the model with its scores and reports.
 
     Returns every account with its calibrated score, segment and three strongest drivers. If a
     release gate fails, `dest` is left as it was. The gate is then named in a warning or, with
@@ -91,6 +90,20 @@ def compare_trained_models(
     )
 
 
+def validate_trained_models(
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+) -> DataFrame:
+    """Train both models, and store their calibration curves and ranking metrics on the test rows.
+
+    It is only a warning if the trees don't beat the baseline's PR-AUC.
+    """
+    run = TrainingRun(Warehouse(spark, source).propensity_mart, settings)
+    return _report(run, output_folder(spark, dest))
+
+
 def explain_trained_model(
     spark: SparkSession, source: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
@@ -111,8 +124,18 @@ def gates_passed(gates: DataFrame, strict: bool) -> bool:
 
 
 def publish(run: TrainingRun, dest: str) -> None:
-    """Write the results of a run that has passed its gates."""
-    exports.SCORES.write(run.scored_accounts, dest)
-    exports.METRICS.write(evaluation.published_metrics(run.metrics), dest)
-    exports.IMPORTANCE.write(scoring.global_importance(run.explained), dest)
-    write_model(run.rows.sparkSession, run.model, f"{dest}/{MODEL_FOLDER}")
+    """Write the results of a run that has passed its gates. They replace earlier ones as one."""
+    spark = run.rows.sparkSession
+    with replacing(spark, dest) as staged:
+        exports.SCORES.write(run.scored_accounts, staged)
+        exports.METRICS.write(evaluation.published_metrics(run.metrics), staged)
+        exports.IMPORTANCE.write(scoring.global_importance(run.explained), staged)
+        _report(run, staged)
+        write_model(spark, run.model, f"{staged}/{MODEL_FOLDER}")
+
+
+def _report(run: TrainingRun, dest: str) -> DataFrame:
+    report = exports.VALIDATION.write(run.validation, dest)
+    if not report.first().trees_win_pr_auc:
+        log.warning("the trees don't beat the baseline on PR-AUC")
+    return report

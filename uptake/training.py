@@ -55,14 +55,23 @@ class TrainingRun:
         return ScoringModel(self.medians, self.trees, calibration)
 
     @cached_property
-    def metrics(self) -> DataFrame:
-        """How both models do on the test rows."""
+    def test_scores(self) -> DataFrame:
+        """Both models' scores and the label of each test row."""
         test = in_split(self.rows, "test")
         # Each fit is a long chain of short Spark jobs, so the two fill each other's gaps.
         run_concurrently(test.sparkSession, partial(getattr, self), ["baseline", "model"])
         scored = self.model.score(self.baseline.score(test, "lr_score"))
-        scores = checkpointed(scored.select("lr_score", "gbt_score", LABEL))
-        return checkpointed(evaluation.model_metrics(scores, LABEL))
+        return checkpointed(scored.select("lr_score", "gbt_score", LABEL))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """How both models do on the test rows."""
+        return checkpointed(evaluation.model_metrics(self.test_scores, LABEL))
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        """Both models' calibration curves on the test rows, beside their ranking metrics."""
+        return evaluation.validation_report(self.test_scores, LABEL, self.metrics)
 
     @cached_property
     def explained(self) -> DataFrame:
