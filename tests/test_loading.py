@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_bank import FILES
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_bank
 from uptake.operators.parsing import parse_lines
 from uptake.plans import loading
 from uptake.session import session_settings
 from uptake.sources import deliveries
+from uptake.sources.deliveries import read_text_files
 from uptake.sources.tables import FEEDS, SCHEMAS, read_table, table_path
 
 
@@ -59,11 +60,31 @@ def test_files_on_disk_are_read_in_splits_under_their_own_header(spark, tmp_path
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-        lines = deliveries.read_lines(spark, str(tmp_path), broadcast_bytes)
+        lines = deliveries.read_lines(read_text_files(spark, str(tmp_path)), broadcast_bytes)
         accepted, rejected = parse_lines(lines, {"id": "bigint", "name": "string"})
         expected = [(-1, "x"), *[(n, f"n;{n}") for n in range(3000)]]
         assert_same_rows(accepted.select("id", "name"), expected)
-        assert_same_rows(rejected.select("line", "reason"), [("y;?", "bad_id")])
+        unreadable = [("name;id", "bad_id"), ("y;?", "bad_id")]
+        assert_same_rows(rejected.select("line", "reason"), unreadable)
+
+
+def test_files_on_disk_load_like_the_same_files_in_a_table(spark, tmp_path):
+    files = FILES + [
+        (12, "card.csv", "type;type\ntype;type\ngo\rld;x\ntype;type"),
+        (13, "client.csv", 'client_id;"open\n1;2\n'),
+    ]
+    for file_id, name, body in files:
+        (tmp_path / "disk" / str(file_id)).mkdir(parents=True)
+        (tmp_path / "disk" / str(file_id) / name).write_bytes((body or "").encode())
+    source = write_bank(tmp_path / "table", {"bank_file": files})
+    expected = loading.load_raw_tables(spark, source, f"{tmp_path}/a")
+    report = loading.load_raw_files(spark, f"{tmp_path}/disk", f"{tmp_path}/b", subfolders=True)
+
+    rows = {row.table_name: row for row in report.collect()}
+    assert_same_rows([row[:4] for row in rows.values()], expected)
+    assert rows["card"][1:] == (1, 3, 0, 0, 9, 13) and rows["client"][1:] == (1, 0, 1, 0, 0, 0)
+    assert rows["order_"][1:] == (1, 2, 0, 1, 8, 0) and rows["disp"][1:] == (0,) * 6
+    assert_same_rows(*[read_table(spark, f"{tmp_path}/{run}", "bank_trans") for run in "ab"])
 
 
 def test_a_missing_file_stops_the_load_before_anything_is_replaced(spark, tmp_path):

@@ -73,6 +73,23 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table: its rows, distinct values of its first column, null cells and text characters."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        zero = F.lit(0).cast("bigint")
+        nulls = [F.isnull(name).cast("int") for name in rows.columns]
+        lengths = [F.zeroifnull(F.length(name)) for name, kind in rows.dtypes if kind == "string"]
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows.columns[0]).alias("distinct_ids"),
+            F.zeroifnull(F.sum(sum(nulls, zero))).alias("null_cells"),
+            F.zeroifnull(F.sum(sum(lengths, zero))).alias("text_length"),
+        )
+
+    return union_all(labelled(totals(rows), table_name=name) for name, rows in tables.items())
+
+
 def key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact row and null counts and an estimate of the distinct values of each key column.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import parsing
-from uptake.operators.quality import table_row_counts
+from uptake.operators.quality import control_totals, table_row_counts
 from uptake.operators.reshape import as_rows, constant_rows, labelled, union_all
 from uptake.session import run_concurrently
 from uptake.sources import deliveries
+from uptake.sources.filesystem import count_input_files
 from uptake.sources.tables import FEEDS, LEDGER_FEED, Feed, read_table, write_table, write_tables
-from uptake.workspace import output_folder, partitioned_copy
+from uptake.workspace import output_folder
 
 REJECTED_LINES = "rejected_lines"
 
@@ -22,24 +23,33 @@ def load_raw_tables(spark: SparkSession, source: str, dest: str | None = None) -
     Unreadable lines go to the table `rejected_lines`. Nothing else is cleaned or deduplicated.
     Returns the files, stored rows and rejected lines of each table.
     """
-    # The kinds of file arrive mixed, so without this each table would scan all of them.
-    files = partitioned_copy(_delivered(spark, source, FEEDS), "file_name")
+    files = _delivered(spark, source, FEEDS)
     belongs = {feed: F.col("file_name") == feed.file_name for feed in FEEDS}
     counts = [{"table_name": feed.name, "file_count": F.count_if(belongs[feed])} for feed in FEEDS]
-    file_counts = files.agg(as_rows(counts))
-    lines = deliveries.file_lines(files)
-    return _load(spark, lambda feed: lines.where(belongs[feed]), file_counts, dest)
+    stored = _load(spark, lambda feed: deliveries.file_lines(files.where(belongs[feed])), dest)
+    row_counts = table_row_counts({feed.name: stored[feed.table] for feed in FEEDS})
+    return _report(files.agg(as_rows(counts)), row_counts, stored[REJECTED_LINES])
 
 
-def load_raw_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
-    """Do what `load_raw_tables` does for a folder that holds `account.csv` and the seven others.
+def load_raw_files(
+    spark: SparkSession, source: str, dest: str | None = None, subfolders: bool = False
+) -> DataFrame:
+    """Do what `load_raw_tables` does for files of any size on disk, and add control totals.
 
-    Each may be one file of any size, or a folder of files with a header each.
+    `source` has to hold `account.csv` and the seven others, each a file or a folder of headed
+    files. With `subfolders`, all files of these names anywhere below it are loaded, however few.
     """
-    paths = {feed: f"{source}/{feed.file_name}" for feed in FEEDS}
-    counts = [(feed.name, deliveries.count_files(spark, path)) for feed, path in paths.items()]
+    texts = {
+        feed: deliveries.read_text_files(spark, source, feed.file_name)
+        if subfolders
+        else deliveries.read_text_files(spark, f"{source}/{feed.file_name}")
+        for feed in FEEDS
+    }
+    counts = [(feed.name, count_input_files(text)) for feed, text in texts.items()]
     file_counts = constant_rows(spark, counts, "table_name string, file_count bigint")
-    return _load(spark, lambda feed: deliveries.read_lines(spark, paths[feed]), file_counts, dest)
+    stored = _load(spark, lambda feed: deliveries.read_lines(texts[feed]), dest)
+    totals = control_totals({feed.name: stored[feed.table] for feed in FEEDS})
+    return _report(file_counts, totals, stored[REJECTED_LINES])
 
 
 def read_ledger_files(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -62,19 +72,19 @@ def _delivered(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> DataF
 
 
 def _load(
-    spark: SparkSession,
-    lines_of: Callable[[Feed], DataFrame],
-    file_counts: DataFrame,
-    dest: str | None,
-) -> DataFrame:
+    spark: SparkSession, lines_of: Callable[[Feed], DataFrame], dest: str | None
+) -> dict[str, DataFrame]:
     def parse(feed: Feed) -> parsing.ParsedLines:
         return parsing.parse_lines(lines_of(feed), feed.columns)
 
     parsed = run_concurrently(spark, parse, FEEDS)
     tables = {feed.table: parsed[feed].accepted.select(*feed.columns) for feed in FEEDS}
     rejected = union_all(labelled(parsed[feed].rejected, table_name=feed.name) for feed in FEEDS)
-    stored = write_tables(spark, {REJECTED_LINES: rejected, **tables}, output_folder(spark, dest))
+    return write_tables(spark, {REJECTED_LINES: rejected, **tables}, output_folder(spark, dest))
 
-    row_counts = table_row_counts({feed.name: stored[feed.table] for feed in FEEDS})
-    rejects = stored[REJECTED_LINES].groupBy("table_name").agg(F.count("*").alias("rejected_count"))
-    return file_counts.join(row_counts, "table_name").join(rejects, "table_name", "left").fillna(0)
+
+def _report(file_counts: DataFrame, figures: DataFrame, rejected: DataFrame) -> DataFrame:
+    rejects = rejected.groupBy("table_name").agg(F.count("*").alias("rejected_count"))
+    joined = file_counts.join(figures, "table_name").join(rejects, "table_name", "left").fillna(0)
+    leading = ["table_name", "file_count", "row_count", "rejected_count"]
+    return joined.select(*leading, *joined.drop(*leading).columns)

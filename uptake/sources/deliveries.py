@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.delimited import SEPARATOR, header_names
+from uptake.operators.reshape import repeat_rows
 from uptake.operators.skew import join_lookup
 from uptake.workspace import checkpointed
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 CHUNK_LINES = 2_000
+USUAL_LINE_BYTES = 100
+
+# A header is looked for in the splits that start so early. Without one, all lines are rejected.
+HEADER_WITHIN_BYTES = 1024**2
 
 # Headers up to this total size, those of about a million files, are broadcast to the lines.
 BROADCAST_BYTES = 100 * 1024**2
@@ -36,8 +41,8 @@ def file_headers(files: DataFrame) -> DataFrame:
 def file_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """The non-empty lines after the header of each file in the table.
 
-    The lines are dealt out to the tasks in chunks. That costs little beside parsing them, and keeps
-    one long file from holding up the rest.
+    A long file is dealt out to the tasks in chunks, so that it doesn't hold up the rest. The other
+    files are not shuffled.
     """
     last_no = F.size("lines")
     starts = F.sequence(F.col("header_no").cast("int") + 1, last_no, F.lit(chunk_lines))
@@ -46,24 +51,31 @@ def file_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         lambda start: F.struct(start, F.slice("lines", start, chunk_lines)),
     )
     about_file = ["file_id", "file_name", "header"]
+    is_long = F.octet_length("body") > chunk_lines * USUAL_LINE_BYTES
+    short, long = (
+        file_headers(some).select(*about_file, F.inline(chunks).alias("start", "lines"))
+        for some in (files.where(~is_long), files.where(is_long))
+    )
     return (
-        file_headers(files)
-        .select(*about_file, F.inline(chunks).alias("start", "lines"))
-        .repartition("file_id", "start")
+        short.union(long.repartition("file_id", "start"))
         .select(*about_file, "start", F.posexplode("lines").alias("at", "line"))
         .where(F.col("line") != "")
         .select(*about_file, (F.col("start") + F.col("at")).alias("line_no"), "line")
     )
 
 
-def read_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """The non-empty lines of a file, or of all files in a folder, without their header lines.
+def read_text_files(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """The raw lines of a file or a folder of files or, with `name`, of all so named below it."""
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=name, recursiveFileLookup=True)
+
+
+def read_lines(text: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The non-empty lines after each file's header, from `read_text_files`.
 
     Files of any size are read in parallel splits, so `line_no` is unknown, and a first pass fetches
-    each file's header. A later copy of the header, as in concatenated exports, is skipped too.
-    `file_name` is the file's path, and `file_id` a hash of it.
+    each file's header. `file_name` is the file's path, and `file_id` a hash of it. A CR that is the
+    very last byte of a file is taken for a line end.
     """
-    text = spark.read.text(path, lineSep="\n")
     file_path, value = F.col("_metadata.file_path"), F.col("value")
     lines = text.select(
         F.xxhash64(file_path).alias("file_id"),
@@ -75,25 +87,23 @@ def read_lines(spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_
     ).where(F.col("line") != "")
 
     headers = checkpointed(
-        lines.where(F.col("split_start") == 0)
+        lines.where(F.col("split_start") < HEADER_WITHIN_BYTES)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_id")
-        .agg(F.min_by("line", "position").alias("header_line"))
+        .agg(F.min_by("line", F.struct("split_start", "position")).alias("header_line"))
         .withColumn("header", header_names(F.col("header_line")))
     )
     header_bytes = headers.agg(F.zeroifnull(F.sum(F.octet_length("header_line")))).first()[0]
     if header_bytes <= broadcast_bytes:
-        joined = lines.join(F.broadcast(headers), "file_id")
+        joined = lines.join(F.broadcast(headers), "file_id", "left")
     else:
         joined = join_lookup(lines, headers, "file_id", spread_by="line")
-    return joined.where(F.col("line") != F.col("header_line")).select(
-        "file_id", "file_name", "header", F.lit(None).cast("int").alias("line_no"), "line"
-    )
-
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """How many files `read_lines` finds at `path`."""
-    return len(spark.read.text(path).inputFiles())
+    # A split can't tell the header from a later copy of it, so the copies are counted instead.
+    columns, is_header = ["file_id", "file_name", "header", "line"], F.expr("line <=> header_line")
+    counted = joined.where(is_header).groupBy(columns).agg((F.count("*") - 1).alias("copies"))
+    after_header = joined.where(~is_header).select(columns).union(repeat_rows(counted, "copies"))
+    return after_header.withColumn("line_no", F.lit(None).cast("int"))
 
 
 def read_delimited(

@@ -56,13 +56,6 @@ def stored(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def partitioned_copy(rows: DataFrame, column: str) -> DataFrame:
-    """Like `checkpointed`, but a filter on `column` then reads only its own part of the copy."""
-    folder = output_folder(rows.sparkSession, None)
-    rows.write.partitionBy(column).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="uptake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
