@@ -77,14 +77,41 @@ def test_many_copies_of_a_row_are_made_by_several_tasks(spark):
     assert largest_partition(copies) < 150_000
 
 
-def test_features_read_five_columns_and_shuffle_daily_totals_not_postings(spark, awkward):
-    plan = plan_of(Warehouse(spark, awkward).transaction_features)
-    assert re.findall(r"bank_trans.*ReadSchema: (\S+)", plan) == [
-        "struct<date:bigint>",
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plans of all that is counted, collected, checkpointed or written."""
+    plans, frames = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows, *more: plans.append(plan_of(rows)) or action(rows, *more)
+
+    for name in ("count", "collect", "checkpoint"):
+        monkeypatch.setattr(frames, name, recording(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return plans
+
+
+def test_features_shuffle_postings_once_in_three_columns_and_salted(spark, sample, plans_run):
+    Warehouse(spark, sample).transaction_features.collect()
+    totals, trend = [plan for plan in plans_run if "bank_trans" in plan]
+    assert re.findall(r"bank_trans.*ReadSchema: (\S+)", totals + trend) == [
         "struct<account_id:bigint,date:bigint,type:string,amount:double,balance:double>",
+        "struct<account_id:bigint,date:bigint,amount:double>",
     ]
-    assert re.search(r"hashpartitioning\(account_id\S+ trans_date.*\n.*partial_count", plan)
-    assert plan.count("+- Window ") == 1
+    assert totals.count("Exchange") == 1 and re.search(r"Exchange.*\n.*partial_count", totals)
+    assert len(re.findall(r"Exchange hashpartitioning\(account_id\S+ _salt", trend)) == 2
+    assert "element_at(map(" in trend and "Window" not in trend
+
+
+def test_building_the_warehouse_reads_the_ledger_twice(spark, awkward, plans_run):
+    jobs()["build_warehouse"](spark, awkward).collect()
+    assert len(re.findall(r"FileScan.*bank_trans", "".join(plans_run))) == 2
+
+
+def test_thresholds_are_exchanged_once_and_not_by_range(spark, awkward, plans_run):
+    plan = plan_of(jobs()["threshold_curve"](spark, awkward))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "rangepartitioning" not in "".join([plan, *plans_run])
 
 
 def test_one_long_file_is_parsed_by_several_tasks(spark):

@@ -72,6 +72,19 @@ def test_restart_after_a_stop_within_a_batch(spark, source, tmp_path, job, table
     assert_matches_sql(result, source, definition_sql(job.__name__))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_may_start_before_its_first_file(spark, source, tmp_path, job):
+    dest, sql = str(tmp_path / "stored"), definition_sql(job.__name__)
+    for table in ("bank_trans", "bank_file"):
+        os.mkdir(f"{source}/{table}.parquet")
+    before = job(spark, source, dest)
+    assert before.collect() == []
+    deliver(source, 0)
+    after = job(spark, source, dest)
+    assert before.dtypes == after.dtypes
+    assert_matches_sql(after, source, sql)
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, source, tmp_path):
     job, dest = accounts.stream_active_accounts, str(tmp_path / "stored")
     deliver(source, 0)

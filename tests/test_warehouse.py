@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, outputs_in
 from uptake.operators import activity
 from uptake.plans import funnel, modelling
 from uptake.sources.tables import read_table
@@ -82,12 +82,12 @@ def test_funnel_by_hand(spark, awkward, tmp_path):
 def test_volatility_of_a_huge_steady_balance_keeps_its_digits(models, busy_ledger):
     expected = statistics.stdev(round(row.balance * 100) for row in busy_ledger.collect()) / 100
     features = activity.transaction_features(busy_ledger, models.stg_accounts).first()
-    assert features.balance_volatility == pytest.approx(expected, rel=1e-6)
+    assert features.balance_volatility == pytest.approx(expected, rel=1e-12)
 
 
-def test_sums_and_means_are_identical_however_rows_are_partitioned(models, busy_ledger):
+def test_all_features_are_identical_however_rows_are_partitioned(models, busy_ledger):
     first, second = (
-        activity.transaction_features(rows, models.stg_accounts).drop("balance_volatility").first()
+        activity.transaction_features(rows, models.stg_accounts).first()
         for rows in (busy_ledger.coalesce(1), busy_ledger.repartition(7, "amount"))
     )
     assert first == second
@@ -109,7 +109,7 @@ def test_building_again_repairs_a_stopped_build(spark, awkward, tmp_path):
 
     assert_same_rows(modelling.build_warehouse(spark, awkward, dest), counts)
     assert_same_rows(Warehouse(spark, awkward, built=dest).propensity_mart, mart)
-    assert len(list(tmp_path.iterdir())) == 5
+    assert len(outputs_in(tmp_path)) == 5
     for model in counts:
         if not model.is_stored:
             assert spark.sql(f"SELECT * FROM {model.model_name}").count() == model.row_count

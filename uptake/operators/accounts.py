@@ -1,15 +1,18 @@
 """What is known about an account besides its postings: owner, district, cards and orders.
 
 The inputs are staged tables. Whatever has many rows per account is reduced before it is joined.
-Nothing is hinted for broadcast: Spark broadcasts a side once it has seen that it is small.
+Joins on a client or district, either of which can have very many accounts, spread their hot keys.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.features import DISTRICT_FEATURES
 from uptake.functions.numbers import cents, mean_money
 from uptake.operators.reshape import last_per_key
+from uptake.operators.skew import join_lookup, look_up
 
 # The roles that a client can have on an account.
 OWNER = "OWNER"
@@ -23,17 +26,20 @@ def owning_clients(dispositions: DataFrame, clients: DataFrame) -> DataFrame:
     links = dispositions.where(F.col("disp_type") == OWNER).select(
         "account_id", F.col("client_id").alias("owner_id")
     )
-    joined = links.join(clients, F.col("owner_id") == F.col("client_id"), "left")
-    return joined.select("account_id", *_OWNER_COLUMNS)
+    known = clients.select(F.col("client_id").alias("owner_id"), *_OWNER_COLUMNS)
+    return join_lookup(links, known, "owner_id", spread_by="account_id").drop("owner_id")
 
 
-def account_owner(accounts: DataFrame, owners: DataFrame, districts: DataFrame) -> DataFrame:
+def account_owner(
+    accounts: DataFrame, owners: DataFrame, districts: DataFrame, hot: Mapping | None = None
+) -> DataFrame:
     """One row per account and owner, with the statistics of the branch's district.
 
     An account without an owner keeps one row.
     """
-    # Spark can split an account with very many owners in an inner join, but not in a left join.
-    owned = accounts.join(owners, "account_id")
+    # An account with very many owners can be split in an inner join, but not in a left join.
+    owned = join_lookup(owners, accounts, "account_id", spread_by="client_id", how="inner", hot=hot)
+    owned = owned.select(*accounts.columns, *_OWNER_COLUMNS)
     ownerless = accounts.join(owners.select("account_id").distinct(), "account_id", "left_anti")
     return _with_district(owned.unionByName(ownerless, allowMissingColumns=True), districts)
 
@@ -59,7 +65,7 @@ def account_demographics(owner_rows: DataFrame) -> DataFrame:
 
 def account_regions(accounts: DataFrame, districts: DataFrame) -> DataFrame:
     """The accounts with the region of their branch, which is null for an unknown district."""
-    return accounts.join(districts.select("district_id", "region"), "district_id", "left")
+    return look_up(accounts, districts.select("district_id", "region"), "district_id", "account_id")
 
 
 def latest_owner_card(cards: DataFrame, dispositions: DataFrame) -> DataFrame:
@@ -99,4 +105,4 @@ def account_products(accounts: DataFrame, latest_cards: DataFrame, orders: DataF
 
 def _with_district(rows: DataFrame, districts: DataFrame) -> DataFrame:
     measures = [F.col(name.removeprefix("district_")).alias(name) for name in DISTRICT_FEATURES]
-    return rows.join(districts, "district_id", "left").select(*rows.columns, *measures)
+    return look_up(rows, districts.select("district_id", *measures), "district_id", "account_id")

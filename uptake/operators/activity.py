@@ -1,22 +1,27 @@
-"""The twelve behavioural features, computed from the staged ledger in three steps.
+"""The twelve behavioural features, from a summary of each account's postings.
+
+For a whole ledger, `ledger_summary` aggregates the lifetime totals, which combine before their
+shuffle, and then joins three columns of the ledger to each account's last date for the trend.
+
+Snapshots, incremental refreshes and the stream need totals that can be pooled in any grouping:
 
 1. `daily_activity` reduces postings to one row of totals per account and day. The aggregate is
    combined before the shuffle and keyed by day too, so a very busy account is spread out.
 2. `summarize` pools an account's days into one row. Two-digit years span a century, so its window
    never holds more than 36,526 rows, however many postings the account has.
-3. `behaviour_features` turns a summary into the features. Only here is the account table joined.
 
-Daily totals can be pooled in any grouping, which lets snapshots, incremental refreshes and the
-stream share these steps.
+Either way, `behaviour_features` turns the summary into the features.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from uptake.features import TRANSACTION_FEATURES
 from uptake.functions.dates import days_between, month_boundaries
 from uptake.functions.numbers import cents, mean_money
-from uptake.operators.skew import join_lookup
+from uptake.operators.skew import hot_among, join_lookup
 from uptake.workspace import checkpointed
 
 # Posting types: a credit, and a debit and a cash withdrawal.
@@ -48,9 +53,60 @@ def transaction_features(
     transactions: DataFrame, accounts: DataFrame, trend_days: int = TREND_DAYS
 ) -> DataFrame:
     """The behavioural features of every account id in the ledger; null ids form one row."""
-    latest_date = transactions.agg(F.max("trans_date")).scalar()
-    summary = summarize(daily_activity(transactions), trend_days)
-    return behaviour_features(summary, accounts, latest_date)
+    lifetimes = lifetime_totals(transactions)
+    summary = ledger_summary(transactions, lifetimes, trend_days=trend_days)
+    return behaviour_features(summary, accounts, latest_date(lifetimes))
+
+
+def lifetime_totals(transactions: DataFrame) -> DataFrame:
+    """A checkpoint of each account's totals and last date, the same under any partitioning."""
+    totals = _totals() | {"balance_scatter": _exact_scatter(), "last_date": F.max("trans_date")}
+    named = [total.alias(name) for name, total in totals.items()]
+    return checkpointed(transactions.groupBy("account_id").agg(*named))
+
+
+def latest_date(summary: DataFrame) -> Column:
+    """The last date of the whole ledger, from that of each account."""
+    return summary.agg(F.max("last_date")).scalar()
+
+
+def ledger_summary(
+    transactions: DataFrame,
+    lifetimes: DataFrame,
+    deadlines: DataFrame | None = None,
+    hot: Mapping | None = None,
+    trend_days: int = TREND_DAYS,
+) -> DataFrame:
+    """The `lifetime_totals` with each account's two trend means, by one narrow ledger shuffle.
+
+    With a `deadline` per account, the same pass counts the postings up to it as `early_count`.
+    """
+    age = F.datediff("last_date", "trans_date")
+
+    def mean_amount(youngest: int, oldest: int) -> Column:
+        amount = F.when(age.between(youngest, oldest), F.col("amount"))
+        return mean_money(F.sum(cents(amount)), F.count(amount))
+
+    dates, matters = lifetimes.select("account_id", "last_date"), age <= 2 * trend_days
+    measures = [
+        mean_amount(0, trend_days).alias("recent_mean"),
+        mean_amount(trend_days + 1, 2 * trend_days).alias("prior_mean"),
+    ]
+    if deadlines is not None:
+        is_early = F.col("trans_date") <= F.col("deadline")
+        dates, matters = dates.join(deadlines, "account_id", "left"), matters | is_early
+        measures.append(F.count_if(is_early).alias("early_count"))
+
+    postings = transactions.select("account_id", "trans_date", "amount")
+    hot = busy_accounts(lifetimes) if hot is None else hot
+    dated = join_lookup(postings, dates, "account_id", "trans_date", how="inner", hot=hot)
+    periods = dated.where(matters).groupBy("account_id").agg(*measures)
+    return lifetimes.join(periods, "account_id", "left")
+
+
+def busy_accounts(lifetimes: DataFrame) -> dict:
+    """The ledger's hot keys, from its `lifetime_totals` instead of another look at the ledger."""
+    return hot_among(lifetimes.select("account_id", "postings"))
 
 
 def features_before_loan(
@@ -66,7 +122,7 @@ def features_before_loan(
     days = daily_activity(transactions).join(cutoffs, "account_id", "left")
     kept = days.where(cutoff.isNull() | (F.col("trans_date") < cutoff))
     summary = checkpointed(summarize(kept, cutoff_date=F.first(cutoff)))
-    as_of = F.coalesce(cutoff, summary.agg(F.max("last_date")).scalar())
+    as_of = F.coalesce(cutoff, latest_date(summary))
     return behaviour_features(
         summary.dropna(subset="account_id"), accounts, as_of, keys=("account_id", "cutoff_date")
     )
@@ -74,7 +130,9 @@ def features_before_loan(
 
 def trend_windows(transactions: DataFrame, trend_days: int = TREND_DAYS) -> DataFrame:
     """Every posting with its account's last date and mean amounts in the two trend periods."""
-    trends = summarize(daily_activity(transactions), trend_days).select(
+    lifetimes = lifetime_totals(transactions)
+    hot = busy_accounts(lifetimes)
+    trends = ledger_summary(transactions, lifetimes, hot=hot, trend_days=trend_days).select(
         "account_id",
         F.col("last_date").alias("max_trans_date"),
         F.col("recent_mean").alias(f"avg_amount_last_{trend_days}d"),
@@ -82,23 +140,13 @@ def trend_windows(transactions: DataFrame, trend_days: int = TREND_DAYS) -> Data
         F.try_divide("recent_mean", "prior_mean").alias("transaction_trend"),
     )
     postings = transactions.select("trans_id", "account_id", "trans_date")
-    return join_lookup(postings, trends, "account_id", spread_by="trans_id")
+    return join_lookup(postings, trends, "account_id", spread_by="trans_id", hot=hot)
 
 
 def daily_activity(transactions: DataFrame) -> DataFrame:
     """The totals of each account's postings per day. Undated postings form one more row."""
-    amount, balance, kind = cents(F.col("amount")), cents(F.col("balance")), F.col("trans_type")
-    return transactions.groupBy("account_id", "trans_date").agg(
-        F.count("*").alias("postings"),
-        F.count("amount").alias("amounts"),
-        F.sum(amount).alias("amount_cents"),
-        F.sum(F.when(kind.isin(*CREDIT_TYPES), amount).otherwise(0)).alias("credit_cents"),
-        F.sum(F.when(kind.isin(*DEBIT_TYPES), amount).otherwise(0)).alias("debit_cents"),
-        F.count("balance").alias("balances"),
-        F.sum(balance).alias("balance_cents"),
-        (F.var_pop(balance) * F.count("balance")).alias("balance_scatter"),
-        F.min("balance").alias("min_balance"),
-    )
+    named = [total.alias(name) for name, total in _totals().items()]
+    return transactions.groupBy("account_id", "trans_date").agg(*named)
 
 
 def summarize(activity: DataFrame, trend_days: int = TREND_DAYS, **extra: Column) -> DataFrame:
@@ -208,11 +256,42 @@ def current_features(lasting: DataFrame) -> DataFrame:
 
     The row of the postings without an account counts for the latest date and is then left out.
     """
-    recency = days_between(F.col("last_date"), lasting.agg(F.max("last_date")).scalar())
+    recency = days_between(F.col("last_date"), latest_date(lasting))
     known = lasting.dropna(subset="account_id")
     return known.withColumn(_RECENCY, recency).select("account_id", *TRANSACTION_FEATURES)
 
 
+def _totals() -> dict[str, Column]:
+    amount, balance, kind = cents(F.col("amount")), cents(F.col("balance")), F.col("trans_type")
+    return {
+        "postings": F.count("*"),
+        "amounts": F.count("amount"),
+        "amount_cents": F.sum(amount),
+        "credit_cents": F.sum(F.when(kind.isin(*CREDIT_TYPES), amount).otherwise(0)),
+        "debit_cents": F.sum(F.when(kind.isin(*DEBIT_TYPES), amount).otherwise(0)),
+        "balances": F.count("balance"),
+        "balance_cents": F.sum(balance),
+        "balance_scatter": F.var_pop(balance) * F.count("balance"),
+        "min_balance": F.min("balance"),
+    }
+
+
+def _exact_scatter() -> Column:
+    """The balance scatter from exact sums of whole cents and their squares.
+
+    Only balances with fractions of a cent, or too large for 38 digits, get the rounded figure.
+    """
+    balance, count, exact = cents(F.col("balance")), F.count("balance"), "decimal(38,0)"
+    whole = F.when(balance == F.rint(balance), balance.try_cast("long")).cast(exact)
+    total, squares = F.sum(whole), F.try_sum(whole * whole)
+    # Around a whole number near the mean, all that is left to round is a small correction.
+    centre = F.rint(F.try_divide(total.cast("double"), count)).try_cast("long").cast(exact)
+    rest = total - centre * count
+    around_centre = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
+    scatter = around_centre - F.try_divide(rest.cast("double") ** 2, count)
+    return F.coalesce(F.when(F.count(whole) == count, scatter), _totals()["balance_scatter"])
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -1,5 +1,7 @@
 """The funnel from opening an account to adopting a credit product."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,21 @@ STAGES = (
 )
 
 
+def deadlines(accounts: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
+    """Each account's `deadline`, the last day on which a posting counts as early."""
+    return accounts.select("account_id", F.date_add("opened_date", days).alias("deadline"))
+
+
 def early_postings(
-    transactions: DataFrame, accounts: DataFrame, days: int = ACTIVE_DAYS
+    transactions: DataFrame,
+    accounts: DataFrame,
+    days: int = ACTIVE_DAYS,
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """Account and date of the postings up to `days` after opening, those before it included."""
     postings = transactions.select("account_id", "trans_date")
-    deadlines = accounts.select("account_id", F.date_add("opened_date", days).alias("deadline"))
-    joined = join_lookup(postings, deadlines, "account_id", spread_by="trans_date", how="inner")
+    limits = deadlines(accounts, days)
+    joined = join_lookup(postings, limits, "account_id", "trans_date", how="inner", hot=hot)
     return joined.where(F.col("trans_date") <= F.col("deadline")).drop("deadline")
 
 
@@ -36,16 +46,22 @@ def active_accounts(
     accounts: DataFrame,
     days: int = ACTIVE_DAYS,
     min_postings: int = ACTIVE_POSTINGS,
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """The accounts with at least `min_postings` early postings, and how many they have."""
-    early = early_postings(transactions, accounts, days)
+    early = early_postings(transactions, accounts, days, hot)
     counts = early.groupBy("account_id").agg(F.count("*").alias("early_count"))
-    return counts.where(F.col("early_count") >= min_postings)
+    return active_among(counts, min_postings)
+
+
+def active_among(counts: DataFrame, min_postings: int = ACTIVE_POSTINGS) -> DataFrame:
+    """The `active_accounts`, given each account's `early_count`."""
+    return counts.select("account_id", "early_count").where(F.col("early_count") >= min_postings)
 
 
-def stage_flags(accounts: DataFrame, transactions: DataFrame, loans: DataFrame) -> DataFrame:
+def stage_flags(accounts: DataFrame, active: DataFrame, loans: DataFrame) -> DataFrame:
     """The stages that each account has reached. Eligible means active and without a bad loan."""
-    joined = accounts.join(active_accounts(transactions, accounts), "account_id", "left")
+    joined = accounts.join(active, "account_id", "left")
     is_active = F.col("early_count").isNotNull()
     return with_loan_history(joined, loans).select(
         "account_id",

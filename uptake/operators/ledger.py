@@ -1,11 +1,19 @@
 """Work on single postings: enriching them, dropping resent ones and finding the unfit."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.dates import parse_yymmdd
-from uptake.operators.reshape import as_rows, last_per_key, repeat_rows
-from uptake.operators.skew import flag_listed, join_lookup
+from uptake.operators.reshape import (
+    as_rows,
+    last_per_key,
+    repeat_rows,
+    rows_with_keys,
+    rows_without_keys,
+)
+from uptake.operators.skew import BROADCAST_IDS, flag_listed, join_lookup
 from uptake.operators.staging import stage_transactions
 from uptake.workspace import checkpointed
 
@@ -20,42 +28,54 @@ POSTING_COLUMNS = (
 )
 
 
-def account_transactions(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_transactions(
+    transactions: DataFrame, accounts: DataFrame, hot: Mapping | None = None
+) -> DataFrame:
     """Every staged posting with its account's opening date, which is null for an unknown one."""
     openings = accounts.select("account_id", "opened_date")
     postings = transactions.select(*POSTING_COLUMNS)
-    return join_lookup(postings, openings, "account_id", spread_by="trans_id")
+    return join_lookup(postings, openings, "account_id", spread_by="trans_id", hot=hot)
 
 
-def distinct_postings(raw_ledger: DataFrame) -> DataFrame:
+def distinct_postings(raw_ledger: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
     """One raw row per `trans_id`, with the number of `copies` in which it was sent.
 
-    Copies should be equal, since corrections come as deliveries. If not, the smallest is kept.
+    Copies should be equal, since corrections come as deliveries. If not, the smallest is kept. A
+    hash aggregate of the ids alone finds the resent ones. Up to `broadcast_limit` of them, only
+    their rows are shuffled and sorted.
     """
-    details = F.struct(*raw_ledger.drop("trans_id").columns)
-    return (
-        raw_ledger.groupBy("trans_id")
-        .agg(F.min(details).alias("details"), F.count("*").alias("copies"))
-        .select("trans_id", "details.*", "copies")
-    )
+
+    def smallest_copies(rows: DataFrame) -> DataFrame:
+        details = F.struct(*rows.drop("trans_id").columns)
+        return (
+            rows.groupBy("trans_id")
+            .agg(F.min(details).alias("details"), F.count("*").alias("copies"))
+            .select("trans_id", "details.*", "copies")
+        )
+
+    resent = checkpointed(raw_ledger.groupBy("trans_id").count().where("count > 1").drop("count"))
+    if resent.count() > broadcast_limit:
+        return smallest_copies(raw_ledger)
+    once = rows_without_keys(raw_ledger, F.broadcast(resent)).withColumn("copies", F.lit(1))
+    return smallest_copies(rows_with_keys(raw_ledger, F.broadcast(resent))).unionByName(once)
 
 
-def newest_deliveries(delivered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The newest delivered version of each posting, unless `stored` has that or a newer one.
+def newest_deliveries(delivered: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
+    """The newest delivered version of each `key`, unless `stored` has that or a newer one.
 
-    A higher `file_id` is newer, and within a file a higher `line_no`. Stored postings that never
-    came in a file have neither and lose to any delivery.
+    A higher `file_id` is newer, and within a file a higher `line_no`. Stored rows that never came
+    in a file have neither and lose to any delivery.
     """
     recency = ["file_id", "line_no"]
-    newest = last_per_key(delivered, ["trans_id"], recency)
+    newest = last_per_key(delivered, [key], recency)
     if stored is None:
         return newest
     # This bound reaches the scan, which then skips all files written before these deliveries.
     oldest_file = delivered.agg(F.min("file_id")).first()[0]
     rivals = stored.where(F.col("file_id") >= F.lit(oldest_file))
-    rivals = rivals.select("trans_id", F.struct(*recency).alias("rival"))
+    rivals = rivals.select(key, F.struct(*recency).alias("rival"))
     is_newer = F.col("rival").isNull() | (F.struct(*recency) > F.col("rival"))
-    return newest.join(rivals, "trans_id", "left").where(is_newer).select(newest.columns)
+    return newest.join(rivals, key, "left").where(is_newer).select(newest.columns)
 
 
 def quarantine(raw_ledger: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,8 @@ from uptake.workspace import checkpointed
 SAMPLED_PER_TASK = 1_000
 # A key with fewer rows is not worth splitting, however small the table.
 LEAST_HOT_ROWS = 100
+# The pieces of a hot key are so much smaller than the limit, as several may meet in one task.
+PIECES_PER_HOT_SHARE = 8
 
 # A table of this many ids takes 100 to 200 MB once it is broadcast.
 BROADCAST_IDS = 2_000_000
@@ -30,14 +32,20 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     Null counts as a key. There are at most twice as many such keys as tasks. They are found from a
     sample of the key column, which decides how rows are spread and never what is computed.
     """
-    tasks, total = shuffle_tasks(rows.sparkSession), rows.count()
-    if total <= LEAST_HOT_ROWS:
-        return {}
-    sampled = min(total, SAMPLED_PER_TASK * tasks)
-    most = max(LEAST_HOT_ROWS, sampled / tasks / 2)
-    counts = rows.select(F.col(key).alias("key")).sample(sampled / total, 0).groupBy("key").count()
-    hot = counts.where(F.col("count") > most).collect()
-    return {value: math.ceil(8 * count / most) for value, count in hot}
+    total = rows.count()
+    sampled = min(total, SAMPLED_PER_TASK * shuffle_tasks(rows.sparkSession))
+    keys = rows.select(F.col(key).alias("key")).sample(sampled / max(total, 1), 0)
+    return hot_among(keys.groupBy("key").count(), sampled)
+
+
+def hot_among(counts: DataFrame, total: int | None = None) -> dict:
+    """The `hot_keys` of a table whose keys have been counted, as two columns of key and count."""
+    counts = counts.toDF("key", "count")
+    if total is None:
+        total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    most = max(LEAST_HOT_ROWS, total / shuffle_tasks(counts.sparkSession) / 2)
+    hot = counts.where(F.col("count") > most).collect() if total > most else []
+    return {value: math.ceil(PIECES_PER_HOT_SHARE * count / most) for value, count in hot}
 
 
 def join_lookup(

@@ -2,31 +2,60 @@
 
 import datetime
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions.dates import quarter_end, quarter_number
 from uptake.operators.activity import behaviour_features, daily_activity, running_summaries
 
 
-def snapshot_calendar(transactions: DataFrame) -> dict[datetime.date, datetime.date]:
-    """Each quarter end that the ledger spans, with the latest posting date on or before it.
+class QuarterEnd(NamedTuple):
+    """The latest posting date up to a quarter end, and a digest of all that its snapshot sees."""
 
-    Dates span a century at most, so there are no more than 400 entries.
+    latest_date: datetime.date
+    digest: str
+
+
+def snapshot_calendar(
+    transactions: DataFrame, accounts: DataFrame
+) -> dict[datetime.date, QuarterEnd]:
+    """Each quarter end that the ledger spans. Dates span a century, so there are at most 400.
+
+    A digest counts and sums hashes of the postings so far and of their accounts' opening dates.
     """
-    quarters = transactions.dropna(subset="trans_date").groupBy(quarter_number(F.col("trans_date")))
-    latest_in = dict(quarters.agg(F.max("trans_date")).collect())
-    calendar, latest = {}, None
-    for number in range(min(latest_in, default=0), max(latest_in, default=-1) + 1):
+
+    def checksum(*columns: str) -> Column:
+        # Spark's hashes skip nulls, so they would not see a value move to the next column.
+        values = [part for name in columns for part in (F.col(name), F.isnull(name))]
+        return F.sum(F.xxhash64(*values).cast("decimal(20,0)")).alias("checksum")
+
+    dated = transactions.withColumn("quarter", quarter_number(F.col("trans_date")))
+    by_account = dated.dropna(subset="trans_date").groupBy("account_id", "quarter").agg(
+        F.max("trans_date").alias("latest"),
+        F.count("*").alias("postings"),
+        checksum("trans_date", "trans_type", "amount", "balance"),
+    )
+    totals = (
+        by_account.join(accounts.select("account_id", "opened_date"), "account_id", "left")
+        .groupBy("quarter")
+        .agg(F.max("latest"), F.sum("postings"), checksum("account_id", "opened_date", "checksum"))
+    )
+    quarters = {number: figures for number, *figures in totals.collect()}
+
+    calendar, latest, all_postings, all_hashes = {}, None, 0, 0
+    for number in range(min(quarters, default=0), max(quarters, default=-1) + 1):
+        latest, postings, hashes = quarters.get(number, (latest, 0, 0))
+        all_postings, all_hashes = all_postings + postings, all_hashes + int(hashes)
         year, quarter = divmod(number + 1, 4)
-        latest = latest_in.get(number, latest)
-        calendar[datetime.date(year, 3 * quarter + 1, 1) - datetime.timedelta(days=1)] = latest
+        last_day = datetime.date(year, 3 * quarter + 1, 1) - datetime.timedelta(days=1)
+        calendar[last_day] = QuarterEnd(latest, f"{all_postings} postings, checksum {all_hashes}")
     return calendar
 
 
 def feature_snapshots(
-    transactions: DataFrame, accounts: DataFrame, calendar: Mapping[datetime.date, datetime.date]
+    transactions: DataFrame, accounts: DataFrame, calendar: Mapping[datetime.date, QuarterEnd]
 ) -> DataFrame:
     """The features of every account at each date of (a part of) the `snapshot_calendar`.
 
@@ -45,7 +74,7 @@ def feature_snapshots(
     )
     latest_dates = F.map_from_arrays(
         F.lit(list(calendar.keys())).cast("array<date>"),
-        F.lit(list(calendar.values())).cast("array<date>"),
+        F.lit([quarter.latest_date for quarter in calendar.values()]).cast("array<date>"),
     )
     as_of = latest_dates[F.col("snapshot_date")]
     return behaviour_features(summaries, accounts, as_of, keys=("snapshot_date", "account_id"))

@@ -28,8 +28,7 @@ def nested_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 def active_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The accounts with at least three postings by the ninetieth day after they were opened."""
-    models = Warehouse(spark, source)
-    return funnel.active_accounts(models.stg_transactions, models.stg_accounts)
+    return Warehouse(spark, source).active_accounts
 
 
 def funnel_stage_flags(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that build the intermediate, feature and mart models, one at a time or all together."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.operators import accounts, activity, mart
 from uptake.operators.reshape import labelled, union_all
@@ -20,7 +19,7 @@ def build_warehouse(spark: SparkSession, source: str, dest: str | None = None) -
     models.build(output_folder(spark, dest))
     return union_all(
         labelled(
-            models[name].agg(F.count("*").alias("row_count")),
+            models.row_count(name),
             model_name=name,
             layer=layer,
             is_stored=layer in STORED_LAYERS,

@@ -22,14 +22,12 @@ def merge_ledger_deliveries(spark: SparkSession, source: str, dest: str | None =
     """Upsert delivered new and corrected postings into the stored ledger, and return that.
 
     The first run stores `bank_trans` to start from. The newest file has the last word on a posting,
-    and `source_file_id` names it.
+    and `source_file_id` names it. Files that an earlier run has merged are not parsed again.
     """
     ledger = StoredLedger(spark, output_folder(spark, dest))
     ledger.seed(read_table(spark, source, "bank_trans"))
     ledger.merge(read_table(spark, source, "bank_file"))
-    return ledger.postings.read().select(
-        *LEDGER_FEED.columns, F.col("file_id").alias("source_file_id")
-    )
+    return ledger.rows.read().select(*LEDGER_FEED.columns, F.col("file_id").alias("source_file_id"))
 
 
 def refresh_transaction_features(
@@ -54,13 +52,18 @@ def backfill_feature_snapshots(
 ) -> DataFrame:
     """Store the behavioural features as of every quarter end, in a partition each, and return all.
 
-    Finished snapshots are left alone, unless `replace` lists their date as `YYYY-MM-DD`.
+    A finished snapshot is left alone, unless the postings or openings that it rests on have changed
+    or `replace` lists its date as `YYYY-MM-DD`.
     """
     models = Warehouse(spark, source)
     table = DatedTable(spark, f"{output_folder(spark, dest)}/feature_snapshots", "snapshot_date")
-    kept = table.dates - {datetime.date.fromisoformat(day) for day in replace}
-    calendar = snapshots.snapshot_calendar(models.stg_transactions)
-    missing = {day: latest for day, latest in calendar.items() if day not in kept}
-    rows = snapshots.feature_snapshots(models.stg_transactions, models.stg_accounts, missing)
-    table.replace(rows, missing)
-    return table.read(rows.schema)
+    calendar = snapshots.snapshot_calendar(models.stg_transactions, models.stg_accounts)
+    finished, forced = table.digests, {datetime.date.fromisoformat(day) for day in replace}
+    due = {
+        day: quarter
+        for day, quarter in calendar.items()
+        if day in forced or finished.get(day) != quarter.digest
+    }
+    rows = snapshots.feature_snapshots(models.stg_transactions, models.stg_accounts, due)
+    table.replace(rows, {day: quarter.digest for day, quarter in due.items()})
+    return table.read(rows.schema).where(F.col("snapshot_date").isin(list(calendar)))

@@ -1,7 +1,7 @@
 """A Parquet table partitioned by a date, in which each date is written and replaced by itself."""
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,24 +20,29 @@ class DatedTable:
         self._column = column
 
     @property
-    def dates(self) -> set[datetime.date]:
-        """The dates whose partitions are complete."""
+    def digests(self) -> dict[datetime.date, str]:
+        """The dates whose partitions are complete, each with the digest of its input."""
         names = filesystem.marked_folders(self._spark, self._path, _COMPLETE)
-        return {datetime.date.fromisoformat(name.partition("=")[2]) for name in names}
+        days = [datetime.date.fromisoformat(name.partition("=")[2]) for name in names]
+        return {day: filesystem.read_text(self._spark, self._marker(day)) for day in days}
 
-    def replace(self, rows: DataFrame, dates: Collection[datetime.date]) -> None:
+    def replace(self, rows: DataFrame, digests: Mapping[datetime.date, str]) -> None:
         """Make `rows`, which must all be of these dates, their whole content; other dates stay."""
-        # Emptying a partition takes its marker too, so after a stop it counts as missing.
-        for day in self.dates & set(dates):
-            rows.drop(self._column).limit(0).write.mode("overwrite").parquet(self._folder(day))
+        # The old partitions go only once all new rows are written, and take their markers along.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._column).parquet(self._path)
-        for day in dates:
-            filesystem.write_text(self._spark, f"{self._folder(day)}/{_COMPLETE}")
+        # A date that still has its marker got no rows.
+        for day in self.digests.keys() & digests.keys():
+            rows.drop(self._column).limit(0).write.mode("overwrite").parquet(self._folder(day))
+        for day, digest in digests.items():
+            filesystem.write_text(self._spark, self._marker(day), digest)
 
     def read(self, schema: StructType) -> DataFrame:
         """All partitions. A filter on the date column reads only the partitions it selects."""
         return self._spark.read.schema(schema).parquet(self._path).select(schema.names)
 
+    def _marker(self, day: datetime.date) -> str:
+        return f"{self._folder(day)}/{_COMPLETE}"
+
     def _folder(self, day: datetime.date) -> str:
         return f"{self._path}/{self._column}={day.isoformat()}"

@@ -7,32 +7,42 @@ reading lays the versions over the latest full snapshot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.reshape import last_per_key, rows_with_keys, rows_without_keys
-from uptake.operators.skew import broadcast_if_few
+from uptake.operators.reshape import last_per_key, rows_with_keys, rows_without_keys, union_all
+from uptake.operators.skew import BROADCAST_IDS, broadcast_if_few
 from uptake.sources import filesystem
 
-_SNAPSHOTS, _CHANGES = "snapshots", "changes"
+_SNAPSHOTS, _CHANGES, _FOLDED = "snapshots", "changes", "folded"
 _COMMITTED = "_COMMITTED"
 
+# A snapshot is rewritten only for changes of at least this share of its rows.
+REWRITE_SHARE = 0.2
+
 
 class KeyedTable:
     """A table with one row per key and a single writer.
 
-    A version counts only once its marker file exists. A writer that stops midway changes
-    nothing, and the next attempt overwrites what it left. After `compact_after` upserts a new
-    snapshot is written, to keep reading cheap. Earlier versions are never removed here.
+    A version counts only once its marker file exists. A writer that stops midway changes nothing,
+    and the next attempt overwrites what it left. To keep reading cheap, the changes are folded into
+    one after every `compact_after` upserts, or into a new snapshot once they are large beside the
+    old one. Snapshots are sorted by key. Earlier versions are never removed here.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 20,
+        broadcast_limit: int = BROADCAST_IDS,
     ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._broadcast_limit = broadcast_limit
 
     @property
     def version(self) -> int:
@@ -47,26 +57,29 @@ class KeyedTable:
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows now, or as of an earlier version. Later upserts don't change the result.
 
-        `keys`, which should be cheap to count, restricts the rows before the versions are merged.
+        `keys`, which should be cheap to read, restricts the rows before the versions are merged.
+        The scans then skip all files outside the range of those keys.
         """
-        wanted = None if keys is None else broadcast_if_few(keys.select(self._keys).distinct())
+        wanted = None if keys is None else self._hinted(keys.select(self._keys).distinct())
+        in_range = None if keys is None else self._in_range_of(keys)
 
         def restricted(rows: DataFrame) -> DataFrame:
-            return rows if wanted is None else rows_with_keys(rows, wanted)
+            return rows if wanted is None else rows_with_keys(rows.where(in_range), wanted)
 
-        snapshot, changes = self._parts(as_of)
-        rows = restricted(self._spark.read.parquet(self._folder(_SNAPSHOTS, snapshot)))
-        if not changes:
+        parts = self._parts(as_of)
+        rows = restricted(self._read_versions({_SNAPSHOTS: parts.pop(_SNAPSHOTS)}).drop("version"))
+        if not any(parts.values()):
             return rows
-        changed = restricted(self._read_changes(changes))
-        newest = last_per_key(changed, self._keys, ["version"]) if len(changes) > 1 else changed
-        untouched = rows_without_keys(rows, broadcast_if_few(changed.select(self._keys)))
+        changed = restricted(self._read_versions(parts))
+        is_single = sum(map(len, parts.values())) == 1
+        newest = changed if is_single else last_per_key(changed, self._keys, ["version"])
+        untouched = rows_without_keys(rows, self._replacing_keys(changed, rows))
         return untouched.unionByName(newest.where(~F.col("_removed")).select(rows.columns))
 
     def changes(self, after: int, upto: int) -> DataFrame:
         """Every row that was upserted, and key that was removed, between two different versions."""
         versions = [version for version in self._versions(_CHANGES) if after < version <= upto]
-        return self._read_changes(versions).drop("_removed", "version")
+        return self._read_versions({_CHANGES: versions}).drop("_removed", "version")
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None
@@ -91,29 +104,62 @@ class KeyedTable:
             tombstones = removed.withColumn("_removed", F.lit(True))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(changes, _CHANGES, version)
-        if len(self._parts(version)[1]) >= self._compact_after:
+        parts = self._parts(version)
+        if len(parts[_CHANGES]) >= self._compact_after:
+            self._compact(parts, version)
+
+    def _compact(self, parts: dict[str, list[int]], version: int) -> None:
+        snapshot = self._read_versions({_SNAPSHOTS: parts.pop(_SNAPSHOTS)})
+        folded = last_per_key(self._read_versions(parts), self._keys, ["version"])
+        self._commit(folded.drop("version"), _FOLDED, version)
+        if self._read_versions({_FOLDED: [version]}).count() >= REWRITE_SHARE * snapshot.count():
             self._commit(self.read(), _SNAPSHOTS, version)
 
-    def _parts(self, as_of: int | None) -> tuple[int, list[int]]:
-        """The snapshot to start from and the changes to lay over it."""
-        limit = float("inf") if as_of is None else as_of
-        snapshots = [version for version in self._versions(_SNAPSHOTS) if version <= limit]
-        if not snapshots:
+    def _replacing_keys(self, changed: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """The changed keys, if possible for broadcast, so that the snapshot is not shuffled.
+
+        Most changes add rows under rising ids. Those lie past the snapshot and replace nothing.
+        """
+        keys = changed.select(self._keys)
+        if keys.count() <= self._broadcast_limit:
+            return F.broadcast(keys)
+        return self._hinted(keys.where(self._in_range_of(snapshot)))
+
+    def _hinted(self, keys: DataFrame) -> DataFrame:
+        return broadcast_if_few(keys, self._broadcast_limit)
+
+    def _in_range_of(self, rows: DataFrame) -> Column:
+        key = F.col(self._keys[0])
+        return key.isNull() | key.between(*rows.agg(F.min(key), F.max(key)).first())
+
+    def _parts(self, as_of: int | None) -> dict[str, list[int]]:
+        """The snapshot to start from, and the folded and single changes to lay over it."""
+        parts, covered, limit = {}, -1, float("inf") if as_of is None else as_of
+        for kind in (_SNAPSHOTS, _FOLDED, _CHANGES):
+            later = [version for version in self._versions(kind) if covered < version <= limit]
+            parts[kind] = later if kind == _CHANGES else later[-1:]
+            covered = max(later, default=covered)
+        if not parts[_SNAPSHOTS]:
             raise FileNotFoundError(f"no stored table at {self._path}")
-        start = max(snapshots)
-        return start, [version for version in self._versions(_CHANGES) if start < version <= limit]
+        return parts
 
     def _versions(self, kind: str) -> list[int]:
         folders = filesystem.marked_folders(self._spark, f"{self._path}/{kind}", _COMMITTED)
         return sorted(int(name.removeprefix("version=")) for name in folders)
 
-    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.option("basePath", f"{self._path}/{_CHANGES}")
-        return reader.parquet(*[self._folder(_CHANGES, version) for version in versions])
+    def _read_versions(self, parts: dict[str, list[int]]) -> DataFrame:
+        return union_all(
+            self._spark.read.option("basePath", f"{self._path}/{kind}").parquet(
+                *[self._folder(kind, version) for version in versions]
+            )
+            for kind, versions in parts.items()
+            if versions
+        )
 
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = self._folder(kind, version)
-        rows.write.mode("overwrite").parquet(folder)
+        laid_out = rows.repartitionByRange(*self._keys) if kind == _SNAPSHOTS else rows
+        laid_out.sortWithinPartitions(*self._keys).write.mode("overwrite").parquet(folder)
         filesystem.write_text(self._spark, f"{folder}/{_COMMITTED}")
 
     def _folder(self, kind: str, version: int) -> str:

@@ -3,45 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.operators.activity import daily_activity, lasting_features, summarize
-from uptake.operators.ledger import distinct_postings, newest_deliveries
-from uptake.operators.parsing import parse_lines
+from uptake.operators.activity import (
+    daily_activity,
+    lasting_features,
+    ledger_summary,
+    lifetime_totals,
+    summarize,
+)
+from uptake.operators.ledger import distinct_postings
 from uptake.operators.reshape import rows_with_keys, rows_without_keys
 from uptake.operators.skew import BROADCAST_IDS
 from uptake.operators.staging import stage_transactions
-from uptake.sources.deliveries import file_lines
 from uptake.sources.keyed_table import KeyedTable
 from uptake.sources.tables import LEDGER_FEED
+from uptake.stored_feed import StoredFeed
 from uptake.workspace import checkpointed
 
 
-class StoredLedger:
-    """Three keyed tables in one folder. Every method can be run again after a stop at any point.
+class StoredLedger(StoredFeed):
+    """The stored feed of postings, with one row per `trans_id`.
 
-    `postings` has one raw row per `trans_id`, with the `file_id` and `line_no` that delivered it.
-    `set_aside` has the delivered lines that could not be merged. `features` has a row per account;
-    its version is the version of `postings` that it reflects.
+    `features` has a row per account; its version is the version of `rows` that it reflects.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.postings = KeyedTable(spark, f"{folder}/ledger", ["trans_id"])
-        self.set_aside = KeyedTable(spark, f"{folder}/set_aside_lines", ["file_id", "line_no"])
+        super().__init__(spark, folder, LEDGER_FEED, "ledger")
         self.features = KeyedTable(spark, f"{folder}/ledger_features", ["account_id"])
 
-    def seed(self, raw_ledger: DataFrame) -> None:
+    def seed(self, raw: DataFrame) -> None:
         """Start from a raw ledger without its resent rows, unless there is a stored one already."""
-        if self.postings.exists:
-            return
-        undelivered = {"file_id": F.lit(None).cast("bigint"), "line_no": F.lit(None).cast("int")}
-        self.postings.upsert(distinct_postings(raw_ledger).drop("copies").withColumns(undelivered))
-
-    def merge(self, files: DataFrame) -> None:
-        """Upsert the postings in the ledger files among `files`, which may come in any order."""
-        lines = file_lines(files.where(F.col("file_name") == LEDGER_FEED.file_name))
-        parsed = parse_lines(lines, LEDGER_FEED.columns, required="trans_id")
-        self.set_aside.upsert(parsed.rejected)
-        stored = self.postings.read() if self.postings.exists else None
-        self.postings.upsert(newest_deliveries(parsed.accepted, stored))
+        if not self.rows.exists:
+            super().seed(distinct_postings(raw).drop("copies"))
 
     def refresh_features(self, accounts: DataFrame, broadcast_limit: int = BROADCAST_IDS) -> None:
         """Recompute the accounts that gained, lost or changed a posting since the last refresh.
@@ -49,12 +41,12 @@ class StoredLedger:
         A correction can take away a minimum or a last date, so these accounts' postings are read
         again. Up to `broadcast_limit` accounts are picked out in the scan, before any shuffle.
         """
-        seen, current = self.features.version, self.postings.version
+        seen, current = self.features.version, self.rows.version
         if seen == current:
             return
-        transactions = stage_transactions(self.postings.read(current))
+        transactions = stage_transactions(self.rows.read(current))
         if seen < 0:
-            summary = summarize(daily_activity(transactions))
+            summary = ledger_summary(transactions, lifetime_totals(transactions))
             self.features.upsert(lasting_features(summary, accounts), current)
             return
 
@@ -69,6 +61,6 @@ class StoredLedger:
 
     def _affected_accounts(self, seen: int, current: int) -> DataFrame:
         """The accounts of the changed postings, both before and after the change."""
-        changed = self.postings.changes(seen, current)
-        replaced = self.postings.read(seen, keys=changed)
+        changed = self.rows.changes(seen, current)
+        replaced = self.rows.read(seen, keys=changed)
         return changed.select("account_id").union(replaced.select("account_id")).distinct()

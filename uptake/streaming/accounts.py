@@ -5,6 +5,8 @@ reduced per account and day. A per-key state function would instead pull all pos
 busy account through one task. Each batch is upserted under its own number, and so counts once.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from uptake.operators import activity
 from uptake.operators.funnel import ACTIVE_POSTINGS, early_postings
 from uptake.operators.staging import stage_transactions
 from uptake.sources.keyed_table import KeyedTable
-from uptake.streaming.runner import Pace, read_stream, run_stream
+from uptake.streaming.runner import Pace, no_rows, read_stream, run_stream
 from uptake.warehouse import Warehouse
 from uptake.workspace import checkpointed, output_folder
 
@@ -29,7 +31,7 @@ def stream_transaction_features(
     path = f"{output_folder(spark, dest)}/streamed_features"
     table = KeyedTable(spark, path, [KEY])
 
-    def update(batch: DataFrame, number: int) -> None:
+    def updated(batch: DataFrame) -> DataFrame:
         days = activity.daily_activity(batch)
         if table.exists:
             days = checkpointed(days)
@@ -38,11 +40,10 @@ def stream_transaction_features(
         packed = folded.withColumn("day", F.struct(*folded.drop(KEY).columns))
         summary = activity.summarize(packed, days=F.collect_list("day"))
         accounts = Warehouse(spark, source).stg_accounts
-        table.upsert(activity.lasting_features(summary, accounts, "days"), number)
+        return activity.lasting_features(summary, accounts, "days")
 
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace))
-    run_stream(postings, update, f"{path}_checkpoint", pace)
-    return activity.current_features(table.read())
+    return activity.current_features(_follow(postings, updated, table, f"{path}_checkpoint", pace))
 
 
 def stream_active_accounts(
@@ -56,24 +57,35 @@ def stream_active_accounts(
     path = f"{output_folder(spark, dest)}/early_activity"
     table = KeyedTable(spark, path, [KEY])
 
-    def update(batch: DataFrame, number: int) -> None:
+    def updated(batch: DataFrame) -> DataFrame:
         parts = _early_days(early_postings(batch, Warehouse(spark, source).stg_accounts))
         if table.exists:
             parts = checkpointed(parts)
             parts = parts.unionByName(table.read(keys=parts))
         all_dates = F.sort_array(F.flatten(F.collect_list("dates")))
-        totals = parts.groupBy(KEY).agg(
+        return parts.groupBy(KEY).agg(
             F.sum("early_count").alias("early_count"),
             F.slice(all_dates, 1, ACTIVE_POSTINGS).alias("dates"),
         )
-        table.upsert(totals, number)
 
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace))
-    run_stream(postings, update, f"{path}_checkpoint", pace)
-    active = table.read().where(F.col("early_count") >= ACTIVE_POSTINGS)
+    counted = _follow(postings, updated, table, f"{path}_checkpoint", pace)
+    active = counted.where(F.col("early_count") >= ACTIVE_POSTINGS)
     return active.select(KEY, "early_count", F.array_max("dates").alias("activated_date"))
 
 
+def _follow(
+    postings: DataFrame,
+    updated: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    checkpoint: str,
+    pace: Pace,
+) -> DataFrame:
+    """Upsert the rows that each batch has `updated`, and return the table, which may be empty."""
+    run_stream(postings, lambda batch, n: table.upsert(updated(batch), n), checkpoint, pace)
+    return table.read() if table.exists else updated(no_rows(postings))
+
+
 def _early_days(early: DataFrame) -> DataFrame:
     """A row like the stored ones per account and day, which bounds what is gathered per account."""
     days = early.groupBy(KEY, "trans_date").agg(F.count("*").alias("early_count"))

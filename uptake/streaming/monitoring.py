@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from uptake.operators.staging import stage_transactions
 from uptake.sources.keyed_table import KeyedTable
 from uptake.streaming.copies import run_counting_copies
-from uptake.streaming.runner import Pace, read_stream
+from uptake.streaming.runner import Pace, no_rows, read_stream
 from uptake.warehouse import Warehouse
 from uptake.workspace import output_folder
 
@@ -33,7 +33,10 @@ def stream_ledger_checks(
         "trans_id", month.alias("trans_month"), "account_id", "amount"
     )
     run_counting_copies(postings, update, f"{path}_checkpoint", pace)
-    return report.read()
+    if report.exists:
+        return report.read()
+    nothing = no_rows(postings).selectExpr("*", "0L AS copies", "0L AS earlier_copies")
+    return _batch_counts(nothing, Warehouse(spark, source).stg_accounts)
 
 
 def _batch_counts(postings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators.ledger import POSTING_COLUMNS, account_transactions
+from uptake.operators.reshape import constant_rows
 from uptake.operators.staging import stage_transactions
-from uptake.sources.tables import LEDGER_FEED
+from uptake.sources import filesystem
+from uptake.sources.tables import LEDGER_FEED, SCHEMAS
 from uptake.stored_ledger import StoredLedger
 from uptake.streaming.copies import run_counting_copies
-from uptake.streaming.runner import Pace, read_stream, run_stream
+from uptake.streaming.runner import Pace, no_rows, read_stream, run_stream
 from uptake.warehouse import Warehouse
 from uptake.workspace import output_folder
 
@@ -24,7 +26,9 @@ def stream_ledger_files(
     ledger = StoredLedger(spark, dest)
     files = read_stream(spark, source, "bank_file", pace)
     run_stream(files, lambda batch, _: ledger.merge(batch), f"{dest}/ledger_checkpoint", pace)
-    return ledger.postings.read().select(*LEDGER_FEED.columns, "file_id")
+    if not ledger.rows.exists:
+        return constant_rows(spark, [], f"{SCHEMAS[LEDGER_FEED.table]}, file_id bigint")
+    return ledger.rows.read().select(*LEDGER_FEED.columns, "file_id")
 
 
 def stream_stage_transactions(
@@ -44,4 +48,6 @@ def stream_stage_transactions(
 
     postings = stage_transactions(read_stream(spark, source, "bank_trans", pace))
     run_counting_copies(postings.select(*POSTING_COLUMNS), append, f"{table}_checkpoint", pace)
+    if not filesystem.exists(spark, table):
+        return account_transactions(no_rows(postings), Warehouse(spark, source).stg_accounts)
     return spark.read.parquet(table).drop("batch")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.sources.tables import SCHEMAS, table_path
 
@@ -40,6 +41,13 @@ def read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Data
     return reader.schema(SCHEMAS[name]).parquet(table_path(folder, f"{{{name}}}"))
 
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of the stream, from which a job makes its result before any file has come."""
+    return stream.sparkSession.range(0).select(
+        *[F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+    )
+
+
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -1,11 +1,15 @@
 """The sixteen models between the raw tables and the machine learning, and how they connect."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from uptake.operators import accounts, activity, funnel, ledger, mart, staging
+from uptake.operators.skew import hot_keys
 from uptake.sources.tables import read_table, write_tables
+from uptake.workspace import checkpointed
 
 LAYERS = {
     "staging": (
@@ -26,13 +30,16 @@ STORED_LAYERS = ("features", "mart")
 
 
 class Warehouse:
-    """The models over one folder of raw tables, each an attribute that is defined on first use.
+    """The models over the raw tables, each an attribute that is defined on first use.
 
-    Once a model is stored, by `build` or in the `built` folder of an earlier run, its attribute and
-    the models after it read the stored table.
+    `source` is the folder of the raw tables, or the tables by name. Once a model is stored, by
+    `build` or in the `built` folder of an earlier run, its attribute and the models after it read
+    the stored table.
     """
 
-    def __init__(self, spark: SparkSession, source: str, built: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source: str | Mapping[str, DataFrame], built: str | None = None
+    ):
         self._spark = spark
         self._source = source
         if built:
@@ -45,6 +52,7 @@ class Warehouse:
 
     def build(self, dest: str) -> None:
         """Register the early layers as views and store the later ones in `dest`, in order."""
+        self.summarize_ledger()
         for layer, names in LAYERS.items():
             if layer in STORED_LAYERS:
                 self.store(names, dest)
@@ -52,6 +60,25 @@ class Warehouse:
                 for name in names:
                     self[name].createOrReplaceTempView(name)
 
+    def summarize_ledger(self) -> None:
+        """Read the ledger twice, now, for all that features, funnel and hot keys need of it."""
+        lifetimes = activity.lifetime_totals(self.stg_transactions)
+        hot = self._busy_accounts = activity.busy_accounts(lifetimes)
+        deadlines = funnel.deadlines(self.stg_accounts)
+        summary = checkpointed(
+            activity.ledger_summary(self.stg_transactions, lifetimes, deadlines, hot)
+        )
+        as_of = activity.latest_date(summary)
+        self.transaction_features = activity.behaviour_features(summary, self.stg_accounts, as_of)
+        self.active_accounts = funnel.active_among(summary)
+        self._ledger_size = summary.agg(F.zeroifnull(F.sum("postings")).alias("row_count"))
+
+    def row_count(self, name: str) -> DataFrame:
+        """One row with a model's `row_count`. The ledger is not joined just to be counted."""
+        if name in ("stg_transactions", "account_transactions"):
+            return self._ledger_size
+        return self[name].agg(F.count("*").alias("row_count"))
+
     def store(self, names: tuple[str, ...], dest: str) -> None:
         """Store models that don't depend on each other, replacing earlier tables."""
         stored = write_tables(self._spark, {name: self[name] for name in names}, dest)
@@ -92,11 +119,13 @@ class Warehouse:
 
     @cached_property
     def account_owner(self) -> DataFrame:
-        return accounts.account_owner(self.stg_accounts, self._owners, self.stg_districts)
+        hot = hot_keys(self.stg_dispositions, "account_id")
+        return accounts.account_owner(self.stg_accounts, self._owners, self.stg_districts, hot)
 
     @cached_property
     def account_transactions(self) -> DataFrame:
-        return ledger.account_transactions(self.stg_transactions, self.stg_accounts)
+        hot = self._busy_accounts
+        return ledger.account_transactions(self.stg_transactions, self.stg_accounts, hot)
 
     @cached_property
     def latest_owner_card(self) -> DataFrame:
@@ -131,7 +160,12 @@ class Warehouse:
 
     @cached_property
     def stage_flags(self) -> DataFrame:
-        return funnel.stage_flags(self.stg_accounts, self.stg_transactions, self.stg_loans)
+        return funnel.stage_flags(self.stg_accounts, self.active_accounts, self.stg_loans)
+
+    @cached_property
+    def active_accounts(self) -> DataFrame:
+        hot = self._busy_accounts
+        return funnel.active_accounts(self.stg_transactions, self.stg_accounts, hot=hot)
 
     @cached_property
     def account_regions(self) -> DataFrame:
@@ -141,5 +175,15 @@ class Warehouse:
     def _owners(self) -> DataFrame:
         return accounts.owning_clients(self.stg_dispositions, self.stg_clients)
 
+    @cached_property
+    def _busy_accounts(self) -> dict:
+        return hot_keys(self.stg_transactions, "account_id")
+
+    @cached_property
+    def _ledger_size(self) -> DataFrame:
+        return self.stg_transactions.agg(F.count("*").alias("row_count"))
+
     def _raw(self, name: str) -> DataFrame:
+        if isinstance(self._source, Mapping):
+            return self._source[name]
         return read_table(self._spark, self._source, name)
