@@ -7,7 +7,7 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, file_contents, run_sql
+from tests.helpers import assert_same_rows, file_contents, outputs_in, run_sql
 from uptake.definitions import definition_sql
 from uptake.errors import ChecksFailed
 from uptake.operators.learners import BoostingSettings
@@ -61,6 +61,8 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, sample, tmp_
     assert_same_rows(train_from_mart(spark, str(dest / "warehouse"), settings=QUICK), listed)
     assert all(output.count() for output in exports.read_outputs(spark, str(dest / "published")))
     assert read_table(spark, str(dest / "results"), "check").where("not passed").count()
+    assert read_table(spark, str(dest / "warehouse"), "quality_report").count() == 42
+    assert read_table(spark, str(dest / "warehouse"), "reference_report").count() == 8
 
 
 def test_failed_gates_single_stages_and_changed_inputs(spark, awkward, tmp_path):
@@ -68,7 +70,7 @@ def test_failed_gates_single_stages_and_changed_inputs(spark, awkward, tmp_path)
     settings = replace(QUICK, trees=1)
 
     assert raw_files_to_targets(spark, source, str(dest), settings=settings).count() == 7
-    assert [path.name for path in (dest / "published").iterdir()] == ["funnel.csv"]
+    assert outputs_in(dest / "published") == ["funnel.csv"]
     stored = file_contents(dest)
     with pytest.raises(ChecksFailed):
         raw_files_to_targets(spark, source, str(dest), settings=settings, strict=True)

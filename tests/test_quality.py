@@ -3,9 +3,12 @@
 import pytest
 
 from tests.awkward_bank import POSTINGS
-from tests.helpers import assert_same_rows, frame, run_sql, write_bank
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql, write_bank
+from uptake.definitions import definition_sql
 from uptake.errors import ChecksFailed
+from uptake.expectations import FOREIGN_KEYS, reference_report
 from uptake.operators import quality as checks
+from uptake.operators.ledger import distinct_postings
 from uptake.plans import quality
 from uptake.sources.tables import read_table, write_table
 from uptake.warehouse import Warehouse
@@ -91,3 +94,29 @@ def test_key_estimates_are_close_and_counts_exact(spark, request, data):
         rows, values, distinct = run_sql(folder, sql).to_pylist()[0].values()
         assert (row_count, null_count) == (rows, rows - values)
         assert abs(estimate - distinct) <= max(2, 0.05 * distinct) and estimate <= values
+
+
+def test_the_check_stage_stores_both_reports_even_when_it_fails(spark, awkward, tmp_path):
+    with pytest.raises(ChecksFailed, match="bank_card.disp_id.relationships"):
+        quality.check_warehouse(spark, awkward, str(tmp_path), strict=True)
+    for name in ("quality_report", "orphan_keys"):
+        assert_matches_sql(read_table(spark, str(tmp_path), name), awkward, definition_sql(name))
+
+    report = quality.check_warehouse(spark, awkward, str(tmp_path))
+    assert_same_rows(report.groupBy("report_name").count(), [("quality", 42), ("references", 8)])
+    references = report.where("check_name = 'relationships'")
+    assert_same_rows(
+        references.select("table_name", "column_name", "failures"),
+        [(child, column, 1) for child, column, *_ in FOREIGN_KEYS],
+    )
+
+
+def test_references_without_orphans_pass(spark, tmp_path):
+    orphans = quality.orphan_keys(spark, write_bank(tmp_path, CLEAN_BANK))
+    assert_same_rows(reference_report(orphans).select("failures", "passed"), [(0, True)] * 8)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_resent_postings_are_counted_alike_with_and_without_a_broadcast(spark, broadcast_limit):
+    rows = frame(spark, "trans_id bigint, n int", (1, 5), (2, 7), (2, 6), (None, 1), (None, 1))
+    assert_same_rows(distinct_postings(rows, broadcast_limit), [(1, 5, 1), (2, 6, 2), (None, 1, 2)])

@@ -103,6 +103,19 @@ def orphan_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def reference_report(orphans: DataFrame) -> DataFrame:
+    """From `orphan_keys`, the `failures` of every foreign key, also of those without any."""
+    children = [(child, column, 0) for child, column, *_ in FOREIGN_KEYS]
+    schema = "table_name string, column_name string, failures bigint"
+    return (
+        constant_rows(orphans.sparkSession, children, schema)
+        .union(orphans.select("child_table", "child_column", "row_count"))
+        .groupBy("table_name", "column_name", F.lit("relationships").alias("check_name"))
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
+
+
 def quality_report(models: Warehouse) -> DataFrame:
     """The number of `failures` of every check, and whether it `passed`, from a single query."""
     mart, check = models.propensity_mart, ["model_name", "column_name", "check_name"]

@@ -12,7 +12,7 @@ from uptake.plans import training
 from uptake.plans.funnel import export_stored_funnel
 from uptake.plans.loading import load_raw_files
 from uptake.plans.modelling import build_warehouse
-from uptake.plans.quality import quality_report
+from uptake.plans.quality import check_warehouse
 from uptake.plans.targeting import export_published_targets
 from uptake.sources import filesystem
 from uptake.sources.tables import FEEDS, read_table, write_table
@@ -73,7 +73,7 @@ class Stages:
         return build_warehouse(self._spark, self._raw, self._warehouse)
 
     def check(self) -> DataFrame:
-        return quality_report(self._spark, self._raw, self._warehouse, built=self._warehouse)
+        return check_warehouse(self._spark, self._raw, self._warehouse, built=self._warehouse)
 
     def funnel(self) -> DataFrame:
         return export_stored_funnel(self._spark, self._warehouse, self._published)

@@ -15,7 +15,7 @@ from uptake.operators import ledger, quality
 from uptake.operators.reshape import labelled, union_all
 from uptake.sources.tables import read_raw_tables, read_table, write_table, write_tables
 from uptake.warehouse import LAYERS, Warehouse
-from uptake.workspace import output_folder
+from uptake.workspace import checkpointed, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,20 +31,36 @@ def quality_report(
 
     With `strict`, failures raise `ChecksFailed` once the whole report is stored.
     """
-    models = Warehouse(spark, source, built)
-    if built is None:
-        # Several checks read each of these, and each reading would aggregate the ledger again.
-        scratch = output_folder(spark, None)
-        models.store(LAYERS["features"], scratch)
-        models.store(("propensity_mart",), scratch)
-    report = expectations.quality_report(models)
+    report = _data_checks(spark, source, built)
     report = write_table(report, output_folder(spark, dest), "quality_report")
+    _signal_failures(report, "model_name", strict)
+    return report
 
-    check = F.concat_ws(".", "model_name", "column_name", "check_name")
-    if failed := sorted(row[0] for row in report.where(~F.col("passed")).select(check).collect()):
-        if strict:
-            raise ChecksFailed(failed)
-        log.warning("data checks failed: %s", ", ".join(failed))
+
+def check_warehouse(
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    built: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Run the 42 data checks and the eight foreign-key checks, and return all 50 results.
+
+    They are stored side by side as `quality_report` and `reference_report`, and the missing ids as
+    `orphan_keys`. With `strict`, failures raise `ChecksFailed` once all three are stored.
+    """
+    orphans = checkpointed(orphan_keys(spark, source))
+    tables = {
+        "quality_report": _data_checks(spark, source, built),
+        "reference_report": expectations.reference_report(orphans),
+        "orphan_keys": orphans,
+    }
+    stored = write_tables(spark, tables, output_folder(spark, dest))
+    checks = stored["quality_report"].withColumnRenamed("model_name", "table_name")
+    report = labelled(checks, report_name="quality").unionByName(
+        labelled(stored["reference_report"], report_name="references")
+    )
+    _signal_failures(report, "table_name", strict)
     return report
 
 
@@ -96,3 +112,22 @@ def key_counts_approx(spark: SparkSession, source: str) -> DataFrame:
         keys = [column for column in rows.columns if column in (rows.columns[0], "account_id")]
         counts.append(labelled(quality.key_counts(rows, keys), table_name=name))
     return union_all(counts)
+
+
+def _data_checks(spark: SparkSession, source: str, built: str | None) -> DataFrame:
+    models = Warehouse(spark, source, built)
+    if built is None:
+        # Several checks read each of these, and each reading would aggregate the ledger again.
+        scratch = output_folder(spark, None)
+        models.summarize_ledger()
+        models.store(LAYERS["features"], scratch)
+        models.store(("propensity_mart",), scratch)
+    return expectations.quality_report(models)
+
+
+def _signal_failures(report: DataFrame, table: str, strict: bool) -> None:
+    check = F.concat_ws(".", table, "column_name", "check_name")
+    if failed := sorted(row[0] for row in report.where(~F.col("passed")).select(check).collect()):
+        if strict:
+            raise ChecksFailed(failed)
+        log.warning("data checks failed: %s", ", ".join(failed))
