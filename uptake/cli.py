@@ -22,6 +22,7 @@ from uptake.plans import (
     funnel,
     loading,
     modelling,
+    offers,
     preparation,
     publishing,
     quality,
@@ -47,6 +48,7 @@ _MODULES = (
     preparation,
     training,
     rescoring,
+    offers,
     evaluation,
     publishing,
     targeting,

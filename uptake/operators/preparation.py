@@ -24,11 +24,12 @@ class Scale(NamedTuple):
 
 
 def select_features(mart: DataFrame) -> DataFrame:
-    """The key, the features in model order and the label. Numbers become doubles, and NaN null."""
+    """The key, the features in model order and any label. Numbers become doubles, and NaN null."""
     numbers = [
         F.nanvl(F.col(name).cast("double"), F.lit(None)).alias(name) for name in NUMERIC_FEATURES
     ]
-    return mart.select(KEY, *numbers, *CATEGORY_FEATURES, *FLAG_FEATURES, LABEL)
+    label = [LABEL] if LABEL in mart.columns else []
+    return mart.select(KEY, *numbers, *CATEGORY_FEATURES, *FLAG_FEATURES, *label)
 
 
 def flags_as_numbers(rows: DataFrame) -> DataFrame:

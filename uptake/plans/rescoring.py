@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from uptake.errors import ChecksFailed
 from uptake.features import KEY
 from uptake.functions.scores import is_probability
-from uptake.operators import preparation, scoring, targeting
+from uptake.operators import offers, preparation, scoring, targeting
 from uptake.operators.calibration import Calibration
 from uptake.operators.scoring_model import ScoringModel
 from uptake.plans.preparation import feature_matrix
+from uptake.plans.upkeep import merge_ledger_deliveries
 from uptake.sources import exports
-from uptake.sources.models import read_model, read_trees
+from uptake.sources.models import MODEL_FOLDER, has_model, read_model, read_trees, write_model
+from uptake.sources.tables import LEDGER_FEED, read_raw_tables, read_table
 from uptake.warehouse import Warehouse
 from uptake.workspace import checkpointed, output_folder
 
@@ -57,10 +59,36 @@ def rescore_accounts(
     If any score is missing or outside 0 to 1, this raises `ChecksFailed` and writes nothing.
     """
     features, scorer = _prepare(spark, source, model, Calibration(slope, intercept))
-    scored = checkpointed(scoring.scored_accounts(scorer.score(features), "gbt_score"))
-    if scored.where(~is_probability(F.col("score"))).count():
-        raise ChecksFailed(["scores_in_range"])
-    return exports.SCORES.write(scored, output_folder(spark, dest))
+    return _publish_scores(features, scorer, output_folder(spark, dest))
+
+
+def score_stored_mart(
+    spark: SparkSession, source: str, dest: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Publish scores for the mart stored in `source` with a published model, which stays as it is.
+
+    The model is that in `dest` unless `model` names one. Gaps are filled with its medians, and the
+    mart needs no label.
+    """
+    dest = output_folder(spark, dest)
+    scorer = read_model(spark, model or f"{dest}/{MODEL_FOLDER}")
+    features = preparation.select_features(read_table(spark, source, "propensity_mart"))
+    return _publish_scores(features, scorer, dest)
+
+
+def rescore_with_published_model(
+    spark: SparkSession, source: str, dest: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Merge the delivered postings, and score the later mart with a model of the earlier one.
+
+    Without `model`, that is the one which `store_given_model` publishes in `dest`.
+    """
+    dest = output_folder(spark, dest)
+    model = model or store_given_model(spark, source, dest)
+    ledger = merge_ledger_deliveries(spark, source, dest)
+    later = Warehouse(spark, read_raw_tables(spark, source) | {LEDGER_FEED.table: ledger})
+    later.store(("propensity_mart",), dest)
+    return score_stored_mart(spark, dest, dest, model)
 
 
 def offer_candidates(
@@ -73,15 +101,26 @@ def offer_candidates(
 ) -> DataFrame:
     """Rank the eligible accounts that have no credit product yet and score at least the minimum."""
     features, scorer = _prepare(spark, source, model, Calibration(slope, intercept))
-    flags = Warehouse(spark, source).stage_flags
-    open_to_offer = flags.where(F.col("is_eligible") & ~F.col("is_adopted"))
-    scored = scorer.score(features.join(open_to_offer, KEY, "left_semi"))
-    # Ranking reads its input twice, and explaining is too dear for that.
-    candidates = checkpointed(
-        targeting.filter_targets(scoring.scored_accounts(scored, "gbt_score"), min_score=min_score)
-        .select(KEY, "score", "segment", F.col("shap_1_name").alias("main_driver"))
-    )
-    return targeting.targeting_list(candidates)
+    return offers.candidates(features, Warehouse(spark, source).stage_flags, scorer, min_score)
+
+
+def store_given_model(spark: SparkSession, raw: str, dest: str) -> str:
+    """Publish the `tree_node` trees in `raw` with the medians of its mart, and return the folder.
+
+    A model that `dest` already has is left alone.
+    """
+    folder = f"{dest}/{MODEL_FOLDER}"
+    if not has_model(spark, folder):
+        _, model = _prepare(spark, raw, None, Calibration(SLOPE, INTERCEPT))
+        write_model(spark, model, folder)
+    return folder
+
+
+def _publish_scores(features: DataFrame, model: ScoringModel, dest: str) -> DataFrame:
+    scored = checkpointed(scoring.scored_accounts(model.score(features), "gbt_score"))
+    if scored.where(~is_probability(F.col("score"))).count():
+        raise ChecksFailed(["scores_in_range"])
+    return exports.SCORES.write(scored, dest)
 
 
 def _prepare(
