@@ -107,7 +107,7 @@ def fit_boosted(train: DataFrame, settings: BoostingSettings = BoostingSettings(
             raise ValueError(f"{name} has {vocabulary.slots:,} values, too many for a category")
         train = vocabulary.with_slot(train, f"{name}_slot")
         metadata = _nominal(max(2, vocabulary.slots))
-        columns[name] = F.col(f"{name}_slot").alias(name, metadata=metadata)
+        columns[name] = F.col(f"{name}_slot").cast("double").alias(name, metadata=metadata)
 
     inputs = _assemble(train.select(KEY, LABEL, *columns.values()), FEATURES)
     learner = GBTClassifier(
