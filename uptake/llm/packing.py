@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import each_value, text_bytes
-from uptake.llm.tokens import ID_TYPE, Encoder
+from uptake.llm.tokens import ID_BYTES, Encoder
 from uptake.workspace import stored
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
@@ -50,13 +50,13 @@ class HarmonicPacker(NamedTuple):
 
     def cut(self, doc_id: int | None, ids: bytes) -> Iterator[Piece]:
         """The pieces of one document, in order."""
-        start, total = 0, len(ids) // ID_TYPE.itemsize
+        start, total = 0, len(ids) // ID_BYTES
         while length := min(total - start, self.capacity):
             kind = self.class_of(length)
             place = self.capacity // kind
             if self.cut_to_fit and kind < self.classes and (place - length) * self.classes > place:
                 length = self.capacity // (kind + 1)
-            own = ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
+            own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
             yield Piece(doc_id, start, length, total, own)
             start += length
 
@@ -124,13 +124,13 @@ def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataF
     """One row per sequence: its `ids`, padded to `capacity`, and the `offsets` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))
+    padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     return (
         pieces.groupBy("sequence_id")
         .agg(in_order)
         .select(
             "sequence_id",
-            F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
+            F.rpad(ids, capacity * ID_BYTES, padding).alias("ids"),
             F.col("pieces.offset").alias("offsets"),
         )
     )

@@ -1,23 +1,23 @@
 """Token ids of texts, from the file of a `tokenizers` tokenizer."""
 
 import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Ids are held as little-endian unsigned 32-bit numbers, end to end.
-ID_TYPE = np.dtype("<u4")
-# A task remembers the ids of so many words, in about 100 MB.
-REMEMBERED_WORDS = 600_000
-# Texts are encoded in loads of about this many bytes, and new words so many at a time.
-LOAD_BYTES = 200_000
-WORDS_AT_ONCE = 500
+# Ids are held as little-endian unsigned numbers of so many bytes, end to end.
+ID_BYTES = 4
+# A task remembers the ids of so many words, in about 150 MB.
+REMEMBERED_WORDS = 1_000_000
 
+# Most words are letters of Latin-1 with at most some punctuation at their end.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-/:-@]*)")
 # Has white space of every kind beside letters, digits, punctuation and a combining mark.
-_PROBE = " It's 12  o'clock,\tin a\n\nCafé ́x -\r\n(ok) \x0b!\x0cend "
+_PROBE = f" It's 12  o'clock,\tin a\n\nCafé \u0301x -\r\n(ok) \x0b!\x0cEnd. is' {_LETTERS}?! "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -37,55 +37,69 @@ class Encoder:
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end = _as_bytes([end_id])
-        whole, *words = _encode(self._tokenizer(), [_PROBE, *_PROBE.split()])
-        self.by_word = whole == b"".join(words)
+        self.by_word = _WordIds.suits(self._tokenizer())
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text in turn."""
-        tokenizer, known = self._tokenizer(), {}
-        for load in _loads(texts):
-            if self.by_word:
-                words = [text.split() for text in load]
-                _learn(tokenizer, known, set(chain.from_iterable(words)))
-                encoded = (b"".join(map(known.__getitem__, own)) for own in words)
-            else:
-                encoded = _encode(tokenizer, [text.decode(errors="replace") for text in load])
-            yield from (ids + self._end for ids in encoded)
+        tokenizer = self._tokenizer()
+        known = _WordIds(tokenizer) if self.by_word else None
+        for text in texts:
+            yield (known.of_text(text) if self.by_word else _encoded(tokenizer, text)) + self._end
 
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
 
-def _loads(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    load, size = [], 0
-    for text in texts:
-        load.append(text)
-        size += len(text) + 1
-        if size >= LOAD_BYTES:
-            yield load
-            load, size = [], 0
-    yield load
-
-
-def _learn(tokenizer: Tokenizer, known: dict[bytes, bytes], words: set[bytes]) -> None:
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = list(words.difference(known))
-    for start in range(0, len(new), WORDS_AT_ONCE):
-        some = new[start : start + WORDS_AT_ONCE]
-        encoded = _encode(tokenizer, [word.decode(errors="replace") for word in some])
-        known.update(zip(some, encoded))
+class _WordIds(dict):
+    """The ids of words, each worked out when it is first asked for.
 
+    Normalising and splitting a word costs three times what the tokenizer's model does. So a plain
+    word goes straight to the model, with each letter spelt as the tokenizer's own steps spell it.
+    """
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [_as_bytes(encoding.ids) for encoding in encodings]
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {}
+        for letter in _LETTERS:
+            normal = tokenizer.normalizer.normalize_str(letter)
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            self._spelling[ord(letter)] = "".join(part for part, _ in parts)
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether the tokenizer gives the same ids word by word as for a whole text."""
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        return (
+            tokenizer.normalizer is not None
+            and tokenizer.pre_tokenizer is not None
+            and not any(" " in token or _PLAIN_WORD.fullmatch(f"a{token}") for token in added)
+            and cls(tokenizer).of_text(_PROBE.encode()) == _encoded(tokenizer, _PROBE.encode())
+        )
+
+    def of_text(self, text: bytes) -> bytes:
+        """The ids of all words of a text."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes | str) -> bytes:
+        """Work out a word as it stands in a text, in bytes, or as it is spelt for the model."""
+        if isinstance(word, str):
+            ids = _as_bytes([token.id for token in self._model.tokenize(word)])
+        elif plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+            ids = self[plain[1].translate(self._spelling)] + self[plain[2].encode()]
+        else:
+            ids = _encoded(self._tokenizer, word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+def _encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
