@@ -4,8 +4,6 @@ The inputs are staged tables. Whatever has many rows per account is reduced befo
 Joins on a client or district, either of which can have very many accounts, spread their hot keys.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +28,13 @@ def owning_clients(dispositions: DataFrame, clients: DataFrame) -> DataFrame:
     return join_lookup(links, known, "owner_id", spread_by="account_id").drop("owner_id")
 
 
-def account_owner(
-    accounts: DataFrame, owners: DataFrame, districts: DataFrame, hot: Mapping | None = None
-) -> DataFrame:
+def account_owner(accounts: DataFrame, owners: DataFrame, districts: DataFrame) -> DataFrame:
     """One row per account and owner, with the statistics of the branch's district.
 
     An account without an owner keeps one row.
     """
     # An account with very many owners can be split in an inner join, but not in a left join.
-    owned = join_lookup(owners, accounts, "account_id", spread_by="client_id", how="inner", hot=hot)
+    owned = join_lookup(owners, accounts, "account_id", spread_by="client_id", how="inner")
     owned = owned.select(*accounts.columns, *_OWNER_COLUMNS)
     ownerless = accounts.join(owners.select("account_id").distinct(), "account_id", "left_anti")
     return _with_district(owned.unionByName(ownerless, allowMissingColumns=True), districts)

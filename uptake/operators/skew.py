@@ -60,14 +60,17 @@ def join_lookup(
 
     Such rows are salted by `spread_by` and by their input partition, which also parts exact copies.
     Both stay the same when a task is retried. Only the lookup rows of hot keys are copied, once per
-    salt. Unless `hot` gives the result of `hot_keys`, the keys of `rows` are read a first time.
+    salt. The keys of `rows` are read a first time, unless `hot` gives the result of `hot_keys` or
+    the lookup is so small that nothing will be shuffled.
     """
+    if hot is None and is_broadcast_anyway(lookup):
+        return _join_broadcast(rows, lookup, key, how)
     pieces = _pieces(F.col(key), hot_keys(rows, key) if hot is None else hot)
     spread = F.hash(spread_by, F.spark_partition_id())
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     joined = rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how)
-    return joined.select(*rows.columns, *[name for name in lookup.columns if name != key])
+    return joined.select(*rows.columns, *lookup.drop(key).columns)
 
 
 def look_up(
@@ -78,10 +81,15 @@ def look_up(
     The lookup is counted. Up to `limit` rows are broadcast, so that `rows` aren't shuffled at all;
     more go through `join_lookup`.
     """
-    if lookup.count() > limit:
-        return join_lookup(rows, lookup, key, spread_by)
-    joined = rows.join(F.broadcast(lookup), key, "left")
-    return joined.select(*rows.columns, *[name for name in lookup.columns if name != key])
+    if is_broadcast_anyway(lookup) or lookup.count() <= limit:
+        return _join_broadcast(rows, lookup, key, "left")
+    return join_lookup(rows, lookup, key, spread_by)
+
+
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are within the session's own broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
@@ -102,6 +110,10 @@ def flag_listed(
     return look_up(rows, listed, key, spread_by, limit).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _join_broadcast(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), key, how).select(*rows.columns, *lookup.drop(key).columns)
+
+
 def _pieces(key: Column, hot: Mapping) -> Column:
     named = {value: pieces for value, pieces in hot.items() if value is not None}
     if not named:

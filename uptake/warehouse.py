@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import accounts, activity, funnel, ledger, mart, staging
-from uptake.operators.skew import hot_keys
+from uptake.operators.skew import hot_keys, is_broadcast_anyway
 from uptake.sources.tables import read_table, write_tables
 from uptake.workspace import checkpointed
 
@@ -119,8 +119,7 @@ class Warehouse:
 
     @cached_property
     def account_owner(self) -> DataFrame:
-        hot = hot_keys(self.stg_dispositions, "account_id")
-        return accounts.account_owner(self.stg_accounts, self._owners, self.stg_districts, hot)
+        return accounts.account_owner(self.stg_accounts, self._owners, self.stg_districts)
 
     @cached_property
     def account_transactions(self) -> DataFrame:
@@ -176,7 +175,9 @@ class Warehouse:
         return accounts.owning_clients(self.stg_dispositions, self.stg_clients)
 
     @cached_property
-    def _busy_accounts(self) -> dict:
+    def _busy_accounts(self) -> dict | None:
+        if is_broadcast_anyway(self.stg_accounts):
+            return None
         return hot_keys(self.stg_transactions, "account_id")
 
     @cached_property
