@@ -2,13 +2,13 @@
 
 import random
 from collections.abc import Iterable, Sequence
-from importlib import resources
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame
+from uptake.llm.queries import definition_sql
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
@@ -78,5 +78,5 @@ def assert_agrees_with_sql(result: DataFrame, name: str, **tables: DataFrame) ->
     with duckdb.connect() as connection:
         for table, rows in tables.items():
             connection.register(table, rows.toArrow())
-        found = connection.sql((resources.files("uptake.llm") / f"sql/{name}.sql").read_text())
+        found = connection.sql(definition_sql(name))
         assert_same_rows(result.select(found.columns), found.fetchall())

@@ -27,14 +27,15 @@ def test_measures_by_hand(spark):
     ]
 
 
-def test_odd_texts_are_measured_as_in_sql(spark):
+def test_odd_texts_are_judged_as_in_sql(spark):
     docs = documents(spark, enumerate(row[1] for row in ODD_ROWS))
-    assert_agrees_with_sql(judge_documents(docs, F.col("source")), "text_measures", documents=docs)
+    judged = judge_documents(docs, F.col("source"))
+    assert_agrees_with_sql(judged, "host_quality_rules", documents=docs)
 
 
-def test_sample_is_measured_as_in_sql_and_good_documents_stay(spark, sample):
+def test_sample_is_judged_as_in_sql_and_good_documents_stay(spark, sample):
     judged, docs = host_quality_rules(spark, sample), read_table(spark, sample, "documents")
-    assert_agrees_with_sql(judged, "text_measures", documents=docs)
+    assert_agrees_with_sql(judged, "host_quality_rules", documents=docs)
     labelled = judged.where("NOT base_failed").join(read_table(spark, sample, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.2

@@ -3,6 +3,8 @@
 A query returns digests in place of texts, so that its result can be compared and kept cheaply.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
+def definition_sql(name: str) -> str:
+    """A statement in `sql/`, which says in plain DuckDB SQL what a query or a part of it gives."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def site_of_document() -> dict[str, Column]:
     """Documents have no URL. Their source stands for the host, and their language for the path."""
     return {"host": F.col("source"), "path": F.col("lang")}
