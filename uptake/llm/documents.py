@@ -34,8 +34,10 @@ def text_bytes() -> Column:
 
 def document_key(names: Iterable[str] = KEY) -> list[Column]:
     """The two columns, never null, that tell one document from another."""
-    doc_id = F.col("doc_id").cast("long")
-    parts = F.coalesce(doc_id, F.lit(NO_ID)), F.xxhash64(whole_text(), doc_id.isNull())
+    doc_id, digest = F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(whole_text()), 1)
+    # The sign keeps a null id apart from the largest one, and after it.
+    sign = F.when(doc_id.isNull(), 0).otherwise(-1)
+    parts = F.coalesce(doc_id, F.lit(NO_ID)), digest.bitwiseXOR(sign)
     return [part.alias(name) for part, name in zip(parts, names)]
 
 

@@ -54,7 +54,7 @@ def drop_low_quality(
 def _classified(
     docs: DataFrame, labels: DataFrame, host: Column, path: Column, settings: Settings
 ) -> DataFrame:
-    site = [host.alias("host"), path.alias("path")]
+    site = [host.cast("string").alias("host"), path.cast("string").alias("path")]
     texts = docs.select(*document_key(), "doc_id", *site, text_bytes().alias("data"))
     measured = stored(texts.withColumn("features", text_features(F.col("data"))).drop("data"))
     model = _fit(measured, labels, settings.max_training_rows)

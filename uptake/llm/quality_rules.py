@@ -96,8 +96,8 @@ def measure_texts(docs: DataFrame, host: Column) -> DataFrame:
     words in any three-word window that the text has more than once.
     """
     # Each array gets a step of its own, so that it is built once and not once per element.
-    text = F.col("text")
-    split = docs.select("doc_id", host.alias("host"), whole_text().alias("text")).withColumns(
+    text, host = F.col("text"), host.cast("string").alias("host")
+    split = docs.select("doc_id", host, whole_text().alias("text")).withColumns(
         {
             "words": F.array_remove(F.split(text, SPACE), ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)),
