@@ -39,12 +39,15 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 
 def hot_among(counts: DataFrame, total: int | None = None) -> dict:
-    """The `hot_keys` of a table whose keys have been counted, as two columns of key and count."""
-    counts = counts.toDF("key", "count")
+    """The `hot_keys` of a table whose keys have been counted, as two columns of key and count.
+
+    `total`, the table's rows or a lower bound on them, saves a pass.
+    """
+    counts, tasks = counts.toDF("key", "count"), shuffle_tasks(counts.sparkSession)
     if total is None:
         total = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    most = max(LEAST_HOT_ROWS, total / shuffle_tasks(counts.sparkSession) / 2)
-    hot = counts.where(F.col("count") > most).collect() if total > most else []
+    most = max(LEAST_HOT_ROWS, total / tasks / 2)
+    hot = counts.where(F.col("count") > most).orderBy(F.desc("count")).limit(2 * tasks).collect()
     return {value: math.ceil(PIECES_PER_HOT_SHARE * count / most) for value, count in hot}
 
 
