@@ -59,11 +59,11 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 
 
 @settings(deadline=None)
-@given(st.lists(few_letters, max_size=5), st.integers(1, 40))
-def test_each_window_lies_in_one_stretch_and_equal_ones_share_the_anchor(texts, length):
+@given(st.lists(few_letters, max_size=5), st.integers(1, 40), st.integers(1, 40))
+def test_each_window_lies_in_one_stretch_and_equal_ones_share_the_anchor(texts, length, gram):
     excerpts = [Excerpt(number, 0, 0, text) for number, text in enumerate(texts)]
     places, anchors = [], {}
-    for batch in cut_stretches(excerpts, length, with_bytes=True):
+    for batch in cut_stretches(excerpts, length, min(gram, length), with_bytes=True):
         for row in batch.to_pylist():
             own = [row["data"][step : step + length] for step in range(row["windows"])]
             assert len(row["data"]) < 3 * length and (row["recurs"] or len(set(own)) == len(own))

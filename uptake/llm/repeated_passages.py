@@ -6,7 +6,8 @@ the corpus falls into buckets, one per anchor, that can be sorted by themselves:
 1. Anchors are counted, without their text. The windows of one that occurs once are new.
 2. The other stretches are read, and of identical ones only the earliest goes on. That shrinks any
    number of copies to one row before the shuffle.
-3. Each bucket gets a suffix array. Equal windows are neighbours in it, and the earliest is new.
+3. Each bucket gets a suffix array. Equal windows are neighbours in it, and the earliest is new. A
+   crowded bucket, as at the edge of a common passage, is first cut again by longer anchors.
 4. Each document loses the bytes of all windows that were not found to be new.
 
 Hashes only choose the buckets. Whether two windows are equal is always decided on their bytes.
@@ -30,10 +31,10 @@ from uptake.llm.documents import (
     text_bytes,
     with_results,
 )
-from uptake.llm.stretches import Excerpt, cut_stretches
+from uptake.llm.stretches import Excerpt, cut_stretches, excerpts_in
 from uptake.llm.suffix_arrays import suffix_arrays
-from uptake.operators.skew import flag_listed
-from uptake.session import shuffle_tasks
+from uptake.operators.reshape import union_all
+from uptake.operators.skew import look_up
 from uptake.workspace import stored
 
 # A run of windows in one document.
@@ -54,23 +55,30 @@ def remove_repeated_passages(
     character that was cut in two reads as U+FFFD. Texts that are null or shorter than `length` lose
     nothing, and repeated rows are one document, not earlier than itself.
 
-    A bucket of over `bucket_stretches` distinct stretches is split further, down to one bucket per
-    distinct window. That bounds the work of a task and does not change the result.
+    A bucket of over `bucket_stretches` distinct stretches is split further, if need be down to one
+    bucket per distinct window. That bounds the work of a task and does not change the result.
     """
     if length < 1:
         raise ValueError("a passage has at least one byte")
-    texts = docs.select(*document_key(), text_bytes().alias("data"))
-    unique = stored(_by_document(_of_unique_anchors(texts, length)), free_shuffles=True)
-    suspects = texts.join(unique, list(KEY), "left").mapInArrow(
-        partial(_cut_suspects, length), f"{stretches.SCHEMA}, data binary"
-    )
-    distinct = stored(
-        _earliest(suspects, "anchor", "data", "windows", "recurs"), free_shuffles=True
-    )
-    first = stored(
-        _by_document(_first_occurrences(distinct, length, bucket_stretches)), free_shuffles=True
+    grams = sorted({max(length // 3, 1), max(length * 4 // 5, 1), length})
+    texts = docs.select(*document_key(), F.lit(0).alias("start"), text_bytes().alias("data"))
+    unique = _step(_by_document(_of_unique_anchors(_cut(texts, length, grams[0]))))
+    suspects = _step(
+        texts.join(unique, list(KEY), "left").mapInArrow(partial(_suspects, length), texts.schema)
     )
 
+    firsts = []
+    for gram in grams:
+        distinct = _step(_earliest(_cut(suspects, length, gram, with_bytes=True)))
+        counts = distinct.groupBy("anchor").count()
+        crowded = _step(counts.where((F.col("count") > bucket_stretches) & (gram < length)))
+        counted = look_up(distinct, crowded, "anchor", spread_by="data")
+        firsts.append(_first_occurrences(counted.where(F.isnull("count")).drop("count")))
+        if crowded.isEmpty():
+            break
+        suspects = counted.dropna(subset="count")
+    first = _step(_by_document(union_all(firsts)))
+
     [new] = spare_names(docs, "new")
     both = unique.union(first).groupBy(*KEY).agg(F.flatten(F.collect_list("new")).alias(new))
     cut = with_results(docs, both).withColumn(new, _without_repeats(F.col(new), length))
@@ -84,18 +92,23 @@ def remove_repeated_passages(
     ).drop(new)
 
 
-def _of_unique_anchors(texts: DataFrame, length: int) -> DataFrame:
+def _step(rows: DataFrame) -> DataFrame:
+    """A step's result. Its shuffle is about as large as the corpus, and goes before the next."""
+    return stored(rows, free_shuffles=True)
+
+
+def _cut(excerpts: DataFrame, length: int, gram: int, with_bytes: bool = False) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(each_value, batch.columns)))
-        return cut_stretches((Excerpt(*key, 0, data) for *key, data in rows), length)
+        return cut_stretches(excerpts_in(batches), length, gram, with_bytes)
 
-    times = F.sum(F.when(F.col("recurs"), 2).otherwise(1))
-    return (
-        texts.mapInArrow(cut, stretches.SCHEMA)
-        .groupBy("anchor")
-        .agg(times.alias("times"), *[F.min(name).alias(name) for name in RUN])
-        .where(F.col("times") == 1)
-    )
+    schema = f"{stretches.SCHEMA}, data binary" if with_bytes else stretches.SCHEMA
+    return excerpts.select(*Excerpt._fields).mapInArrow(cut, schema)
+
+
+def _of_unique_anchors(cut: DataFrame) -> DataFrame:
+    times = F.sum(F.when(F.col("recurs"), 2).otherwise(1)).alias("times")
+    counted = cut.groupBy("anchor").agg(times, *[F.min(name).alias(name) for name in RUN])
+    return counted.where(F.col("times") == 1)
 
 
 def _by_document(new_runs: DataFrame) -> DataFrame:
@@ -115,47 +128,31 @@ def _other_windows(new: pa.ListScalar, windows: int) -> list[tuple[int, int]]:
     return list(zip(starts[filled].tolist(), ends[filled].tolist()))
 
 
-def _cut_suspects(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    excerpts = (
-        Excerpt(*key, start, data[start : end + length - 1])
-        for batch in batches
-        for *key, data, new in zip(*map(each_value, batch.columns[:-1]), batch["new"])
-        for start, end in _other_windows(new, len(data) - length + 1)
-    )
-    return cut_stretches(excerpts, length, with_bytes=True)
+def _suspects(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From whole texts, the excerpts that hold the windows which are not known to be new."""
+    for batch in batches:
+        excerpts = [
+            text._replace(start=start, data=text.data[start : end + length - 1])._asdict()
+            for text, new in zip(excerpts_in([batch]), batch["new"])
+            for start, end in _other_windows(new, len(text.data) - length + 1)
+        ]
+        yield pa.RecordBatch.from_pylist(excerpts, batch.select(Excerpt._fields).schema)
 
 
-def _earliest(rows: DataFrame, *alike: str) -> DataFrame:
-    earliest = rows.groupBy(*alike).agg(F.min(F.struct(*KEY, "start")).alias("place"))
+def _earliest(cut: DataFrame) -> DataFrame:
+    alike = ["anchor", "data", "windows", "recurs"]
+    earliest = cut.groupBy(alike).agg(F.min(F.struct(*KEY, "start")).alias("place"))
     return earliest.select(*alike, "place.*")
 
 
-def _first_occurrences(distinct: DataFrame, length: int, bucket_stretches: int) -> DataFrame:
+def _first_occurrences(distinct: DataFrame) -> DataFrame:
     """The runs of those windows in distinct stretches that no earlier window equals."""
-    counts = distinct.groupBy("anchor").count()
-    crowded = counts.where(F.col("count") > bucket_stretches).select("anchor")
-    flagged = flag_listed(distinct, crowded, "crowded", spread_by="data")
-
     # Buckets of like size are sorted side by side, so that none keeps the others waiting.
-    from_suffix_arrays = (
-        flagged.where(~F.col("crowded"))
-        .repartition(shuffle_tasks(distinct.sparkSession), "anchor")
-        .withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
+    return (
+        distinct.withColumn("size", F.count("*").over(Window.partitionBy("anchor")))
         .sortWithinPartitions("size", "anchor", *KEY, "start")
         .mapInArrow(_search_buckets, RUN_SCHEMA)
     )
-    step = F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("step")
-    single_windows = (
-        flagged.where("crowded")
-        .select("*", step)
-        .select(
-            *KEY,
-            (F.col("start") + F.col("step")).alias("start"),
-            F.substring("data", F.col("step") + 1, length).alias("data"),
-        )
-    )
-    from_split_buckets = _earliest(single_windows, "data").withColumn("windows", F.lit(1))
-    return from_suffix_arrays.unionByName(from_split_buckets.select(*RUN))
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

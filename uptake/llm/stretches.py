@@ -1,8 +1,9 @@
 """Cutting texts into stretches such that equal windows always lie in stretches of equal anchor.
 
-A window is a string of a fixed length at any position. Its anchor is its smallest hash of a shorter
-string, a minimizer, and so depends on nothing but its bytes. A stretch is a run of neighbouring
-windows with one anchor, and has fewer than three times as many bytes as a window.
+A window is a string of a fixed length at any position. Its anchor is the smallest hash of the grams,
+or shorter strings, in it, and so depends on nothing but its bytes. A stretch is a run of adjacent
+windows with one anchor, and has fewer than three times as many bytes as a window. Short grams give
+few stretches, and long ones give anchors that fewer different windows share.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from uptake.llm.arrays import changes, runs
+from uptake.llm.documents import each_value
 
 # Texts are hashed in loads of about this many bytes, which stay in the processor's cache.
 LOAD_BYTES = 1 << 16
@@ -31,7 +33,7 @@ class Excerpt(NamedTuple):
 
 
 def cut_stretches(
-    excerpts: Iterable[Excerpt], length: int, with_bytes: bool = False
+    excerpts: Iterable[Excerpt], length: int, gram: int, with_bytes: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Rows of `SCHEMA`, and on demand `data`, in which every window of `length` bytes lies once.
 
@@ -40,7 +42,7 @@ def cut_stretches(
     """
     gathered = []
     for load in _loads(excerpts, length):
-        gathered.append(_cut(load, length, with_bytes))
+        gathered.append(_cut(load, length, gram, with_bytes))
         if len(gathered) == 32:
             yield pa.concat_batches(gathered)
             gathered = []
@@ -48,6 +50,12 @@ def cut_stretches(
         yield pa.concat_batches(gathered)
 
 
+def excerpts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Excerpt]:
+    """The rows of batches that have the columns of an excerpt."""
+    for batch in batches:
+        yield from map(Excerpt, *[each_value(batch[name]) for name in Excerpt._fields])
+
+
 def _loads(excerpts: Iterable[Excerpt], length: int) -> Iterator[list[Excerpt]]:
     """Gather short excerpts, and cut long ones with an overlap that loses no window."""
     load, size = [], 0
@@ -63,14 +71,14 @@ def _loads(excerpts: Iterable[Excerpt], length: int) -> Iterator[list[Excerpt]]:
         yield load
 
 
-def _cut(load: list[Excerpt], length: int, with_bytes: bool) -> pa.RecordBatch:
+def _cut(load: list[Excerpt], length: int, gram: int, with_bytes: bool) -> pa.RecordBatch:
     ids, variants, origins, texts = zip(*load)
     data = b"".join(texts)
     sizes = np.array([len(text) for text in texts])
     offsets = sizes.cumsum() - sizes
     past_last = offsets + sizes - length + 1
 
-    hashes, chosen = _minimizers(data, length)
+    hashes, chosen = _minimizers(data, length, gram)
     opens = changes(chosen)
     opens[offsets] = opens[past_last[:-1]] = True
     starts, windows = runs(opens)
@@ -99,22 +107,25 @@ def _cut(load: list[Excerpt], length: int, with_bytes: bool) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _minimizers(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _minimizers(data: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash at every position, and per window the leftmost position of its smallest one."""
-    gram = 1 << max(length // 2, 1).bit_length() - 1
-    covered = min(gram, 8)
+    covered = max(size for size in (1, 2, 4, 8) if size <= gram)
     words = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=1)
     hashes = words * MULTIPLIER
-    while covered < gram:
-        hashes = ((hashes ^ hashes >> np.uint64(31))[:-covered] + hashes[covered:]) * MULTIPLIER
-        covered *= 2
+    for step in _doublings(covered, gram):
+        hashes = ((hashes ^ hashes >> np.uint64(31))[:-step] + hashes[step:]) * MULTIPLIER
 
-    # With its position in its low bits, the smallest value also tells where it stands.
-    low_bits = (1 << len(data).bit_length()) - 1
+    # With its position in its low bits, the smallest value also tells where it stands. They are
+    # as many in every load, so that equal windows break ties alike.
+    low_bits = (1 << (2 * LOAD_BYTES + length).bit_length()) - 1
     smallest = hashes.view(np.int64) & ~low_bits | np.arange(len(hashes))
-    covered, choices = 1, length - gram + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
+    for step in _doublings(1, length - gram + 1):
         smallest = np.minimum(smallest[:-step], smallest[step:])
-        covered += step
     return hashes, smallest & low_bits
+
+
+def _doublings(covered: int, wanted: int) -> Iterator[int]:
+    """The shifts by which values over `covered` positions combine into values over `wanted`."""
+    while step := min(covered, wanted - covered):
+        yield step
+        covered += step
