@@ -1,6 +1,7 @@
 """Reading, summing, rounding and showing numbers."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def lenient_number(text: Column, data_type: str = "double") -> Column:
     return number if data_type == "double" else F.round(number).try_cast(data_type)
 
 
+def long_array(numbers: Iterable[int]) -> Column:
+    """A constant array. It goes to the JVM as one text, where a list takes a call per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
 def cents(money: Column) -> Column:
     """Money in cents, as a double.
 

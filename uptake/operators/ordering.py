@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.numbers import long_array
 from uptake.operators.skew import BROADCAST_ROWS, broadcast_if_few
 from uptake.session import shuffle_tasks
 from uptake.workspace import checkpointed
@@ -33,7 +34,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     for number, first_id, size in sorted(ranges):
         shifts[number] = ranked + 1 - first_id
         ranked += size
-    by_range = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    by_range = long_array(shifts.get(number, 0) for number in range(max(shifts, default=0) + 1))
     return ranged.select((F.col("_id") + by_range[F.col("_range")]).alias(name), *rows.columns)
 
 
