@@ -13,10 +13,10 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.numbers import long_array
 from uptake.llm.documents import document_key, whole_text
 from uptake.operators.reshape import constant_rows
 from uptake.session import shuffle_tasks
@@ -103,7 +103,7 @@ def mix_sources(
         return laps * period + slots[stream][turn]
 
     def by_stream(values: Mapping[int, int]) -> Column:
-        return F.lit(np.array([values.get(n, 1) for n in range(len(sources))]))[F.col("stream")]
+        return long_array(values.get(n, 1) for n in range(len(sources)))[F.col("stream")]
 
     turns = [(stream, *turn) for stream in slots for turn in enumerate(slots[stream])]
     layout = constant_rows(docs.sparkSession, turns, "stream long, turn long, place long")

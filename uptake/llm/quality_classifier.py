@@ -120,9 +120,12 @@ def _fit(measured: DataFrame, labels: DataFrame, max_rows: int) -> TextModel:
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"))
     )
+    labelled = measured.join(known, "doc_id")
+    # Thinning first keeps every task from sending a full sample of its own to be merged.
+    draw = F.pmod(F.xxhash64(*KEY), F.lit(max(labelled.count(), 1)))
     sample = (
-        measured.join(known, "doc_id")
-        .orderBy(F.xxhash64(*KEY), *KEY)
+        labelled.where(draw < 2 * max_rows)
+        .orderBy(draw, *KEY)
         .limit(max_rows)
         .select("features", "label")
         .toArrow()

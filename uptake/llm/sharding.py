@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.numbers import long_array
 from uptake.llm.documents import spare_names
 from uptake.workspace import checkpointed
 
@@ -38,7 +39,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     cells_per_shard = -(-len(sizes) // shards)
     room = np.array([_split(size, cells_per_shard) for size in _split(sizes.sum(), shards)])
-    first_slots = F.lit((room.cumsum(axis=1) - room).ravel())
+    first_slots = long_array((room.cumsum(axis=1) - room).ravel())
 
     dealt = placed.withColumn(cell, _target_cell(F.col(place), sizes, room.ravel(), seed))
     permuted = Window.partitionBy(cell).orderBy(F.xxhash64(F.lit(seed), place), place)

@@ -52,7 +52,8 @@ def judge_urls(
 
     The longest fitting rule decides, and of two equal ones the one that blocks. Without a rule the
     vocabulary decides. A URL without `://` has an empty host and path, but is still searched for
-    terms. A null URL is allowed. Each row is judged by itself, without a shuffle.
+    terms. A null URL is allowed. Each row is judged by itself, without a shuffle; the rules
+    become part of the plan, so there should be hundreds rather than millions.
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"a rule has to allow or block, not {', '.join(sorted(unknown))}")
