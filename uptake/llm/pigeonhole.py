@@ -36,24 +36,29 @@ CANDIDATES_AT_ONCE = 500_000
 def hamming_links(codes: DataFrame, distance: int, tile_codes: int = 512) -> DataFrame:
     """Links `a`, `b` with the same components as all pairs of codes within `distance` bits.
 
-    `codes` is a stored table of distinct values of `code`. A bucket of more than `tile_codes` is
-    cut into tiles that go to different tasks. Pairs exist only inside a task, a bounded number at a
-    time, and leave it reduced to stars.
+    `codes` is a stored table of distinct values of `code`. A bucket with more than `tile_codes`
+    codes or probes is cut into tiles that go to different tasks. Pairs exist only inside a task, a
+    bounded number at a time, and leave it reduced to stars.
     """
-    plan = fit_plan(codes, distance)
-    sizes = codes.mapInArrow(plan.buckets, "bucket long").groupBy("bucket").count()
-    crowded = sizes.where(F.col("count") > tile_codes).select(
-        "bucket", F.ceil(F.col("count") / tile_codes).alias("slices")
-    )
+    plan, is_probe = fit_plan(codes, distance), F.col("is_probe")
     entries = codes.mapInArrow(plan.entries, "bucket long, code long, is_probe boolean")
-    sliced = look_up(entries, stored(crowded), "bucket", "code").fillna(1, "slices")
-
-    # A bucket's tiles form a square. Its codes each fill a row of it, and its probes a column.
-    slices, other = F.col("slices"), F.col("other")
-    own = F.pmod(F.xxhash64("code"), slices)
-    tile = F.when(F.col("is_probe"), other * slices + own).otherwise(own * slices + other)
+    grids = entries.groupBy("bucket").agg(
+        F.ceil(F.count_if(~is_probe) / tile_codes).alias("height"),
+        F.ceil(F.count_if(is_probe) / tile_codes).alias("width"),
+    )
+    crowded = stored(grids.where("height > 1 OR width > 1"))
+
+    # Each code fills a row of its bucket's grid and each probe a column. So a crowded bucket that
+    # all probes avoid has no tiles, and costs nothing.
+    height, width, step = F.col("height"), F.col("width"), F.col("step")
+    row = F.when(is_probe, step).otherwise(F.pmod(F.xxhash64("code"), height))
+    column = F.when(is_probe, F.pmod(F.xxhash64("code"), width)).otherwise(step)
+    tile, copies = row * width + column, F.when(is_probe, height).otherwise(width)
     return (
-        sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        look_up(entries, crowded, "bucket", "code")
+        .fillna(1, ["height", "width"])
+        .where(copies > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), copies - 1)))
         .select("bucket", tile.alias("tile"), "is_probe", "code")
         .repartition(shuffle_tasks(codes.sparkSession), "bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "is_probe")
@@ -88,11 +93,6 @@ class ProbePlan:
             costs[number, 1:] = PROBE_COST * np.array(probes, float) + self.total * np.array(shares)
         return costs.cumsum(axis=1)
 
-    def buckets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The buckets in which the codes are indexed, one per code and part."""
-        for codes in _codes_in(batches):
-            yield pa.record_batch([self._own_buckets(codes).ravel()], ["bucket"])
-
     def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each code once per bucket in which it is indexed, and once per bucket that it probes."""
 
@@ -102,17 +102,14 @@ class ProbePlan:
 
         for codes in _codes_in(batches):
             thresholds = allocate_thresholds(self.costs(codes))
-            for part, buckets, reach in zip(self.parts, self._own_buckets(codes), thresholds):
+            for number, (part, reach) in enumerate(zip(self.parts, thresholds)):
+                buckets = number << 32 | _value_of(codes, part)
                 yield rows(buckets, codes, False)
                 for errors in range(reach.max() + 1):
                     centres, probing = buckets[reach >= errors], codes[reach >= errors]
                     for flipped in combinations(range(len(part)), errors):
                         yield rows(centres ^ sum(1 << bit for bit in flipped), probing, True)
 
-    def _own_buckets(self, codes: np.ndarray) -> np.ndarray:
-        numbered = enumerate(self.parts)
-        return np.array([number << 32 | _value_of(codes, part) for number, part in numbered])
-
 
 def fit_plan(codes: DataFrame, distance: int) -> ProbePlan:
     """Choose the parts from the codes' bit correlations, and count their histograms."""
