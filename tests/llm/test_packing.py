@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -36,6 +37,7 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_the_whole_text(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "LOAD_BYTES", 500)
     parts = [*"aZΣİ9'.¶ \n\t\x0b\x1c\x85\0\u00a0\u0301\u2028\U0001f600", "'s", "<|endoftext|>"]
     random = np.random.default_rng(0)
     texts = ["".join(parts[n] for n in random.integers(len(parts), size=20)) for _ in range(2_000)]
@@ -43,7 +45,7 @@ def test_ids_are_those_of_the_whole_text(monkeypatch, name, by_word):
     texts += [f"{sign} Ab{sign} {sign}ÿ. ß{sign}{sign}s" for sign in map(chr, range(0x250))]
     encoder = Encoder(tokenizer_path(name), END_ID)
     assert encoder.by_word == by_word
-    assert list(encoder.encode(text.encode() for text in texts)) == plain_ids(texts, name)
+    assert list(encoder.start()(pa.array(texts))) == plain_ids(texts, name)
 
 
 @settings(deadline=None)

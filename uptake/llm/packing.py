@@ -5,16 +5,17 @@ class takes exactly k pieces. The smallest pieces share the last class and fill
 after another. A task so has one open sequence per class, and needs nothing from any other task.
 """
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptake.llm.documents import each_value, text_bytes
+from uptake.functions.numbers import long_array
+from uptake.llm.documents import whole_text
 from uptake.llm.tokens import ID_BYTES, Encoder
 from uptake.workspace import stored
 
@@ -103,20 +104,20 @@ def pack_documents(
     types = [pa.binary() if kind == "binary" else pa.int64() for kind in fields.values()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _placed(packer.fill(_pieces(batches, encoder, packer)))
+        encode = encoder.start()
+        encoded = (doc for batch in batches for doc in zip(batch[0].to_pylist(), encode(batch[1])))
+        rows = _placed(packer.fill(piece for doc in encoded for piece in packer.cut(*doc)))
         while some := list(islice(rows, PIECES_PER_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some), types)), list(fields))
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     packed = texts.mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     # A retried task may see its rows in another order, so exactly one attempt has to count.
     packed = stored(packed.withColumn("task", F.spark_partition_id()))
 
     counts = dict(packed.groupBy("task").agg(F.max("sequence_id") + 1).collect())
-    earlier = [0]
-    for task in range(max(counts, default=0)):
-        earlier.append(earlier[-1] + counts.get(task, 0))
-    number = F.col("sequence_id") + F.lit(earlier)[F.col("task")]
+    earlier = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
+    number = F.col("sequence_id") + long_array(earlier)[F.col("task")]
     return packed.withColumn("sequence_id", number).drop("task")
 
 
@@ -136,20 +137,6 @@ def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataF
     )
 
 
-def _pieces(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, packer: HarmonicPacker
-) -> Iterator[Piece]:
-    waiting = deque()
-
-    def texts() -> Iterator[bytes]:
-        for batch in batches:
-            waiting.extend(batch[0].to_pylist())
-            yield from each_value(batch[1])
-
-    for ids in encoder.encode(texts()):
-        yield from packer.cut(waiting.popleft(), ids)
-
-
 def _placed(sequences: Iterable[list[Piece]]) -> Iterator[tuple]:
     for number, sequence in enumerate(sequences):
         offset = 0

@@ -3,19 +3,27 @@
 import os
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from uptake.llm.arrays import changes, runs
+from uptake.llm.documents import each_value
+
 # Ids are held as little-endian unsigned numbers of so many bytes, end to end.
 ID_BYTES = 4
-# A task remembers the ids of so many words, in about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# A task remembers the ids of so many words, in about 100 MB.
+REMEMBERED_WORDS = 600_000
+# Texts are split into words in loads of about this many bytes.
+LOAD_BYTES = 6_000_000
 
 # Most words are letters of Latin-1 with at most some punctuation at their end.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!-/:-@]*)")
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[!-/:-@]*)$"
 # Has white space of every kind beside letters, digits, punctuation and a combining mark.
 _PROBE = f" It's 12  o'clock,\tin a\n\nCafé \u0301x -\r\n(ok) \x0b!\x0cEnd. is' {_LETTERS}?! "
 
@@ -37,14 +45,19 @@ class Encoder:
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end = _as_bytes([end_id])
-        self.by_word = _WordIds.suits(self._tokenizer())
+        self.by_word = _WordEncoder.suits(self._tokenizer())
 
-    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
-        """The ids of each UTF-8 text in turn."""
+    def start(self) -> Callable[[pa.Array], Iterator[bytes]]:
+        """Load the tokenizer, and return a function from texts to the ids of each in turn."""
         tokenizer = self._tokenizer()
-        known = _WordIds(tokenizer) if self.by_word else None
-        for text in texts:
-            yield (known.of_text(text) if self.by_word else _encoded(tokenizer, text)) + self._end
+        by_word = _WordEncoder(tokenizer) if self.by_word else None
+
+        def encode(texts: pa.Array) -> Iterator[bytes]:
+            if by_word is None:
+                return (_encoded(tokenizer, text) + self._end for text in each_value(texts))
+            return (ids + self._end for ids in by_word.encode(texts))
+
+        return encode
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -53,15 +66,17 @@ class Encoder:
         return tokenizer
 
 
-class _WordIds(dict):
-    """The ids of words, each worked out when it is first asked for.
+class _WordEncoder:
+    """Encodes the distinct words of many texts, and leaves splitting and joining to Arrow.
 
-    Normalising and splitting a word costs three times what the tokenizer's model does. So a plain
-    word goes straight to the model, with each letter spelt as the tokenizer's own steps spell it.
+    Normalising and splitting a word costs several times what the tokenizer's model does. So the
+    letters of a plain word go straight to the model, spelt as the tokenizer's own steps spell them.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+        model = tokenizer.model
+        self._by_model = _Remembered(lambda word: _as_bytes([t.id for t in model.tokenize(word)]))
+        self._by_all_steps = _Remembered(partial(_encoded, tokenizer))
         self._spelling = {}
         for letter in _LETTERS:
             normal = tokenizer.normalizer.normalize_str(letter)
@@ -75,30 +90,56 @@ class _WordIds(dict):
         return (
             tokenizer.normalizer is not None
             and tokenizer.pre_tokenizer is not None
-            and not any(" " in token or _PLAIN_WORD.fullmatch(f"a{token}") for token in added)
-            and cls(tokenizer).of_text(_PROBE.encode()) == _encoded(tokenizer, _PROBE.encode())
+            and not any(re.search(rf"\s|{_PLAIN_WORD}", f"a{token}") for token in added)
+            and next(cls(tokenizer).encode(pa.array([_PROBE]))) == _encoded(tokenizer, _PROBE)
         )
 
-    def of_text(self, text: bytes) -> bytes:
-        """The ids of all words of a text."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes | str) -> bytes:
-        """Work out a word as it stands in a text, in bytes, or as it is spelt for the model."""
-        if isinstance(word, str):
-            ids = _as_bytes([token.id for token in self._model.tokenize(word)])
-        elif plain := _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-            ids = self[plain[1].translate(self._spelling)] + self[plain[2].encode()]
-        else:
-            ids = _encoded(self._tokenizer, word)
-        if len(self) >= REMEMBERED_WORDS:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in turn."""
+        loads = pc.binary_length(texts).to_numpy().cumsum() // LOAD_BYTES
+        for start, size in zip(*runs(changes(loads))):
+            words = pc.ascii_split_whitespace(texts[start : start + size])
+            ids = _once_per_value(words.values, self._of_words)
+            yield from each_value(pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b""))
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        first = _once_per_value(letters.fill_null(""), self._of_letters)
+        second = _once_per_value(pc.coalesce(marks, words), self._of_anything)
+        return pc.binary_join_element_wise(first, second, b"")
+
+    def _of_letters(self, words: pa.Array) -> pa.Array:
+        spelt = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
+        return self._by_model.of(spelt)
+
+    def _of_anything(self, words: pa.Array) -> pa.Array:
+        return self._by_all_steps.of(words.to_pylist())
+
+
+class _Remembered(dict):
+    """The ids of words, each worked out when it is first asked for. When full, it starts afresh."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def of(self, words: list[str]) -> pa.Array:
+        """The ids of each word."""
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
+        return pa.array(list(map(self.__getitem__, words)), pa.binary())
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
         return ids
 
 
-def _encoded(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _once_per_value(values: pa.Array, function: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    coded = values.dictionary_encode()
+    return function(coded.dictionary).take(coded.indices)
+
+
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _as_bytes(ids: list[int]) -> bytes:
