@@ -16,12 +16,14 @@ HIGH, LOW = 0.9076, 0.0924
 BALANCES = {1: 900.0, 2: 900.0, 3: 100.0, 4: 900.0, 5: None}
 _LEDGER = "trans_id;account_id;date;balance\n"
 BANK = {
-    "bank_account": [(account, 1, "monthly", 930101) for account in BALANCES],
+    "bank_account": [(account, 1, "monthly", 930101) for account in [*BALANCES, 11]],
     "bank_trans": [
         (10 * account + n, account, 930102, "PRIJEM", None, 1.0, balance)
         for account, balance in BALANCES.items()
         for n in range(3)
-    ],
+    ]
+    # Account 11 is active only as long as its resent posting counts three times.
+    + [(110, 11, 930102, "PRIJEM", None, 1.0, 900.0)] * 3,
     "bank_loan": [(1, 4, 930601, 1.0, 1, 1.0, "B")] * 2 + [(2, 99, 930601, 1.0, 1, 1.0, "A")] * 2,
     "tree_node": [
         (1, 0, 1, "numeric", "avg_balance", 500.0, [], 2, 0.0),
@@ -42,6 +44,7 @@ FIRST_CHANGES = [
     (3, "added", LOW, HIGH, 2, "avg_balance"),
     (4, "added", None, HIGH, 3, "avg_balance"),
     (5, "kept", HIGH, HIGH, 4, "avg_balance"),
+    (11, "withdrawn", HIGH, HIGH, None, None),
 ]
 
 
@@ -49,7 +52,7 @@ def test_a_later_mart_is_filled_with_the_stored_medians(spark, tmp_path):
     source, dest = write_bank(tmp_path / "raw", BANK), tmp_path / "out"
     scores = rescoring.rescore_with_published_model(spark, source, str(dest))
     # The later mart's own median balance is 1, which would give account 5 the low score.
-    expected = dict.fromkeys([1, 2, 3, 5], HIGH) | dict.fromkeys(range(6, 11), LOW)
+    expected = dict.fromkeys([1, 2, 3, 5, 11], HIGH) | dict.fromkeys(range(6, 11), LOW)
     assert_same_rows(scores.select("account_id", "score"), expected.items())
 
     model = file_contents(dest / "model")
@@ -57,6 +60,8 @@ def test_a_later_mart_is_filled_with_the_stored_medians(spark, tmp_path):
     write_table(unlabelled, str(tmp_path), "propensity_mart")
     earlier = rescoring.score_stored_mart(spark, str(tmp_path), str(dest))
     assert_same_rows(earlier, rescoring.rescore_accounts(spark, source))
+    listed = rescoring.offer_candidates(spark, source, model=str(dest / "model"))
+    assert_same_rows(listed.select("target_rank", "account_id"), enumerate([1, 2, 5, 11], 1))
     assert file_contents(dest / "model") == model
 
     parameters = dest / "model" / "parameters.json"

@@ -18,7 +18,9 @@ def candidates(
 ) -> DataFrame:
     """Rank the eligible accounts that have no credit product yet and score at least the minimum."""
     open_to_offer = flags.where(F.col("is_eligible") & ~F.col("is_adopted"))
-    scored = model.score(features.join(open_to_offer, KEY, "left_semi"))
+    # Pushed down into the mart's own plan, the filter on the score makes the optimizer infer
+    # constraints until it runs out of memory.
+    scored = model.score(checkpointed(features.join(open_to_offer, KEY, "left_semi")))
     # Ranking reads its input twice, and explaining is too dear for that.
     chosen = checkpointed(
         targeting.filter_targets(scoring.scored_accounts(scored, "gbt_score"), min_score=min_score)

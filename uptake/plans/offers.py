@@ -46,7 +46,7 @@ def update_offer_list(
 
     if cycles.latest < 0:
         run_concurrently(spark, lambda f: f.seed(read_table(spark, source, f.feed.table)), feeds)
-        cycles.add("start")
+        cycles.add(Warehouse(spark, source), "start")
     files = read_table(spark, deliveries or source, "bank_file")
     run_concurrently(spark, lambda stored: stored.merge(files), feeds)
     cycles.add_if_inputs_changed()
@@ -87,11 +87,11 @@ class _Cycles:
         fitted = repr((self._model.medians, self._model.trees.nodes, self._model.calibration))
         inputs = f"files {files}, model {hashlib.sha256(fitted.encode()).hexdigest()}"
         if filesystem.read_text(self._spark, f"{self._folder}/{self.latest}/{_INPUTS}") != inputs:
-            self.add(inputs)
+            tables = {stored.feed.table: stored.read() for stored in self._feeds}
+            self.add(Warehouse(self._spark, tables), inputs)
 
-    def add(self, inputs: str) -> None:
+    def add(self, models: Warehouse, inputs: str) -> None:
         folder = f"{self._folder}/{self.latest + 1}"
-        models = Warehouse(self._spark, {each.feed.table: each.read() for each in self._feeds})
         models.summarize_ledger()
         models.store(("propensity_mart",), folder)
         standings = offers.standings(models.propensity_mart, models.stage_flags, self._model)
