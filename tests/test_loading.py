@@ -57,12 +57,13 @@ def test_files_on_disk_are_read_in_splits_under_their_own_header(spark, tmp_path
     (tmp_path / "long.csv").write_bytes(long_file.encode())
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"name;id\nx;-1\nname;id\ny;?"))
     (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "late.csv").write_text("\n" * 10_000 + "id\n-2")
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
         lines = deliveries.read_lines(read_text_files(spark, str(tmp_path)), broadcast_bytes)
         accepted, rejected = parse_lines(lines, {"id": "bigint", "name": "string"})
-        expected = [(-1, "x"), *[(n, f"n;{n}") for n in range(3000)]]
+        expected = [(-2, None), (-1, "x"), *[(n, f"n;{n}") for n in range(3000)]]
         assert_same_rows(accepted.select("id", "name"), expected)
         unreadable = [("name;id", "bad_id"), ("y;?", "bad_id")]
         assert_same_rows(rejected.select("line", "reason"), unreadable)

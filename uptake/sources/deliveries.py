@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.delimited import SEPARATOR, header_names
 from uptake.operators.reshape import repeat_rows
-from uptake.operators.skew import join_lookup
+from uptake.operators.skew import broadcast_if_few, join_lookup
 from uptake.workspace import checkpointed
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -17,9 +17,6 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 CHUNK_LINES = 2_000
 USUAL_LINE_BYTES = 100
 
-# A header is looked for in the splits that start so early. Without one, all lines are rejected.
-HEADER_WITHIN_BYTES = 1024**2
-
 # Headers up to this total size, those of about a million files, are broadcast to the lines.
 BROADCAST_BYTES = 100 * 1024**2
 
@@ -84,18 +81,17 @@ def read_lines(text: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataF
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1))
         .otherwise(value)
         .alias("line"),
-    ).where(F.col("line") != "")
-
-    headers = checkpointed(
-        lines.where(F.col("split_start") < HEADER_WITHIN_BYTES)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_id")
-        .agg(F.min_by("line", F.struct("split_start", "position")).alias("header_line"))
-        .withColumn("header", header_names(F.col("header_line")))
     )
+
+    headers = _first_lines(lines.where(F.col("split_start") == 0))
+    if not (blank := headers.where(F.isnull("header_line")).select("file_id")).isEmpty():
+        further_on = lines.join(broadcast_if_few(blank), "file_id", "left_semi")
+        headers = headers.dropna(subset="header_line").union(_first_lines(further_on))
+
+    lines = lines.where(F.col("line") != "")
     header_bytes = headers.agg(F.zeroifnull(F.sum(F.octet_length("header_line")))).first()[0]
     if header_bytes <= broadcast_bytes:
-        joined = lines.join(F.broadcast(headers), "file_id", "left")
+        joined = lines.join(F.broadcast(headers), "file_id")
     else:
         joined = join_lookup(lines, headers, "file_id", spread_by="line")
 
@@ -121,3 +117,14 @@ def read_delimited(
     if columns is None:
         return rows
     return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in columns.items()])
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's first non-empty line and the names in it, or null if these lines have none."""
+    place = F.when(F.col("line") != "", F.struct("split_start", "position"))
+    return checkpointed(
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_id")
+        .agg(F.min_by("line", place).alias("header_line"))
+        .withColumn("header", header_names(F.col("header_line")))
+    )
