@@ -1,7 +1,7 @@
 """Cutting texts into stretches such that equal windows always lie in stretches of equal anchor.
 
-A window is a string of a fixed length at any position. Its anchor is the smallest hash of the grams,
-or shorter strings, in it, and so depends on nothing but its bytes. A stretch is a run of adjacent
+A window is a string of a fixed length at any position. Its anchor is the smallest hash of its
+grams, or shorter strings, and so depends on nothing but its bytes. A stretch is a run of adjacent
 windows with one anchor, and has fewer than three times as many bytes as a window. Short grams give
 few stretches, and long ones give anchors that fewer different windows share.
 """
