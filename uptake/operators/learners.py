@@ -20,14 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.features import (
-    CATEGORY_FEATURES,
-    FEATURES,
-    FLAG_FEATURES,
-    KEY,
-    LABEL,
-    NUMERIC_FEATURES,
-)
+from uptake.features import FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from uptake.operators import preparation
 from uptake.operators.categories import Vocabulary, fit_vocabularies
 from uptake.operators.trees import TreeEnsemble, TreeNode
