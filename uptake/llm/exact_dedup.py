@@ -6,12 +6,14 @@ equal exactly if they end at the same level with the same name. Only built-in fu
 and no row is larger than a block, however long the texts.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.llm.documents import KEY, document_key, one_row_each, text_bytes, with_results
 from uptake.operators.reshape import union_all
-from uptake.operators.skew import hot_keys, join_lookup, look_up
+from uptake.operators.skew import hot_among, join_lookup, look_up
 from uptake.workspace import stored
 
 BLOCK_BYTES = 2048
@@ -48,10 +50,19 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
         .withColumn("value", F.substring("data", F.col("place") * block_bytes + 1, block_bytes))
         .drop("data")
     )
-    levels = [stored(_named(blocks), free_shuffles=True)]
+    documents = docs.count()
+
+    def hot_buckets(values: DataFrame) -> dict:
+        return hot_among(values.groupBy(_bucket()).count(), documents)
+
+    hot = hot_buckets(blocks)
+    levels = [stored(_named(blocks, hot), free_shuffles=True)]
     widest = levels[0].agg(F.max("width")).first()[0] or 1
     for _ in range((widest - 1).bit_length()):
-        levels.append(stored(_named(_pairs(levels[-1].where("width > 1")))))
+        pairs = _pairs(levels[-1].where("width > 1"))
+        # A pair is never more common than its halves.
+        hot = hot and hot_buckets(pairs)
+        levels.append(stored(_named(pairs, hot)))
 
     identities = union_all(
         names.where("width = 1").withColumn("identity", F.concat_ws(":", F.lit(level), "name"))
@@ -60,18 +71,17 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     return identities.groupBy(*KEY, "doc_id", "identity").agg(F.sum("rows").alias("rows"))
 
 
-def _named(values: DataFrame) -> DataFrame:
+def _named(values: DataFrame, hot: Mapping[int, int]) -> DataFrame:
     """Replace each `value` by an integer `name` that it shares with just the values equal to it.
 
     This is a bucket sort. A hash picks the bucket, and the values in it are sorted and ranked. A
-    bucket that holds very many rows is first reduced to its distinct values, with the same ranks.
+    `hot` bucket, of very many rows, is first reduced to its distinct values, with the same ranks.
     """
     bucketed = values.withColumn("bucket", _bucket())
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("value"))
     rank = F.when(rank < 1 << RANK_BITS, rank).otherwise(F.raise_error("out of names in a bucket"))
     name = F.shiftleft("bucket", RANK_BITS) + rank
 
-    hot = hot_keys(bucketed, "bucket")
     is_hot = F.col("bucket").isin(list(hot))
     named = bucketed.where(~is_hot).withColumn("name", name)
     if hot:
