@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from uptake.errors import ChecksFailed
 from uptake.features import KEY
 from uptake.functions.scores import is_probability
-from uptake.operators import offers, preparation, scoring, targeting
+from uptake.operators import drift, offers, preparation, scoring, targeting
 from uptake.operators.calibration import Calibration
 from uptake.operators.scoring_model import ScoringModel
 from uptake.plans.preparation import feature_matrix
@@ -85,12 +85,28 @@ def rescore_with_published_model(
     """
     dest = output_folder(spark, dest)
     model = model or store_given_model(spark, source, dest)
-    ledger = merge_ledger_deliveries(spark, source, dest)
-    later = Warehouse(spark, read_raw_tables(spark, source) | {LEDGER_FEED.table: ledger})
-    later.store(("propensity_mart",), dest)
+    _after_deliveries(spark, source, dest).store(("propensity_mart",), dest)
     return score_stored_mart(spark, dest, dest, model)
 
 
+def feature_drift(
+    spark: SparkSession, source: str, dest: str | None = None, trained_on: str | None = None
+) -> DataFrame:
+    """Merge the delivered postings, and tell how far each feature has moved since training.
+
+    A model that leans on a `shifted` feature is due for retraining. `trained_on` is the folder of
+    the mart that it was trained on; without it, that is the mart before the deliveries.
+    """
+    if trained_on:
+        earlier = read_table(spark, trained_on, "propensity_mart")
+    else:
+        earlier = Warehouse(spark, source).propensity_mart
+    later = _after_deliveries(spark, source, dest).propensity_mart
+    return drift.feature_drift(
+        *[checkpointed(preparation.select_features(mart)) for mart in (earlier, later)]
+    )
+
+
 def offer_candidates(
     spark: SparkSession,
     source: str,
@@ -116,6 +132,11 @@ def store_given_model(spark: SparkSession, raw: str, dest: str) -> str:
     return folder
 
 
+def _after_deliveries(spark: SparkSession, source: str, dest: str | None) -> Warehouse:
+    ledger = merge_ledger_deliveries(spark, source, dest)
+    return Warehouse(spark, read_raw_tables(spark, source) | {LEDGER_FEED.table: ledger})
+
+
 def _publish_scores(features: DataFrame, model: ScoringModel, dest: str) -> DataFrame:
     scored = checkpointed(scoring.scored_accounts(model.score(features), "gbt_score"))
     if scored.where(~is_probability(F.col("score"))).count():
