@@ -135,3 +135,19 @@ def test_sample_groups(spark, sample):
     found = near_copy_groups(spark, sample).collect()
     assert_same_rows([row[:3] for row in found], brute_force([tuple(d.values()) for d in docs]))
     assert all(row.kept == (row.doc_id == row.component_id) for row in found)
+
+
+def test_a_dense_bucket_is_copied_in_proportion_to_its_size_until_tiles_are_full(
+    spark, monkeypatch
+):
+    def tile_sizes(codes):
+        entries = spark.range(2 * codes).selectExpr(
+            "0L AS bucket", "id DIV 2 AS code", "id % 2 = 0 AS is_probe"
+        )
+        tiles = pigeonhole.in_tiles(entries, 8).groupBy("tile").count()
+        return [size for _, size in tiles.collect()]
+
+    small, large = tile_sizes(1_000), tile_sizes(8_000)
+    assert len(small) == len(large) >= 64 and sum(large) == 8 * sum(small)
+    monkeypatch.setattr(pigeonhole, "MAX_TILE_CODES", 400)
+    assert max(tile_sizes(8_000)) < 2 * 400 * 1.2 < min(large)

@@ -31,6 +31,10 @@ HISTOGRAM_BITS = 16
 PROBE_COST = 50
 # So many candidates are verified at once.
 CANDIDATES_AT_ONCE = 500_000
+# So many tiles a task even out the tasks' work.
+TILES_PER_TASK = 8
+# Tiles stop growing at so many codes and probes, which bounds the memory and time that one takes.
+MAX_TILE_CODES = 16_384
 
 
 def hamming_links(codes: DataFrame, distance: int, tile_codes: int = 512) -> DataFrame:
@@ -40,11 +44,29 @@ def hamming_links(codes: DataFrame, distance: int, tile_codes: int = 512) -> Dat
     codes or probes is cut into tiles that go to different tasks. Pairs exist only inside a task, a
     bounded number at a time, and leave it reduced to stars.
     """
-    plan, is_probe = fit_plan(codes, distance), F.col("is_probe")
+    plan = fit_plan(codes, distance)
     entries = codes.mapInArrow(plan.entries, "bucket long, code long, is_probe boolean")
+    return (
+        in_tiles(entries, tile_codes)
+        .repartition(shuffle_tasks(codes.sparkSession), "bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "is_probe")
+        .mapInArrow(partial(_verify, distance), LINKS)
+    )
+
+
+def in_tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
+    """Copy the entries into tiles, so that each code meets each probe of its bucket in just one.
+
+    Smaller tiles mean more copies. So a tile's side grows beyond `tile_codes`, up to
+    `MAX_TILE_CODES`, once its bucket alone has `TILES_PER_TASK` tiles for every task.
+    """
+    is_probe = F.col("is_probe")
+    indexed, probes = F.count_if(~is_probe), F.count_if(is_probe)
+    enough = TILES_PER_TASK * shuffle_tasks(entries.sparkSession)
+    grown = F.least(F.sqrt(indexed / enough * probes), F.lit(MAX_TILE_CODES))
+    side = F.greatest(grown, F.lit(tile_codes))
     grids = entries.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / tile_codes).alias("height"),
-        F.ceil(F.count_if(is_probe) / tile_codes).alias("width"),
+        F.ceil(indexed / side).alias("height"), F.ceil(probes / side).alias("width")
     )
     crowded = stored(grids.where("height > 1 OR width > 1"))
 
@@ -60,9 +82,6 @@ def hamming_links(codes: DataFrame, distance: int, tile_codes: int = 512) -> Dat
         .where(copies > 0)
         .withColumn("step", F.explode(F.sequence(F.lit(0), copies - 1)))
         .select("bucket", tile.alias("tile"), "is_probe", "code")
-        .repartition(shuffle_tasks(codes.sparkSession), "bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "is_probe")
-        .mapInArrow(partial(_verify, distance), LINKS)
     )
 
 
