@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptake.operators.skew import BROADCAST_ROWS, broadcast_if_few
+from uptake.workspace import stored
 
 # The columns under which intermediate tables refer to a document.
 KEY = ("id", "variant")
@@ -63,18 +64,28 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(spare[name]) for name in added}).drop(*spare.values())
 
 
-def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of all documents but those in `keys`, a stored table of `KEY`."""
+def without(docs: DataFrame, keys: DataFrame, drop_repeats: bool = False) -> DataFrame:
+    """The rows of all documents but those in `keys`, a stored table of `KEY`.
+
+    Texts are shuffled, once, only to `drop_repeats` or if the keys are too many to broadcast.
+    """
     key = spare_names(docs, *KEY)
     listed = broadcast_if_few(keys.select(*KEY).toDF(*key), BROADCAST_ROWS)
-    return docs.select("*", *document_key(key)).join(listed, key, "left_anti").drop(*key)
+    keyed = docs.select("*", *document_key(key))
+    if drop_repeats:
+        keyed = keyed.dropDuplicates(key)
+    return keyed.join(listed, key, "left_anti").drop(*key)
 
 
-def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of each document in `keys`, however often that row is repeated."""
-    key = spare_names(docs, *KEY)
-    distinct = docs.select("*", *document_key(key)).dropDuplicates(key)
-    return distinct.join(keys.select(*KEY).toDF(*key), key, "left_semi").drop(*key)
+def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of each document that is kept, however often that row is repeated.
+
+    `verdicts` says per `KEY` whether the document is `kept` and how many `rows` it has. It may
+    leave out kept documents of a single row.
+    """
+    unusual = stored(verdicts.select(*KEY, "kept", "rows").where("NOT kept OR rows > 1"))
+    has_repeats = not unusual.where("rows > 1").isEmpty()
+    return without(docs, unusual.where("NOT kept"), drop_repeats=has_repeats)
 
 
 def each_value(column: pa.Array) -> Iterator:

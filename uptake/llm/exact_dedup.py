@@ -27,12 +27,12 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     Of the rows with one text, that of the largest id is kept; a null id only if there is no other.
     Null equals the empty text. Repeated rows each count in `group_size` and are marked alike.
     """
-    return with_results(docs, _verdicts(docs, block_bytes))
+    return with_results(docs, _verdicts(docs, block_bytes).drop("rows"))
 
 
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per distinct text, that which `exact_copies` keeps, with all its columns."""
-    return one_row_each(docs, _verdicts(docs, block_bytes).where("kept"))
+    return one_row_each(docs, _verdicts(docs, block_bytes))
 
 
 def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -119,6 +119,7 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     keep_id = F.coalesce("largest", "doc_id")
     return judged.select(
         *KEY,
+        "rows",
         "identity",
         keep_id.alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

@@ -43,7 +43,8 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each group of `near_copies`, that of the smallest id, with all its columns."""
-    return one_row_each(docs, _grouped(docs, shingle_words, max_distance).where("kept"))
+    in_groups = _grouped(docs, shingle_words, max_distance).where("group_size > 1")
+    return one_row_each(docs, in_groups.groupBy(*KEY, "kept").agg(F.count("*").alias("rows")))
 
 
 def fingerprint_of(text: bytes, shingle_words: int) -> int:
