@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from uptake.functions.numbers import long_array
 from uptake.llm.documents import whole_text
 from uptake.llm.tokens import ID_BYTES, Encoder
-from uptake.workspace import stored
+from uptake.llm.workers import release_freed_memory, stored_from_texts
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 PIECES_PER_BATCH = 1_000
@@ -103,17 +103,21 @@ def pack_documents(
     fields = {name: "binary" if name == "ids" else "long" for name in PIECE_COLUMNS}
     types = [pa.binary() if kind == "binary" else pa.int64() for kind in fields.values()]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder.start()
         encoded = (doc for batch in batches for doc in zip(batch[0].to_pylist(), encode(batch[1])))
         rows = _placed(packer.fill(piece for doc in encoded for piece in packer.cut(*doc)))
         while some := list(islice(rows, PIECES_PER_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some), types)), list(fields))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pieces_of(batches)
+        release_freed_memory()
+
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     packed = texts.mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
     # A retried task may see its rows in another order, so exactly one attempt has to count.
-    packed = stored(packed.withColumn("task", F.spark_partition_id()))
+    packed = stored_from_texts(packed.withColumn("task", F.spark_partition_id()))
 
     counts = dict(packed.groupBy("task").agg(F.max("sequence_id") + 1).collect())
     earlier = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)

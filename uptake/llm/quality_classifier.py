@@ -16,6 +16,7 @@ from uptake.functions.scores import sigmoid
 from uptake.llm.documents import KEY, document_key, site_key, text_bytes, without
 from uptake.llm.shrinkage import overall_rate, prior_strength, shrunk_rate
 from uptake.llm.text_model import FEATURE_COUNT, TextModel, fit_text_model, text_features
+from uptake.llm.workers import stored_from_texts
 from uptake.operators.skew import look_up
 from uptake.workspace import stored
 
@@ -56,7 +57,8 @@ def _classified(
 ) -> DataFrame:
     site = [host.cast("string").alias("host"), path.cast("string").alias("path")]
     texts = docs.select(*document_key(), "doc_id", *site, text_bytes().alias("data"))
-    measured = stored(texts.withColumn("features", text_features(F.col("data"))).drop("data"))
+    features = text_features(F.col("data"))
+    measured = stored_from_texts(texts.withColumn("features", features).drop("data"))
     model = _fit(measured, labels, settings.max_training_rows)
 
     # As decimals, the chances add up to the same sums in any order.

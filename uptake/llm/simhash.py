@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 from uptake.llm.components import connected_components
 from uptake.llm.documents import KEY, document_key, each_value, one_row_each, text_bytes
 from uptake.llm.pigeonhole import BITS, hamming_links
+from uptake.llm.workers import stored_from_texts
 from uptake.operators.skew import join_lookup, look_up
 from uptake.workspace import stored
 
@@ -76,7 +77,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
     texts = docs.select("doc_id", *document_key(), text_bytes().alias("data"))
-    coded = stored(texts.select("doc_id", *KEY, _fingerprints(shingle_words).alias("code")))
+    code = _fingerprints(shingle_words).alias("code")
+    coded = stored_from_texts(texts.select("doc_id", *KEY, code))
     nodes = stored(
         coded.groupBy("code").agg(
             F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("rows")
