@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, plan_of
 from tests.llm.corpora import ODD_ROWS, assert_agrees_with_sql, documents, odd_documents, prose
-from uptake.llm import shrinkage
+from uptake.llm import quality_rules, shrinkage
 from uptake.llm.quality_rules import judge_documents, measure_texts
 from uptake.llm.queries import host_quality_rules
 from uptake.sources.tables import read_table
@@ -27,7 +27,9 @@ def test_measures_by_hand(spark):
     ]
 
 
-def test_odd_texts_are_judged_as_in_sql(spark):
+@pytest.mark.parametrize("hash_bits", [64 - quality_rules.START_BITS, 2])
+def test_odd_texts_are_judged_as_in_sql_even_if_hashes_collide(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(quality_rules, "START_BITS", 64 - hash_bits)
     docs = documents(spark, enumerate(row[1] for row in ODD_ROWS))
     judged = judge_documents(docs, F.col("source"))
     assert_agrees_with_sql(judged, "host_quality_rules", documents=docs)
@@ -80,4 +82,6 @@ def test_odd_rows_each_get_a_verdict_and_no_rows_get_none(spark):
 def test_measuring_needs_no_python_and_no_shuffle_and_splits_once(spark, sample):
     plan = plan_of(measure_texts(read_table(spark, sample, "documents"), F.col("source")))
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("array_remove(split(") == plan.count("sort_array(") == 1
+    assert plan.count("array_remove(split(") == plan.count("xxhash64(") == 1
+    # One sort is that of the hashes, and the other that of the windows which share one.
+    assert (plan.count("sort_array("), plan.count("sort_array(transform(filter(")) == (2, 1)

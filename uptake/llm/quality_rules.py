@@ -18,6 +18,8 @@ SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]+"
 WINDOW_WORDS = 3
+# So many bits hold any position in an array.
+START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -114,18 +116,44 @@ def measure_texts(docs: DataFrame, host: Column) -> DataFrame:
         "doc_id",
         "host",
         *[count.cast("long").alias(name) for name, count in counts.items()],
-        _sorted_windows(F.col("words")).alias("windows"),
+        "words",
+        _sorted_hashes(F.col("words")).alias("hashes"),
     )
-    return counted.withColumn("n_repeat_words", _repeated_words(F.col("windows"))).drop("windows")
+    return (
+        counted.withColumn("windows", _sorted_suspects(F.col("words"), F.col("hashes")))
+        .withColumn("n_repeat_words", _repeated_words(F.col("windows")))
+        .drop("words", "hashes", "windows")
+    )
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *[words[start + step] for step in range(1, WINDOW_WORDS)]]
+
+
+def _sorted_hashes(words: Column) -> Column:
+    """One number per window, its hash above its start. Numbers sort far faster than words do."""
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), START_BITS).bitwiseOR(start)
+
+    last = F.size(words) - WINDOW_WORDS
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+    return F.sort_array(F.transform(starts, hashed))
+
+
+def _sorted_suspects(words: Column, hashes: Column) -> Column:
+    """The `words` and `start` of the windows that share a hash. Only these can be repeats."""
 
+    def shares_its_hash(hashed: Column, rank: Column) -> Column:
+        before, after = (hashed.bitwiseXOR(F.get(hashes, rank + step)) for step in (-1, 1))
+        return (F.shiftright(before, START_BITS) == 0) | (F.shiftright(after, START_BITS) == 0)
 
-def _sorted_windows(words: Column) -> Column:
-    def window(word: Column, start: Column) -> Column:
-        following = [words[start + step] for step in range(1, WINDOW_WORDS)]
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), start.alias("start"))
+    def window(hashed: Column) -> Column:
+        start = hashed.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        spelt = F.concat_ws(" ", *_window(words, start))
+        return F.struct(spelt.alias("words"), start.alias("start"))
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.sort_array(F.transform(openers, window))
+    return F.sort_array(F.transform(F.filter(hashes, shares_its_hash), window))
 
 
 def _repeated_words(windows: Column) -> Column:
