@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, assert_other_columns_intact, documents, odd_documents
 from uptake.llm.mixing import (
     MAX_PERIOD,
@@ -20,6 +20,7 @@ from uptake.llm.mixing import (
 )
 from uptake.llm.queries import mixed_sources
 from uptake.session import session_settings
+from uptake.workspace import stored
 
 
 def corpus(spark, counts):
@@ -67,6 +68,24 @@ def test_the_mix_is_fair_in_every_prefix_and_ends_when_a_source_runs_out(spark):
         assert mix_sources(docs.repartition(5), weights | {"spam": 0}, **options).collect() == rows
 
 
+def test_documents_are_shuffled_once_and_mixed_alike_without_a_broadcast(spark, monkeypatch):
+    docs, weights = stored(corpus(spark, {"web": 300, "books": 100})), {"web": 2, "books": 1}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_sources(docs, weights, block_size=25)
+        assert plan_of(mixed).count("- Exchange ") == 1
+        monkeypatch.setattr("uptake.llm.mixing.BROADCAST_ROWS", 0)
+        assert mix_sources(docs, weights, block_size=25).collect() == mixed.collect()
+
+
+def test_a_row_that_makes_up_half_of_the_table_is_spread_over_all_tasks(spark):
+    docs = corpus(spark, {"web": 400}).union(documents(spark, [(7, "x" * 9, "en", "web")] * 400))
+    mixed = mix_sources(docs, {"web": 1}, block_size=10)
+    rows = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.slot for row in rows] == list(range(800))
+    copies = Counter(row.task for row in rows if row.document.doc_id == 7)
+    assert copies.total() == 401 and len(copies) == 8 and max(copies.values()) < 75
+
+
 def test_tempering_favours_small_sources_up_to_a_limit_and_pools_the_tiny(spark):
     docs = corpus(spark, {"a": 800, "b": 150, "c": 46, "d": 2, None: 2})
     weights = tempered_weights(docs, exponent=0.5, max_boost=2, min_share=0.01)

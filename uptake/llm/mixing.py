@@ -6,6 +6,7 @@ slot takes the released block that is due first. After any number of slots t, ev
 had less than one block more or fewer than w * t (Baruah and others 1996).
 
 With weights in whole numbers the order repeats, so all rows look up their slot in one period.
+The order is worked out on sizes alone. Then just the documents of the mix go to their places.
 """
 
 import heapq
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from uptake.functions.numbers import long_array
 from uptake.llm.documents import document_key, whole_text
 from uptake.operators.reshape import constant_rows
+from uptake.operators.skew import BROADCAST_ROWS, broadcast_if_few
 from uptake.session import shuffle_tasks
 from uptake.workspace import stored
 
@@ -80,6 +82,7 @@ def mix_sources(
     `deadline` and `slot`. Rows come in order of `slot` and `start`, the `size` of all that their
     source gave before them. A document belongs to the block in which it starts, and a long one
     fills the next blocks too. Sizes are at least 1, also if null, and repeated rows each count.
+    They are spread over the mix like any others, at places that depend on the input's partitions.
     """
     if min(block_size, epochs) < 1 or not all(0 <= w < math.inf for w in weights.values()):
         raise ValueError("weights must be finite and not negative, block size and epochs positive")
@@ -94,7 +97,8 @@ def mix_sources(
         F.xxhash64(F.lit(seed), *document_key()).alias("draw"),
     )
     weighted = [number for number, source in enumerate(sources) if weights.get(source)]
-    queued, supply = _queued(drawn.where(F.col("stream").isin(weighted)))
+    drawn, tickets = _without_ties(drawn.where(F.col("stream").isin(weighted)))
+    queued, supply = _queued(tickets)
     shares = whole_weights({number: weights[sources[number]] for number in sorted(supply)})
     slots, period = pfair_period(shares), sum(shares.values())
 
@@ -109,12 +113,21 @@ def mix_sources(
     layout = constant_rows(docs.sparkSession, turns, "stream long, turn long, place long")
     share, turn = by_stream(shares), F.col("turn")
     lap_start = F.call_function("div", F.col("block"), share) * period
-    scheduled = (
-        queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("start", F.col("start") + F.col("epoch") * by_stream(supply))
-        .withColumn("block", F.call_function("div", F.col("start"), F.lit(block_size)))
-        .withColumn("turn", F.col("block") % share)
-        .join(F.broadcast(layout), ["stream", "turn"])
+    end = min(map(first_unfilled_slot, shares), default=1)
+
+    def scheduled(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("block", F.call_function("div", F.col("start"), F.lit(block_size)))
+            .withColumn("turn", F.col("block") % share)
+            .join(F.broadcast(layout), ["stream", "turn"])
+            .withColumn("slot", lap_start + F.col("place"))
+            .where(F.col("slot") < end)
+        )
+
+    uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+    uses = uses.withColumn("start", F.col("start") + F.col("epoch") * by_stream(supply))
+    return (
+        scheduled(_sent_to_tasks(drawn, scheduled(uses), end))
         .select(
             "document",
             "epoch",
@@ -122,12 +135,12 @@ def mix_sources(
             "block",
             (lap_start + F.floor(turn * period / share)).alias("release"),
             (lap_start + F.ceil((turn + 1) * period / share)).alias("deadline"),
-            (lap_start + F.col("place")).alias("slot"),
+            "slot",
             "start",
             "size",
         )
+        .sortWithinPartitions("slot", "start")
     )
-    return _in_order(scheduled, end=min(map(first_unfilled_slot, shares), default=1))
 
 
 def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
@@ -161,30 +174,62 @@ def pfair_period(shares: Mapping[int, int]) -> dict[int, list[int]]:
     return slots
 
 
-def _queued(drawn: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with their `start` in their stream, in order of `draw`, and each stream's size.
+def _without_ties(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a `draw` of their own each, and a stored copy of them without the documents.
 
-    Draws are hashes, so their ranges are even, and a large source spreads over all tasks.
+    Repeated rows draw again, by their position. They are stored, so that a retry finds them alike.
     """
+    tickets = stored(drawn.drop("document"))
+    ties = stored(tickets.groupBy("draw").count().where("count > 1").drop("count"))
+    if ties.isEmpty():
+        return drawn, tickets
+    ties = broadcast_if_few(ties)
+    again = F.xxhash64("draw", F.monotonically_increasing_id())
+    parted = stored(drawn.join(ties, "draw", "left_semi").withColumn("draw", again))
+    return (
+        drawn.join(ties, "draw", "left_anti").unionByName(parted),
+        tickets.join(ties, "draw", "left_anti").unionByName(parted.drop("document")),
+    )
 
-    def size_before(order: str, *within: str) -> Column:
-        ordered = Window.partitionBy(*within).orderBy(order)
-        return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
-    range_bits = (8 * shuffle_tasks(drawn.sparkSession)).bit_length()
-    ranged = drawn.withColumn("range", F.shiftright("draw", 64 - range_bits))
+def _queued(tickets: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their `start` in their stream, in order of `draw`, and each stream's size."""
+    ranged = _with_range(tickets, per_task=8)
     totals = stored(ranged.groupBy("stream", "range").agg(F.sum("size").alias("size")))
-    offsets = totals.select("stream", "range", size_before("range", "stream").alias("offset"))
-    start = F.col("offset") + size_before("draw", "stream", "range")
+    offsets = totals.select("stream", "range", _size_before("range", "stream").alias("offset"))
+    start = F.col("offset") + _size_before("draw", "stream", "range")
     supply = dict(totals.groupBy("stream").agg(F.sum("size")).collect())
     return ranged.join(offsets, ["stream", "range"]).withColumn("start", start), supply
 
 
-def _in_order(scheduled: DataFrame, end: int) -> DataFrame:
-    """The slots before `end`, sorted. They are equally large, so their ranges need no sampling."""
-    tasks = shuffle_tasks(scheduled.sparkSession)
+def _sent_to_tasks(drawn: DataFrame, uses: DataFrame, end: int) -> DataFrame:
+    """The documents with the `epoch` and `start` of their `uses`, each in the task of its `slot`.
+
+    Tasks take equal runs of the slots before `end`, and so one run of draws from each stream. The
+    bounds of those runs route the documents. They grow with sources times tasks, not with the rows.
+    """
+    tasks, run = shuffle_tasks(drawn.sparkSession), ("task", "stream", "range", "epoch")
+    routes = stored(
+        _with_range(uses, per_task=1)
+        .withColumn("task", (F.col("slot") * tasks / end).cast("int"))
+        .groupBy(*run)
+        .agg(F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("start").alias("start"))
+    )
     return (
-        scheduled.where(F.col("slot") < end)
-        .repartitionById(tasks, (F.col("slot") * tasks / end).cast("int"))
-        .sortWithinPartitions("slot", "start")
+        _with_range(drawn, per_task=1)
+        .join(broadcast_if_few(routes, BROADCAST_ROWS), ["stream", "range"])
+        .where(F.col("draw").between(F.col("low"), F.col("high")))
+        .repartitionById(tasks, F.col("task"))
+        .withColumn("start", F.col("start") + _size_before("draw", *run))
     )
+
+
+def _with_range(rows: DataFrame, per_task: int) -> DataFrame:
+    """Draws are hashes, so their ranges are even, and a large source spreads over all tasks."""
+    range_bits = (per_task * shuffle_tasks(rows.sparkSession)).bit_length()
+    return rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
+
+
+def _size_before(order: str, *within: str) -> Column:
+    ordered = Window.partitionBy(*within).orderBy(order)
+    return F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
