@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_ROWS, assert_other_columns_intact, odd_documents
-from uptake.llm import pigeonhole
+from uptake.llm import clouds, pigeonhole
 from uptake.llm.components import LINKS, connected_components
 from uptake.llm.queries import near_copy_groups
 from uptake.llm.simhash import drop_near_copies, fingerprint_of, near_copies
@@ -113,6 +114,29 @@ def test_links_connect_just_what_all_close_pairs_connect(spark, monkeypatch, dis
     assert groups_of(links) == groups_of(close_pairs(codes, distance))
 
 
+@pytest.mark.parametrize(("distance", "points", "radius"), [(3, 700, 16), (3, 42, 6), (5, 8, 3)])
+def test_no_link_is_lost_at_the_rim_of_a_cloud(spark, monkeypatch, distance, points, radius):
+    monkeypatch.setattr(clouds, "POINTS_PER_CODE", points)
+    assert clouds.cloud_radius(distance) == radius
+    codes = skewed_codes(distance)
+    table = frame(spark, "code bigint", *zip(codes))
+    with patch.object(pigeonhole, "cloud_links", wraps=clouds.cloud_links) as linked:
+        links = pigeonhole.hamming_links(table, distance, tile_codes=8, cloud_codes=8).collect()
+    assert linked.call_args.args[0].count() > 100
+    assert groups_of(links) == groups_of(close_pairs(codes, distance))
+
+
+@pytest.mark.parametrize("distance", [0, 1, 3])
+def test_a_sparse_cloud_is_linked_by_close_pairs_only(spark, distance):
+    draw, centre = random.Random(0), -0x0123456789ABCDEF
+    offsets = {sum(1 << bit for bit in draw.sample(range(64), n % 8)) for n in range(600)}
+    codes = [centre ^ (offset + 2**63) % 2**64 - 2**63 for offset in offsets]
+    members = frame(spark, "code bigint, centre bigint", *[(code, centre) for code in codes * 2])
+    assert members.agg(clouds.majority_code()).first()[0] == centre
+    links, close = clouds.cloud_links(members, distance).collect(), close_pairs(codes, distance)
+    assert set(links) <= set(close) and groups_of(links) == groups_of(close)
+
+
 def test_a_long_path_and_a_star_are_contracted_until_they_fit_a_task(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 500)] + [(900, 901)] * 2
     found = connected_components(frame(spark, LINKS, *links), links_per_task=30).collect()
@@ -144,7 +168,8 @@ def test_a_dense_bucket_is_copied_in_proportion_to_its_size_until_tiles_are_full
         entries = spark.range(2 * codes).selectExpr(
             "0L AS bucket", "id DIV 2 AS code", "id % 2 = 0 AS is_probe"
         )
-        tiles = pigeonhole.in_tiles(entries, 8).groupBy("tile").count()
+        crowded = pigeonhole.crowded_buckets(entries, 8)
+        tiles = pigeonhole.in_tiles(entries, crowded, 8).groupBy("tile").count()
         return [size for _, size in tiles.collect()]
 
     small, large = tile_sizes(1_000), tile_sizes(8_000)

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.llm.arrays import changes, ranges, runs
+from uptake.llm.clouds import BITS, cloud_links, cloud_radius, majority_code
 from uptake.llm.components import LINKS, stars
 from uptake.operators.skew import look_up
 from uptake.session import shuffle_tasks
 from uptake.workspace import stored
 
-BITS = 64
 # A histogram covers at most so many bits. A wider part is estimated from several.
 HISTOGRAM_BITS = 16
 # Shuffling one probe costs about as much as verifying so many candidates.
@@ -35,40 +35,76 @@ CANDIDATES_AT_ONCE = 500_000
 TILES_PER_TASK = 8
 # Tiles stop growing at so many codes and probes, which bounds the memory and time that one takes.
 MAX_TILE_CODES = 16_384
+# With more codes and more probes than this, a bucket is cheaper to link as a cloud than to verify.
+CLOUD_CODES = 32_768
 
 
-def hamming_links(codes: DataFrame, distance: int, tile_codes: int = 512) -> DataFrame:
+def hamming_links(
+    codes: DataFrame, distance: int, tile_codes: int = 512, cloud_codes: int = CLOUD_CODES
+) -> DataFrame:
     """Links `a`, `b` with the same components as all pairs of codes within `distance` bits.
 
     `codes` is a stored table of distinct values of `code`. A bucket with more than `tile_codes`
     codes or probes is cut into tiles that go to different tasks. Pairs exist only inside a task, a
-    bounded number at a time, and leave it reduced to stars.
+    bounded number at a time, and leave it reduced to stars. Beyond `cloud_codes` codes and probes,
+    those near the bucket's centre are linked by `clouds` instead. Neither size changes the result.
     """
     plan = fit_plan(codes, distance)
     entries = codes.mapInArrow(plan.entries, "bucket long, code long, is_probe boolean")
-    return (
-        in_tiles(entries, tile_codes)
-        .repartition(shuffle_tasks(codes.sparkSession), "bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "is_probe")
-        .mapInArrow(partial(_verify, distance), LINKS)
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        return (
+            tiles.repartition(shuffle_tasks(codes.sparkSession), "bucket", "tile")
+            .sortWithinPartitions("bucket", "tile", "is_probe")
+            .mapInArrow(partial(_verify, distance), LINKS)
+        )
+
+    crowded = crowded_buckets(entries, tile_codes)
+    dense = crowded.where(F.least("indexed", "probes") > cloud_codes)
+    if dense.isEmpty():
+        return verified(in_tiles(entries, crowded, tile_codes))
+    cloud, rest = split_off_clouds(entries, dense, distance)
+    tiles = in_tiles(rest, crowded_buckets(rest, tile_codes), tile_codes)
+    return verified(tiles).union(cloud_links(cloud, distance))
+
+
+def crowded_buckets(entries: DataFrame, tile_codes: int) -> DataFrame:
+    """The buckets with over `tile_codes` codes or probes, counted as `indexed` and `probes`."""
+    is_probe = F.col("is_probe")
+    sizes = entries.groupBy("bucket").agg(
+        F.count_if(~is_probe).alias("indexed"), F.count_if(is_probe).alias("probes")
     )
+    return stored(sizes.where(F.greatest("indexed", "probes") > tile_codes))
 
 
-def in_tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
+def split_off_clouds(
+    entries: DataFrame, dense: DataFrame, distance: int
+) -> tuple[DataFrame, DataFrame]:
+    """The entries near the `centre` of a `dense` bucket, and those that are still to be verified.
+
+    The two overlap in a rim `distance` bits wide, so every close pair lies whole in one of them.
+    """
+    in_dense = look_up(entries, dense, "bucket", "code").dropna(subset="indexed")
+    centres = stored(in_dense.groupBy("bucket").agg(majority_code().alias("centre")))
+    centred = look_up(entries, centres, "bucket", "code")
+    off, radius = F.bit_count(F.col("code").bitwiseXOR(F.col("centre"))), cloud_radius(distance)
+    rest = centred.where(off.isNull() | (off > radius - distance)).drop("centre")
+    return centred.where(off <= radius), rest
+
+
+def in_tiles(entries: DataFrame, crowded: DataFrame, tile_codes: int) -> DataFrame:
     """Copy the entries into tiles, so that each code meets each probe of its bucket in just one.
 
     Smaller tiles mean more copies. So a tile's side grows beyond `tile_codes`, up to
     `MAX_TILE_CODES`, once its bucket alone has `TILES_PER_TASK` tiles for every task.
     """
-    is_probe = F.col("is_probe")
-    indexed, probes = F.count_if(~is_probe), F.count_if(is_probe)
+    is_probe, indexed, probes = F.col("is_probe"), F.col("indexed"), F.col("probes")
     enough = TILES_PER_TASK * shuffle_tasks(entries.sparkSession)
     grown = F.least(F.sqrt(indexed / enough * probes), F.lit(MAX_TILE_CODES))
     side = F.greatest(grown, F.lit(tile_codes))
-    grids = entries.groupBy("bucket").agg(
-        F.ceil(indexed / side).alias("height"), F.ceil(probes / side).alias("width")
+    grids = crowded.select(
+        "bucket", F.ceil(indexed / side).alias("height"), F.ceil(probes / side).alias("width")
     )
-    crowded = stored(grids.where("height > 1 OR width > 1"))
 
     # Each code fills a row of its bucket's grid and each probe a column. So a crowded bucket that
     # all probes avoid has no tiles, and costs nothing.
@@ -77,7 +113,7 @@ def in_tiles(entries: DataFrame, tile_codes: int) -> DataFrame:
     column = F.when(is_probe, F.pmod(F.xxhash64("code"), width)).otherwise(step)
     tile, copies = row * width + column, F.when(is_probe, height).otherwise(width)
     return (
-        look_up(entries, crowded, "bucket", "code")
+        look_up(entries, grids, "bucket", "code")
         .fillna(1, ["height", "width"])
         .where(copies > 0)
         .withColumn("step", F.explode(F.sequence(F.lit(0), copies - 1)))
