@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_ROWS, assert_other_columns_intact, documents, odd_documents
-from uptake.llm.mixing import (
-    MAX_PERIOD,
-    mix_sources,
-    mixed_documents,
-    pfair_period,
-    tempered_weights,
-    whole_weights,
-)
+from uptake.llm.mixing import mix_sources, mixed_documents, tempered_weights, whole_weights
+from uptake.llm.pfair import backlog_lows, pfair_run
 from uptake.llm.queries import mixed_sources
 from uptake.session import session_settings
 from uptake.workspace import stored
@@ -39,16 +33,30 @@ def assert_fair(order, weights):
 @given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_ahead_or_behind(weights):
     shares = dict(enumerate(weights))
-    taken = sorted((slot, source) for source, own in pfair_period(shares).items() for slot in own)
+    taken = [(slot, source) for source, *_, slot in pfair_run(weights, 0, sum(weights))]
     assert [slot for slot, _ in taken] == list(range(sum(weights)))
     assert_fair([source for _, source in taken] * 2, shares)
 
 
-def test_simple_ratios_are_exact_and_others_rounded():
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 999), min_size=1), st.integers(1, 60))
+def test_separate_runs_give_the_order_of_a_single_one(shares, length):
+    turns, lows = [], []
+    for start in range(0, 8 * length, length):
+        turns += pfair_run(shares, start, start + length, lows)
+        lows += backlog_lows(shares, start, start + length)
+    assert turns == list(pfair_run(shares, 0, 8 * length))
+
+
+def test_simple_ratios_are_exact_and_others_keep_their_precision():
     assert whole_weights({0: 0.7, 1: 0.2, 2: 0.1}) == {0: 7, 1: 2, 2: 1}
     assert whole_weights({0: 1 / 3, 1: 2 / 3}) == {0: 1, 1: 2}
-    rounded = whole_weights({0: 2**0.5, 1: 3**0.5, 2: 1, 3: 1e-12})
-    assert rounded[3] == 1 and sum(rounded.values()) == pytest.approx(MAX_PERIOD, abs=4)
+    weights = {0: 2**0.5, 1: 3**0.5, 2: 1, 3: 1e-12, 4: 1e-30}
+    whole = whole_weights(weights)
+    assert whole[4] == 1
+    for number, weight in weights.items():
+        wanted = pytest.approx(weight / sum(weights.values()), rel=1e-15, abs=1e-18)
+        assert whole[number] / sum(whole.values()) == wanted
 
 
 def test_the_mix_is_fair_in_every_prefix_and_ends_when_a_source_runs_out(spark):
@@ -86,11 +94,42 @@ def test_a_row_that_makes_up_half_of_the_table_is_spread_over_all_tasks(spark):
     assert copies.total() == 401 and len(copies) == 8 and max(copies.values()) < 75
 
 
-def test_tempering_favours_small_sources_up_to_a_limit_and_pools_the_tiny(spark):
+def test_tempering_favours_each_small_source_up_to_a_limit(spark):
     docs = corpus(spark, {"a": 800, "b": 150, "c": 46, "d": 2, None: 2})
-    weights = tempered_weights(docs, exponent=0.5, max_boost=2, min_share=0.01)
+    weights = dict(tempered_weights(docs, exponent=0.5, max_boost=2).collect())
     rest = 0.9 / (800**0.5 + 150**0.5)
-    assert weights == pytest.approx({None: 0.1, "b": rest * 150**0.5, "a": rest * 800**0.5})
+    small = {"c": 0.092, "d": 0.004, None: 0.004}
+    assert weights == pytest.approx(small | {"b": rest * 150**0.5, "a": rest * 800**0.5})
+
+
+def test_thousands_of_small_sources_beside_a_hot_one_each_get_their_weight(spark, monkeypatch):
+    monkeypatch.setattr("uptake.llm.pfair.MIN_RUN", 1)
+    sources = ["hot"] * 2_000 + [f"small{n:04}" for n in range(2_000)] * 2
+    docs = stored(documents(spark, [(n, "x" * 399, "en", s) for n, s in enumerate(sources)]))
+    rows = mix_sources(docs, tempered_weights(docs)).collect()
+
+    had = Counter()
+    for place, row in enumerate(rows, 1):
+        source = row.document.source
+        had[source] += 1
+        assert row.weight == pytest.approx(1 / 6 if source == "hot" else 5 / 6 / 2_000)
+        assert row.release <= row.slot < row.deadline
+        assert place == len(rows) or row.slot < rows[place].slot
+    assert had.pop("hot") == pytest.approx(800, abs=15)
+    assert len(had) == 2_000 and set(had.values()) == {2}
+
+
+def test_a_table_of_weights_is_scheduled_over_many_tasks_as_in_one(spark, monkeypatch):
+    docs = stored(corpus(spark, {"hot": 400, None: 7} | {f"s{n}": n for n in range(1, 30)}))
+    weights, options = tempered_weights(docs), {"block_size": 10}
+    rows = mix_sources(docs, weights, **options).collect()
+    assert [row.slot for row in rows] == list(range(len(rows))) and len(rows) >= 673
+    exact = {source: Fraction(weight) for source, weight in weights.collect()}
+    assert_fair([row.document.source for row in rows], exact)
+    monkeypatch.setattr("uptake.llm.pfair.MIN_RUN", 1)
+    assert mix_sources(docs, weights, **options).collect() == rows
+    with pytest.raises(ValueError, match="one for each source"):
+        mix_sources(docs, weights.union(weights))
 
 
 def test_odd_rows_and_no_rows(spark):

@@ -1,35 +1,35 @@
 """Interleaving sources so that every prefix of the mix has their target weights, by Pfair order.
 
-Each source's documents are shuffled and cut into blocks of equal size. Block j, counted from 0, of
-a source of weight w is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each
-slot takes the released block that is due first. After any number of slots t, every source has then
-had less than one block more or fewer than w * t (Baruah and others 1996).
+Each source's documents are shuffled and cut into blocks of equal size, and `pfair` gives each block
+a slot. After any number of slots t, a source of weight w has had less than one block more or fewer
+than w * t. Weights and slots are tables, so every source has its own, however many there are.
 
-With weights in whole numbers the order repeats, so all rows look up their slot in one period.
 The order is worked out on sizes alone. Then just the documents of the mix go to their places.
 """
 
-import heapq
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.numbers import long_array
 from uptake.llm.documents import document_key, whole_text
+from uptake.llm.pfair import TURN, pfair_schedule
 from uptake.operators.reshape import constant_rows
 from uptake.operators.skew import BROADCAST_ROWS, broadcast_if_few
 from uptake.session import shuffle_tasks
 from uptake.workspace import stored
 
-# Weights are exact up to a period of about so many slots, and are rounded to it otherwise.
-MAX_PERIOD = 100_000
+# Whole weights add up to at most about this, which is finer than the floats that they come from.
+WEIGHT_SCALE = 2**62
 # About the bytes of one training sequence.
 BLOCK_SIZE = 8_192
+# A source's last block takes a whole slot however empty it is, so it should be one of several.
+BLOCKS_PER_SOURCE = 8
 
-Weights = Mapping[str | None, float]
+# By source, or as a table with one row of `source` and `weight` for each.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def text_size() -> Column:
@@ -37,37 +37,34 @@ def text_size() -> Column:
     return F.octet_length(whole_text()) + 1
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, min_share: float = 0.001
-) -> dict[str | None, float]:
-    """Weights that follow each `source`'s size to the power `exponent`, which favours small ones.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25) -> DataFrame:
+    """Each `source` with a `weight` that follows its size to the power `exponent`.
 
-    No weight is over `max_boost` times the source's share of the corpus, so a mix without repeats
-    uses at least about 1 / `max_boost` of it. Sources under `min_share`, however many, and the null
-    source are weighted together, under None. If even they fall short, the next smallest joins them.
+    That favours small ones. No weight is over `max_boost` times the source's share of the corpus,
+    so a mix without repeats uses at least about 1 / `max_boost` of it. Null is a source of its own.
     """
+    size = F.col("size")
     sizes = stored(docs.groupBy("source").agg(F.sum(text_size()).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    shares = dict(sorted(sizes.dropna().where(F.col("size") >= min_share * total).collect()))
-    rest = total - sum(shares.values())
-    if 0 < rest < min_share * total:
-        rest += shares.pop(min(shares, key=shares.get))
-    if rest:
-        shares[None] = rest
-
-    weights, left = {}, 1.0
-    wishes = {source: size**exponent for source, size in shares.items()}
-    for source in sorted(shares, key=lambda source: shares[source] / wishes[source]):
-        wished = left * wishes[source] / sum(wishes[s] for s in shares if s not in weights)
-        weights[source] = min(wished, max_boost * shares[source] / total)
-        left -= weights[source]
-    return weights
+    total, most = sizes.agg(F.sum(size), F.max(size**exponent)).first()
+    wish, limit = size**exponent / (most or 1), size / (total or 1) * max_boost
+
+    # What the sources at their limit leave over lifts the others, until no more of them reach it.
+    level, held_size = 0.0, -1
+    while True:
+        held = wish * level >= limit
+        size_now, wishes = sizes.agg(
+            F.zeroifnull(F.sum(F.when(held, size))), _steady_sum(F.when(~held, wish))
+        ).first()
+        if size_now == held_size or not wishes:
+            return sizes.select("source", F.least(wish * level, limit).alias("weight"))
+        held_size = size_now
+        level = max(level, (1 - max_boost * held_size / total) / wishes)
 
 
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
     size: Column | None = None,
     epochs: int = 1,
     seed: int = 0,
@@ -78,69 +75,37 @@ def mix_sources(
     The weight under None is that of the null `source` and all unnamed ones together. Sources of no
     weight are left out, and so are the weights of sources without documents.
 
+    Without a `block_size`, blocks have `BLOCK_SIZE`, or less where small sources would leave theirs
+    half empty: the smallest source, or a mean document if that is more, fills `BLOCKS_PER_SOURCE`.
+
     Each row has a whole `document` and its `epoch`, and its block's `weight`, number, `release`,
     `deadline` and `slot`. Rows come in order of `slot` and `start`, the `size` of all that their
     source gave before them. A document belongs to the block in which it starts, and a long one
     fills the next blocks too. Sizes are at least 1, also if null, and repeated rows each count.
     They are spread over the mix like any others, at places that depend on the input's partitions.
     """
-    if min(block_size, epochs) < 1 or not all(0 <= w < math.inf for w in weights.values()):
-        raise ValueError("weights must be finite and not negative, block size and epochs positive")
-    if len(weights) > MAX_PERIOD:
-        raise ValueError(f"name at most {MAX_PERIOD} sources, and weight the others under None")
-    sources = [None, *sorted(source for source in weights if source is not None)]
-    named = F.lit(sources[1:]).cast("array<string>")
+    if epochs < 1 or (block_size is not None and block_size < 1):
+        raise ValueError("block size and epochs must be positive")
+    shares = _shares(docs.sparkSession, weights)
     drawn = docs.select(
         F.struct("*").alias("document"),
-        F.zeroifnull(F.array_position(named, F.col("source").cast("string"))).alias("stream"),
+        _source_key().alias("source"),
         F.greatest(text_size() if size is None else size, F.lit(1)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), *document_key()).alias("draw"),
     )
-    weighted = [number for number, source in enumerate(sources) if weights.get(source)]
-    drawn, tickets = _without_ties(drawn.where(F.col("stream").isin(weighted)))
-    queued, supply = _queued(tickets)
-    shares = whole_weights({number: weights[sources[number]] for number in sorted(supply)})
-    slots, period = pfair_period(shares), sum(shares.values())
-
-    def first_unfilled_slot(stream: int) -> int:
-        laps, turn = divmod(-(-epochs * supply[stream] // block_size), shares[stream])
-        return laps * period + slots[stream][turn]
-
-    def by_stream(values: Mapping[int, int]) -> Column:
-        return long_array(values.get(n, 1) for n in range(len(sources)))[F.col("stream")]
-
-    turns = [(stream, *turn) for stream in slots for turn in enumerate(slots[stream])]
-    layout = constant_rows(docs.sparkSession, turns, "stream long, turn long, place long")
-    share, turn = by_stream(shares), F.col("turn")
-    lap_start = F.call_function("div", F.col("block"), share) * period
-    end = min(map(first_unfilled_slot, shares), default=1)
-
-    def scheduled(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("block", F.call_function("div", F.col("start"), F.lit(block_size)))
-            .withColumn("turn", F.col("block") % share)
-            .join(F.broadcast(layout), ["stream", "turn"])
-            .withColumn("slot", lap_start + F.col("place"))
-            .where(F.col("slot") < end)
-        )
-
-    uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    uses = uses.withColumn("start", F.col("start") + F.col("epoch") * by_stream(supply))
-    return (
-        scheduled(_sent_to_tasks(drawn, scheduled(uses), end))
-        .select(
-            "document",
-            "epoch",
-            (share / max(period, 1)).alias("weight"),
-            "block",
-            (lap_start + F.floor(turn * period / share)).alias("release"),
-            (lap_start + F.ceil((turn + 1) * period / share)).alias("deadline"),
-            "slot",
-            "start",
-            "size",
-        )
-        .sortWithinPartitions("slot", "start")
+    drawn, tickets = _without_ties(drawn)
+    queued, supply = _queued(_in_streams(tickets, shares))
+    streams = stored(supply.join(shares, "stream"))
+    block_size = block_size or _fitting_block_size(streams)
+    layout, end = _laid_out(streams, block_size, epochs)
+
+    uses = (
+        queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("start", F.col("start") + F.col("epoch") * F.col("supply"))
+        .withColumn("block", F.call_function("div", F.col("start"), F.lit(block_size)))
+        .join(layout, ["stream", "block"])
     )
+    return _sent_to_tasks(drawn, uses, end).sortWithinPartitions("slot", "start")
 
 
 def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
@@ -148,30 +113,85 @@ def mixed_documents(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     return mix_sources(docs, weights, **options).select("document.*")
 
 
-def whole_weights(weights: Mapping[int, float]) -> dict[int, int]:
-    """The smallest whole numbers in the weights' ratio, rounded if their sum would be too large."""
-    total = sum(weights.values())
-    shares = {n: Fraction(w / total).limit_denominator(MAX_PERIOD) for n, w in weights.items()}
-    period = 1
-    for share in shares.values():
-        period = min(math.lcm(period, share.denominator if share else MAX_PERIOD), MAX_PERIOD)
-    return {number: max(round(share * period), 1) for number, share in shares.items()}
-
-
-def pfair_period(shares: Mapping[int, int]) -> dict[int, list[int]]:
-    """For each source, its slots in one period, given to the earliest deadline first."""
-    period = sum(shares.values())
-    slots = {number: [] for number in shares}
-    waiting, released = [(0, number) for number in sorted(shares)], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, number = heapq.heappop(waiting)
-            deadline = -(-(len(slots[number]) + 1) * period // shares[number])
-            heapq.heappush(released, (deadline, number))
-        _, number = heapq.heappop(released)
-        slots[number].append(slot)
-        heapq.heappush(waiting, (len(slots[number]) * period // shares[number], number))
-    return slots
+def whole_weights(weights: Mapping) -> dict:
+    """Whole numbers in the ratio of positive weights: the smallest, if the ratio is simple."""
+    total = sum(map(Fraction, weights.values()))
+    exact = {key: Fraction(weight) / total for key, weight in weights.items()}
+    simple, scale = {}, 1
+    for key, share in exact.items():
+        simple[key] = share.limit_denominator()
+        scale = math.lcm(scale, simple[key].denominator)
+        if scale > WEIGHT_SCALE or not math.isclose(simple[key], share, rel_tol=1e-15):
+            return {key: max(round(share * WEIGHT_SCALE), 1) for key, share in exact.items()}
+    return {key: int(share * scale) for key, share in simple.items()}
+
+
+def _source_key() -> Column:
+    """The `source` as a text that is never null, and that sorts the null source first."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+
+def _steady_sum(fraction: Column) -> Column:
+    """A sum of values between 0 and 1 that doesn't depend on the order of the rows."""
+    return F.sum(fraction.cast("decimal(38,26)")).cast("double")
+
+
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weights as a table of `stream` and whole `share`."""
+    refusal = "weights must be finite and not negative, and one for each source"
+    if isinstance(weights, Mapping):
+        if not all(0 <= w < math.inf for w in weights.values()):
+            raise ValueError(refusal)
+        whole = whole_weights({source: float(w) for source, w in weights.items() if w})
+        rows = [(source, whole.get(source, 0)) for source in weights]
+        shares = constant_rows(spark, rows, "source string, share long")
+    else:
+        weight = F.col("weight").cast("double")
+        weights = stored(weights.select("source", "weight"))
+        most, valid, count, sources = weights.agg(
+            F.max(weight),
+            F.count_if((weight >= 0) & (weight < math.inf)),
+            F.count("*"),
+            F.count_distinct(_source_key()),
+        ).first()
+        if not valid == count == sources:
+            raise ValueError(refusal)
+        relative = weight / (most or 1)
+        scale = WEIGHT_SCALE / (weights.agg(_steady_sum(relative)).first()[0] or 1)
+        share = F.greatest(F.rint(relative * scale).cast("long"), (weight > 0).cast("long"))
+        shares = weights.withColumn("share", share)
+    return shares.select(_source_key().alias("stream"), "share")
+
+
+def _in_streams(tickets: DataFrame, shares: DataFrame) -> DataFrame:
+    """The rows that have a weight, with their `stream`: their source, or null if unnamed."""
+    of_unnamed = shares.where(F.col("stream") == "").first()
+    named = broadcast_if_few(shares, BROADCAST_ROWS)
+    return (
+        tickets.join(named, F.col("source") == F.col("stream"), "left")
+        .where(F.coalesce("share", F.lit(of_unnamed.share if of_unnamed else 0)) > 0)
+        .select(*tickets.columns, F.coalesce("stream", F.lit("")).alias("stream"))
+    )
+
+
+def _fitting_block_size(streams: DataFrame) -> int:
+    """A block size for the smallest stream, at which slots still grow in step with the rows."""
+    small = F.greatest(F.min("supply"), F.sum("supply") / F.sum("rows"))
+    fitting = streams.agg(F.ceil(small / BLOCKS_PER_SOURCE)).first()[0]
+    return min(fitting or BLOCK_SIZE, BLOCK_SIZE)
+
+
+def _laid_out(streams: DataFrame, block_size: int, epochs: int) -> tuple[DataFrame, int]:
+    """The `weight` and `TURN` of all blocks until a stream runs out, and the number of them."""
+    blocks = F.call_function("div", F.col("supply") * epochs + block_size - 1, F.lit(block_size))
+    total, first_due = streams.agg(F.sum("share"), F.min((blocks + 1) / F.col("share"))).first()
+    # The first missing block has its slot before its deadline.
+    slots = math.ceil(total * first_due) + 1 if total else 0
+    schedule = stored(pfair_schedule(streams, slots))
+    layout = schedule.join(broadcast_if_few(streams, BROADCAST_ROWS), "stream")
+    end = layout.where(F.col("block") >= blocks).agg(F.min("slot")).first()[0] or 1
+    weight = (F.col("share") / (total or 1)).alias("weight")
+    return layout.where(F.col("slot") < end).select("stream", weight, *TURN), end
 
 
 def _without_ties(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -192,35 +212,49 @@ def _without_ties(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _queued(tickets: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The rows with their `start` in their stream, in order of `draw`, and each stream's size."""
+def _queued(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their `start` in their stream, in order of `draw`, and each one's `supply`."""
     ranged = _with_range(tickets, per_task=8)
-    totals = stored(ranged.groupBy("stream", "range").agg(F.sum("size").alias("size")))
-    offsets = totals.select("stream", "range", _size_before("range", "stream").alias("offset"))
+    sums = F.sum("size").alias("size"), F.count("*").alias("rows")
+    totals = stored(ranged.groupBy("stream", "range").agg(*sums))
+    offsets = totals.select(
+        "stream",
+        "range",
+        _size_before("range", "stream").alias("offset"),
+        F.sum("size").over(Window.partitionBy("stream")).alias("supply"),
+    )
     start = F.col("offset") + _size_before("draw", "stream", "range")
-    supply = dict(totals.groupBy("stream").agg(F.sum("size")).collect())
+    supply = totals.groupBy("stream").sum("size", "rows").toDF("stream", "supply", "rows")
     return ranged.join(offsets, ["stream", "range"]).withColumn("start", start), supply
 
 
 def _sent_to_tasks(drawn: DataFrame, uses: DataFrame, end: int) -> DataFrame:
-    """The documents with the `epoch` and `start` of their `uses`, each in the task of its `slot`.
+    """The documents with the places of their `uses`, each in the task of its `slot`.
 
-    Tasks take equal runs of the slots before `end`, and so one run of draws from each stream. The
+    Tasks take equal runs of the slots before `end`, and so one run of draws from each source. The
     bounds of those runs route the documents. They grow with sources times tasks, not with the rows.
+    The places travel in the same shuffle, and meet their documents in the task.
     """
-    tasks, run = shuffle_tasks(drawn.sparkSession), ("task", "stream", "range", "epoch")
+    tasks = shuffle_tasks(drawn.sparkSession)
+    task = (F.col("slot") * tasks / end).cast("int").alias("task")
+    place = F.struct("weight", *TURN, "start", "size").alias("place")
+    places = stored(uses.select(task, "source", "draw", "epoch", place))
     routes = stored(
-        _with_range(uses, per_task=1)
-        .withColumn("task", (F.col("slot") * tasks / end).cast("int"))
-        .groupBy(*run)
-        .agg(F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("start").alias("start"))
+        _with_range(places, per_task=1)
+        .groupBy("task", "source", "range", "epoch")
+        .agg(F.min("draw").alias("low"), F.max("draw").alias("high"))
     )
+    use = ("task", "draw", "epoch")
     return (
         _with_range(drawn, per_task=1)
-        .join(broadcast_if_few(routes, BROADCAST_ROWS), ["stream", "range"])
+        .join(broadcast_if_few(routes, BROADCAST_ROWS), ["source", "range"])
         .where(F.col("draw").between(F.col("low"), F.col("high")))
+        .select(*use, "document")
+        .unionByName(places.drop("source"), allowMissingColumns=True)
         .repartitionById(tasks, F.col("task"))
-        .withColumn("start", F.col("start") + _size_before("draw", *run))
+        .withColumn("place", F.first("place", ignorenulls=True).over(Window.partitionBy(*use)))
+        .where(F.col("document").isNotNull())
+        .select("document", "epoch", "place.*")
     )
 
 
