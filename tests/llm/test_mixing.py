@@ -132,6 +132,17 @@ def test_a_table_of_weights_is_scheduled_over_many_tasks_as_in_one(spark, monkey
         mix_sources(docs, weights.union(weights))
 
 
+def test_a_long_mix_does_not_drift_from_weights_of_no_simple_ratio(spark):
+    weights = {"a": 2**0.5, "b": 3**0.5, "c": 1}
+    docs = stored(corpus(spark, dict.fromkeys(weights, 420)))
+    rows = mix_sources(docs, weights, block_size=1, size=F.lit(1_000)).collect()
+    assert rows[-1].slot > 1_000_000
+    for row in rows:
+        target = weights[row.document.source] / sum(weights.values())
+        assert abs(row.block - target * row.slot) < 1
+        assert row.weight == pytest.approx(target, abs=1e-15)
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     mixed = mixed_documents(docs, {None: 1})
