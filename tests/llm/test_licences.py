@@ -73,6 +73,38 @@ def test_matches_are_chained_across_edits_but_not_out_of_order_or_far_apart():
         assert labels == spans == [] and 0 < score < 0.4
 
 
+@pytest.mark.parametrize("label", ["agpl", "gpl", "lgpl"])
+def test_a_grant_without_its_warranty_paragraph_earns_its_own_label(label):
+    notice = max((text for own, text in bundled_templates() if own == label), key=len)
+    grant = notice.split("\n\n")[0]
+    *_, labels, _, spans = SCANNER.scan(f"{prose(1, 50)} {grant} {prose(2, 50)}".encode())
+    words = mentions(grant)[0]
+    assert labels == [label] and spans == [(label, 50, 50 + words, words / mentions(notice)[0])]
+
+
+@pytest.mark.parametrize(("words", "labels"), [(24, []), (25, ["mit"])])
+def test_a_long_excerpt_earns_a_label_without_naming_the_licence(words, labels):
+    assert SCANNER.scan(" ".join(MIT.split()[:words]).encode())[5] == labels
+
+
+@pytest.mark.parametrize(
+    ("name", "label"),
+    [
+        ("GNU Affero General Public", "agpl"),
+        ("GNU Lesser General Public", "lgpl"),
+        ("Creative Commons Attribution 3.0 Unported", "cc-by"),
+        ("Creative Commons Attribution-Share Alike 3.0 Unported", "cc-by-sa"),
+        ("Creative Commons Attribution-NonCommercial 2.5 Generic", "cc-by-nc"),
+        ("Creative Commons Attribution-NoDerivs 3.0 Unported", "cc-by-nd"),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "cc-by-nc-sa"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 2.0 Generic", "cc-by-nc-nd"),
+    ],
+)
+def test_spelled_out_names_earn_their_labels_in_any_version(name, label):
+    for opening in ("This work is licensed under a", "See the"):
+        assert SCANNER.scan(f"{opening} {name} License".encode())[5] == [label]
+
+
 def test_a_text_of_nothing_but_notices_takes_linear_time():
     findings = SCANNER.scan(b"Licensed under CC BY-NC 4.0. " * 20_000)
     assert findings[1] == len(findings[-1]) == 20_000 and findings[5] == ["cc-by", "cc-by-nc"]

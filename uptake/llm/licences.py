@@ -72,7 +72,8 @@ class LicenceScanner:
     """The names and templates to look for, and how closely a text has to follow a template.
 
     A match has at least `min_match` words, unless it is a whole template. Chained matches are at
-    most `max_gap` words apart in the text. A chain that covers `min_coverage` earns its label.
+    most `max_gap` words apart in the text. A chain earns its label if it covers `min_coverage` of
+    its template, or `enough_words` of it, as one paragraph of a longer notice does.
     """
 
     def __init__(
@@ -82,6 +83,7 @@ class LicenceScanner:
         min_match: int = 4,
         max_gap: int = 40,
         min_coverage: float = 0.7,
+        enough_words: int = 25,
     ):
         wordings = [*names, *(bundled_templates() if templates is None else templates)]
         words = [words_of(wording.text.encode()) for wording in wordings]
@@ -95,7 +97,7 @@ class LicenceScanner:
             size if number < len(names) else min(size, min_match)
             for number, size in enumerate(self._sizes)
         ]
-        self._max_gap, self._min_coverage = max_gap, min_coverage
+        self._max_gap, self._min_coverage, self._enough_words = max_gap, min_coverage, enough_words
 
     def scan(self, text: bytes) -> tuple:
         """The `FINDINGS` of one text."""
@@ -146,13 +148,16 @@ class LicenceScanner:
 
     def _spans(self, chains: list[tuple[_Chain, int]]) -> list[tuple[str, int, int, float]]:
         """The chains that earn a label. Of related licences on one passage, the closest wins."""
-        ranked = sorted(
-            (self._sizes[wording] - 2 * chain.covered, chain, wording)
-            for chain, wording in chains
-            if chain.covered >= self._min_coverage * self._sizes[wording]
-        )
+        ranked = []
+        for chain, wording in chains:
+            size = self._sizes[wording]
+            excerpt = chain.covered < self._min_coverage * size
+            if not excerpt or chain.covered >= self._enough_words:
+                # Excerpts compete by what they quote, or else the shortest relative would win.
+                expected = chain.covered / self._min_coverage if excerpt else size
+                ranked.append((expected - 2 * chain.covered, -chain.covered, size, chain, wording))
         spans, taken = [], set()
-        for _, chain, wording in ranked:
+        for *_, chain, wording in sorted(ranked):
             own = range(chain.start, chain.end)
             if 2 * len(taken.intersection(own)) < len(own):
                 taken.update(own)
