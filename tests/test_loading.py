@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.awkward_bank import FILES
-from tests.helpers import assert_same_rows, write_bank
+from tests.helpers import assert_same_rows, frame, plan_of, write_bank
+from uptake.operators import parsing
 from uptake.operators.parsing import parse_lines
 from uptake.plans import loading
 from uptake.session import session_settings
@@ -109,3 +110,18 @@ def test_quick_read_infers_or_casts_types(spark, tmp_path):
     columns = {"loan_id": "bigint", "status": "string"}
     cast = deliveries.read_delimited(spark, str(path), columns=columns)
     assert_same_rows(cast, [(5000000000, 'A;"x"')])
+
+
+def test_headers_are_searched_in_compiled_code_and_only_rejects_keep_a_path(spark, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(parsing, "checkpointed", lambda rows: parsed.append(rows) or rows)
+    body = 'name;id\nplain;1\n"a;""b""";"2"\n"";\n;""\nbad;+3'
+    files = frame(spark, SCHEMAS["bank_file"], (1, "ids.csv", body)).repartition(1)
+    lines = parse_lines(deliveries.file_lines(files), {"id": "bigint", "name": "string"})
+
+    accepted = [(1, "plain"), (2, 'a;"b"'), (None, None), (None, None)]
+    assert_same_rows(lines.accepted.select("id", "name"), accepted)
+    assert_same_rows(lines.rejected, [(1, "ids.csv", 6, "bad;+3", "bad_id")])
+    assert parsed[0].dropna(subset="file_name").count() == 1
+    searches = [step for step in plan_of(parsed[0]).splitlines() if "array_position(header" in step]
+    assert searches and not any("lambdafunction" in step for step in searches)

@@ -29,12 +29,16 @@ def parse_lines(
     `reason`, if its quoting is broken, it has more or fewer fields than the header, a numeric field
     holds no plain number, or the `required` column is null.
     """
-    texts = {name: F.get("texts", position) for position, name in enumerate(columns)}
+    texts = {name: f"_{name}_text" for name in columns}
     numeric = [name for name, kind in columns.items() if kind in PLAIN_NUMBERS]
+    numbers = {name: plain_number(F.col(texts[name]), columns[name]) for name in numeric}
+    filled = [F.nullif(F.get("texts", position), F.lit("")) for position in range(len(columns))]
     typed = (
         lines.withColumn("fields", split_fields(F.col("line")))
-        .withColumn("texts", _texts_in_order(list(columns)))
-        .withColumns(texts | {name: plain_number(texts[name], columns[name]) for name in numeric})
+        .withColumn("texts", _fields_in_order(list(columns)))
+        .withColumn("texts", _unquoted(F.col("texts")))
+        .withColumns(dict(zip(texts.values(), filled)))
+        .withColumns({name: F.col(text) for name, text in texts.items()} | numbers)
     )
 
     reason = (
@@ -43,7 +47,7 @@ def parse_lines(
         .when(F.size("fields") != F.size("header"), "field_count")
     )
     for name in numeric:
-        reason = reason.when(texts[name].isNotNull() & F.col(name).isNull(), f"bad_{name}")
+        reason = reason.when(F.isnotnull(texts[name]) & F.isnull(name), f"bad_{name}")
     if required:
         reason = reason.when(F.col(required).isNull(), f"missing_{required}")
 
@@ -51,7 +55,7 @@ def parse_lines(
     is_accepted = F.col("reason").isNull()
     parsed = checkpointed(
         typed.withColumn("reason", reason)
-        .withColumn("line", F.when(~is_accepted, F.col("line")))
+        .withColumns({name: F.when(~is_accepted, F.col(name)) for name in ("file_name", "line")})
         .select(*_REJECTED_COLUMNS, *columns)
     )
     return ParsedLines(
@@ -95,13 +99,16 @@ def infer_schemas(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _texts_in_order(names: list[str]) -> Column:
-    """The text of each named field of a line.
+def _fields_in_order(names: list[str]) -> Column:
+    """Each named field of a line. In a lambda, the header would be searched by interpreted code."""
+    positions = [F.array_position("header", name).cast("int") - 1 for name in names]
+    return F.array(*[F.get("fields", position) for position in positions])
+
+
+def _unquoted(fields: Column) -> Column:
+    """The texts of a line's fields.
 
     Spelling this out per column would generate a method too long for the JVM to compile, which runs
     several times slower.
     """
-    fields = F.transform(
-        F.lit(names), lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1)
-    )
-    return F.transform(fields, lambda field: F.when(~field.isin("", '""'), unquote(field)))
+    return F.when(F.col("line").contains('"'), F.transform(fields, unquote)).otherwise(fields)
