@@ -243,3 +243,17 @@ def test_too_little_data_fails_the_gates_instead_of_the_job(spark, request, tmp_
 def test_every_odd_account_gets_a_score(spark, awkward, job):
     rows = job(spark, awkward, replace(QUICK, trees=2, min_leaf_rows=1)).collect()
     assert len(rows) == 7 and not any(None in row for row in rows)
+
+
+def test_boosting_tasks_grow_before_they_multiply_and_keep_every_row(spark, monkeypatch):
+    tasks, fit = [], GBTClassifier.fit
+
+    def recording_fit(learner, examples):
+        tasks.append(examples.rdd.getNumPartitions())
+        return fit(learner, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording_fit)
+    train = made_up_rows(spark, 460_000, **{LABEL: "id % 2"})
+    trees = learners.fit_boosted(train, BoostingSettings(trees=1, depth=1))
+    assert tasks == [8] and trees.nodes[0].cover == 460_000
+    assert [learners.boosting_tasks(rows) for rows in (1, 3_000_000, 30_000_000)] == [1, 8, 80]

@@ -26,9 +26,13 @@ from uptake.operators.categories import Vocabulary, fit_vocabularies
 from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.workspace import checkpointed, output_folder
 
-# MLlib samples its split candidates per partition. With a fixed number of rows in each, the trees
-# are the same on any cluster.
+# MLlib samples its split candidates per partition. With partitions that follow from the number of
+# rows alone, the trees are the same on any cluster.
 ROWS_PER_TASK = 50_000
+# For every node of every tree, each boosting task ships a histogram whose size doesn't depend on
+# its rows. So beyond a few tasks, these first grow, to about 100 MB of cached rows each.
+FEW_BOOSTING_TASKS = 8
+MAX_ROWS_PER_BOOSTING_TASK = 375_000
 # Each value of a category needs a bin, and MLlib then gives every feature as many.
 MAX_CATEGORY_VALUES = 10_000
 
@@ -80,7 +84,8 @@ def fit_baseline(train: DataFrame, max_iterations: int = 1_000) -> Baseline:
     learner = LogisticRegression(
         weightCol="weight", regParam=1 / sum(sizes), standardization=False, maxIter=max_iterations
     )
-    examples = _examples(inputs, sizes, preparation.baseline_weight)
+    tasks = math.ceil(sum(sizes) / ROWS_PER_TASK)
+    examples = _examples(inputs, sizes, preparation.baseline_weight, tasks)
     return Baseline(scales, vocabularies, learner.fit(examples))
 
 
@@ -112,25 +117,31 @@ def fit_boosted(train: DataFrame, settings: BoostingSettings = BoostingSettings(
         maxBins=max(settings.bins, *[vocabulary.slots for vocabulary in vocabularies.values()]),
         seed=settings.seed,
     )
-    model = learner.fit(_examples(inputs, sizes, preparation.tree_weight))
+    tasks = boosting_tasks(sum(sizes))
+    model = learner.fit(_examples(inputs, sizes, preparation.tree_weight, tasks))
     categories = {name: vocabulary.by_slot() for name, vocabulary in vocabularies.items()}
     return TreeEnsemble(_tree_nodes(train.sparkSession, model, categories))
 
 
+def boosting_tasks(rows: int) -> int:
+    """The number of tasks that boost over so many train rows."""
+    few = min(FEW_BOOSTING_TASKS, math.ceil(rows / ROWS_PER_TASK))
+    return max(few, math.ceil(rows / MAX_ROWS_PER_BOOSTING_TASK))
+
+
 def _class_sizes(train: DataFrame) -> _ClassSizes:
     balance = preparation.class_balance(train).first()
     return _ClassSizes(balance.accounts - balance.adopters, balance.adopters)
 
 
 def _examples(
-    inputs: DataFrame, sizes: _ClassSizes, weight: Callable[[Column, Column], Column]
+    inputs: DataFrame, sizes: _ClassSizes, weight: Callable[[Column, Column], Column], tasks: int
 ) -> DataFrame:
     """What MLlib trains on, evenly spread and checkpointed.
 
     A lost executor's rows are then simply read again. MLlib also checkpoints its own state while
     boosting, because this has set the checkpoint folder.
     """
-    tasks = math.ceil(sum(sizes) / ROWS_PER_TASK)
     row_weight = weight(F.lit(float(sizes.negatives)), F.lit(float(sizes.positives)))
     return checkpointed(
         inputs.repartition(tasks, KEY)
