@@ -6,7 +6,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame
+from tests.helpers import frame, plan_of
 from uptake.functions import birth_numbers, dates, delimited, numbers, scores
 
 
@@ -104,3 +104,21 @@ def test_fields(check):
 def test_a_huge_quoted_field_is_read_whole(check):
     line = '1;"' + 'x"";' * 200_000 + '"'
     check(lambda text: F.length(delimited.split_fields(text)[1]), "string", {line: len(line) - 2})
+
+
+def test_exact_sums_keep_every_digit_without_summing_decimals(spark):
+    groups = {
+        "small": [0, 1, -1, 65_535, 65_536, -65_537],
+        "large": [2**62 + 12_345_678_901, -(2**62) - 987_654_321, 2**48 - 1, 2**32],
+        "least": [-(2**63)],
+        "overflowing": [2**63 - 1] * 3,
+    }
+    cells = [(name, number) for name, own in groups.items() for number in [*own, None]]
+    rows = frame(spark, "name string, number bigint", *cells, ("empty", None))
+    sums = rows.groupBy("name").agg(*numbers.exact_sums(F.col("number")))
+
+    expected = {name: (sum(own), sum(n * n for n in own)) for name, own in groups.items()}
+    expected |= {"overflowing": (3 * (2**63 - 1), None), "empty": (None, None)}
+    assert {name: (total, squares) for name, total, squares in sums.collect()} == expected
+    per_row = [step for step in plan_of(sums).splitlines() if "partial_" in step]
+    assert per_row and not any("decimal" in step for step in per_row)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,28 @@ def mean_money(total_cents: Column, count: Column) -> Column:
     return F.try_divide(total_cents, count * 100.0)
 
 
+def exact_sums(number: Column) -> tuple[Column, Column]:
+    """Aggregates of a `bigint`: its sum and its sum of squares, as decimals, or null on overflow.
+
+    Summing wide decimals makes several objects per row. Here the digits of a large base are summed
+    as plain integers, and become a decimal only once per group.
+    """
+
+    def total(digits: list[Column], bits: int) -> Column:
+        units = [F.lit(str(2 ** (bits * at))).cast("decimal(38,0)") for at in range(len(digits))]
+        sums = [F.try_sum(digit).cast("decimal(38,0)") for digit in digits]
+        return reduce(F.try_add, map(F.try_multiply, sums, units))
+
+    def digits_of(bits: int) -> list[Column]:
+        *lower, signed = [F.shiftright(number, shift) for shift in range(0, 64, bits)]
+        return [*[digit.bitwiseAND(2**bits - 1) for digit in lower], signed]
+
+    a, b, c, d = digits_of(16)
+    square = [a * a, 2 * a * b, 2 * a * c + b * b, 2 * (a * d + b * c)]
+    square += [2 * b * d + c * c, 2 * c * d, d * d]
+    return total(digits_of(32), 32), total(square, 16)
+
+
 def published(number: Column) -> Column:
     """Scores, impacts and metrics as they are published: four places, halves to even."""
     return F.bround(number, PUBLISHED_PLACES)

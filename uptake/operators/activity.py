@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from uptake.features import TRANSACTION_FEATURES
 from uptake.functions.dates import days_between, month_boundaries
-from uptake.functions.numbers import cents, mean_money
+from uptake.functions.numbers import cents, exact_sums, mean_money
 from uptake.operators.skew import hot_among, join_lookup
 from uptake.workspace import checkpointed
 
@@ -282,8 +282,8 @@ def _exact_scatter() -> Column:
     Only balances with fractions of a cent, or too large for 38 digits, get the rounded figure.
     """
     balance, count, exact = cents(F.col("balance")), F.count("balance"), "decimal(38,0)"
-    whole = F.when(balance == F.rint(balance), balance.try_cast("long")).cast(exact)
-    total, squares = F.sum(whole), F.try_sum(whole * whole)
+    whole = F.when(balance == F.rint(balance), balance.try_cast("long"))
+    total, squares = exact_sums(whole)
     # Around a whole number near the mean, all that is left to round is a small correction.
     centre = F.rint(F.try_divide(total.cast("double"), count)).try_cast("long").cast(exact)
     rest = total - centre * count
