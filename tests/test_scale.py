@@ -103,6 +103,11 @@ def test_features_shuffle_postings_once_in_three_columns_and_salted(spark, sampl
     assert "element_at(map(" in trend and "Window" not in trend
 
 
+def test_postings_are_not_sorted_to_meet_their_accounts_last_date(spark, awkward):
+    plan = plan_of(Warehouse(spark, awkward).transaction_features)
+    assert re.findall(r"(\w+Join) \[account_id\S+ _salt", plan) == ["ShuffledHashJoin"]
+
+
 def test_building_the_warehouse_reads_the_ledger_twice(spark, awkward, plans_run):
     jobs()["build_warehouse"](spark, awkward).collect()
     assert len(re.findall(r"FileScan.*bank_trans", "".join(plans_run))) == 2

@@ -99,7 +99,7 @@ def ledger_summary(
 
     postings = transactions.select("account_id", "trans_date", "amount")
     hot = busy_accounts(lifetimes) if hot is None else hot
-    dated = join_lookup(postings, dates, "account_id", "trans_date", how="inner", hot=hot)
+    dated = join_lookup(postings, dates, "account_id", "trans_date", "inner", hot, narrow=True)
     periods = dated.where(matters).groupBy("account_id").agg(*measures)
     return lifetimes.join(periods, "account_id", "left")
 

@@ -58,6 +58,7 @@ def join_lookup(
     spread_by: str,
     how: str = "left",
     hot: Mapping | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """A left or inner join on `key` in which no task gets all rows of a hot or null key.
 
@@ -65,6 +66,9 @@ def join_lookup(
     Both stay the same when a task is retried. Only the lookup rows of hot keys are copied, once per
     salt. The keys of `rows` are read a first time, unless `hot` gives the result of `hot_keys` or
     the lookup is so small that nothing will be shuffled.
+
+    A `narrow` lookup has one row of a few numbers per key. Each task then holds its part in a hash
+    table, which spares sorting `rows`.
     """
     if hot is None and is_broadcast_anyway(lookup):
         return _join_broadcast(rows, lookup, key, how)
@@ -72,6 +76,7 @@ def join_lookup(
     spread = F.hash(spread_by, F.spark_partition_id())
     salt = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copied = copied.hint("shuffle_hash") if narrow else copied
     joined = rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how)
     return joined.select(*rows.columns, *lookup.drop(key).columns)
 
