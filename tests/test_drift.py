@@ -4,7 +4,7 @@ import math
 from bisect import bisect_left
 from collections import Counter
 
-from tests.helpers import assert_same_rows, frame, run_sql
+from tests.helpers import assert_same_rows, frame, plan_of, run_sql
 from uptake.definitions import definition_sql
 from uptake.features import FEATURES, NUMERIC_FEATURES
 from uptake.operators.drift import feature_drift
@@ -39,6 +39,23 @@ def test_an_empty_mart_gives_no_verdict(spark):
     assert_same_rows(found, [(name, None, None, share, None) for name, share in shares.items()])
 
 
+def test_large_marts_need_no_count_per_pivot_and_no_task_that_sorts_for_all(spark, monkeypatch):
+    size, plans = 60_000, []
+    earlier = spark.range(size).selectExpr("double(id) AS risen", "id % 7 AS tied")
+    later = earlier.selectExpr(f"risen + {size // 20} AS risen", "tied")
+    collect = type(earlier).collect
+    monkeypatch.setattr(
+        type(earlier), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows)
+    )
+    found = feature_drift(earlier, later, numbers=["risen", "tied"], categories=[])
+
+    assert not any("count_if" in plan for plan in plans)
+    gathering = [plan for plan in plans if "collect_list" in plan]
+    assert gathering and not any("SinglePartition" in plan for plan in gathering)
+    expected = [("risen", 0.05 * math.log(3)), ("tied", 0.0)]
+    assert_same_rows(found.select("feature", "stability_index"), expected)
+
+
 def test_sample_drift_is_that_of_plain_counting(spark, sample):
     earlier = run_sql(sample, definition_sql("propensity_mart"))
     ledger = run_sql(sample, definition_sql("merge_ledger_deliveries"))

@@ -4,14 +4,14 @@ The measure is the population stability index: the sum over bins of (q - p) * ln
 q are a bin's shares of the earlier and the later accounts. Only counts per bin are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.features import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
-from uptake.operators.order_statistics import values_at_ranks
-from uptake.operators.reshape import as_rows, constant_rows, labelled, union_all
+from uptake.operators.order_statistics import placed_among, values_at_ranks
+from uptake.operators.reshape import as_rows, constant_rows, union_all
 
 # The usual limits in credit scoring: from these indexes on, a feature is watched or has shifted.
 WATCH, SHIFTED = 0.1, 0.25
@@ -35,20 +35,19 @@ def feature_drift(
     if bins < 2:
         raise ValueError("a distribution needs at least two bins")
     cuts = values_at_ranks(earlier, numbers, lambda n: [-(-n * k // bins) for k in range(1, bins)])
-    bin_of = {name: _bin_number(F.col(name), cuts[name]) for name in numbers}
-    bin_of |= {name: F.col(name) for name in categories}
+    cuts = {name: sorted(set(own) - {None}) for name, own in cuts.items()}
 
-    cells = as_rows({"feature": name, "bin": own.cast("string")} for name, own in bin_of.items())
+    features = [[name] for name in (*numbers, *categories)]
     counts = (
         union_all(
             [
-                labelled(earlier.select(cells), earlier=1),
-                labelled(later.select(cells), later=1),
-                constant_rows(later.sparkSession, [[name] for name in bin_of], "feature string"),
+                _bin_counts(earlier, cuts, categories).withColumnRenamed("count", "earlier"),
+                _bin_counts(later, cuts, categories).withColumnRenamed("count", "later"),
+                constant_rows(later.sparkSession, features, "feature string"),
             ]
         )
         .groupBy("feature", "bin")
-        .agg(F.count("earlier").alias("earlier"), F.count("later").alias("later"))
+        .agg(*[F.zeroifnull(F.sum(side)).alias(side) for side in ("earlier", "later")])
     )
 
     sizes = {"earlier": earlier.count(), "later": later.count()}
@@ -69,6 +68,20 @@ def feature_drift(
     )
 
 
-def _bin_number(value: Column, cuts: Sequence[float | None]) -> Column:
-    passed = [(value > cut).cast("int") for cut in sorted(set(cuts) - {None})]
-    return F.when(value.isNotNull(), sum(passed, F.lit(0)))
+def _bin_counts(
+    mart: DataFrame, cuts: Mapping[str, Sequence[float]], categories: Sequence[str]
+) -> DataFrame:
+    """The `count` of accounts per `feature` and `bin`."""
+    cuts = {name: own for name, own in cuts.items() if name not in categories}
+    number = F.when(F.col("place") >= 0, F.floor(F.col("place") / 2))
+    feature = F.get(F.lit(list(cuts)), "column").alias("feature")
+    counts = [
+        cells.groupBy("column", number.alias("bin"))
+        .count()
+        .select(feature, F.col("bin").cast("string"), "count")
+        for cells in placed_among(mart, cuts)
+    ]
+    if categories:
+        cells = as_rows({"feature": name, "bin": F.col(name).cast("string")} for name in categories)
+        counts.append(mart.select(cells).groupBy("feature", "bin").count())
+    return union_all(counts)

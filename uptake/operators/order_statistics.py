@@ -6,13 +6,16 @@ rank, and the search goes on in that interval alone. Each step shrinks it some t
 Only an interval that is counted to hold at most `sort_limit` values is gathered and sorted.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.operators.reshape import constant_rows
+
 SORT_LIMIT = 50_000
 _SKETCH_ACCURACY = 1_000
 
@@ -55,7 +58,7 @@ def values_at_ranks(
     """For each numeric column, its values at `ranks(n)`, where n counts its non-null values.
 
     Ranks start at 1 for the smallest value; one outside 1 to n gives None. The columns must not
-    hold NaN. All columns share each of the few passes over `rows`, which should be cheap to read.
+    hold NaN. Columns of one type share the few passes over `rows`, which should be cheap to read.
     """
     sizes = _aggregate(rows, {name: F.count(name) for name in columns})
     wanted = {name: list(ranks(size)) for name, size in sizes.items()}
@@ -80,28 +83,84 @@ def values_at_ranks(
     return {name: [found.get((name, rank)) for rank in wanted[name]] for name in columns}
 
 
+def placed_among(rows: DataFrame, cuts: Mapping[str, Sequence]) -> Iterator[DataFrame]:
+    """Every cell of some numeric columns, placed among its column's distinct ascending cuts.
+
+    There is a frame per column type. Its rows have the position of their `column` in `cuts`, their
+    `value` and their `place`: 2k + 1 on cut k, counted from 0, and 2k between cuts k - 1 and k. The
+    place of null is -1. This is a binary search, so that many cuts cost little more than few.
+    """
+    by_type, types = defaultdict(list), dict(rows.dtypes)
+    for name in cuts:
+        by_type[types[name]].append(name)
+
+    value, passed = F.col("value"), F.col("passed")
+    for kind, names in by_type.items():
+        lists = [F.lit(list(cuts[name])).cast(f"array<{kind}>") for name in names]
+        own_cuts = F.get(F.array(*lists), "at")
+        cells = rows.select(F.posexplode(F.array(*names)).alias("at", "value"))
+        cells = cells.withColumn("passed", F.lit(0))
+        for power in reversed(range(max(len(cuts[name]) for name in names).bit_length())):
+            further = passed + 2**power
+            is_beyond = value > F.get(own_cuts, further - 1)
+            cells = cells.withColumn("passed", F.when(is_beyond, further).otherwise(passed))
+        place = 2 * passed + value.eqNullSafe(F.get(own_cuts, passed)).cast("int")
+        yield cells.select(
+            F.get(F.lit([list(cuts).index(name) for name in names]), "at").alias("column"),
+            value,
+            F.when(value.isNotNull(), place).otherwise(-1).alias("place"),
+        )
+
+
 def _sort_and_pick(rows: DataFrame, searches: Mapping[_Interval, set[int]]) -> dict:
-    picks = {}
-    for interval, ranks in searches.items():
-        ordered = F.sort_array(F.collect_list(interval.values))
-        picks |= {(interval.column, rank): ordered[rank - interval.below - 1] for rank in ranks}
-    return _aggregate(rows, picks)
+    bounds = _cuts({span: {span.low, span.high} - {None} for span in searches})
+    names, wanted = list(bounds), []
+    for span, ranks in searches.items():
+        place = 0 if span.low is None else 2 * bounds[span.column].index(span.low) + 2
+        wanted.append((names.index(span.column), place, span.below, sorted(ranks)))
+
+    found, key = {}, ["column", "place"]
+    for cells in placed_among(rows, bounds):
+        schema = "column int, place int, below bigint, ranks array<bigint>"
+        intervals = F.broadcast(constant_rows(rows.sparkSession, wanted, schema))
+        picks = F.transform("ranks", lambda rank: F.col("ordered")[rank - F.col("below") - 1])
+        picked = (
+            cells.join(intervals.select(key), key)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list("value")).alias("ordered"))
+            .join(intervals, key)
+            .select("column", "ranks", picks)
+        )
+        for column, ranks, values in picked.collect():
+            found |= {(names[column], rank): value for rank, value in zip(ranks, values)}
+    return found
 
 
 def _counted_pivots(
     rows: DataFrame, searches: Mapping[_Interval, set[int]]
 ) -> dict[_Interval, list[_Pivot]]:
     proposed = _aggregate(rows, {span: _propose(span, ranks) for span, ranks in searches.items()})
-    counts = {}
-    for interval, values in proposed.items():
-        column = F.col(interval.column)
-        for value in sorted(set(values)):
-            below, upto = F.count_if(column < value), F.count_if(column <= value)
-            counts[interval, value] = F.array(below, upto)
-    pivots = defaultdict(list)
-    for (interval, value), (below, upto) in _aggregate(rows, counts).items():
-        pivots[interval].append(_Pivot(value, below, upto))
-    return pivots
+    cuts, counts = _cuts(proposed), Counter()
+    for cells in placed_among(rows, cuts):
+        for column, place, count in cells.groupBy("column", "place").count().collect():
+            counts[column, place] = count
+
+    pivots = {}
+    for column, (name, values) in enumerate(cuts.items()):
+        upto = list(accumulate(counts[column, place] for place in range(2 * len(values))))
+        pivots[name] = list(map(_Pivot, values, upto[::2], upto[1::2]))
+    return {
+        span: [pivot for pivot in pivots[span.column] if pivot.value in values]
+        for span, values in proposed.items()
+    }
+
+
+def _cuts(values: Mapping[_Interval, Iterable]) -> dict[str, list]:
+    """The distinct values of all intervals of each column, ascending."""
+    by_column = defaultdict(set)
+    for interval, own in values.items():
+        by_column[interval.column].update(own)
+    return {name: sorted(own) for name, own in by_column.items()}
 
 
 def _propose(interval: _Interval, ranks: set[int]) -> Column:

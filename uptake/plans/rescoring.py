@@ -16,6 +16,7 @@ from uptake.operators.calibration import Calibration
 from uptake.operators.scoring_model import ScoringModel
 from uptake.plans.preparation import feature_matrix
 from uptake.plans.upkeep import merge_ledger_deliveries
+from uptake.session import run_concurrently
 from uptake.sources import exports
 from uptake.sources.models import MODEL_FOLDER, has_model, read_model, read_trees, write_model
 from uptake.sources.tables import LEDGER_FEED, read_raw_tables, read_table
@@ -97,14 +98,17 @@ def feature_drift(
     A model that leans on a `shifted` feature is due for retraining. `trained_on` is the folder of
     the mart that it was trained on; without it, that is the mart before the deliveries.
     """
-    if trained_on:
-        earlier = read_table(spark, trained_on, "propensity_mart")
-    else:
-        earlier = Warehouse(spark, source).propensity_mart
-    later = _after_deliveries(spark, source, dest).propensity_mart
-    return drift.feature_drift(
-        *[checkpointed(preparation.select_features(mart)) for mart in (earlier, later)]
-    )
+
+    def features(when: str) -> DataFrame:
+        if when == "later":
+            mart = _after_deliveries(spark, source, dest).propensity_mart
+        elif trained_on:
+            mart = read_table(spark, trained_on, "propensity_mart")
+        else:
+            mart = Warehouse(spark, source).propensity_mart
+        return checkpointed(preparation.select_features(mart))
+
+    return drift.feature_drift(**run_concurrently(spark, features, ["earlier", "later"]))
 
 
 def offer_candidates(
