@@ -80,6 +80,23 @@ def test_any_tree_gets_exact_scores_and_shapley_values(shape, accounts):
         assert values[:, at] == pytest.approx(expected, abs=1e-12)
 
 
+def test_later_batches_only_look_their_shapley_values_up(monkeypatch):
+    draw = np.random.default_rng(3)
+
+    def full(depth):
+        if not depth:
+            return int(draw.integers(1, 100)), draw.normal()
+        return PLAYERS[draw.integers(len(PLAYERS))], draw.random(), full(depth - 1), full(depth - 1)
+
+    nodes, inputs = nodes_of(full(5)), draw.random((len(PLAYERS), 10))
+    explainer = tree_math.Explainer([as_tree(nodes)])
+    explainer.shapley_values(inputs[:, :1])
+    monkeypatch.setattr(tree_math, "_unit_effects", lambda *_: pytest.fail("integrated again"))
+    for cells, values in zip(inputs.T, explainer.shapley_values(inputs).T):
+        expected = brute_force.shapley_values(nodes, dict(zip(PLAYERS, cells)))
+        assert values == pytest.approx(expected[: len(PLAYERS)], abs=1e-12)
+
+
 def test_a_path_through_every_numeric_feature_still_adds_up():
     shape = (5, 1.0)
     for depth in range(30):

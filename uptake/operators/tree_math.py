@@ -4,12 +4,15 @@
 module travels to the executors inside the tasks, so it imports nothing else from the package.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# The outcomes of so many tests fit into a byte, which looks up a branch's Shapley values.
+TABLE_TESTS = 8
+
 
 class Node(NamedTuple):
     """A leaf with a `value`, or a split on the input at position `feature`."""
@@ -57,7 +60,23 @@ def expected_value(tree: Tree) -> float:
 
 
 def shapley_values(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
-    """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), shaped like `inputs`.
+    """The Shapley values of a single batch. For several, keep an `Explainer`."""
+    return Explainer(trees).shapley_values(inputs)
+
+
+class _Branch(NamedTuple):
+    """The numbers of a subtree's nodes and their ancestors, and of the splits among them.
+
+    `table` has the Shapley values of its leaves, per feature and outcome of those `tests`.
+    """
+
+    numbers: frozenset[int]
+    tests: list[int]
+    table: dict[int, np.ndarray] | None = None
+
+
+class Explainer:
+    """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018).
 
     A leaf's part in the expected output is its value times one factor per feature on its path: if
     the feature is known, whether the account `follows` the path; if not, the `share` of training
@@ -67,39 +86,91 @@ def shapley_values(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
         over the other features j, of share[j] + t * (follows[j] - share[j]).
 
     The integrand is a polynomial, which Gauss-Legendre quadrature integrates exactly.
+
+    Neighbouring leaves hang on the same few tests. Their values are added up once, at the first
+    batch, for every outcome of these tests. Accounts then only look them up.
     """
-    result = np.zeros(inputs.shape)
-    rules = {}
-    for tree in trees:
-        for value, shares, departures in _leaf_paths(tree, inputs):
+
+    def __init__(self, trees: Sequence[Tree]):
+        self._trees = trees
+        self._branches = None
+        self._rules = {}
+
+    def shapley_values(self, inputs: np.ndarray) -> np.ndarray:
+        """The values of a batch, shaped like `inputs`."""
+        if self._branches is None:
+            self._branches = [list(self._split_up(tree)) for tree in self._trees]
+        result, size = np.zeros(inputs.shape), inputs.shape[1]
+        for tree, branches in zip(self._trees, self._branches):
+            splits = {number: node for number, node in tree.items() if node.feature is not None}
+            left = {number: node.goes_left(inputs[node.feature]) for number, node in splits.items()}
+            for branch in branches:
+                if branch.table is None:
+                    for feature, effect in self._effects(tree, branch, left, size).items():
+                        result[feature] += effect
+                    continue
+                outcomes = np.zeros(size, dtype=np.uint8)
+                for number in reversed(branch.tests):
+                    outcomes += outcomes + left[number].view(np.uint8)
+                outcomes = outcomes.astype(np.intp)
+                for feature, effect in branch.table.items():
+                    result[feature] += effect.take(outcomes)
+        return result
+
+    def _split_up(self, tree: Tree, top: int = 1) -> Iterator[_Branch]:
+        """Branches that share out the leaves below `top`. Only very deep leaves get no table."""
+        level = top.bit_length()
+        below = [n for n in tree if n >> max(0, n.bit_length() - level) == top]
+        numbers = frozenset(below + [top >> steps for steps in range(level)])
+        branch = _Branch(numbers, sorted(n for n in numbers if tree[n].feature is not None))
+        if len(branch.tests) <= TABLE_TESTS:
+            outcomes = np.arange(2 ** len(branch.tests))
+            left = {number: outcomes >> bit & 1 for bit, number in enumerate(branch.tests)}
+            yield branch._replace(table=self._effects(tree, branch, left, outcomes.size))
+        elif tree[top].feature is None:
+            yield branch
+        else:
+            yield from self._split_up(tree, 2 * top)
+            yield from self._split_up(tree, 2 * top + 1)
+
+    def _effects(
+        self, tree: Tree, branch: _Branch, left: Mapping[int, np.ndarray], size: int
+    ) -> dict[int, np.ndarray]:
+        """Each feature's value from a branch's leaves, in `size` cases that go `left` as given."""
+        totals = {}
+        for value, shares, departures in _leaf_paths(tree, branch, left, size):
             depth = len(shares)
-            if depth not in rules:
-                rules[depth] = np.polynomial.legendre.leggauss(depth // 2 + 1)
-            # Accounts that leave the path at the same features get the same values.
-            if 2**depth <= departures.size:
+            if depth not in self._rules:
+                self._rules[depth] = np.polynomial.legendre.leggauss(depth // 2 + 1)
+            # Cases that leave the path at the same features get the same values.
+            if 2**depth <= size:
                 patterns, pattern_of = np.arange(2**depth), departures
             else:
                 patterns, pattern_of = np.unique(departures, return_inverse=True)
-            effects = value * _unit_effects(np.array([*shares.values()]), patterns, *rules[depth])
-            for feature, effect in zip(shares, effects):
-                result[feature] += effect.take(pattern_of)
-    return result
+            unit = _unit_effects(np.array([*shares.values()]), patterns, *self._rules[depth])
+            for feature, effect in zip(shares, value * unit):
+                totals[feature] = totals.get(feature, 0.0) + effect.take(pattern_of)
+        return totals
 
 
-def _leaf_paths(tree: Tree, inputs: np.ndarray) -> Iterator[tuple[float, dict, np.ndarray]]:
-    """Each leaf's value, the share of each feature on its path, and each account's departures.
+def _leaf_paths(
+    tree: Tree, branch: _Branch, left: Mapping[int, np.ndarray], size: int
+) -> Iterator[tuple[float, dict, np.ndarray]]:
+    """Each leaf's value, the share of each feature on its path, and each case's departures.
 
-    Bit k of the departures is set if the account fails a test of the path's k-th feature.
+    Bit k of the departures is set if the case fails a test of the path's k-th feature.
     """
-    pending = [(1, {}, np.zeros(inputs.shape[1], dtype=np.intp))]
+    pending = [(1, {}, np.zeros(size, dtype=np.intp))]
     while pending:
         number, shares, departures = pending.pop()
+        if number not in branch.numbers:
+            continue
         node = tree[number]
         if node.feature is None:
             yield node.value, shares, departures
             continue
         bit = 1 << [*shares, node.feature].index(node.feature)
-        off_right = node.goes_left(inputs[node.feature]) * bit
+        off_right = left[number] * bit
         for child, off_path in ((2 * number, off_right ^ bit), (2 * number + 1, off_right)):
             share = shares.get(node.feature, 1.0) * tree[child].cover / node.cover
             pending.append((child, shares | {node.feature: share}, departures | off_path))

@@ -75,11 +75,11 @@ class TreeEnsemble:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add `base_value` and the features' `attributions`, which together make the log-odds."""
-        trees, width = self._trees, len(FEATURES)
+        explainer, width = tree_math.Explainer(self._trees), len(FEATURES)
 
         @F.arrow_udf("array<double>")
         def tree_shap(batch: pa.Array) -> pa.Array:
-            values = tree_math.shapley_values(trees, tree_math.as_inputs(batch, width))
+            values = explainer.shapley_values(tree_math.as_inputs(batch, width))
             return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, values.T.ravel())
 
         with_base = rows.withColumn("base_value", F.lit(self.base_value))
