@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, file_contents, stopped_before, write_bank, write_part
 from uptake.features import LABEL
+from uptake.operators import activity
 from uptake.plans import modelling, offers, rescoring
 from uptake.sources import exports
 from uptake.sources.tables import FEEDS, write_table
@@ -91,3 +92,13 @@ def test_cycles_survive_a_stop_and_each_compares_with_the_one_before(spark, tmp_
     write_part(source, "bank_file", [(1, "loan.csv", "loan_id;account_id;status\n1;4;D\n4;1;D")], 1)
     changes = offers.update_offer_list(spark, source, dest).where("list_change != 'kept'")
     assert_same_rows(changes, [(1, "withdrawn", HIGH, None, None, None)])
+
+
+def test_the_first_cycle_builds_one_mart_for_both_medians_and_list(spark, tmp_path, monkeypatch):
+    ledgers, totals = [], activity.lifetime_totals
+    monkeypatch.setattr(
+        activity, "lifetime_totals", lambda ledger: ledgers.append(ledger) or totals(ledger)
+    )
+    source = write_bank(tmp_path / "raw", BANK)
+    assert_same_rows(offers.update_offer_list(spark, source, str(tmp_path / "out")), FIRST_CHANGES)
+    assert len(ledgers) == 2

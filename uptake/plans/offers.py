@@ -40,16 +40,20 @@ def update_offer_list(
     """
     dest = output_folder(spark, dest)
     tables = tables or f"{dest}/tables"
-    scorer = read_model(spark, model or store_given_model(spark, source, dest))
     feeds = [_stored_feed(spark, f"{tables}/{feed.table}", feed) for feed in FEEDS]
-    cycles = _Cycles(spark, f"{tables}/cycles", feeds, scorer)
+    cycles = _Cycles(spark, f"{tables}/cycles", feeds)
+    scorer = read_model(spark, model) if model else None
 
     if cycles.latest < 0:
         run_concurrently(spark, lambda f: f.seed(read_table(spark, source, f.feed.table)), feeds)
-        cycles.add(Warehouse(spark, source), "start")
+        start = cycles.build_mart(Warehouse(spark, source))
+        mart = start.propensity_mart
+        scorer = scorer or read_model(spark, store_given_model(spark, source, dest, mart))
+        cycles.add(start, scorer, "start")
+    scorer = scorer or read_model(spark, store_given_model(spark, source, dest))
     files = read_table(spark, deliveries or source, "bank_file")
     run_concurrently(spark, lambda stored: stored.merge(files), feeds)
-    cycles.add_if_inputs_changed()
+    cycles.add_if_inputs_changed(scorer)
 
     earlier, later = cycles.standings(cycles.latest - 1), cycles.standings(cycles.latest)
     changes = checkpointed(offers.list_changes(earlier, later))
@@ -66,13 +70,10 @@ def _stored_feed(spark: SparkSession, folder: str, feed: Feed) -> StoredFeed:
 class _Cycles:
     """Each cycle's mart and standings, in a folder that counts once it names its inputs."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, feeds: list[StoredFeed], model: ScoringModel
-    ):
+    def __init__(self, spark: SparkSession, folder: str, feeds: list[StoredFeed]):
         self._spark = spark
         self._folder = folder
         self._feeds = feeds
-        self._model = model
 
     @property
     def latest(self) -> int:
@@ -82,18 +83,21 @@ class _Cycles:
     def standings(self, number: int) -> DataFrame:
         return read_table(self._spark, f"{self._folder}/{number}", "standings")
 
-    def add_if_inputs_changed(self) -> None:
+    def add_if_inputs_changed(self, scorer: ScoringModel) -> None:
         files = [stored.merged_files.version for stored in self._feeds]
-        fitted = repr((self._model.medians, self._model.trees.nodes, self._model.calibration))
+        fitted = repr((scorer.medians, scorer.trees.nodes, scorer.calibration))
         inputs = f"files {files}, model {hashlib.sha256(fitted.encode()).hexdigest()}"
         if filesystem.read_text(self._spark, f"{self._folder}/{self.latest}/{_INPUTS}") != inputs:
             tables = {stored.feed.table: stored.read() for stored in self._feeds}
-            self.add(Warehouse(self._spark, tables), inputs)
+            self.add(self.build_mart(Warehouse(self._spark, tables)), scorer, inputs)
 
-    def add(self, models: Warehouse, inputs: str) -> None:
-        folder = f"{self._folder}/{self.latest + 1}"
+    def build_mart(self, models: Warehouse) -> Warehouse:
         models.summarize_ledger()
-        models.store(("propensity_mart",), folder)
-        standings = offers.standings(models.propensity_mart, models.stage_flags, self._model)
+        models.store(("propensity_mart",), f"{self._folder}/{self.latest + 1}")
+        return models
+
+    def add(self, models: Warehouse, scorer: ScoringModel, inputs: str) -> None:
+        folder = f"{self._folder}/{self.latest + 1}"
+        standings = offers.standings(models.propensity_mart, models.stage_flags, scorer)
         write_table(standings, folder, "standings")
         filesystem.write_text(self._spark, f"{folder}/{_INPUTS}", inputs)

@@ -124,14 +124,16 @@ def offer_candidates(
     return offers.candidates(features, Warehouse(spark, source).stage_flags, scorer, min_score)
 
 
-def store_given_model(spark: SparkSession, raw: str, dest: str) -> str:
+def store_given_model(
+    spark: SparkSession, raw: str, dest: str, mart: DataFrame | None = None
+) -> str:
     """Publish the `tree_node` trees in `raw` with the medians of its mart, and return the folder.
 
-    A model that `dest` already has is left alone.
+    A model that `dest` already has is left alone. Passing that `mart` saves building it.
     """
     folder = f"{dest}/{MODEL_FOLDER}"
     if not has_model(spark, folder):
-        _, model = _prepare(spark, raw, None, Calibration(SLOPE, INTERCEPT))
+        _, model = _prepare(spark, raw, None, Calibration(SLOPE, INTERCEPT), mart)
         write_model(spark, model, folder)
     return folder
 
@@ -149,10 +151,15 @@ def _publish_scores(features: DataFrame, model: ScoringModel, dest: str) -> Data
 
 
 def _prepare(
-    spark: SparkSession, source: str, model: str | None, calibration: Calibration
+    spark: SparkSession,
+    source: str,
+    model: str | None,
+    calibration: Calibration,
+    mart: DataFrame | None = None,
 ) -> tuple[DataFrame, ScoringModel]:
     """The mart's features, and the model to score them with."""
-    features = preparation.select_features(Warehouse(spark, source).propensity_mart)
+    mart = Warehouse(spark, source).propensity_mart if mart is None else mart
+    features = preparation.select_features(mart)
     if model:
         return features, read_model(spark, model)
     features = checkpointed(features)
