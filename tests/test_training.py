@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, file_contents, stopped_before
 from uptake.errors import ChecksFailed
 from uptake.features import CATEGORY_FEATURES, FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
-from uptake.operators import learners
+from uptake.operators import boosting, learners
 from uptake.operators.learners import BoostingSettings
 from uptake.operators.preparation import in_split
 from uptake.plans import modelling, preparation, rescoring, training
@@ -257,3 +257,33 @@ def test_boosting_tasks_grow_before_they_multiply_and_keep_every_row(spark, monk
     trees = learners.fit_boosted(train, BoostingSettings(trees=1, depth=1))
     assert tasks == [8] and trees.nodes[0].cover == 460_000
     assert [learners.boosting_tasks(rows) for rows in (1, 3_000_000, 30_000_000)] == [1, 8, 80]
+
+
+def boost_in_blocks(monkeypatch):
+    """Treat any number of train rows as many, and fail if MLlib boosts over them."""
+    monkeypatch.setattr(learners, "MAX_MLLIB_BOOSTING_ROWS", 0)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("boosted row by row"))
+
+
+def test_many_rows_are_boosted_in_blocks_to_the_same_trees(spark, monkeypatch):
+    signal = "hash(id, 'avg_balance') / 2 + hash(id % 7) / 4 + hash(id % 5) / 4"
+    train = made_up_rows(
+        spark,
+        30_000,
+        card_type="nullif(string(id % 7), '3')",
+        client_age="double(id % 5 - 2)",
+        min_balance_ever="double(null)",
+        **{LABEL: f"int({signal} > hash(id) / 2 + 5e8)"},
+    )
+    settings = BoostingSettings(trees=6, learning_rate=0.3, depth=4, min_leaf_rows=200, bins=32)
+    monkeypatch.setattr(learners, "ROWS_PER_TASK", 5_000)
+    expected = learners.fit_boosted(train, settings).nodes
+
+    boost_in_blocks(monkeypatch)
+    monkeypatch.setattr(boosting, "TREES_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "BYTES_PER_SUM", 200_000)
+    nodes = learners.fit_boosted(train, settings).nodes
+    assert [node[:-1] for node in nodes] == [node[:-1] for node in expected]
+    assert [node.leaf_value for node in nodes] == pytest.approx([n.leaf_value for n in expected])
+    assert {"card_type", "client_age", "avg_balance"} <= {node.feature for node in nodes}

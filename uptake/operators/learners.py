@@ -1,11 +1,13 @@
-"""The two classifiers, both fitted by MLlib: a logistic baseline and gradient-boosted trees.
+"""The two classifiers: a logistic baseline and gradient-boosted trees.
+
+MLlib fits both, except that `boosting` grows the same trees where there are many train rows.
 
 Training rows of only one class teach nothing. Both learners then return a model that gives every
 account one half, which the release gates refuse.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 
 from uptake.features import FEATURES, FLAG_FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from uptake.operators import preparation
+from uptake.operators.boosting import Booster
 from uptake.operators.categories import Vocabulary, fit_vocabularies
+from uptake.operators.tree_math import Node, Tree
 from uptake.operators.trees import TreeEnsemble, TreeNode
 from uptake.workspace import checkpointed, output_folder
 
@@ -33,6 +37,8 @@ ROWS_PER_TASK = 50_000
 # its rows. So beyond a few tasks, these first grow, to about 100 MB of cached rows each.
 FEW_BOOSTING_TASKS = 8
 MAX_ROWS_PER_BOOSTING_TASK = 375_000
+# MLlib's jobs start faster than those of `Booster`, but cost several times as much per row.
+MAX_MLLIB_BOOSTING_ROWS = 500_000
 # Each value of a category needs a bin, and MLlib then gives every feature as many.
 MAX_CATEGORY_VALUES = 10_000
 
@@ -117,10 +123,22 @@ def fit_boosted(train: DataFrame, settings: BoostingSettings = BoostingSettings(
         maxBins=max(settings.bins, *[vocabulary.slots for vocabulary in vocabularies.values()]),
         seed=settings.seed,
     )
-    tasks = boosting_tasks(sum(sizes))
-    model = learner.fit(_examples(inputs, sizes, preparation.tree_weight, tasks))
+    examples = _examples(inputs, sizes, preparation.tree_weight, boosting_tasks(sum(sizes)))
+    if sum(sizes) <= MAX_MLLIB_BOOSTING_ROWS:
+        trees = _fitted_trees(train.sparkSession, learner.fit(examples))
+    else:
+        booster = Booster(
+            examples,
+            *sizes,
+            categories={FEATURES.index(name): v.slots for name, v in vocabularies.items()},
+            bins=learner.getMaxBins(),
+            depth=settings.depth,
+            min_leaf_rows=settings.min_leaf_rows,
+            seed=settings.seed,
+        )
+        trees = booster.fit(settings.trees, settings.learning_rate)
     categories = {name: vocabulary.by_slot() for name, vocabulary in vocabularies.items()}
-    return TreeEnsemble(_tree_nodes(train.sparkSession, model, categories))
+    return TreeEnsemble(_tree_nodes(trees, categories))
 
 
 def boosting_tasks(rows: int) -> int:
@@ -173,35 +191,54 @@ def _nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def _tree_nodes(
-    spark: SparkSession, model: GBTClassificationModel, categories: dict[str, list[str | None]]
-) -> Iterator[TreeNode]:
-    """The nodes of a fitted model. Python can reach them, with their covers, only by saving it."""
+def _fitted_trees(spark: SparkSession, model: GBTClassificationModel) -> Iterator[Tree]:
+    """The trees of a fitted model. Python can reach them, with their covers, only by saving it."""
     folder = output_folder(spark, None)
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     nodes = {(node.treeID, node.id): node for node in saved}
 
     for tree_no, tree_weight in enumerate(model.treeWeights):
-        pending = [(1, nodes[tree_no, 0])]
+        tree, pending = {}, [(1, nodes[tree_no, 0])]
         while pending:
-            node_no, node = pending.pop()
-            leaf = TreeNode(tree_no, node_no, "leaf", cover=node.rawCount)
+            number, node = pending.pop()
             if node.leftChild < 0:
                 # MLlib's margin is half the log-odds.
-                yield leaf._replace(leaf_value=2 * tree_weight * node.prediction)
+                tree[number] = Node(node.rawCount, value=2 * tree_weight * node.prediction)
                 continue
-            feature, test = FEATURES[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+            position, test = node.split.featureIndex, node.split.leftCategoriesOrThreshold
+            if node.split.numCategories < 0:
+                tree[number] = Node(node.rawCount, feature=position, threshold=test[0])
+            else:
+                tree[number] = Node(node.rawCount, feature=position, codes=tuple(map(int, test)))
             left, right = nodes[tree_no, node.leftChild], nodes[tree_no, node.rightChild]
+            pending += [(2 * number, left), (2 * number + 1, right)]
+        yield tree
+
+
+def _tree_nodes(
+    trees: Iterable[Tree], categories: dict[str, list[str | None]]
+) -> Iterator[TreeNode]:
+    """The nodes as they are stored, with the names of features and categories."""
+    for tree_no, tree in enumerate(trees):
+        pending = [(1, 1)]
+        while pending:
+            node_no, number = pending.pop()
+            node = tree[number]
+            leaf = TreeNode(tree_no, node_no, "leaf", cover=node.cover)
+            if node.feature is None:
+                yield leaf._replace(leaf_value=node.value)
+                continue
+            feature, left, right = FEATURES[node.feature], 2 * number, 2 * number + 1
             if feature in categories:
                 # Stored trees send null and unseen values right. That has to be the side of the
                 # training rows' nulls or, if there were none, the side of more rows.
-                values, goes_left = categories[feature], set(test)
-                has_null = values[-1] is None
-                swap = len(values) - 1 in goes_left if has_null else left.rawCount > right.rawCount
+                values, goes_left = categories[feature], set(node.codes)
+                has_null, more_left = values[-1] is None, tree[left].cover > tree[right].cover
+                swap = len(values) - 1 in goes_left if has_null else more_left
                 listed = tuple(v for slot, v in enumerate(values) if (slot in goes_left) != swap)
                 left, right = (right, left) if swap else (left, right)
                 yield leaf._replace(kind="category", feature=feature, categories=listed)
             else:
-                yield leaf._replace(kind="numeric", feature=feature, threshold=test[0])
+                yield leaf._replace(kind="numeric", feature=feature, threshold=node.threshold)
             pending += [(2 * node_no, left), (2 * node_no + 1, right)]
