@@ -287,3 +287,19 @@ def test_many_rows_are_boosted_in_blocks_to_the_same_trees(spark, monkeypatch):
     assert [node[:-1] for node in nodes] == [node[:-1] for node in expected]
     assert [node.leaf_value for node in nodes] == pytest.approx([n.leaf_value for n in expected])
     assert {"card_type", "client_age", "avg_balance"} <= {node.feature for node in nodes}
+
+
+def test_of_equally_good_splits_in_blocks_the_first_feature_wins(spark, monkeypatch):
+    boost_in_blocks(monkeypatch)
+    # Every number parts even from odd ids, but adds up the even ones' residuals in other bins.
+    numbers = {n: f"if(id % 2 = 1, 100, pmod(hash(id, '{n}'), 40))" for n in NUMERIC_FEATURES}
+    train = made_up_rows(spark, 3_000, **numbers, **{LABEL: "int(id % 2 = 1 and id % 7 > 1)"})
+    trees = learners.fit_boosted(train, BoostingSettings(trees=4, depth=1))
+    assert [node.feature for node in trees.nodes if node.node_no == 1] == [FEATURES[0]] * 4
+
+
+def test_validation_is_the_same_when_boosted_in_blocks(spark, sample, monkeypatch):
+    settings = replace(QUICK, depth=2, min_leaf_rows=50)
+    expected = training.validate_trained_models(spark, sample, settings=settings).collect()
+    boost_in_blocks(monkeypatch)
+    assert_same_rows(training.validate_trained_models(spark, sample, settings=settings), expected)

@@ -32,6 +32,8 @@ TREES_PER_CHECKPOINT = 25 * TREES_PER_CACHE
 # Histograms of more bytes in all are added up in stages, so that no process receives them all.
 BYTES_PER_SUM = 64 * 1024**2
 MIN_CANDIDATE_ROWS = 10_000
+# Of gains this close, the first feature's wins, so that rounding doesn't decide between them.
+TIE_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,7 @@ class Booster:
             gap = (left[2] / on_left - right[2] / on_right) / (on_left + on_right)
             fewer = np.minimum(left[0] + left[1], right[0] + right[1])
             gains = np.where(fewer >= max(1, self.min_leaf_rows), on_left * on_right * gap**2, 0.0)
-        position, last = divmod(int(gains.argmax()), gains.shape[1])
+        position, last = np.argwhere(gains >= gains.max() * (1 - TIE_TOLERANCE))[0].tolist()
         if gains[position, last] <= histograms.EPSILON:
             return None
         codes = tuple(orders[position][: last + 1].tolist()) if position in orders else None

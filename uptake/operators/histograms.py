@@ -52,11 +52,13 @@ def as_blocks(batches: Iterator[np.ndarray]) -> Iterator[Block]:
 def advanced(block: Block, trees: Sequence[Tree]) -> Block:
     """The block with the leaves of these trees added to its log-odds."""
     bins, negatives, log_odds = block
-    log_odds = log_odds.copy()
     for tree in trees:
-        for number, inside in _members(tree, bins).items():
-            if tree[number].feature is None:
-                log_odds[np.flatnonzero(inside)] += tree[number].value
+        members = _members(tree, bins)
+        leaves = [number for number, node in tree.items() if node.feature is None]
+        places = np.zeros(len(log_odds), np.min_scalar_type(len(leaves)))
+        for place, number in enumerate(leaves):
+            places += members[number].view(np.uint8) * places.dtype.type(place)
+        log_odds = log_odds + np.take([tree[number].value for number in leaves], places)
     return bins, negatives, log_odds
 
 
